@@ -1,0 +1,148 @@
+"""Zip archives per dataset, written and read by the executors.
+
+A dataset is normally one archive, `dataset_id=<id>/bundle.zip`. One too large for a task is a set
+of volumes `bundle-<n>.zip`, each a complete zip file, and a member that spans volumes comes as
+pieces `<member>.part-<n>-<m>` whose names sort in order.
+"""
+
+import hashlib
+import re
+import uuid
+import zipfile
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.filesystem import Location, WorkFolder
+from postlens.scale.limits import TASKS
+from postlens.sources.files import in_file_order
+
+_PIECE_SUFFIX = re.compile(r"\.part-\d+-\d+$")
+
+
+class _Piece(NamedTuple):
+    """The columns that are the same for all rows of one file in an archive."""
+
+    dataset_id: int
+    folder: str
+    split: bool
+    member: str
+    piece: int
+
+
+def _open_uri(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def _is_whole_file(member: str) -> bool:
+    """Members in a subfolder are files of one row each; the others are made of many rows."""
+    return "/" in member
+
+
+def write_archives(entries: DataFrame, path: str, headers: Mapping[str, str]) -> None:
+    """Write archives from rows (dataset_id, folder, split, member, piece, place, data).
+
+    A member is its rows' `data` in the order of `place`, stored as `<folder>/<member>`. Rows
+    with different `piece` numbers go to different pieces, and each piece starts with the member's
+    entry in `headers`. Only datasets marked `split` are spread over several volumes.
+
+    `path` appears only when every archive is complete.
+    """
+    target = Location(entries.sparkSession, path)
+    if target.exists():
+        raise FileExistsError(path)
+    staging = WorkFolder(target.parent, "_archives")
+    (staging / "ready").make_folder()
+    staging_uri = staging.uri
+
+    def write_volumes(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), lambda run: run[0].dataset_id):
+            _write_volume(runs, staging_uri, TaskContext.get().partitionId(), headers)
+        return iter(())
+
+    order = ["member", "piece", "place"]
+    ranges = ["dataset_id", *(F.when(F.col("split"), F.col(name)) for name in order)]
+    try:
+        written = in_file_order(entries, ranges, "dataset_id", *order).mapInArrow(
+            write_volumes, "volume STRING"
+        )
+        written.write.format("noop").mode("append").save()
+        (staging / "ready").move_to(target)
+    finally:
+        staging.remove()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Piece, bytes]]:
+    """The joined data of each stretch of rows that belong to the same piece."""
+    for batch in batches:
+        keys = batch.select(_Piece._fields)
+        changed = np.any([pc.not_equal(key[1:], key[:-1]) for key in keys.columns], axis=0)
+        starts = [0, *(np.flatnonzero(changed) + 1)]
+        data = batch["data"].to_numpy(zero_copy_only=False)
+        for key, (start, end) in zip(keys.take(starts).to_pylist(), pairwise([*starts, len(data)])):
+            yield _Piece(**key), b"".join(data[start:end])
+
+
+def _write_volume(
+    runs: Iterator[tuple[_Piece, bytes]], staging_uri: str, volume: int, headers: Mapping[str, str]
+) -> None:
+    """Stream one dataset's runs into a draft, then rename it, so that a retry leaves no remains."""
+    files, staging = _open_uri(staging_uri)
+    draft = f"{staging}/draft-{uuid.uuid4().hex}"
+    with (
+        files.open_output_stream(draft) as stream,
+        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
+    ):
+        for piece, parts in groupby(runs, lambda run: run[0]):
+            name = f"{piece.folder}/{piece.member}"
+            if (piece.split or piece.piece) and not _is_whole_file(piece.member):
+                name += f".part-{volume:05d}-{piece.piece:05d}"
+            with archive.open(name, "w", force_zip64=True) as member:
+                member.write(headers.get(piece.member, "").encode())
+                member.writelines(data for _, data in parts)
+        archive.comment = piece.folder.encode()
+    folder = f"{staging}/ready/dataset_id={piece.dataset_id}"
+    files.create_dir(folder)
+    files.move(draft, f"{folder}/bundle-{volume:05d}.zip" if piece.split else f"{folder}/bundle.zip")
+
+
+def list_volumes(spark: SparkSession, path: str) -> DataFrame:
+    """(dataset_id, volume): the address of every archive below `path`."""
+    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    address = F.col("_metadata.file_path")
+    dataset_id = F.regexp_extract(address, r"dataset_id=(-?\d+)/[^/]+$", 1).cast("long")
+    return archives.select(dataset_id.alias("dataset_id"), address.alias("volume"))
+
+
+def read_members(volumes: DataFrame) -> DataFrame:
+    """(dataset_id, path, md5) for each member found in the volumes, however many pieces it has.
+
+    `md5` is the checksum of the bytes of a whole file, and null for the other members.
+    """
+    schema = pa.schema([("dataset_id", pa.int64()), ("path", pa.string()), ("md5", pa.string())])
+
+    def members_of(dataset_id: int, volume: str) -> Iterator[dict]:
+        files, path = _open_uri(volume)
+        with files.open_input_file(path) as stream, zipfile.ZipFile(stream) as archive:
+            for name in archive.namelist():
+                if _is_whole_file(name.removeprefix(f"{archive.comment.decode()}/")):
+                    md5 = hashlib.md5(archive.read(name), usedforsecurity=False).hexdigest()
+                    yield {"dataset_id": dataset_id, "path": name, "md5": md5}
+                else:
+                    yield {"dataset_id": dataset_id, "path": _PIECE_SUFFIX.sub("", name)}
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(members_of(**row)), schema)
+
+    listed = volumes.select("dataset_id", "volume").repartition(TASKS.of(volumes), "volume")
+    return listed.mapInArrow(read_batches, "dataset_id BIGINT, path STRING, md5 STRING").distinct()
