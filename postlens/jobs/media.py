@@ -29,7 +29,7 @@ def fetch_media(
 
 def _download_log(spark: SparkSession, data_dir: str, live: bool) -> DataFrame:
     requests = materialize(media.photo_requests(read_table(spark, data_dir, "posts")))
-    downloads = media.download(requests, photo_source(spark, data_dir, live))
+    downloads = media.download(requests, photo_source(spark, data_dir, live), keep_content=False)
     return media.download_log(requests, downloads)
 
 

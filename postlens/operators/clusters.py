@@ -15,7 +15,7 @@ from postlens.operators.similarity import EXACT, Matching, image_clusters
 from postlens.scale.limits import SHARD_ROWS
 from postlens.scale.ordering import with_rank
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import hot_keys, lookup_join, tiled_join, with_shard
+from postlens.scale.skew import hot_keys, lookup_join, pair_join, with_shard
 
 CLUSTER_KEY = ["dataset_id", "cluster_id"]
 
@@ -65,14 +65,12 @@ def cluster_summary(members: DataFrame) -> DataFrame:
 def photo_matches(clusters: DataFrame) -> DataFrame:
     """(dataset_id, photo_id, match_id): each photo with every variant of it, itself included.
 
-    This lookup has a row for every two members of a cluster, so large clusters are tiled.
+    The lookup has a row for every two members of a cluster; a large cluster is spread over many
+    tasks. `clusters` itself holds the same information in one row per file.
     """
-    stems = materialize(clusters.select(*CLUSTER_KEY, file_stem("file").alias("stem")).distinct())
-    pairs = tiled_join(
-        stems.withColumnRenamed("stem", "photo_id"),
-        stems.withColumnRenamed("stem", "match_id"),
-        CLUSTER_KEY,
-    )
+    stems = clusters.select(*CLUSTER_KEY, file_stem("file").alias("match_id")).distinct()
+    stems = materialize(stems)
+    pairs = pair_join(stems.withColumnRenamed("match_id", "photo_id"), stems, CLUSTER_KEY)
     return pairs.select("dataset_id", "photo_id", "match_id").distinct()
 
 
@@ -108,7 +106,7 @@ def cluster_documents(clusters: DataFrame, datasets: DataFrame) -> DataFrame:
     clusters = materialize(clusters)
     chunk = F.pmod(F.xxhash64("file"), F.ceil(F.col("cluster_size") / limit))
     chunked = clusters.where("file != cluster_id").withColumn("chunk", chunk)
-    large = hot_keys(clusters, ["dataset_id"], limit)
+    large = hot_keys(clusters, ["dataset_id"])
     names = F.array_prepend(F.sort_array(F.collect_list("file")), F.col("cluster_id"))
     body = F.array_join(F.sort_array(F.collect_list("names")), ",\n  ")
     documents = (

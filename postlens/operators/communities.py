@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import account
 from postlens.functions.terms import HASHTAG_PREFIX, MENTION_PREFIX
 from postlens.operators.entities import hashtags, mentions
-from postlens.scale.limits import SHARD_ROWS, TASKS
+from postlens.scale.limits import TASKS
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import index_of, map_shards
 from postlens.scale.skew import hot_keys, lookup_join
@@ -81,7 +81,7 @@ def _look_up(rows: DataFrame, node: str, table: DataFrame, name: str) -> DataFra
 
 def _label_nodes(edges: DataFrame, coarsenings: int) -> DataFrame:
     """(dataset_id, node, label). A graph too large for one task is coarsened until it fits."""
-    large = hot_keys(edges, ["dataset_id"], SHARD_ROWS.of(edges))
+    large = hot_keys(edges, ["dataset_id"])
     if large is None:
         return _label_in_tasks(edges)
     small_labels = _label_in_tasks(edges.join(large, "dataset_id", "left_anti"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.scale.ordering import top_k, with_rank
-from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join, salted_join, tiled_join, with_suffix
+from postlens.scale.scratch import materialize, materialize_if_large
+from postlens.scale.skew import lookup_join, pair_join, salted_join
 
 CHARTED_TAGS = 25
 COUNT_COLUMN_PREFIX = "count_"
@@ -27,7 +27,7 @@ def comparison_members(comparisons: DataFrame, datasets: DataFrame) -> DataFrame
     Repeated picks collapse. Datasets that are not in the catalog are left out, and so is a whole
     comparison whose base is not.
     """
-    catalog = materialize(datasets.select("dataset_id", "date_path", "text"))
+    catalog = materialize_if_large(datasets.select("dataset_id", "date_path", "text"))
     picks = comparisons.select("base_id", F.explode(F.array("base_id", "other_id")).alias("pick"))
     with_known_base = _attach(picks.distinct(), "base_id", catalog, "left_semi")
     members = _attach(with_known_base, "pick", catalog).withColumnRenamed("pick", "dataset_id")
@@ -55,7 +55,7 @@ def compare_hashtags(members: DataFrame, counts: DataFrame) -> DataFrame:
     members = members.select("base_id", "dataset_id")
     by_member = F.map_from_entries(F.collect_list(F.struct("dataset_id", "count")))
     tags = (
-        tiled_join(members, counts, ["dataset_id"])
+        pair_join(counts, members, ["dataset_id"])
         .groupBy("base_id", "hashtag")
         .agg(_base_count(), by_member.alias("by_member"))
     )
@@ -120,7 +120,7 @@ def comparison_similarity(members: DataFrame, counts: DataFrame) -> DataFrame:
     The cosine of the two vectors of tag counts is null if either dataset has no tags.
     """
     pair = ["base_id", "other_id"]
-    profiles = materialize(
+    profiles = materialize_if_large(
         counts.groupBy("dataset_id").agg(
             F.count("*").alias("tags"), F.sqrt(F.sum(F.pow("count", 2))).alias("norm")
         )
@@ -137,7 +137,7 @@ def comparison_similarity(members: DataFrame, counts: DataFrame) -> DataFrame:
         "IF(base_tags <= other_tags, base_id, other_id) AS dataset_id",
         "IF(base_tags <= other_tags, other_id, base_id) AS larger_id",
     )
-    probes = tiled_join(sides, counts, ["dataset_id"]).selectExpr(
+    probes = pair_join(counts, sides, ["dataset_id"]).selectExpr(
         *pair, "larger_id AS dataset_id", "hashtag", "double(count) AS weight"
     )
     common = (
@@ -176,14 +176,13 @@ def dataset_overlap(posts: DataFrame) -> DataFrame:
         .drop("fingerprint")
     )
     holders = materialize(salted_join(holdings, stand_ins, ["id"], spread=["dataset_id"]))
-    left, right = with_suffix(holders, ["id"], "_a"), with_suffix(holders, ["id"], "_b")
-    pairs = materialize(
-        tiled_join(left, right, ["id"])
-        .where("dataset_id_a < dataset_id_b")
-        .groupBy(F.col("dataset_id_a").alias("dataset_a"), F.col("dataset_id_b").alias("dataset_b"))
-        .agg(F.sum("posts_a").alias("shared"))
+    pairs = materialize_if_large(
+        pair_join(holders.selectExpr("id", "dataset_id AS dataset_a"), holders, ["id"])
+        .where("dataset_a < dataset_id")
+        .groupBy("dataset_a", F.col("dataset_id").alias("dataset_b"))
+        .agg(F.sum("posts").alias("shared"))
     )
-    sizes = materialize(holdings.groupBy("dataset_id").count())
+    sizes = materialize_if_large(holdings.groupBy("dataset_id").count())
     for side in "ab":
         pairs = _attach(pairs, f"dataset_{side}", sizes).withColumnRenamed("count", f"posts_{side}")
     return pairs.withColumn("jaccard", F.expr("shared / (posts_a + posts_b - shared)"))

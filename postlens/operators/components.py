@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.scale.limits import SHARD_ROWS
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import follow_pointers, index_of, map_shards
 from postlens.scale.skew import hot_keys, lookup_join, with_shard
@@ -25,7 +24,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     et al., "Connected Components at Scale via Local Contractions" (2018).
     """
     edges = materialize(edges.select(*keys, "a", "b"))
-    split = hot_keys(edges, keys, SHARD_ROWS.of(edges))
+    split = hot_keys(edges, keys)
     forest = map_shards(
         with_shard(edges, keys, split, ["a", "b"]),
         keys,

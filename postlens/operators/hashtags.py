@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import HASHTAGS, MENTIONS, account, lower_all
 from postlens.operators.entities import hashtags
 from postlens.operators.panels import TOP_ENTITIES, top_hashtags
-from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join, tiled_join, with_suffix
+from postlens.scale.scratch import materialize, materialize_if_large
+from postlens.scale.skew import lookup_join, pair_join, with_suffix
 
 _TAG = ["dataset_id", "hashtag"]
 
@@ -20,12 +20,14 @@ def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
     post = ["dataset_id", "id"]
     tagged = materialize(hashtags(posts, *post).distinct())
     pairs = (
-        tiled_join(with_suffix(tagged, post, "_a"), with_suffix(tagged, post, "_b"), post)
+        pair_join(with_suffix(tagged, post, "_a"), tagged, post)
+        .withColumnRenamed("hashtag", "hashtag_b")
         .where("hashtag_a < hashtag_b")
         .groupBy("dataset_id", "hashtag_a", "hashtag_b")
         .agg(F.count("*").alias("posts"))
     )
-    pairs, totals = materialize(pairs), materialize(tagged.groupBy(*_TAG).count())
+    pairs = materialize_if_large(pairs)
+    totals = materialize_if_large(tagged.groupBy(*_TAG).count())
     for side, other in ("ab", "ba"):
         keyed = pairs.withColumn("hashtag", F.col(f"hashtag_{side}"))
         totalled = lookup_join(keyed, totals, _TAG, spread=[f"hashtag_{other}"])

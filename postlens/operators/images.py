@@ -12,6 +12,7 @@ from postlens.functions.decoding import UndecodableImage, decode_grey, to_grey
 from postlens.functions.perceptual import HASHES, perceptual_hashes
 from postlens.operators.media import FILE_KEY, one_per_file, succeeded, urls_to_fetch
 from postlens.scale.limits import TASKS
+from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join
 from postlens.sources.web import Fetcher
 
@@ -81,7 +82,7 @@ def file_hashes(requests: DataFrame, url_hashes: DataFrame) -> DataFrame:
 
 def fetch_file_hashes(requests: DataFrame, fetch: Fetcher) -> DataFrame:
     """`file_hashes` straight from the web. Each URL is hashed once and its bytes are not kept."""
-    return file_hashes(requests, hash_responses(fetch(urls_to_fetch(requests))))
+    return file_hashes(requests, materialize(hash_responses(fetch(urls_to_fetch(requests)))))
 
 
 def hash_stored_files(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.urls import url_file
 from postlens.operators.entities import photos
+from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join, salted_join
 from postlens.sources.web import Fetcher
 
@@ -32,16 +33,20 @@ def urls_to_fetch(requests: DataFrame) -> DataFrame:
     return requests.where("file != ''").select("url").distinct()
 
 
-def download(requests: DataFrame, fetch: Fetcher) -> DataFrame:
-    """(url, status, md5, size, content). The last three are null for a failed download."""
+def download(requests: DataFrame, fetch: Fetcher, keep_content: bool = True) -> DataFrame:
+    """Make the requests, once and now: (url, status, md5, size, content).
+
+    The last three are null for a failed download.
+    """
     content = F.when(succeeded(), F.coalesce("content", F.lit(b"")))
-    return fetch(urls_to_fetch(requests)).select(
+    downloads = fetch(urls_to_fetch(requests)).select(
         "url",
         "status",
         F.md5(content).alias("md5"),
         F.length(content).cast("long").alias("size"),
         content.alias("content"),
     )
+    return materialize(downloads if keep_content else downloads.drop("content"))
 
 
 def download_log(requests: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import account
 from postlens.operators.components import connected_components
 from postlens.operators.entities import mentions
-from postlens.scale.limits import SHARD_ROWS
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import index_of, map_shards
 from postlens.scale.skew import hot_keys, in_every_shard, lookup_join, with_shard
@@ -64,7 +63,7 @@ def pagerank(links: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFra
     take a distributed join per iteration.
     """
     links = materialize(links)
-    large = hot_keys(links, ["dataset_id"], SHARD_ROWS.of(links))
+    large = hot_keys(links, ["dataset_id"])
     if large is None:
         return _pagerank_in_tasks(links, iterations)
     small_scores = _pagerank_in_tasks(links.join(large, "dataset_id", "left_anti"), iterations)
@@ -90,7 +89,7 @@ def _pagerank_in_tasks(links: DataFrame, iterations: int) -> DataFrame:
 
 def _pagerank_by_joins(links: DataFrame, iterations: int) -> DataFrame:
     links = links.withColumnRenamed("source", "account")
-    prolific = hot_keys(links, _ACCOUNT, SHARD_ROWS.of(links))
+    prolific = hot_keys(links, _ACCOUNT)
     sender = [*_ACCOUNT, "shard"]
     sent = links.groupBy(*_ACCOUNT).agg(F.sum("count").alias("sent"))
     shares = materialize(

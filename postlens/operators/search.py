@@ -12,8 +12,8 @@ from postlens.functions.posts import AUTHOR, HASHTAGS, MENTIONS
 from postlens.functions.terms import AUTHOR_PREFIX, HASHTAG_PREFIX, MENTION_PREFIX, words
 from postlens.scale.limits import TILE_ROWS
 from postlens.scale.ordering import with_position
-from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join, salted_join, tiled_join
+from postlens.scale.scratch import materialize, materialize_if_large
+from postlens.scale.skew import lookup_join, pair_join, salted_join
 
 
 def _post_tokens() -> Column:
@@ -51,12 +51,12 @@ def match_terms(terms: DataFrame, archive: DataFrame) -> DataFrame:
     )
     postings = posts.withColumn("token", F.explode("tokens"))
     frequencies = postings.groupBy("token").count()
-    anchors = materialize(
+    anchors = (
         lookup_join(term_tokens, frequencies, ["token"], "left", spread=["term"])
         .groupBy("term")
         .agg(F.min_by("token", F.zeroifnull("count")).alias("token"))
     )
-    candidates = tiled_join(anchors, postings, ["token"])
+    candidates = pair_join(postings, anchors, ["token"])
     has_all = F.forall("term", lambda token: F.array_contains("tokens", token))
     return candidates.where(has_all).select("term", "archive_id")
 
@@ -69,7 +69,8 @@ def first_matches(searches: DataFrame, archive: DataFrame) -> DataFrame:
     searches = searches.where("requested_count > 0").select(
         "request_id", "requested_count", F.sort_array(words("text")).alias("term")
     )
-    matches = materialize(match_terms(searches.select("term").distinct(), archive))
+    searches = materialize(searches)
+    matches = materialize_if_large(match_terms(searches.select("term").distinct(), archive))
 
     # Matches are handed out in pages, so a search is joined only with the pages that it needs.
     page_rows = TILE_ROWS.of(matches)
@@ -83,13 +84,13 @@ def first_matches(searches: DataFrame, archive: DataFrame) -> DataFrame:
     wanted_pages = lookup_join(searches, found, ["term"], spread=["request_id"]).selectExpr(
         "term", f"explode(sequence(0, {last_page})) AS page", "request_id", "requested_count"
     )
-    kept = tiled_join(wanted_pages, pages, ["term", "page"]).where("seq < requested_count")
+    kept = pair_join(wanted_pages, pages, ["term", "page"]).where("seq < requested_count")
     return kept.select("request_id", "seq", "archive_id")
 
 
 def collect_posts(searches: DataFrame, archive: DataFrame) -> DataFrame:
     """`first_matches` with the whole post on each row."""
-    matches = materialize(first_matches(searches, archive))
+    matches = materialize_if_large(first_matches(searches, archive))
     posts = salted_join(matches, archive, ["archive_id"], spread=["request_id"])
     return posts.select("request_id", "seq", *archive.columns)
 

@@ -21,8 +21,8 @@ from postlens.functions.masks import cheapest_masks
 from postlens.functions.perceptual import HASHES, differing_bits, hash_distance
 from postlens.operators.components import connected_components
 from postlens.scale.limits import TASKS, TILE_ROWS
-from postlens.scale.scratch import materialize
-from postlens.scale.skew import hot_keys, lookup_join, spread_join, tiled_join, with_suffix
+from postlens.scale.scratch import materialize, materialize_if_large
+from postlens.scale.skew import keys_over, lookup_join, pair_join, tiled_join, with_suffix
 
 # Two images match if their three hashes differ in at most this many bits in total.
 MATCH_DISTANCE = 40
@@ -68,9 +68,10 @@ class _Buckets:
     """Signatures spread over buckets so that two that match share at least one."""
 
     def __init__(self, distinct: DataFrame, matching: Matching):
+        self._distinct = distinct
         self._matching = matching
         self._tile = TILE_ROWS.of(distinct)
-        large_scopes = hot_keys(distinct, ["scope"], self._tile)
+        large_scopes = keys_over(distinct, ["scope"], self._tile)
         self._all_small = large_scopes is None
         if large_scopes is None:
             self.members = distinct.withColumn("bucket", F.lit(0))
@@ -100,13 +101,17 @@ class _Buckets:
 
     def matches(self, probes: DataFrame) -> DataFrame:
         """Each of `probes` (`_a`) with every member (`_b`) that it matches, once per bucket."""
-        join = spread_join if self._all_small else tiled_join
-        left, right = with_suffix(probes, _BUCKET, "_a"), with_suffix(self.members, _BUCKET, "_b")
-        return join(left, right, _BUCKET).where(self._matching.holds()).drop("bucket")
+        left = with_suffix(probes, _BUCKET, "_a")
+        if self._all_small:
+            names = {name: f"{name}_b" for name in self._distinct.columns if name != "scope"}
+            pairs = pair_join(left, self._distinct, ["scope"]).withColumnsRenamed(names)
+        else:
+            pairs = tiled_join(left, with_suffix(self.members, _BUCKET, "_b"), _BUCKET)
+        return pairs.where(self._matching.holds()).drop("bucket")
 
     def attach_to_pivots(self, probes: DataFrame) -> DataFrame:
         """Add `pivot`: the name of a crowded bucket's pivot, on the probes that match it."""
-        crowded = None if self._all_small else hot_keys(probes, _BUCKET, self._tile)
+        crowded = None if self._all_small else keys_over(probes, _BUCKET, self._tile)
         if crowded is None:
             return probes.withColumn("pivot", F.lit(None).cast("string"))
         drawn = F.min_by(F.struct("name", *HASHES), F.struct(F.xxhash64("bucket", "name"), "name"))
@@ -144,8 +149,9 @@ def image_pairs(images: DataFrame, matching: Matching = EXACT) -> DataFrame:
     with_itself = distinct.where("copies > 1").select("scope", *HASHES, *HASHES)
     pairs = signature_pairs(distinct, matching).select("scope", *sides).union(with_itself)
     for side in ("_a", "_b"):
-        signature = ["scope", *(name + side for name in HASHES)]
-        pairs = tiled_join(materialize(pairs), with_suffix(images, ["scope"], side), signature)
+        keyed = materialize_if_large(pairs).withColumns({name: F.col(name + side) for name in HASHES})
+        pairs = pair_join(keyed, images, ["scope", *HASHES]).drop(*HASHES)
+        pairs = pairs.withColumnRenamed("name", f"name{side}")
     return pairs.where((hash_distance() > 0) | F.expr("name_a > name_b")).select(
         "scope",
         F.greatest("name_a", "name_b").alias("name_a"),

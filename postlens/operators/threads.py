@@ -5,8 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.scale.limits import SHARD_ROWS
-from postlens.scale.scratch import materialize
+from postlens.scale.scratch import materialize, materialize_if_large
 from postlens.scale.shards import follow_pointers, index_of, map_shards
 from postlens.scale.skew import hot_keys, lookup_join, salted_join, with_shard
 
@@ -33,8 +32,8 @@ def reply_threads(posts: DataFrame) -> DataFrame:
         "left_semi",
         spread=["post_id"],
     )
-    rooted = _find_roots(materialize(replies))
-    sizes = materialize(rooted.groupBy(*_ROOT).agg((F.count("*") + 1).alias("thread_size")))
+    rooted = _find_roots(materialize_if_large(replies))
+    sizes = materialize_if_large(rooted.groupBy(*_ROOT).agg(F.expr("count(*) + 1 AS thread_size")))
     roots = (
         distinct.join(rooted, _POST, "left_anti")
         .selectExpr(*_POST, "post_id AS root_id", "0 AS depth")
@@ -51,7 +50,7 @@ def _find_roots(replies: DataFrame) -> DataFrame:
     Chains are first followed inside each shard, which finishes a dataset that fits one. Across
     shards, each round lets a reply jump to where its ancestor points, doubling its reach.
     """
-    split = hot_keys(replies, ["dataset_id"], SHARD_ROWS.of(replies))
+    split = hot_keys(replies, ["dataset_id"])
     shards = with_shard(replies, ["dataset_id"], split, ["post_id"])
     columns = "post_id BIGINT, root_id BIGINT, depth INT"
     pointers = materialize(map_shards(shards, ["dataset_id"], _climb_in_shard, columns))

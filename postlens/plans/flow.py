@@ -134,12 +134,11 @@ class Flow:
         """(dataset_id, output, records, made_in_run): what is saved, and which run completed it."""
 
         def entries(table: str) -> DataFrame:
-            completed = self._stores[table].covered().selectExpr("dataset_id", "int(label) AS run")
-            records = self.read(table).select("dataset_id", F.lit(None))
-            return completed.union(records).withColumn("output", F.lit(table))
-
-        return (
-            reduce(DataFrame.union, map(entries, tables))
-            .groupBy("dataset_id", "output")
-            .agg(F.count_if(F.isnull("run")).alias("records"), F.max("run").alias("made_in_run"))
-        )
+            completions = self._stores[table].history()
+            records = self.read(table).selectExpr("dataset_id", "NULL", "NULL")
+            return completions.union(records).withColumn("output", F.lit(table))
+
+        records = F.count_if(F.isnull("commit")).alias("records")
+        made_in_run = F.max_by("label", "commit").cast("int").alias("made_in_run")
+        everything = reduce(DataFrame.union, map(entries, tables))
+        return everything.groupBy("dataset_id", "output").agg(records, made_in_run)

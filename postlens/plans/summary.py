@@ -26,7 +26,7 @@ def fetch_media_step(fetch: Fetcher) -> Step:
 
     def run(batch: Batch) -> None:
         requests = materialize(media.photo_requests(batch.read("posts")))
-        downloads = materialize(media.download(requests, fetch))
+        downloads = media.download(requests, fetch)
         log = media.download_log(requests, downloads)
         successful = batch.commit.write("fetch_media", media.successful_downloads(log))
         batch.commit.write("media_files", media.file_contents(successful, downloads))

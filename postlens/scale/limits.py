@@ -23,8 +23,18 @@ SHARD_ROWS = Limit("spark.postlens.shardRows", 250_000)
 # Rows per side of one tile in a many-to-many join, where the work is the product of the sides.
 TILE_ROWS = Limit("spark.postlens.tileRows", 1_024)
 
-# The largest table that is broadcast, as measured on disk.
-BROADCAST_BYTES = Limit("spark.postlens.broadcastBytes", 10 * 2**20)
+# Data below this size on disk may be broadcast, or handled without splitting its keys.
+SMALL_BYTES = Limit("spark.postlens.smallBytes", 10 * 2**20)
 
 # Tasks for a stage whose cost does not follow its input size, and so must not be coalesced.
 TASKS = Limit("spark.sql.shuffle.partitions", 200)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind `rows` are together so small that no key can be a burden.
+
+    Looking for hot keys takes extra passes, which would dominate a small job or micro-batch.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+    return sum(sizes) < SMALL_BYTES.of(rows)

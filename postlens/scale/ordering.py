@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.scale.limits import SHARD_ROWS
+from postlens.scale.limits import SHARD_ROWS, is_small
 from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join
 
@@ -32,6 +32,9 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `rank`, from 1 within each group, for any total order."""
+    if is_small(rows):
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(window).cast("long"))
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     numbered = number_runs(in_order.withColumn("run", F.spark_partition_id()), keys, ["run"])
     return numbered.select(*rows.columns, (F.col("position") + 1).alias("rank"))
@@ -64,7 +67,7 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFr
         F.sum,
         lambda a, b: F.zeroifnull(a) + F.zeroifnull(b),
     )
-    return counted.select(*rows.columns, F.col("_before").alias("position"))
+    return counted.select(*rows.columns, F.zeroifnull("_before").alias("position"))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Column, value: Column) -> DataFrame:
@@ -80,6 +83,8 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Column, value: Co
 
 def _block_bits(rows: DataFrame) -> list[int]:
     """Bits of a 64-bit order that index a row in its block, and a block in its superblock."""
+    if is_small(rows):
+        return []
     row_bits = SHARD_ROWS.of(rows).bit_length() - 1
     return [row_bits, (64 - row_bits) // 2]
 

@@ -3,17 +3,18 @@
 import tempfile
 import threading
 import uuid
-from weakref import WeakKeyDictionary
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.filesystem import Location, WorkFolder
+from postlens.scale.limits import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folders_by_application: dict[str, WorkFolder] = {}
 _folders_lock = threading.Lock()
-_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -50,16 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like `checkpoint()` this cuts the lineage and survives lost executors. Unlike it, later
     steps read only the columns they need and the optimizer sees the table's true size.
     """
-    if rows in _table_paths:
+    if rows in _materialized:
         return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    _table_paths[stored] = path
+    _materialized.add(stored)
     return stored
 
 
-def stored_bytes(materialized: DataFrame) -> int:
-    """The size on disk of a result of `materialize`."""
-    return Location(materialized.sparkSession, _table_paths[materialized]).size()
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For rows that are cheaper to compute again than to store, as long as their input is small."""
+    return rows if is_small(rows) else materialize(rows)

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.scale.limits import BROADCAST_BYTES, SHARD_ROWS, TASKS, TILE_ROWS
-from postlens.scale.scratch import materialize, stored_bytes
+from postlens.scale.limits import SHARD_ROWS, TASKS, TILE_ROWS, is_small
+from postlens.scale.scratch import materialize
 
 MAX_BROADCAST_KEYS = 10_000
 
@@ -27,12 +27,17 @@ def _evaluate_hot_keys(hot: DataFrame) -> DataFrame | None:
     return F.broadcast(hot.sparkSession.createDataFrame(head, hot.schema))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+def keys_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys with over `limit` rows and how many `shards` each needs; None if there are none."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("shards"))
     return _evaluate_hot_keys(sizes.where("shards > 1"))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """`keys_over` the number of rows that one task should take."""
+    return None if is_small(rows) else keys_over(rows, keys, SHARD_ROWS.of(rows))
+
+
 def _one_part(parts: str, spread: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*spread), F.coalesce(parts, F.lit(1)))
 
@@ -71,7 +76,7 @@ def salted_join(
 
     `spread` names columns of `rows` that vary within a key. `how` is an inner or any left join.
     """
-    hot = hot_keys(rows, keys, SHARD_ROWS.of(rows))
+    hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
     left, right = with_shard(rows, keys, hot, spread), in_every_shard(table, keys, hot)
@@ -87,13 +92,27 @@ def lookup_join(
     spread: Sequence[str],
 ) -> DataFrame:
     """Broadcast `table` if its measured size allows that, and use `salted_join` if not."""
+    if is_small(rows):
+        return rows.join(table, list(keys), how)
     table = materialize(table)
-    if stored_bytes(table) <= BROADCAST_BYTES.of(rows):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, spread=spread)
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be common on both sides.
+
+    If the measured size of `right` allows it, `right` is broadcast to `left`, which is spread
+    evenly over the tasks. Otherwise the join is a `tiled_join`.
+    """
+    right = materialize(right)
+    if is_small(right):
+        return left.repartition(TASKS.of(left), *left.columns).join(F.broadcast(right), list(keys))
+    return tiled_join(left, right, keys)
+
+
+def _spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that keeps all its tasks, for when its output outweighs its input."""
     tasks = TASKS.of(left)
     right = right.repartition(tasks, *keys).hint("merge")
@@ -101,9 +120,8 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join for keys that may be common on both sides.
+    """An inner join that cuts each hot key into a grid of tiles, each a join key of its own.
 
-    The rows of a hot key are cut into a grid of tiles, and each tile is a join key of its own.
     Both sides are read twice, so materialize them if they are costly.
     """
     tile = TILE_ROWS.of(left)
@@ -116,7 +134,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     )
     grid = _evaluate_hot_keys(sizes.where("tile_rows * tile_columns > 1"))
     if grid is None:
-        return spread_join(left, right, keys)
+        return _spread_join(left, right, keys)
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.join(grid, list(keys), "left").select(
@@ -126,7 +144,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         )
 
     left, right = place(left, "tile_row", "tile_column"), place(right, "tile_column", "tile_row")
-    tiles = spread_join(left, right, [*keys, "tile_row", "tile_column"])
+    tiles = _spread_join(left, right, [*keys, "tile_row", "tile_column"])
     return tiles.drop("tile_row", "tile_column")
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.scale.limits import TASKS
+from postlens.scale.limits import TASKS, is_small
 from postlens.scale.ordering import number_runs
 
 # RFC 4180 as spreadsheets read it: quotes only where needed, quotes doubled, nothing trimmed.
@@ -26,6 +26,9 @@ MAX_ORDERED_FILES = 100_000
 
 def in_file_order(rows: DataFrame, ranges: Sequence[Column | str], *order: str) -> DataFrame:
     """Share the rows evenly among tasks by `ranges`, sorted by `order` within each task."""
+    if is_small(rows):
+        tasks = min(TASKS.of(rows), rows.sparkSession.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, "dataset_id").sortWithinPartitions(*order)
     tasks = min(TASKS.of(rows), MAX_ORDERED_FILES)
     return rows.repartitionByRange(tasks, *ranges).sortWithinPartitions(*order)
 

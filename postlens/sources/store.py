@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.filesystem import Location
+from postlens.scale.limits import is_small
 from postlens.scale.skew import lookup_join
 
 # Most datasets are small, so a folder for each would mean millions of tiny files. Neighbouring
@@ -47,8 +48,10 @@ class Commit:
         if "dataset_id" in rows.columns:
             order = [name for name in ("dataset_id", "seq") if name in rows.columns]
             shelved = rows.withColumn("shelf", _shelf_of(F.col("dataset_id")))
-            # Rebalancing gathers each shelf into few files but splits one that is large.
-            clustered = shelved.hint("rebalance", "shelf").sortWithinPartitions("shelf", *order)
+            if not is_small(rows):
+                # Rebalancing gathers each shelf into few files but splits one that is large.
+                shelved = shelved.hint("rebalance", "shelf")
+            clustered = shelved.sortWithinPartitions("shelf", *order)
             clustered.write.partitionBy("shelf").parquet(self.folder(table))
         else:
             rows.write.parquet(f"{self.folder(table)}/shelf=0")
@@ -127,19 +130,20 @@ class DatasetStore:
     def is_empty(self) -> bool:
         return not self._store.commits()
 
-    def _history(self) -> DataFrame:
-        return self._store.scan(self._COVERED).withColumnRenamed("id", "dataset_id")
+    def history(self) -> DataFrame:
+        """(dataset_id, label, commit) for every dataset of every commit."""
+        return self._store.scan(self._COVERED).selectExpr("id AS dataset_id", "label", "commit")
 
     def covered(self) -> DataFrame:
         """(dataset_id, commit, label) of the commit that holds each dataset's current rows."""
         current = [F.max("commit").alias("commit"), F.max_by("label", "commit").alias("label")]
-        return self._history().groupBy("dataset_id").agg(*current)
+        return self.history().groupBy("dataset_id").agg(*current)
 
     def pending(self, datasets: DataFrame) -> DataFrame:
         """The rows of `datasets` that no commit covers yet."""
         if self.is_empty():
             return datasets
-        return datasets.join(self._history(), "dataset_id", "left_anti")
+        return datasets.join(self.history(), "dataset_id", "left_anti")
 
     def read(self, table: str, dataset_id: int | None = None) -> DataFrame:
         """The current rows of all datasets, or of one without touching the others' folders."""
@@ -150,7 +154,7 @@ class DatasetStore:
             rows = rows.where((F.col("shelf") == _shelf_of(wanted)) & (rows.dataset_id == wanted))
         if len(self._store.commits()) > 1:
             version = ["dataset_id", "commit"]
-            superseded = self._history().join(self.covered(), version, "left_anti")
+            superseded = self.history().join(self.covered(), version, "left_anti")
             spread = ["seq"] if "seq" in columns else columns
             rows = lookup_join(rows, superseded, version, "left_anti", spread=spread)
         return rows.select(*columns)

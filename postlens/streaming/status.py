@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.calls import apply_job_updates
 from postlens.operators.catalog import is_finished
+from postlens.scale.limits import is_small
 from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join
 from postlens.sources.store import MergedTable, keep_last
@@ -35,19 +36,27 @@ class LiveJobStatus:
 
     def _apply(self, batch: DataFrame, label: str) -> None:
         self._calls.add(batch, label)
-        calls = self._calls.read()
-        announced = calls.where("job_id IS NOT NULL").select("job_id", "date_path")
-        held = materialize(self._datasets.select("dataset_id", "date_path").union(announced).distinct())
-
-        def among(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
-            keys = chosen.select(key).distinct()
-            return lookup_join(rows, keys, [key], "left_semi", spread=rows.columns)
-
-        affected = among(held, "date_path", batch)
-        history = among(calls, "date_path", among(held, "dataset_id", affected))
-        datasets = self._datasets.join(affected, "dataset_id", "left_semi")
-        self._catalog.add(apply_job_updates(datasets, materialize(history)), label)
+        datasets, calls = self._datasets, self._calls.read()
+        if not (is_small(datasets) and is_small(calls)):
+            datasets, calls = _affected_by(batch, datasets, calls)
+        self._catalog.add(apply_job_updates(datasets, calls), label)
 
     def read(self) -> DataFrame:
         """The catalog as of the last complete batch, with whether each job has `finished`."""
         return self._catalog.read().withColumn("finished", is_finished())
+
+
+def _affected_by(
+    batch: DataFrame, datasets: DataFrame, calls: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The datasets that have held a folder of `batch`, and the calls about any of their folders."""
+
+    def among(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
+        keys = chosen.select(key).distinct()
+        return materialize(lookup_join(rows, keys, [key], "left_semi", spread=rows.columns))
+
+    announced = calls.where("job_id IS NOT NULL").select("job_id", "date_path")
+    held = materialize(datasets.select("dataset_id", "date_path").union(announced).distinct())
+    affected = among(held, "date_path", batch)
+    history = among(calls, "date_path", among(held, "dataset_id", affected))
+    return datasets.join(affected, "dataset_id", "left_semi"), history
