@@ -16,6 +16,7 @@ SIGNATURE_BITS = HASH_BITS * len(HASHES)
 
 # Shuffling one more row costs about as much as this many comparisons of two signatures.
 _COMPARISONS_PER_ROW = 40
+_MAX_DIMENSION = 11
 
 
 @cache
@@ -27,12 +28,13 @@ def covering_masks(max_distance: int, dimension: int) -> np.ndarray:
     dimension include one that is zero on all of them. See Pagh, "Locality-sensitive Hashing
     without False Negatives" (SODA 2016).
     """
-    slots = max_distance + 1
-    part_of_bit = np.arange(SIGNATURE_BITS) % slots // dimension
+    parts = math.ceil((max_distance + 1) / dimension)
+    # Neighbouring bits of a hash tend to agree, so each part takes its bits from all over.
+    scattered = np.random.default_rng(0).permutation(SIGNATURE_BITS)
     families = []
-    for part, first_slot in enumerate(range(0, slots, dimension)):
-        bits = np.flatnonzero(part_of_bit == part)
-        words = _linear_code(min(dimension, slots - first_slot), len(bits))
+    for part in range(parts):
+        bits = scattered[part::parts]
+        words = _linear_code(len(range(part, max_distance + 1, parts)), len(bits))
         family = np.zeros((len(words), SIGNATURE_BITS), bool)
         family[:, bits] = words
         families.append(family)
@@ -69,7 +71,7 @@ def cheapest_masks(images: int, max_distance: int, recall: float, seed: int) ->
     For a few thousand images that is the single empty mask: one bucket, compared directly.
     """
     families = [np.zeros((1, SIGNATURE_BITS), bool)]
-    families += [covering_masks(max_distance, dimension) for dimension in range(1, 11)]
+    families += [covering_masks(max_distance, dimension) for dimension in range(1, _MAX_DIMENSION + 1)]
     if recall < 1 and max_distance <= SIGNATURE_BITS // 4:
         families += [sampled_masks(max_distance, bits, recall, seed) for bits in range(10, 25, 2)]
 

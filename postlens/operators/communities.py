@@ -90,9 +90,8 @@ def _label_nodes(edges: DataFrame, coarsenings: int) -> DataFrame:
     labels = materialize(_merge_with_neighbours(edges))
     if coarsenings > 1 and not labels.where("node != label").isEmpty():
         coarse_labels = _label_nodes(_contract(edges, labels), coarsenings - 1)
-        labels = _look_up(labels, "label", coarse_labels, "coarse").select(
-            *_NODE, F.coalesce("coarse", "label")
-        )
+        labels = _look_up(labels, "label", coarse_labels, "coarse")
+        labels = _reconsider(edges, labels.selectExpr(*_NODE, "coalesce(coarse, label) AS label"))
     return small_labels.union(labels)
 
 
@@ -117,6 +116,22 @@ def _merge_with_neighbours(edges: DataFrame) -> DataFrame:
     )
 
 
+def _reconsider(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Move each node to the community that suits it best, undoing merges that were premature."""
+    nodes = materialize(labels.join(_strengths(edges), _NODE))
+    volumes = nodes.groupBy("dataset_id", "label").agg(F.sum("strength"))
+    pulls = (
+        _look_up(_arcs(edges.where("a != b")), "other", nodes.drop("strength"), "community")
+        .groupBy(*_GRAPH, "node", "community")
+        .agg(F.sum("weight").alias("pull"))
+    )
+    options = _look_up(materialize(pulls), "community", volumes, "volume")
+    options = lookup_join(options, nodes, _NODE, spread=["community"])
+    gain = F.expr("pull - strength * ((volume - IF(community = label, strength, 0)) / total)")
+    best = F.max(F.struct(gain, F.expr("community = label"), "community"))["community"]
+    return options.groupBy(*_NODE).agg(best.alias("label"))
+
+
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph between the labels, without those that no longer have a neighbour."""
     relabelled = _look_up(_look_up(edges, "a", labels, "new_a"), "b", labels, "new_b")

@@ -32,19 +32,26 @@ def segment_accounts(
     poor grouping, so the best of several `restarts` is kept.
     """
     profiles = materialize(profiles)
-    features = array_to_vector(F.array(*(F.log1p(name) for name in _FIGURES))).alias("features")
-    points = materialize(profiles.groupBy(*_FIGURES).count()).select(features, "count")
-    if points.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-
-    def fit(restart: int) -> KMeansModel:
-        settings = {"k": segments, "maxIter": 100, "tol": 1e-3, "seed": seed * restarts + restart}
-        return KMeans(weightCol="count", **settings).fit(points)
-
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
-
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    number_of = F.lit([sorted(centres).index(centre) for centre in centres])
-    assigned = best.transform(profiles.select("*", features))
-    return assigned.select(*profiles.columns, number_of[F.col("prediction")].alias("segment"))
+    point = F.array(*(F.log1p(name) for name in _FIGURES))
+    points = materialize(profiles.groupBy(point.alias("point")).count())
+    centres = [row.point for row in points.take(segments + 1)]
+    if len(centres) > segments:
+        centres = _best_centres(points, segments, range(seed * restarts, (seed + 1) * restarts))
+
+    distances = F.array(
+        *(sum((point[axis] - x) ** 2 for axis, x in enumerate(centre)) for centre in sorted(centres))
+    ).cast("ARRAY<DOUBLE>")
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return profiles.withColumn("segment", nearest.cast("int"))
+
+
+def _best_centres(points: DataFrame, segments: int, seeds: range) -> list[list[float]]:
+    weighted = points.select(array_to_vector("point").alias("features"), "count")
+
+    def fit(seed: int) -> KMeansModel:
+        settings = {"k": segments, "initSteps": segments - 1, "maxIter": 100, "tol": 1e-3}
+        return KMeans(weightCol="count", seed=seed, **settings).fit(weighted)
+
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        best = min(pool.map(fit, seeds), key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

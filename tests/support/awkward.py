@@ -12,7 +12,7 @@ from tests.support.rows import NOON, dataset, post
 BIG_ID = 2**62
 NAMES = ["Ann", "ANN", "bob", "Éva", "𝒳", "ｚ", "", None, *(f"user{n}" for n in range(25))]
 TAGS = ["Hot", "HOT", "hot", "null", "nan", "1e5", "", None, " a ", 'q"u,o\\', "line\r\nbreak"]
-TAGS += ["é", "é", "😀", "ｚ", "Ёж", *(f"t{n}" for n in range(30))]
+TAGS += ["é", "e\N{COMBINING ACUTE ACCENT}", "😀", "ｚ", "Ёж", *(f"t{n}" for n in range(30))]
 LINKS = ["http://U:p@Ex.COM:8080/a?x#f", "//bare.example", "no.scheme/a", "mailto:a@b", "", None]
 LINKS += ["https://käbü.example/a b", "http://a_b.example#top", " http://padded.example/"]
 LINKS += [f"http://site{n}.example/{n % 3}" for n in range(30)]

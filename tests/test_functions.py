@@ -80,7 +80,7 @@ def test_a_typed_count_is_an_integer_or_the_default(spark):
 
 
 def test_words_are_split_only_at_ascii_white_space(spark):
-    assert evaluate(spark, words("value"), [" A\tb\va c d "]) == [["a", "b", "c d"]]
+    assert evaluate(spark, words("value"), [" A\tb\va c\xa0d "]) == [["a", "b", "c\xa0d"]]
 
 
 def test_a_term_is_not_extended_by_what_it_already_contains(spark):

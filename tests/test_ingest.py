@@ -29,7 +29,7 @@ VERDICTS = {
         f"[{line()}]",
         "null",
         "42",
-        " ",
+        "\N{NO-BREAK SPACE}",
         line().replace('"', "'"),
         line(text="x").replace('"x"', r'"\u12"'),
         line(extra=float("nan")),
