@@ -3,6 +3,10 @@
 See Zauner, "Implementation and Benchmarking of Perceptual Image Hash Functions" (2010).
 """
 
+import struct
+from functools import lru_cache
+from statistics import fmean, median
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,25 +28,32 @@ def _cell_weights(pixels: int, cells: int) -> np.ndarray:
     return (covered[:, 1:] - covered[:, :-1]) / pixels
 
 
-def _resize(grey: np.ndarray, rows: int, columns: int) -> np.ndarray:
-    height, width = grey.shape
-    return _cell_weights(height, rows) @ grey @ _cell_weights(width, columns).T
+def _projections(height: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, the two matrices that turn an image into its 8 x 8 grid of values.
+
+    The grids are the image's cells, the steps between horizontal neighbours of nine cells, and
+    the lowest frequencies of 32 x 32 cells.
+    """
+    rows = _cell_weights(height, 8)
+    down = [rows, rows, _COSINES @ _cell_weights(height, 32)]
+    steps = np.diff(_cell_weights(width, 9), axis=0)
+    across = [_cell_weights(width, 8), steps, _COSINES @ _cell_weights(width, 32)]
+    return np.stack(down), np.stack([matrix.T for matrix in across])
 
 
-def _bits_where_positive(excess: np.ndarray) -> int:
-    return int.from_bytes(np.packbits(excess > _MARGIN).tobytes(), signed=True)
+class PerceptualHasher:
+    """Hashes grey images, remembering the resizing weights of the sizes it has seen lately."""
 
+    def __init__(self) -> None:
+        self._projections = lru_cache(maxsize=64)(_projections)
 
-def perceptual_hashes(grey: np.ndarray) -> tuple[int, int, int]:
-    """The average, difference and cosine-transform hash, as signed integers."""
-    grey = grey.astype(np.float64)
-    cells = _resize(grey, 8, 8)
-    spectrum = _COSINES @ _resize(grey, 32, 32) @ _COSINES.T
-    return (
-        _bits_where_positive(cells - cells.mean()),
-        _bits_where_positive(np.diff(_resize(grey, 8, 9))),
-        _bits_where_positive(spectrum - np.median(spectrum)),
-    )
+    def __call__(self, grey: np.ndarray) -> tuple[int, int, int]:
+        """The average, difference and cosine-transform hash, as signed integers."""
+        down, across = self._projections(*grey.shape)
+        grids = (down @ grey.astype(np.float64) @ across).reshape(len(HASHES), HASH_BITS)
+        cells, _, spectrum = grids.tolist()
+        thresholds = np.array([[fmean(cells)], [0.0], [median(spectrum)]])
+        return struct.unpack(">3q", np.packbits(grids - thresholds > _MARGIN))
 
 
 def differing_bits(name: str) -> Column:

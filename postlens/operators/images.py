@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 from postlens.functions.decoding import UndecodableImage, decode_grey, to_grey
 from postlens.functions.perceptual import HASHES, perceptual_hashes
 from postlens.operators.media import FILE_KEY, one_per_file, succeeded, urls_to_fetch
-from postlens.scale.limits import TASKS
+from postlens.scale.limits import is_small
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join
+from postlens.scale.skew import lookup_join, share_out
 from postlens.sources.web import Fetcher
 
 # What is learnt about each image. `error` says why one could not be decoded.
@@ -46,9 +46,8 @@ def _hash_column(
             yield pa.record_batch(columns, [*keys, *_FINDINGS.names])
 
     schema = StructType([*images.select(*keys).schema, *from_arrow_schema(_FINDINGS)])
-    # Decoding costs far more per byte than reading, so the input's splits would be too coarse.
-    shared_out = images.select(*keys, column).repartition(TASKS.of(images), *keys)
-    return shared_out.mapInArrow(hash_batches, schema)
+    shared_out = share_out(images, keys) if is_small(images) else images
+    return shared_out.select(*keys, column).mapInArrow(hash_batches, schema)
 
 
 def hash_contents(images: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,6 +38,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if is_small(rows) else keys_over(rows, keys, SHARD_ROWS.of(rows))
 
 
+def share_out(rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Spread rows over all tasks by `columns`, for a step that costs far more than its input's size.
+
+    Spark drops a repartitioning that repeats the previous one and may then merge the tasks.
+    Partitioning by a hash of the columns prevents that.
+    """
+    return rows.repartition(tasks or TASKS.of(rows), F.xxhash64(*columns))
+
+
 def _one_part(parts: str, spread: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*spread), F.coalesce(parts, F.lit(1)))
 
@@ -108,7 +117,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     right = materialize(right)
     if is_small(right):
-        return left.repartition(TASKS.of(left), *left.columns).join(F.broadcast(right), list(keys))
+        return share_out(left, left.columns).join(F.broadcast(right), list(keys))
     return tiled_join(left, right, keys)
 
 

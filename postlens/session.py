@@ -1,19 +1,31 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # On a local disk, write no hidden checksum file beside every exported file.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark's defaults for these numbers of tasks are far too high for one machine.
+_TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing come from `spark-submit` or `settings`."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        for key in _TASK_COUNTS:
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    return spark

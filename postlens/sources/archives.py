@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.filesystem import Location, WorkFolder
-from postlens.scale.limits import TASKS
+from postlens.scale.skew import share_out
 from postlens.sources.files import in_file_order
 
 _PIECE_SUFFIX = re.compile(r"\.part-\d+-\d+$")
@@ -144,5 +144,5 @@ def read_members(volumes: DataFrame) -> DataFrame:
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(members_of(**row)), schema)
 
-    listed = volumes.select("dataset_id", "volume").repartition(TASKS.of(volumes), "volume")
+    listed = share_out(volumes.select("dataset_id", "volume"), ["volume"])
     return listed.mapInArrow(read_batches, "dataset_id BIGINT, path STRING, md5 STRING").distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postlens.scale.limits import TASKS, is_small
 from postlens.scale.ordering import number_runs
+from postlens.scale.skew import share_out
 
 # RFC 4180 as spreadsheets read it: quotes only where needed, quotes doubled, nothing trimmed.
 CSV_DIALECT = {
@@ -28,7 +29,7 @@ def in_file_order(rows: DataFrame, ranges: Sequence[Column | str], *order: str)
     """Share the rows evenly among tasks by `ranges`, sorted by `order` within each task."""
     if is_small(rows):
         tasks = min(TASKS.of(rows), rows.sparkSession.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, "dataset_id").sortWithinPartitions(*order)
+        return share_out(rows, ["dataset_id"], tasks).sortWithinPartitions(*order)
     tasks = min(TASKS.of(rows), MAX_ORDERED_FILES)
     return rows.repartitionByRange(tasks, *ranges).sortWithinPartitions(*order)
 

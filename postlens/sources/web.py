@@ -6,7 +6,7 @@ import pyarrow as pa
 import requests
 from pyspark.sql import DataFrame
 
-from postlens.scale.limits import TASKS
+from postlens.scale.skew import share_out
 
 # Turns distinct `url` rows into at most one (url, status, content) row each. A URL that could not
 # be reached has a null status or no row. Evaluating the result makes the requests, so callers
@@ -45,7 +45,7 @@ def http_fetcher(
                     yield pa.record_batch([[url], [status], [content]], _RESPONSE)
 
     def fetch(urls: DataFrame) -> DataFrame:
-        shared_out = urls.repartition(connections or TASKS.of(urls), "url")
+        shared_out = share_out(urls, ["url"], connections)
         return shared_out.mapInArrow(download, "url STRING, status INT, content BINARY")
 
     return fetch

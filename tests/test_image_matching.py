@@ -138,7 +138,13 @@ def test_larger_collections_get_masks_that_pass_fewer_unrelated_pairs():
         return np.sum(0.5 ** np.bitwise_count(masks).sum(axis=1))
 
     assert passed(1000) == 1
-    assert passed(10**8) < 0.001 < passed(10**5) < 0.15
+    assert 10 * passed(10**8) < passed(10**5) < 0.15
+
+
+@pytest.mark.parametrize(("dimension", "bits_per_part"), [(7, 32), (11, 48)])
+def test_covering_masks_pass_fewer_unrelated_pairs_than_random_codes(dimension, bits_per_part):
+    weights = covering_masks(40, dimension).sum(axis=1)
+    assert np.mean(0.5**weights) < 0.75**bits_per_part / 2
 
 
 def planted_signatures(originals: int, flips: list[int]) -> np.ndarray:
