@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlens.functions.decoding import UndecodableImage, decode_grey, to_grey
-from postlens.functions.perceptual import HASHES, perceptual_hashes
+from postlens.functions.perceptual import HASHES, PerceptualHasher
 from postlens.operators.media import FILE_KEY, one_per_file, succeeded, urls_to_fetch
 from postlens.scale.limits import is_small
 from postlens.scale.scratch import materialize
@@ -31,17 +31,19 @@ _FINDINGS = pa.schema(
 def _hash_column(
     images: DataFrame, keys: Sequence[str], column: str, decode: Callable[..., np.ndarray]
 ) -> DataFrame:
-    def examine(image: pa.Scalar) -> dict:
+    def examine(image: pa.Scalar, hasher: PerceptualHasher) -> dict:
         try:
             grey = decode(image.as_py())
         except UndecodableImage as error:
             return {"decoded": False, "error": str(error)}
-        hashes = dict(zip(HASHES, perceptual_hashes(grey)))
+        hashes = dict(zip(HASHES, hasher(grey)))
         return {"decoded": True, "height": grey.shape[0], "width": grey.shape[1], **hashes}
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = PerceptualHasher()
         for batch in batches:
-            found = pa.RecordBatch.from_pylist([examine(x) for x in batch[column]], _FINDINGS)
+            findings = [examine(image, hasher) for image in batch[column]]
+            found = pa.RecordBatch.from_pylist(findings, _FINDINGS)
             columns = [*batch.select(keys).columns, *found.columns]
             yield pa.record_batch(columns, [*keys, *_FINDINGS.names])
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postlens.functions.decoding import UndecodableImage, decode_grey
-from postlens.functions.perceptual import HASHES, perceptual_hashes
+from postlens.functions.perceptual import HASHES, PerceptualHasher
 from postlens.jobs.images import image_hashes
 from postlens.operators.images import hash_contents, hash_pixels
 from postlens.operators.media import FILE_KEY
@@ -15,6 +15,7 @@ from tests.support import naive
 from tests.support.pictures import chunk, picture, png
 from tests.support.rows import rows_of
 
+perceptual_hashes = PerceptualHasher()
 sides = st.integers(1, 45)
 
 
