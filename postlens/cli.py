@@ -19,13 +19,16 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of the modules in `postlens.jobs`, by name."""
-    found = {}
-    for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        if not entry.ispkg:
-            for name, member in vars(importlib.import_module(entry.name)).items():
-                if inspect.isfunction(member) and member.__module__ == entry.name and name[0] != "_":
-                    found[name] = member
-    return found
+    entries = pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")
+    modules = [importlib.import_module(entry.name) for entry in entries if not entry.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and inspect.getmodule(function) is module
+        and not name.startswith("_")
+    }
 
 
 def _parse_time(text: str) -> datetime:
@@ -54,9 +57,10 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--result", help="save the result here as Parquet instead of showing it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        _, source, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(source.name, help="the folder to read")
+        command.add_argument("--result", help="save the result as Parquet instead of showing it")
+        for parameter in parameters:
             _add_option(command, parameter)
     return parser
 

@@ -75,7 +75,6 @@ class WorkFolder(Location):
 
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent._spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
-        self.make_folder()
 
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.functions.terms import DEFAULT_REQUESTED_COUNT
 from postlens.jobs import DEFAULT_RUN_TIME, output_path
 from postlens.operators import catalog, sampling
 from postlens.operators.flatten import flatten_posts
@@ -25,9 +26,18 @@ def flat_posts_csv(
 
 def post_id_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each dataset as a plain list of post ids, which may be shared where posts may not."""
-    ids = sampling.post_id_list(posts := read_table(spark, data_dir, "posts"))
+    posts = read_table(spark, data_dir, "posts")
     write_lines(posts, output_path(spark, output_dir, "post_id_list"), "id_str", order_by="seq")
-    return ids.drop("seq")
+    return sampling.post_id_list(posts).drop("seq")
+
+
+def first_posts(
+    spark: SparkSession, data_dir: str, count: int = DEFAULT_REQUESTED_COUNT
+) -> DataFrame:
+    """Cut each dataset to its first `count` posts, as a search for that many would have."""
+    posts = read_table(spark, data_dir, "posts")
+    first = posts.join(sampling.first_lines(posts, count), sampling.LINE_KEY)
+    return first.select("dataset_id", "rank", "seq", "id_str", "text")
 
 
 def dataset_summaries(

@@ -39,6 +39,16 @@ def media_fetch_report(spark: SparkSession, data_dir: str, live: bool = False) -
     return media.fetch_report(datasets, _download_log(spark, data_dir, live))
 
 
+def media_checksums(spark: SparkSession, data_dir: str, live: bool = False) -> DataFrame:
+    """Give each dataset's checksum manifest, with a line for every successful download."""
+    return media.manifest_lines(_download_log(spark, data_dir, live).where("outcome = 'fetched'"))
+
+
+def failed_downloads(spark: SparkSession, data_dir: str, live: bool = False) -> DataFrame:
+    """List the photo URLs of each dataset that gave no file, with the reason."""
+    return media.failed_downloads(_download_log(spark, data_dir, live))
+
+
 def identical_media(spark: SparkSession, data_dir: str, live: bool = False) -> DataFrame:
     """Find the files that are stored more than once, in any datasets, by their checksums."""
     return media.identical_files(media.stored_files(_download_log(spark, data_dir, live)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import account
 from postlens.operators.components import connected_components
 from postlens.operators.entities import mentions
+from postlens.scale.limits import TASKS
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import index_of, map_shards
 from postlens.scale.skew import hot_keys, in_every_shard, lookup_join, with_shard
@@ -100,13 +101,17 @@ def _pagerank_by_joins(links: DataFrame, iterations: int) -> DataFrame:
     ends = links.select("dataset_id", F.explode(F.array("account", "target")).alias("account"))
     nothing_received = materialize(ends.distinct().withColumn("received", F.lit(0.0)))
 
+    # Kept partitioned and sorted for the join, so that an iteration shuffles only the scores.
+    shares = shares.repartition(TASKS.of(shares), *sender).sortWithinPartitions(*sender).persist()
     scores = _share_the_rest(nothing_received)
-    for _ in range(iterations):
-        passed_on = shares.join(in_every_shard(scores, _ACCOUNT, prolific), sender).select(
-            "dataset_id", "target", F.col("score") * F.col("share")
-        )
-        received = nothing_received.union(passed_on).groupBy(*_ACCOUNT).sum("received")
-        scores = _share_the_rest(materialize(received.toDF(*_ACCOUNT, "received")))
+    try:
+        for _ in range(iterations):
+            senders = in_every_shard(scores, _ACCOUNT, prolific)
+            sent_on = shares.join(senders, sender).selectExpr("dataset_id", "target", "score * share")
+            received = nothing_received.union(sent_on).groupBy(*_ACCOUNT).sum("received")
+            scores = _share_the_rest(materialize(received.toDF(*_ACCOUNT, "received")))
+    finally:
+        shares.unpersist()
     return scores
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from postlens.functions.posts import AUTHOR, HASHTAGS, MENTIONS
 from postlens.functions.terms import AUTHOR_PREFIX, HASHTAG_PREFIX, MENTION_PREFIX, words
-from postlens.scale.limits import TILE_ROWS
 from postlens.scale.ordering import with_position
 from postlens.scale.scratch import materialize, materialize_if_large
 from postlens.scale.skew import lookup_join, pair_join, salted_join
@@ -36,29 +35,30 @@ def _post_tokens() -> Column:
 
 
 def match_terms(terms: DataFrame, archive: DataFrame) -> DataFrame:
-    """(term, archive_id) for each post that matches each distinct `term`, a list of tokens.
+    """The rows of `terms` with the `archive_id` of each post that matches.
 
-    The archive is read once, keeping only the tokens that some term asks for. Each term is then
-    tried only on the posts that have its rarest token.
+    `terms` has one row per `term`, a list of tokens. The archive is read once, keeping only the
+    tokens that some term asks for. Each term is then tried only on the posts that have its
+    rarest token.
     """
-    term_tokens = terms.select("term", F.explode("term").alias("token"))
+    term_tokens = terms.withColumn("token", F.explode("term"))
     post_tokens = archive.select("archive_id", F.explode(_post_tokens()).alias("token"))
     wanted = term_tokens.select("token").distinct()
     posts = materialize(
         lookup_join(post_tokens, wanted, ["token"], "left_semi", spread=["archive_id"])
         .groupBy("archive_id")
-        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .agg(F.collect_list("token").alias("tokens"))
     )
     postings = posts.withColumn("token", F.explode("tokens"))
     frequencies = postings.groupBy("token").count()
     anchors = (
         lookup_join(term_tokens, frequencies, ["token"], "left", spread=["term"])
-        .groupBy("term")
+        .groupBy(*terms.columns)
         .agg(F.min_by("token", F.zeroifnull("count")).alias("token"))
     )
-    candidates = pair_join(postings, anchors, ["token"])
     has_all = F.forall("term", lambda token: F.array_contains("tokens", token))
-    return candidates.where(has_all).select("term", "archive_id")
+    matches = pair_join(postings, anchors, ["token"]).where(has_all)
+    return matches.select(*terms.columns, "archive_id")
 
 
 def first_matches(searches: DataFrame, archive: DataFrame) -> DataFrame:
@@ -69,22 +69,18 @@ def first_matches(searches: DataFrame, archive: DataFrame) -> DataFrame:
     searches = searches.where("requested_count > 0").select(
         "request_id", "requested_count", F.sort_array(words("text")).alias("term")
     )
-    searches = materialize(searches)
-    matches = materialize_if_large(match_terms(searches.select("term").distinct(), archive))
-
-    # Matches are handed out in pages, so a search is joined only with the pages that it needs.
-    page_rows = TILE_ROWS.of(matches)
-    pages = materialize(
-        with_position(matches, ["term"], F.col("archive_id")).selectExpr(
-            "term", f"position DIV {page_rows} AS page", "position AS seq", "archive_id"
-        )
-    )
-    found = matches.groupBy("term").count()
-    last_page = f"(least(requested_count, count) - 1) DIV {page_rows}"
-    wanted_pages = lookup_join(searches, found, ["term"], spread=["request_id"]).selectExpr(
-        "term", f"explode(sequence(0, {last_page})) AS page", "request_id", "requested_count"
+    terms = materialize(searches.groupBy("term").agg(F.max("requested_count").alias("most")))
+    matches = materialize_if_large(match_terms(terms, archive))
+
+    # Matches are handed out in pages that double in size, so that a search is joined with at most
+    # twice the rows it keeps, however many another search for the same term asks for.
+    pages = (
+        with_position(matches, ["term"], F.col("archive_id"))
+        .where("position < most")
+        .selectExpr("term", "int(log2(position + 1)) AS page", "position AS seq", "archive_id")
     )
-    kept = pair_join(wanted_pages, pages, ["term", "page"]).where("seq < requested_count")
+    wanted = searches.withColumn("page", F.expr("explode(sequence(0, int(log2(requested_count))))"))
+    kept = pair_join(wanted, pages, ["term", "page"]).where("seq < requested_count")
     return kept.select("request_id", "seq", "archive_id")
 
 

@@ -11,6 +11,8 @@ FREQUENT_SHARE = 0.002
 
 # HyperLogLog with 2^14 registers: a standard error of 0.8% in at most 16 KiB.
 _REGISTER_BITS = 14
+# The sketches of so many tasks are merged first, so that no one task has to merge them all.
+_SKETCHES_PER_MERGE = 1_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most the inverse of this, as a share of all values.
 _QUANTILE_ACCURACY = 2_000
@@ -74,11 +76,15 @@ def frequent_entities(posts: DataFrame, min_share: float = FREQUENT_SHARE) -> Da
     if not 0.0001 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0.0001 and 1, got {min_share}")
     lists = {"hashtag": F.col(HASHTAGS), "mention": F.col(MENTIONS), "url": F.col(LINKS)}
-    leaders = F.expr(f"approx_top_k(value, {round(2 / min_share)}, {round(16 / min_share)})")
+    sketch = F.expr(f"approx_top_k_accumulate(value, {round(16 / min_share)}) AS sketch")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {round(2 / min_share)})")
     return (
         _values(posts, lists, exact_kind="url")
+        .withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("kind", "branch")
+        .agg(sketch, F.count("*").alias("count"))
         .groupBy("kind")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+        .agg(leaders.alias("leaders"), F.sum("count").alias("total"))
         .select("kind", F.inline("leaders").alias("entity", "estimate"), "total")
         .where(F.col("estimate") >= 0.75 * min_share * F.col("total"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlens.filesystem import Location
 from postlens.operators.catalog import FLOW_FINISHED, only_datasets
-from postlens.scale.scratch import materialize
+from postlens.scale.scratch import materialize, scratch_scope
 from postlens.sources.store import Commit, DatasetStore
 
 
@@ -37,13 +37,49 @@ class Step:
 
     name: str
     needs: tuple[str, ...]
-    run: Callable[[Batch], object]
+    run: Callable[[Batch], None]
     also: tuple[str, ...] = ()
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        return (self.name, *self.also)
+
 
 def table_step(name: str, operator: Callable[..., DataFrame], *needs: str) -> Step:
     """A step that saves what `operator` makes of the needed tables."""
-    return Step(name, needs, lambda batch: batch.commit.write(name, operator(*map(batch.read, needs))))
+
+    def run(batch: Batch) -> None:
+        batch.commit.write(name, operator(*map(batch.read, needs)))
+
+    return Step(name, needs, run)
+
+
+class StatusLog:
+    """The starts, finishes and failures of a flow's runs, as one small JSON file each."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Location(spark, path)
+
+    def record(self, run: int, status: str) -> None:
+        event = {"run": run, "recorded_at": datetime.now(UTC).isoformat(), "status": status}
+        name = f"{run:06d}-{time.time_ns()}-{status.replace(': ', '-')}.json"
+        (self._folder / name).write_text(json.dumps(event))
+
+    def _last(self) -> dict:
+        names = self._folder.names()
+        return json.loads((self._folder / names[-1]).read_text()) if names else {}
+
+    def last_status(self) -> str | None:
+        return self._last().get("status")
+
+    def next_run(self) -> int:
+        return self._last().get("run", 0) + 1
+
+    def read(self) -> DataFrame:
+        """(run, recorded_at, status) for every event."""
+        schema = "run INT, recorded_at TIMESTAMP, status STRING"
+        return self._spark.read.schema(schema).json(self._folder.path)
 
 
 class Flow:
@@ -52,12 +88,16 @@ class Flow:
     def __init__(self, spark: SparkSession, root: str, steps: Sequence[Step]):
         self._spark = spark
         self._steps = steps
-        self._log = Location(spark, f"{root}/status_log")
-        self._stores = {
-            table: DatasetStore(spark, f"{root}/{step.name}")
-            for step in steps
-            for table in (step.name, *step.also)
-        }
+        self._folders = {table: f"{root}/{step.name}" for step in steps for table in step.tables}
+        self.log = StatusLog(spark, f"{root}/status_log")
+
+    def store(self, table: str) -> DatasetStore:
+        """The store of the step that writes `table`."""
+        return DatasetStore(self._spark, self._folders[table])
+
+    def read(self, table: str, dataset_id: int | None = None) -> DataFrame:
+        """A saved table, for all datasets or for one."""
+        return self.store(table).read(table, dataset_id)
 
     def run(self, inputs: Mapping[str, DataFrame], concurrency: int = 6) -> None:
         """Complete every step for `inputs["datasets"]`, which has one row per dataset.
@@ -65,80 +105,73 @@ class Flow:
         Up to `concurrency` steps submit their Spark jobs at the same time. After a failure no
         further step starts, and the error is raised.
         """
-        ids = materialize(inputs["datasets"].select("dataset_id"))
-        events = self._log.names()
-        run = int(events[-1].split("-")[0]) + 1 if events else 1
-        failed = threading.Event()
-
-        def attempt(step: Step, earlier: list[Future]) -> None:
-            for future in earlier:
-                future.result()
-            try:
-                if not failed.is_set():
-                    self._complete(step, inputs, ids, run)
-            except BaseException:
-                failed.set()
-                self._record(run, f"FAILED: {step.name}")
-                raise
-
+        run = _Run(self, inputs)
         writing: dict[str, Future] = {}
         with ThreadPoolExecutor(concurrency) as pool:
             for step in self._steps:
-                future = pool.submit(attempt, step, [writing[t] for t in step.needs if t in writing])
-                writing.update(dict.fromkeys((step.name, *step.also), future))
+                needed = [writing[table] for table in step.needs if table in writing]
+                writing |= dict.fromkeys(step.tables, pool.submit(run.attempt, step, needed))
         for future in writing.values():
             future.result()
-        if self.status() != FLOW_FINISHED:
-            self._record(run, FLOW_FINISHED)
-
-    def _complete(
-        self, step: Step, inputs: Mapping[str, DataFrame], ids: DataFrame, run: int
-    ) -> None:
-        store = self._stores[step.name]
-        pending = materialize(store.pending(ids))
-        if not store.is_empty() and pending.isEmpty():
-            return
-
-        def read(table: str) -> DataFrame:
-            return only_datasets(inputs[table] if table in inputs else self.read(table), pending)
-
-        self._record(run, f"STARTED: {step.name}")
-        with store.replace(pending, label=str(run)) as commit:
-            step.run(Batch(read, commit))
-        self._record(run, f"FINISHED: {step.name}")
-
-    def _record(self, run: int, status: str) -> None:
-        event = {"run": run, "recorded_at": datetime.now(UTC).isoformat(), "status": status}
-        name = f"{run:06d}-{time.time_ns()}-{status.replace(': ', '-')}.json"
-        (self._log / name).write_text(json.dumps(event))
-
-    def status(self) -> str | None:
-        """The last status recorded; None if the flow has never run."""
-        events = self._log.names()
-        return json.loads((self._log / events[-1]).read_text())["status"] if events else None
-
-    def status_log(self) -> DataFrame:
-        """(run, recorded_at, status) for every start, finish and failure."""
-        schema = "run INT, recorded_at TIMESTAMP, status STRING"
-        return self._spark.read.schema(schema).json(self._log.path)
-
-    def read(self, table: str, dataset_id: int | None = None) -> DataFrame:
-        """A saved table, for all datasets or for one."""
-        return self._stores[table].read(table, dataset_id)
-
-    def folders(self, files: str) -> DataFrame:
-        """(dataset_id, folder) for the files that a step wrote to its commit's folder `files`."""
-        return self._stores[files].folders(files)
+        if self.log.last_status() != FLOW_FINISHED:
+            self.log.record(run.number, FLOW_FINISHED)
 
     def inventory(self, tables: Sequence[str]) -> DataFrame:
         """(dataset_id, output, records, made_in_run): what is saved, and which run completed it."""
 
         def entries(table: str) -> DataFrame:
-            completions = self._stores[table].history()
-            records = self.read(table).selectExpr("dataset_id", "NULL", "NULL")
-            return completions.union(records).withColumn("output", F.lit(table))
+            completions = self.store(table).history()
+            records = self.read(table).selectExpr("dataset_id", "NULL AS label", "NULL AS commit")
+            return completions.unionByName(records).withColumn("output", F.lit(table))
 
         records = F.count_if(F.isnull("commit")).alias("records")
-        made_in_run = F.max_by("label", "commit").cast("int").alias("made_in_run")
+        made_in_run = F.max(F.col("label").cast("int")).alias("made_in_run")
         everything = reduce(DataFrame.union, map(entries, tables))
         return everything.groupBy("dataset_id", "output").agg(records, made_in_run)
+
+
+class _Run:
+    """One run of a flow."""
+
+    def __init__(self, flow: Flow, inputs: Mapping[str, DataFrame]):
+        self._flow = flow
+        self._inputs = inputs
+        self._ids = materialize(inputs["datasets"].select("dataset_id"))
+        self._failed = threading.Event()
+        # By table, the commits that hold exactly this run's datasets and so need no filtering.
+        self._exact: dict[str, Commit] = {}
+        self.number = flow.log.next_run()
+
+    def attempt(self, step: Step, needed: Sequence[Future]) -> None:
+        for future in needed:
+            future.result()
+        if self._failed.is_set():
+            return
+        try:
+            with scratch_scope(self._ids.sparkSession):
+                self._complete(step)
+        except BaseException:
+            self._failed.set()
+            self._flow.log.record(self.number, f"FAILED: {step.name}")
+            raise
+
+    def _complete(self, step: Step) -> None:
+        store = self._flow.store(step.name)
+        all_pending = store.is_empty()
+        pending = self._ids if all_pending else materialize(store.pending(self._ids))
+        if not all_pending and pending.isEmpty():
+            return
+
+        def read(table: str) -> DataFrame:
+            if table in self._inputs:
+                return only_datasets(self._inputs[table], pending)
+            if all_pending and table in self._exact:
+                return self._exact[table].read(table)
+            return only_datasets(self._flow.read(table), pending)
+
+        self._flow.log.record(self.number, f"STARTED: {step.name}")
+        with store.replace(pending, label=str(self.number)) as commit:
+            step.run(Batch(read, commit))
+        if all_pending:
+            self._exact.update(dict.fromkeys(step.tables, commit))
+        self._flow.log.record(self.number, f"FINISHED: {step.name}")

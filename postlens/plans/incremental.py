@@ -13,7 +13,7 @@ from postlens.operators.clusters import CLUSTER_KEY, match_files
 from postlens.operators.entities import ENTITY_KEY, entity_counts
 from postlens.operators.images import file_hashes, hash_responses
 from postlens.operators.media import FILE_KEY, one_per_file, photo_requests, urls_to_fetch
-from postlens.scale.scratch import materialize
+from postlens.scale.scratch import materialize, materialize_if_large, scratch_scope
 from postlens.scale.skew import lookup_join
 from postlens.sources.store import MergedTable, Store, keep_last
 from postlens.sources.web import Fetcher
@@ -74,19 +74,21 @@ class ImageClusters:
         self._files = MergedTable(spark, f"{root}/files", keep_last(FILE_KEY))
 
     def add(self, posts: DataFrame, delivery: str) -> None:
-        if self._files.has(delivery):
-            return
+        if not self._files.has(delivery):
+            with scratch_scope(posts.sparkSession):
+                self._files.add(self._changed_files(posts, delivery), delivery)
+
+    def _changed_files(self, posts: DataFrame, delivery: str) -> DataFrame:
+        """The files that are new, have new bytes or are in another cluster after the delivery."""
         requests = materialize(photo_requests(posts))
         delivered = file_hashes(requests, self._hashes_including(requests, delivery))
         delivered = delivered.select(*FILE_KEY, "url", "decoded", *HASHES)
-        if self._files.deliveries():
-            touched = requests.select("dataset_id").distinct()
-            stored = materialize(only_datasets(self._files.read(), touched))
-            files = materialize(one_per_file(delivered.unionByName(stored.drop("cluster_id"))))
-            changed = _with_clusters(files, _settled(stored, files)).subtract(stored)
-        else:
-            changed = _with_clusters(materialize(delivered), known=None)
-        self._files.add(changed, delivery)
+        if not self._files.deliveries():
+            return _with_clusters(materialize(delivered), known=None)
+        touched = requests.select("dataset_id").distinct()
+        stored = materialize(only_datasets(self._files.read(), touched))
+        files = materialize(one_per_file(delivered.unionByName(stored.drop("cluster_id"))))
+        return _with_clusters(files, _settled(stored, files)).subtract(stored)
 
     def _hashes_including(self, requests: DataFrame, delivery: str) -> DataFrame:
         """Hash the requested URLs that are new; return the hashes of all successful URLs."""
@@ -115,7 +117,7 @@ def _with_clusters(files: DataFrame, known: DataFrame | None) -> DataFrame:
 
 def _settled(stored: DataFrame, files: DataFrame) -> DataFrame:
     """The stored files whose matches still hold: neither they nor a fellow member got new bytes."""
-    replaced = materialize(stored.join(files, [*FILE_KEY, "url"], "left_anti"))
+    replaced = materialize_if_large(stored.join(files, [*FILE_KEY, "url"], "left_anti"))
     broken = replaced.select(*CLUSTER_KEY).distinct()
     kept = stored.join(replaced, FILE_KEY, "left_anti")
     clustered = kept.where("cluster_id IS NOT NULL")

@@ -8,7 +8,7 @@ from postlens.operators.parsing import (
     rejected_lines,
     require_all_accepted,
 )
-from postlens.scale.scratch import materialize
+from postlens.scale.scratch import materialize, scratch_scope
 from postlens.sources.store import DatasetStore
 
 
@@ -19,11 +19,12 @@ def load_lines(lines: DataFrame, root: str, strict: bool = False) -> DatasetStor
     both and leaves other datasets alone. If `strict`, a bad line raises `BadLineError` and
     nothing is loaded.
     """
-    checked = materialize(check_lines(lines))
-    if strict:
-        require_all_accepted(checked)
     store = DatasetStore(lines.sparkSession, root)
-    with store.replace(checked.select("dataset_id").distinct()) as commit:
-        commit.write("posts", accepted_posts(checked))
-        commit.write("quarantine", rejected_lines(checked))
+    with scratch_scope(lines.sparkSession):
+        checked = materialize(check_lines(lines))
+        if strict:
+            require_all_accepted(checked)
+        with store.replace(checked.select("dataset_id").distinct()) as commit:
+            commit.write("posts", accepted_posts(checked))
+            commit.write("quarantine", rejected_lines(checked))
     return store

@@ -43,7 +43,7 @@ class Searches:
         self.catalog.register(requests)
         unfinished = self._registered().where(~is_finished())
         waiting = materialize(unfinished.withColumn("date_path", _new_date_path()))
-        if self.results.status() == FLOW_FINISHED and waiting.isEmpty():
+        if self.results.log.last_status() == FLOW_FINISHED and waiting.isEmpty():
             return
         try:
             self.results.run({"datasets": waiting})

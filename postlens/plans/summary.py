@@ -28,7 +28,8 @@ def fetch_media_step(fetch: Fetcher) -> Step:
         requests = materialize(media.photo_requests(batch.read("posts")))
         downloads = media.download(requests, fetch)
         log = media.download_log(requests, downloads)
-        successful = batch.commit.write("fetch_media", media.successful_downloads(log))
+        batch.commit.write("fetch_media", media.successful_downloads(log))
+        successful = batch.commit.read("fetch_media")
         batch.commit.write("media_files", media.file_contents(successful, downloads))
         batch.commit.write("failed_downloads", media.failed_downloads(log))
 

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +15,9 @@ from postlens.scale.limits import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_folders_by_application: dict[str, WorkFolder] = {}
+_application_folders: dict[str, WorkFolder] = {}
 _folders_lock = threading.Lock()
+_scope_folder: ContextVar[WorkFolder | None] = ContextVar("scope_folder", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -27,20 +31,40 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that does not exist yet, in this application's part of the shared folder."""
+def _application_folder(spark: SparkSession) -> WorkFolder:
     application = spark.sparkContext.applicationId
     with _folders_lock:
-        if application not in _folders_by_application:
+        if application not in _application_folders:
             shared = Location(spark, _shared_folder(spark))
-            _folders_by_application[application] = WorkFolder(shared, "postlens")
-        return f"{_folders_by_application[application].path}/{name}-{uuid.uuid4().hex}"
+            _application_folders[application] = WorkFolder(shared, "postlens")
+        return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path that does not exist yet, in this application's part of the shared folder."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that this thread made inside it.
+
+    This is for work that saves its results elsewhere, such as a micro-batch or a step of a flow.
+    """
+    folder = WorkFolder(_application_folder(spark), "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove this application's scratch folder. DataFrames that read from it become unusable."""
     with _folders_lock:
-        folder = _folders_by_application.pop(spark.sparkContext.applicationId, None)
+        folder = _application_folders.pop(spark.sparkContext.applicationId, None)
     if folder:
         folder.remove()
 

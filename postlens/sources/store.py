@@ -43,8 +43,8 @@ class Commit:
         """Where this commit keeps a table, or files of any other format."""
         return f"{self._store.root}/{table}/commit={self.name}"
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write one table and return a scan of what was written."""
+    def write(self, table: str, rows: DataFrame) -> None:
+        """Write one table, clustered by dataset if it has a `dataset_id`."""
         if "dataset_id" in rows.columns:
             order = [name for name in ("dataset_id", "seq") if name in rows.columns]
             shelved = rows.withColumn("shelf", _shelf_of(F.col("dataset_id")))
@@ -56,6 +56,9 @@ class Commit:
         else:
             rows.write.parquet(f"{self.folder(table)}/shelf=0")
         self._schemas[table] = rows.schema.jsonValue()
+
+    def read(self, table: str) -> DataFrame:
+        """A scan of what this commit wrote to a table."""
         return self._store.appended(table, [self])
 
     def schema(self, table: str) -> StructType:
@@ -147,17 +150,18 @@ class DatasetStore:
 
     def read(self, table: str, dataset_id: int | None = None) -> DataFrame:
         """The current rows of all datasets, or of one without touching the others' folders."""
-        rows = self._store.scan(table)
-        columns = rows.drop("commit", "shelf").columns
+        commits = self._store.commits()
+        rows = scanned = self._store.scan(table, commits)
         if dataset_id is not None:
             wanted = F.lit(dataset_id)
             rows = rows.where((F.col("shelf") == _shelf_of(wanted)) & (rows.dataset_id == wanted))
-        if len(self._store.commits()) > 1:
+        if len(commits) > 1:
             version = ["dataset_id", "commit"]
             superseded = self.history().join(self.covered(), version, "left_anti")
-            spread = ["seq"] if "seq" in columns else columns
-            rows = lookup_join(rows, superseded, version, "left_anti", spread=spread)
-        return rows.select(*columns)
+            spread = ["seq"] if "seq" in rows.columns else rows.columns
+            current = lookup_join(rows, superseded, version, "left_anti", spread=spread)
+            rows = current.select(*scanned.columns)
+        return rows.drop("commit", "shelf")
 
     def folders(self, name: str) -> DataFrame:
         """(dataset_id, folder): where each dataset's current files of `Commit.folder` lie."""

@@ -25,8 +25,9 @@ class LiveDownloads:
 
     def _download(self, batch: DataFrame, label: str) -> None:
         requests = materialize(batch)
+        downloads = download(requests, self._fetch)
         with self._store.commit(label) as commit:
-            downloads = commit.write("responses", download(requests, self._fetch))
+            commit.write("responses", downloads)
             commit.write("log", download_log(requests, downloads))
 
     def log(self) -> DataFrame:

@@ -6,6 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postlens.scale.scratch import scratch_scope
+
 # Keyword arguments of `DataStreamWriter.trigger`, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any]
 
@@ -49,6 +51,7 @@ def once_per_batch(
             # The batch must still be computed, or the query's state would miss it.
             batch.write.format("noop").mode("append").save()
         else:
-            store(batch, label)
+            with scratch_scope(batch.sparkSession):
+                store(batch, label)
 
     return handle

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.calls import accepted, judge_requests
 from postlens.operators.search import collect_posts
-from postlens.scale.scratch import materialize
+from postlens.scale.scratch import materialize_if_large
 from postlens.scale.skew import lookup_join
 from postlens.sources.store import Store
 from postlens.streaming.queries import UNTIL_DRAINED, Trigger, once_per_batch, start_query
@@ -41,15 +41,16 @@ class StandingSearches:
         )
 
     def _collect(self, batch: DataFrame, label: str) -> None:
-        totals = materialize(self._totals())
+        totals = materialize_if_large(self._totals())
         missing = totals.withColumn("requested_count", F.expr("requested_count - collected"))
         offsets = totals.select("request_id", "collected")
         found = lookup_join(collect_posts(missing, batch), offsets, ["request_id"], spread=["seq"])
         numbered = found.withColumn("seq", F.expr("seq + collected")).drop("collected")
 
         with self._store.commit(label) as commit:
+            commit.write("posts", numbered)
             added = (
-                commit.write("posts", numbered)
+                commit.read("posts")
                 .groupBy("request_id")
                 .agg(
                     F.count("*").alias("added"),

@@ -80,7 +80,7 @@ def test_every_output_is_saved_for_every_started_dataset(awkward_dir, finished_r
 
 
 def test_each_step_reports_and_the_bundle_comes_last(finished_run):
-    log = [status for _, status in rows_of(finished_run[2].status_log(), "recorded_at", "status")]
+    log = [status for _, status in rows_of(finished_run[2].log.read(), "recorded_at", "status")]
     assert log[-3:] == ["STARTED: export_bundle", "FINISHED: export_bundle", "FINISHED: RunFlow"]
     assert Counter(status.split(":")[0] for status in log) == {"STARTED": 19, "FINISHED": 20}
 
@@ -173,12 +173,12 @@ def test_a_stopped_flow_resumes_where_it_stopped(spark, awkward_dir, tmp_path):
     stopped = Flow(spark, str(tmp_path), [download, replace(tags, run=crash_after_writing), names])
     with pytest.raises(RuntimeError, match="made-up crash"):
         stopped.run(inputs, concurrency=1)
-    assert stopped.status() == "FAILED: hashtag_counts"
+    assert stopped.log.last_status() == "FAILED: hashtag_counts"
     downloaded = snapshot(tmp_path / "fetch_media")
 
     flow = Flow(spark, str(tmp_path), [download, tags, names])
     flow.run(inputs)
-    assert flow.status() == "FINISHED: RunFlow"
+    assert flow.log.last_status() == "FINISHED: RunFlow"
     assert snapshot(tmp_path / "fetch_media") == downloaded
     assert set(fetch.requested.values()) == {1}
     uninterrupted = hashtag_counts(inputs["posts"].where("dataset_id != 4"))
