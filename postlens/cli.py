@@ -39,15 +39,16 @@ def _parse_time(text: str) -> datetime:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a job's parameter as an option of the same name."""
     flag = "--" + parameter.name.replace("_", "-")
+    default = parameter.default
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif kind is datetime:
         command.add_argument(flag, type=_parse_time, default=datetime.now(UTC), help="default: now")
-    elif parameter.name == "output_dir" or parameter.default is parameter.empty:
+    elif parameter.name == "output_dir" or default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -118,7 +118,8 @@ def _undo_average(deltas: list[int], above: list[int]) -> list[int]:
 def _undo_paeth(deltas: list[int], above: list[int]) -> list[int]:
     samples, left, corner = [], 0, 0
     for delta, up in zip(deltas, above):
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        to_left, to_up = abs(up - corner), abs(left - corner)
+        to_corner = abs(left + up - 2 * corner)
         if to_left > to_up or to_left > to_corner:
             left = up if to_up <= to_corner else corner
         left, corner = (left + delta) & 255, up

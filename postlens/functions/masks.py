@@ -16,7 +16,8 @@ SIGNATURE_BITS = HASH_BITS * len(HASHES)
 
 # Shuffling one more row costs about as much as this many comparisons of two signatures.
 _COMPARISONS_PER_ROW = 40
-_MAX_DIMENSION = 11
+_DIMENSIONS = range(1, 12)
+_SAMPLED_BITS = range(10, 25, 2)
 
 
 @cache
@@ -71,9 +72,9 @@ def cheapest_masks(images: int, max_distance: int, recall: float, seed: int) ->
     For a few thousand images that is the single empty mask: one bucket, compared directly.
     """
     families = [np.zeros((1, SIGNATURE_BITS), bool)]
-    families += [covering_masks(max_distance, dimension) for dimension in range(1, _MAX_DIMENSION + 1)]
+    families += [covering_masks(max_distance, dimension) for dimension in _DIMENSIONS]
     if recall < 1 and max_distance <= SIGNATURE_BITS // 4:
-        families += [sampled_masks(max_distance, bits, recall, seed) for bits in range(10, 25, 2)]
+        families += [sampled_masks(max_distance, bits, recall, seed) for bits in _SAMPLED_BITS]
 
     def cost_per_image(masks: np.ndarray) -> float:
         return _COMPARISONS_PER_ROW * len(masks) + images * np.sum(0.5 ** masks.sum(axis=1))

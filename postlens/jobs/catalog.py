@@ -12,7 +12,8 @@ from postlens.sources.tables import read_table
 
 
 def _open_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> Catalog:
-    return Catalog(read_table(spark, data_dir, "datasets"), output_path(spark, output_dir, "catalog"))
+    initial = read_table(spark, data_dir, "datasets")
+    return Catalog(initial, output_path(spark, output_dir, "catalog"))
 
 
 def register_searches(

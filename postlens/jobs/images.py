@@ -23,7 +23,8 @@ DEFAULT_RECALL = 0.95
 
 def image_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every downloaded image and compute its three perceptual hashes."""
-    return hash_responses(read_table(spark, data_dir, "media_responses")).drop("error")
+    responses = read_table(spark, data_dir, "media_responses").dropDuplicates(["url"])
+    return hash_responses(responses).drop("error")
 
 
 def _hashed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,10 @@ def post_files_round_trip(
 def collect_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Collect each search's first matches from the archive, as JSON Lines under the request's id."""
+    """Collect each search's first matches from the archive.
+
+    The whole posts are saved as JSON Lines, each request's as a dataset with the request's id.
+    """
     searches = accepted(judge_requests(read_table(spark, data_dir, "search_requests")))
     archive = read_table(spark, data_dir, "archive_posts")
     posts = materialize(search.collect_posts(searches, archive))
@@ -77,5 +80,6 @@ def collect_datasets(
 
 def rehydrate_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each dataset's id list back into posts, showing which the archive no longer has."""
-    ids, archive = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "archive_posts")
-    return search.rehydrate(ids, archive.select("id_str", "archive_id", AUTHOR, "text", "retweet_count"))
+    archive = read_table(spark, data_dir, "archive_posts")
+    main_fields = archive.select("id_str", "archive_id", AUTHOR, "text", "retweet_count")
+    return search.rehydrate(read_table(spark, data_dir, "posts"), main_fields)

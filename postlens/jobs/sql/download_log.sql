@@ -1,5 +1,5 @@
 -- What became of each photo URL of each dataset.
-SELECT dataset_id, url, file, status,
+SELECT dataset_id, url, file, if(file = '', NULL, status) AS status,
     CASE
         WHEN file = '' THEN 'skipped'
         WHEN status IS NULL THEN 'unreachable'

@@ -10,7 +10,7 @@ from postlens.functions.times import display_time, iso_utc
 from postlens.functions.urls import dataset_url
 from postlens.scale.ordering import top_k, with_position
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join
+from postlens.scale.skew import lookup_join, row_identity
 
 # The status of a dataset whose whole flow has finished.
 FLOW_FINISHED = "FINISHED: RunFlow"
@@ -53,8 +53,7 @@ def select_datasets(
 def only_datasets(rows: DataFrame, datasets: DataFrame) -> DataFrame:
     """The `rows` whose dataset is in `datasets`."""
     ids = datasets if datasets.columns == ["dataset_id"] else datasets.select("dataset_id")
-    spread = ["seq"] if "seq" in rows.columns else rows.columns
-    return lookup_join(rows, ids, ["dataset_id"], "left_semi", spread=spread)
+    return lookup_join(rows, ids, ["dataset_id"], "left_semi", spread=row_identity(rows))
 
 
 def newest_first(datasets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -125,8 +124,9 @@ def comparison_candidates(datasets: DataFrame) -> DataFrame:
     pool is totalled once and a dataset's own folder is subtracted, so no pairs are formed.
     """
     everyone = F.lit("everyone")
-    own_private, own_public = F.concat(F.lit("private:"), "user"), F.concat(F.lit("public:"), "user")
-    member_of = F.when(is_published(), F.array(everyone, own_public)).otherwise(F.array(own_private))
+    own_private = F.concat(F.lit("private:"), "user")
+    own_public = F.concat(F.lit("public:"), "user")
+    member_of = F.nvl2("published", F.array(everyone, own_public), F.array(own_private))
     folders = materialize(
         datasets.withColumn("pool", F.explode(member_of))
         .groupBy("pool", "date_path")

@@ -78,7 +78,8 @@ def cluster_reach(clusters: DataFrame, posts: DataFrame) -> DataFrame:
     """(dataset_id, cluster_id, posts, first_post_id, authors, top_hashtag) for each picture."""
     tags = F.col(HASHTAGS).alias("tags")
     uses = photos(posts, "dataset_id", "seq", "id", account().alias("account"), tags)
-    lines = lookup_join(uses.withColumn("file", url_file("url")), clusters, FILE_KEY, spread=["seq"])
+    uses = uses.withColumn("file", url_file("url"))
+    lines = lookup_join(uses, clusters, FILE_KEY, spread=["seq"])
     reach = lines.groupBy(*CLUSTER_KEY).agg(
         F.count_distinct("id").alias("posts"),
         F.min("id").alias("first_post_id"),

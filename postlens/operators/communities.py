@@ -9,7 +9,6 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from postlens.functions.terms import HASHTAG_PREFIX, MENTION_PREFIX
 from postlens.operators.entities import hashtags, mentions
 from postlens.scale.limits import TASKS
 from postlens.scale.scratch import materialize
-from postlens.scale.shards import index_of, map_shards
+from postlens.scale.shards import map_shards, number_nodes
 from postlens.scale.skew import hot_keys, lookup_join
 
 MAX_COARSENINGS = 12
@@ -153,8 +152,7 @@ def _label_in_tasks(edges: DataFrame) -> DataFrame:
 
 def _louvain(edges: pa.Table) -> dict:
     """Blondel et al., "Fast Unfolding of Communities in Large Networks" (2008)."""
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = index_of(edges["a"], nodes), index_of(edges["b"], nodes)
+    nodes, a, b = number_nodes(edges["a"], edges["b"])
     weights, total = edges["weight"].to_numpy().tolist(), edges["total"][0].as_py()
     label = np.arange(len(nodes))
     while moves := _move_nodes(zip(label[a].tolist(), label[b].tolist(), weights), total):
@@ -181,7 +179,8 @@ def _move_nodes(edges: Iterable[tuple[int, int, int]], total: int) -> dict[int,
             for other, weight in neighbours[node].items():
                 if other != node:
                     pull[community[other]] = pull.get(community[other], 0) + weight
-            best = max(pull, key=lambda c: (pull[c] * total - volume[c] * strength[node], c == home, c))
+            gains = {c: weight * total - volume[c] * strength[node] for c, weight in pull.items()}
+            *_, best = max((gain, c == home, c) for c, gain in gains.items())
             volume[best] += strength[node]
             if best != home:
                 community[node], moved = best, True

@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.scale.scratch import materialize
-from postlens.scale.shards import follow_pointers, index_of, map_shards
+from postlens.scale.shards import follow_pointers, map_shards, number_nodes
 from postlens.scale.skew import hot_keys, lookup_join, with_shard
 
 
@@ -39,8 +38,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _merge_shard(edges: pa.Table) -> dict:
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
-    a, b = index_of(edges["a"], nodes), index_of(edges["b"], nodes)
+    nodes, a, b = number_nodes(edges["a"], edges["b"])
     root = np.arange(len(nodes))
     while np.any(root[a] != root[b]):
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

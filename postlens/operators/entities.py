@@ -37,7 +37,7 @@ def links(posts: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def photos(posts: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per posted photo: the `keep` columns and `url`. Videos and animations are left out."""
+    """One row per posted photo: the `keep` columns and `url`. Other media are left out."""
     media = F.arrays_zip(F.col(MEDIA_TYPES).alias("type"), F.col(MEDIA_URLS).alias("url"))
     items = posts.select(*keep, F.inline(media))
     return items.where("type = 'photo' AND url IS NOT NULL").drop("type")

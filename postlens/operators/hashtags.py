@@ -36,8 +36,8 @@ def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
     return pairs.select("dataset_id", "hashtag_a", "hashtag_b", "posts", jaccard)
 
 
-def most_frequent(kind: str) -> Column:
-    """Over rows (kind, item, count): the item of `kind` with the highest count, then the greatest."""
+def _most_frequent(kind: str) -> Column:
+    """The `item` of a `kind` with the highest `count`; ties go to the greatest."""
     return F.max(F.when(F.col("kind") == kind, F.struct("count", "item")))["item"]
 
 
@@ -69,7 +69,8 @@ def hashtag_drilldown(posts: DataFrame, k: int = TOP_ENTITIES) -> DataFrame:
         .count()
         .groupBy(*_TAG)
         .agg(
-            most_frequent("tags").alias("next_hashtag"), most_frequent("names").alias("top_mention")
+            _most_frequent("tags").alias("next_hashtag"),
+            _most_frequent("names").alias("top_mention"),
         )
     )
     return sizes.join(companions, _TAG, "left")

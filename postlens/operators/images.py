@@ -70,9 +70,8 @@ def hash_pixels(images: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def hash_responses(responses: DataFrame) -> DataFrame:
-    """`hash_contents` by `url`, once for each URL that answered successfully."""
-    bodies = responses.where(succeeded()).select("url", "content").dropDuplicates(["url"])
-    return hash_contents(bodies, ["url"])
+    """`hash_contents` by `url` for the successful ones of `responses`, which has a row per URL."""
+    return hash_contents(responses.where(succeeded()), ["url"])
 
 
 def file_hashes(requests: DataFrame, url_hashes: DataFrame) -> DataFrame:

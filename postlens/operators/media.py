@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions.urls import url_file
 from postlens.operators.entities import photos
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join, salted_join
+from postlens.scale.skew import lookup_join, pair_join
 from postlens.sources.web import Fetcher
 
 FILE_KEY = ["dataset_id", "file"]
@@ -97,8 +97,7 @@ def successful_downloads(log: DataFrame) -> DataFrame:
 def file_contents(successful: DataFrame, downloads: DataFrame) -> DataFrame:
     """(dataset_id, file, url, content): the bytes of the `successful_downloads` that are stored."""
     files = successful.where("stored").select(*FILE_KEY, "url")
-    filled = salted_join(files, downloads.select("url", "content"), ["url"], spread=["dataset_id"])
-    return filled.select(*FILE_KEY, "url", "content")
+    return pair_join(files, downloads, ["url"]).select(*FILE_KEY, "url", "content")
 
 
 def manifest_lines(successful: DataFrame) -> DataFrame:

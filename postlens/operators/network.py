@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from postlens.operators.components import connected_components
 from postlens.operators.entities import mentions
 from postlens.scale.limits import TASKS
 from postlens.scale.scratch import materialize
-from postlens.scale.shards import index_of, map_shards
+from postlens.scale.shards import map_shards, number_nodes
 from postlens.scale.skew import hot_keys, in_every_shard, lookup_join, with_shard
 
 PAGERANK_ITERATIONS = 20
@@ -74,8 +73,7 @@ def pagerank(links: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFra
 
 def _pagerank_in_tasks(links: DataFrame, iterations: int) -> DataFrame:
     def iterate(network: pa.Table) -> dict:
-        accounts = pc.unique(pa.chunked_array(network["source"].chunks + network["target"].chunks))
-        source, target = index_of(network["source"], accounts), index_of(network["target"], accounts)
+        accounts, source, target = number_nodes(network["source"], network["target"])
         count, size = network["count"].to_numpy(), len(accounts)
         share = DAMPING * count / np.bincount(source, count)[source]
         score = np.full(size, 1 / size)
@@ -106,8 +104,8 @@ def _pagerank_by_joins(links: DataFrame, iterations: int) -> DataFrame:
     scores = _share_the_rest(nothing_received)
     try:
         for _ in range(iterations):
-            senders = in_every_shard(scores, _ACCOUNT, prolific)
-            sent_on = shares.join(senders, sender).selectExpr("dataset_id", "target", "score * share")
+            weighted = shares.join(in_every_shard(scores, _ACCOUNT, prolific), sender)
+            sent_on = weighted.selectExpr("dataset_id", "target", "score * share")
             received = nothing_received.union(sent_on).groupBy(*_ACCOUNT).sum("received")
             scores = _share_the_rest(materialize(received.toDF(*_ACCOUNT, "received")))
     finally:

@@ -67,7 +67,7 @@ def top_authors(posts: DataFrame, k: int = TOP_AUTHORS) -> DataFrame:
 
 
 def summary_pages(datasets: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every panel of the given datasets: (dataset_id, panel, rank, label, value, date_path, term)."""
+    """(dataset_id, panel, rank, label, value, date_path, term) for all panels of `datasets`."""
     posts = only_datasets(posts, datasets)
 
     def panel(top: DataFrame, name: Column, label: str, value: str = "count") -> DataFrame:

@@ -58,10 +58,11 @@ def recommend_hashtags(pairs: DataFrame, k: int = SUGGESTIONS, seed: int = 0) ->
 
     model = _related_tags(pairs, activity, popularity, seed)
     votes = lookup_join(pairs, model, ["hashtag"], spread=["account"])
-    offers = votes.select("account", "related", "weight").union(_popular_tags(activity, popularity, k))
+    related = votes.selectExpr("account", "related AS hashtag", "weight")
+    offers = related.unionByName(_popular_tags(activity, popularity, k))
     already_used = pairs.withColumn("weight", F.lit(None))
     scores = (
-        already_used.union(offers)
+        already_used.unionByName(offers)
         .groupBy("account", "hashtag")
         .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("used"))
         .where("NOT used")

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import account
@@ -18,7 +18,7 @@ def account_profiles(posts: DataFrame) -> DataFrame:
     """(account, followers, friends, statuses) from each account's last line with all three."""
     figures = [F.col(f"user.{name}_count").alias(name) for name in _FIGURES]
     lines = posts.select("dataset_id", "seq", account().alias("account"), *figures)
-    usable = lines.where("account IS NOT NULL AND followers >= 0 AND friends >= 0 AND statuses >= 0")
+    usable = lines.dropna().where(F.least(*_FIGURES) >= 0)
     last = F.max_by(F.struct(*_FIGURES), F.struct("dataset_id", "seq"))
     return usable.groupBy("account").agg(last.alias("last")).select("account", "last.*")
 
@@ -38,9 +38,10 @@ def segment_accounts(
     if len(centres) > segments:
         centres = _best_centres(points, segments, range(seed * restarts, (seed + 1) * restarts))
 
-    distances = F.array(
-        *(sum((point[axis] - x) ** 2 for axis, x in enumerate(centre)) for centre in sorted(centres))
-    ).cast("ARRAY<DOUBLE>")
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((point[axis] - value) ** 2 for axis, value in enumerate(centre))
+
+    distances = F.array(*map(squared_distance, sorted(centres))).cast("ARRAY<DOUBLE>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return profiles.withColumn("segment", nearest.cast("int"))
 

@@ -20,9 +20,16 @@ from pyspark.sql import functions as F
 from postlens.functions.masks import cheapest_masks
 from postlens.functions.perceptual import HASHES, differing_bits, hash_distance
 from postlens.operators.components import connected_components
-from postlens.scale.limits import TASKS, TILE_ROWS
+from postlens.scale.limits import TILE_ROWS
 from postlens.scale.scratch import materialize, materialize_if_large
-from postlens.scale.skew import keys_over, lookup_join, pair_join, tiled_join, with_suffix
+from postlens.scale.skew import (
+    keys_over,
+    lookup_join,
+    pair_join,
+    share_out,
+    tiled_join,
+    with_suffix,
+)
 
 # Two images match if their three hashes differ in at most this many bits in total.
 MATCH_DISTANCE = 40
@@ -85,19 +92,16 @@ class _Buckets:
         tables = [self._mask_table(size) for size in sorted(classes)]
         masks = distinct.sparkSession.createDataFrame(pa.concat_tables(tables))
         masked = [F.col(name).bitwiseAND(F.col(f"{name}_mask")) for name in HASHES]
-        return (
-            distinct.join(large_scopes, "scope", "left")
-            .select(*distinct.columns, size_class)
-            .repartition(TASKS.of(distinct), "scope", "name")
-            .join(F.broadcast(masks), "size_class")
-            .select(*distinct.columns, F.xxhash64("mask", *masked).alias("bucket"))
-        )
+        classed = distinct.join(large_scopes, "scope", "left").select(*distinct.columns, size_class)
+        repeated = share_out(classed, ["scope", "name"]).join(F.broadcast(masks), "size_class")
+        return repeated.select(*distinct.columns, F.xxhash64("mask", *masked).alias("bucket"))
 
     def _mask_table(self, size_class: int) -> pa.Table:
         rule = self._matching
         masks = cheapest_masks(self._tile << size_class, rule.max_distance, rule.recall, rule.seed)
         words = {f"{name}_mask": masks[:, column] for column, name in enumerate(HASHES)}
-        return pa.table({"size_class": [size_class] * len(masks), "mask": range(len(masks)), **words})
+        labels = {"size_class": [size_class] * len(masks), "mask": range(len(masks))}
+        return pa.table(labels | words)
 
     def matches(self, probes: DataFrame) -> DataFrame:
         """Each of `probes` (`_a`) with every member (`_b`) that it matches, once per bucket."""
@@ -149,7 +153,8 @@ def image_pairs(images: DataFrame, matching: Matching = EXACT) -> DataFrame:
     with_itself = distinct.where("copies > 1").select("scope", *HASHES, *HASHES)
     pairs = signature_pairs(distinct, matching).select("scope", *sides).union(with_itself)
     for side in ("_a", "_b"):
-        keyed = materialize_if_large(pairs).withColumns({name: F.col(name + side) for name in HASHES})
+        signature = {name: F.col(name + side) for name in HASHES}
+        keyed = materialize_if_large(pairs).withColumns(signature)
         pairs = pair_join(keyed, images, ["scope", *HASHES]).drop(*HASHES)
         pairs = pairs.withColumnRenamed("name", f"name{side}")
     return pairs.where((hash_distance() > 0) | F.expr("name_a > name_b")).select(

@@ -31,7 +31,7 @@ def _values(posts: DataFrame, lists: dict[str, Column], exact_kind: str) -> Data
 
 
 def dataset_sketches(posts: DataFrame) -> DataFrame:
-    """`dataset_id`, its exact `lines`, and a sketch of the distinct values of each of `SKETCHED`."""
+    """`dataset_id`, its exact `lines`, and a distinct-count sketch for each of `SKETCHED`."""
     lists = [F.array(F.col("id").cast("string")), F.array(AUTHOR), F.col(HASHTAGS), F.col(LINKS)]
     # Values are hashed first because the sketch would ignore the empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("value"), _REGISTER_BITS)

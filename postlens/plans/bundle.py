@@ -1,4 +1,4 @@
-"""What goes into a dataset's bundle for sharing: the derived files and photos, not the raw posts."""
+"""What a dataset's bundle for sharing holds: the derived files and photos, not the raw posts."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -60,9 +60,9 @@ def write_bundles(read: Callable[[str], DataFrame], path: str) -> None:
     """Bundle every dataset that has a summary. `read` gives each of the `BUNDLED_TABLES`."""
     summaries = read("dataset_summaries")
     is_large = F.col("num_tweets") * _ROWS_PER_POST > SHARD_ROWS.of(summaries)
-    datasets = summaries.select("dataset_id", F.col("path").alias("folder"), is_large.alias("split"))
+    layout = summaries.select("dataset_id", F.col("path").alias("folder"), is_large.alias("split"))
     entries = reduce(DataFrame.union, _members(read, summaries))
-    placed = lookup_join(entries, datasets, ["dataset_id"], spread=["member", "piece", "place"])
+    placed = lookup_join(entries, layout, ["dataset_id"], spread=["member", "piece", "place"])
     headers = {name: ",".join(sheet.columns) + "\n" for name, sheet in _SHEETS.items()}
     write_archives(placed, path, headers)
 

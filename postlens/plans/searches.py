@@ -61,9 +61,9 @@ class Searches:
         def most_used(label: str) -> Column:
             return F.max(F.struct("count", label))[label]
 
-        lines = F.count("*")
+        lines, authors = F.count("*"), F.count_distinct(AUTHOR)
         totals = [
-            per_dataset("posts", lines.alias("num_tweets"), F.count_distinct(AUTHOR).alias("authors")),
+            per_dataset("posts", lines.alias("num_tweets"), authors.alias("authors")),
             per_dataset(
                 "hashtag_counts", lines.alias("hashtags"), most_used("hashtag").alias("top_hashtag")
             ),

@@ -29,6 +29,12 @@ def index_of(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     return pc.index_in(values, among).fill_null(-1).to_numpy()
 
 
+def number_nodes(a: pa.ChunkedArray, b: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The sorted nodes of the edges from `a` to `b`, and both ends as places among them."""
+    nodes = pc.unique(pa.chunked_array(a.chunks + b.chunks)).sort()
+    return nodes, index_of(a, nodes), index_of(b, nodes)
+
+
 def follow_pointers(pointers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For a forest in which roots point to themselves: each node's root, and its distance."""
     steps = (pointers != np.arange(len(pointers))).astype(np.int32)

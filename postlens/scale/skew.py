@@ -39,7 +39,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def share_out(rows: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """Spread rows over all tasks by `columns`, for a step that costs far more than its input's size.
+    """Spread rows over all tasks by `columns`, for a step that costs much per row.
 
     Spark drops a repartitioning that repeats the previous one and may then merge the tasks.
     Partitioning by a hash of the columns prevents that.
@@ -73,6 +73,13 @@ def in_every_shard(table: DataFrame, keys: Sequence[str], hot: DataFrame | None)
     return sized.withColumn("shard", _every_part("shards")).drop("shards")
 
 
+def row_identity(rows: DataFrame) -> list[str]:
+    """Columns to `spread` any table of a dataset by: its line order, or else all but its bytes."""
+    if "seq" in rows.columns:
+        return ["seq"]
+    return [name for name, kind in rows.dtypes if kind != "binary"]
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -1,8 +1,8 @@
 """Zip archives per dataset, written and read by the executors.
 
 A dataset is normally one archive, `dataset_id=<id>/bundle.zip`. One too large for a task is a set
-of volumes `bundle-<n>.zip`, each a complete zip file, and a member that spans volumes comes as
-pieces `<member>.part-<n>-<m>` whose names sort in order.
+of volumes `bundle-<n>.zip` and `files-<n>.zip`, each a complete zip file. Its long members then
+come as pieces `<member>.part-<n>-<m>` whose names sort in order.
 """
 
 import hashlib
@@ -61,23 +61,28 @@ def write_archives(entries: DataFrame, path: str, headers: Mapping[str, str]) ->
         raise FileExistsError(path)
     staging = WorkFolder(target.parent, "_archives")
     (staging / "ready").make_folder()
-    staging_uri = staging.uri
+    try:
+        # Whole files are few rows but most of the bytes, so they are shared out on their own.
+        is_bulk = F.col("split") & F.col("member").contains("/")
+        _write_series(entries.where(~is_bulk), "bundle", staging.uri, headers)
+        _write_series(entries.where(is_bulk), "files", staging.uri, headers)
+        (staging / "ready").move_to(target)
+    finally:
+        staging.remove()
+
 
+def _write_series(
+    entries: DataFrame, series: str, staging_uri: str, headers: Mapping[str, str]
+) -> None:
     def write_volumes(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for _, runs in groupby(_runs(batches), lambda run: run[0].dataset_id):
-            _write_volume(runs, staging_uri, TaskContext.get().partitionId(), headers)
+            _write_volume(runs, series, staging_uri, headers)
         return iter(())
 
     order = ["member", "piece", "place"]
     ranges = ["dataset_id", *(F.when(F.col("split"), F.col(name)) for name in order)]
-    try:
-        written = in_file_order(entries, ranges, "dataset_id", *order).mapInArrow(
-            write_volumes, "volume STRING"
-        )
-        written.write.format("noop").mode("append").save()
-        (staging / "ready").move_to(target)
-    finally:
-        staging.remove()
+    in_order = in_file_order(entries, ranges, "dataset_id", *order)
+    in_order.mapInArrow(write_volumes, "nothing INT").write.format("noop").mode("append").save()
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Piece, bytes]]:
@@ -92,10 +97,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Piece, bytes]]:
 
 
 def _write_volume(
-    runs: Iterator[tuple[_Piece, bytes]], staging_uri: str, volume: int, headers: Mapping[str, str]
+    runs: Iterator[tuple[_Piece, bytes]], series: str, staging_uri: str, headers: Mapping[str, str]
 ) -> None:
     """Stream one dataset's runs into a draft, then rename it, so that a retry leaves no remains."""
     files, staging = _open_uri(staging_uri)
+    volume = f"{TaskContext.get().partitionId():05d}"
     draft = f"{staging}/draft-{uuid.uuid4().hex}"
     with (
         files.open_output_stream(draft) as stream,
@@ -104,14 +110,14 @@ def _write_volume(
         for piece, parts in groupby(runs, lambda run: run[0]):
             name = f"{piece.folder}/{piece.member}"
             if (piece.split or piece.piece) and not _is_whole_file(piece.member):
-                name += f".part-{volume:05d}-{piece.piece:05d}"
+                name += f".part-{volume}-{piece.piece:05d}"
             with archive.open(name, "w", force_zip64=True) as member:
                 member.write(headers.get(piece.member, "").encode())
                 member.writelines(data for _, data in parts)
         archive.comment = piece.folder.encode()
     folder = f"{staging}/ready/dataset_id={piece.dataset_id}"
     files.create_dir(folder)
-    files.move(draft, f"{folder}/bundle-{volume:05d}.zip" if piece.split else f"{folder}/bundle.zip")
+    files.move(draft, f"{folder}/{series}-{volume}.zip" if piece.split else f"{folder}/bundle.zip")
 
 
 def list_volumes(spark: SparkSession, path: str) -> DataFrame:

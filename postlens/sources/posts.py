@@ -13,7 +13,7 @@ LEGACY_HEADERS = {"retweet_id": "reweet_id", "user_screen_name_2": "user_screen_
 
 
 def write_posts(posts: DataFrame, path: str) -> None:
-    """Write each dataset as JSON Lines in `seq` order. The lines hold only the posts' own fields."""
+    """Write each dataset as JSON Lines in `seq` order. A line holds only its post's fields."""
     write_json_lines(posts, path, list(POST_FIELDS), order_by="seq")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from postlens.filesystem import Location
 from postlens.scale.limits import is_small
-from postlens.scale.skew import lookup_join
+from postlens.scale.skew import lookup_join, row_identity
 
 # Most datasets are small, so a folder for each would mean millions of tiny files. Neighbouring
 # ids share a folder instead, sorted, and reading one dataset skips the rest by their statistics.
@@ -158,8 +158,7 @@ class DatasetStore:
         if len(commits) > 1:
             version = ["dataset_id", "commit"]
             superseded = self.history().join(self.covered(), version, "left_anti")
-            spread = ["seq"] if "seq" in rows.columns else rows.columns
-            current = lookup_join(rows, superseded, version, "left_anti", spread=spread)
+            current = lookup_join(rows, superseded, version, "left_anti", spread=row_identity(rows))
             rows = current.select(*scanned.columns)
         return rows.drop("commit", "shelf")
 
@@ -206,7 +205,8 @@ class MergedTable:
         with self._store.commit(f"{'fold' if folding else 'add'} {delivery}") as commit:
             if folding:
                 stored = self._store.scan(self._TABLE, live).drop("shelf")
-                rows = self._merge(rows.withColumn("commit", F.lit(commit.name)).unionByName(stored))
+                newest = rows.withColumn("commit", F.lit(commit.name))
+                rows = self._merge(stored.unionByName(newest))
             commit.write(self._TABLE, rows)
 
     def read(self, after: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.parsing import accepted_posts, check_lines, rejected_lines
 from postlens.schemas import POST
-from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_query
+from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_appending
 
 _LINES = f"dataset_id BIGINT, line_no BIGINT, verdict STRING, post STRUCT<{POST}>, line STRING"
 
@@ -14,36 +14,31 @@ _LINES = f"dataset_id BIGINT, line_no BIGINT, verdict STRING, post STRUCT<{POST}
 class LiveIngest:
     """Appends each line of a stream either to the post table or to the quarantine.
 
-    The two are the partitions `table=posts` and `table=quarantine` of one sink, so a line is
-    parsed once and a batch reaches both or neither.
+    The two are the partitions `kept_in=posts` and `kept_in=quarantine` of one sink, so a line
+    is parsed once and a batch reaches both or neither.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        self._path = f"{root}/lines"
 
     def start(self, lines: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
         table = F.when(F.isnull("post"), "quarantine").otherwise("posts")
-        return start_query(
-            check_lines(lines).withColumn("table", table),
-            lambda writer: writer.format("parquet").partitionBy("table").option("path", self._path),
-            self._root,
-            trigger,
-        )
+        checked = check_lines(lines).withColumn("kept_in", table)
+        return start_appending(checked, self._root, trigger, partition_by=["kept_in"])
 
     def _written(self) -> DataFrame:
-        return self._spark.read.schema(f"{_LINES}, table STRING").parquet(self._path)
+        return self._spark.read.schema(f"{_LINES}, kept_in STRING").parquet(f"{self._root}/table")
 
     def posts(self) -> DataFrame:
-        return accepted_posts(self._written().where(F.col("table") == "posts"))
+        return accepted_posts(self._written().where("kept_in = 'posts'"))
 
     def quarantine(self) -> DataFrame:
-        return rejected_lines(self._written().where(F.col("table") == "quarantine").drop("table"))
+        return rejected_lines(self._written().where("kept_in = 'quarantine'").drop("kept_in"))
 
     def progress(self) -> DataFrame:
         """(dataset_id, accepted, rejected, posts, last_seq), counted in what has been written."""
-        accepted = F.col("table") == "posts"
+        accepted = F.col("kept_in") == "posts"
         return (
             self._written()
             .groupBy("dataset_id")

@@ -7,7 +7,7 @@ from postlens.operators.media import download, download_log, photo_requests, suc
 from postlens.scale.scratch import materialize
 from postlens.sources.store import Store
 from postlens.sources.web import Fetcher
-from postlens.streaming.queries import UNTIL_DRAINED, Trigger, once_per_batch, start_query
+from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_storing
 
 
 class LiveDownloads:
@@ -20,8 +20,7 @@ class LiveDownloads:
 
     def start(self, posts: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
         new_requests = photo_requests(posts).where("file != ''")
-        fetch = once_per_batch(self._store.has, self._download)
-        return start_query(new_requests, lambda w: w.foreachBatch(fetch), self._root, trigger)
+        return start_storing(new_requests, self._root, trigger, self._download, self._store.has)
 
     def _download(self, batch: DataFrame, label: str) -> None:
         requests = materialize(batch)

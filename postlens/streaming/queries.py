@@ -1,9 +1,9 @@
 """What all streaming jobs share: how a query is started, and how a batch is stored exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlens.scale.scratch import scratch_scope
@@ -18,29 +18,22 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start_query(
-    rows: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], root: str, trigger: Trigger
+def start_appending(
+    rows: DataFrame, root: str, trigger: Trigger, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Start writing `rows`, with the checkpoint under `root`.
-
-    No row is ever too late for these jobs, so their state never expires. Unless the session has
-    chosen a state store, it is therefore kept in RocksDB, on disk rather than on the heap.
-    """
-    settings = rows.sparkSession.conf
-    writer = sink(rows.writeStream).option("checkpointLocation", f"{root}/checkpoint")
-    if settings.get(_STATE_STORE, None):
-        return writer.trigger(**trigger).start()
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.trigger(**trigger).start()
-    finally:
-        settings.unset(_STATE_STORE)
+    """Append `rows` exactly once to the Parquet table `<root>/table`."""
+    writer = rows.writeStream.format("parquet").option("path", f"{root}/table")
+    return _start(rows.sparkSession, writer.partitionBy(*partition_by), root, trigger)
 
 
-def once_per_batch(
-    is_stored: Callable[[str], bool], store: Callable[[DataFrame, str], object]
-) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that calls `store(batch, label)` unless that label is stored.
+def start_storing(
+    rows: DataFrame,
+    root: str,
+    trigger: Trigger,
+    store: Callable[[DataFrame, str], None],
+    is_stored: Callable[[str], bool],
+) -> StreamingQuery:
+    """Call `store(batch, label)` with each batch's new or changed rows, unless it `is_stored`.
 
     After a crash Spark repeats the last batch, which may or may not have been stored.
     """
@@ -54,4 +47,23 @@ def once_per_batch(
             with scratch_scope(batch.sparkSession):
                 store(batch, label)
 
-    return handle
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(rows.sparkSession, writer, root, trigger)
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start a query with its checkpoint under `root`.
+
+    No row is ever too late for these jobs, so their state never expires. Unless the session has
+    chosen a state store, it is therefore kept in RocksDB, on disk rather than on the heap.
+    """
+    writer = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
+    if spark.conf.get(_STATE_STORE, None):
+        return writer.start()
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -9,7 +9,7 @@ from postlens.operators.search import collect_posts
 from postlens.scale.scratch import materialize_if_large
 from postlens.scale.skew import lookup_join
 from postlens.sources.store import Store
-from postlens.streaming.queries import UNTIL_DRAINED, Trigger, once_per_batch, start_query
+from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_storing
 
 
 class StandingSearches:
@@ -25,8 +25,7 @@ class StandingSearches:
         self._store = Store(requests.sparkSession, f"{root}/collected")
 
     def start(self, archive: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        collect = once_per_batch(self._store.has, self._collect)
-        return start_query(archive, lambda writer: writer.foreachBatch(collect), self._root, trigger)
+        return start_storing(archive, self._root, trigger, self._collect, self._store.has)
 
     def _totals(self) -> DataFrame:
         if self._store.commits():

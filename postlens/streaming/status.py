@@ -10,7 +10,7 @@ from postlens.scale.limits import is_small
 from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join
 from postlens.sources.store import MergedTable, keep_last
-from postlens.streaming.queries import UNTIL_DRAINED, Trigger, once_per_batch, start_query
+from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_storing
 
 
 class LiveJobStatus:
@@ -24,15 +24,14 @@ class LiveJobStatus:
         spark = datasets.sparkSession
         self._datasets = datasets
         self._root = root
-        self._calls = MergedTable(spark, f"{root}/calls", lambda rows: rows.drop("commit").distinct())
+        self._calls = MergedTable(spark, f"{root}/calls", lambda rows: rows.drop("commit"))
         self._catalog = MergedTable(spark, f"{root}/catalog", keep_last(["dataset_id"]))
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
         no_update = F.lit(None).cast("long")
         self._catalog.add(self._datasets.withColumn("status_update_id", no_update), "initial")
-        apply = once_per_batch(self._catalog.has, self._apply)
         calls = updates.where("date_path != ''").drop("received_at")
-        return start_query(calls, lambda writer: writer.foreachBatch(apply), self._root, trigger)
+        return start_storing(calls, self._root, trigger, self._apply, self._catalog.has)
 
     def _apply(self, batch: DataFrame, label: str) -> None:
         self._calls.add(batch, label)

@@ -14,7 +14,7 @@ from postlens.operators.entities import ENTITY_KEY, ENTITY_KINDS, entity_counts,
 from postlens.operators.retweets import TOP_RETWEETS, rank_retweets, retweet_counts
 from postlens.operators.timeline import hourly_hashtags
 from postlens.sources.store import MergedTable, keep_last
-from postlens.streaming.queries import UNTIL_DRAINED, Trigger, once_per_batch, start_query
+from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_appending, start_storing
 
 
 class LiveAggregate:
@@ -32,13 +32,8 @@ class LiveAggregate:
         self._table = MergedTable(spark, f"{root}/table", keep_last(keys))
 
     def start(self, posts: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        upsert = once_per_batch(self._table.has, self._table.add)
-        return start_query(
-            self._aggregate(posts),
-            lambda writer: writer.outputMode("update").foreachBatch(upsert),
-            self._root,
-            trigger,
-        )
+        changes = self._aggregate(posts)
+        return start_storing(changes, self._root, trigger, self._table.add, self._table.has)
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
@@ -89,12 +84,7 @@ class LiveEntityIndex:
         self._root = root
 
     def start(self, posts: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-        return start_query(
-            entity_index(posts, (*ENTITY_KINDS, "post")),
-            lambda writer: writer.format("parquet").option("path", f"{self._root}/table"),
-            self._root,
-            trigger,
-        )
+        return start_appending(entity_index(posts, (*ENTITY_KINDS, "post")), self._root, trigger)
 
     def read(self) -> DataFrame:
         """(dataset_id, kind, entity, post_id) as of the last complete batch."""

@@ -25,6 +25,8 @@ POINTS += [[1.0], [1.0, None], [1.0, 2.0, 3.0], [], None]
 TERMS = ["red", " fox  RED ", "#hot", "#HOT @bob", "from:ann red", "#", "@", "re%", "  ", "", None]
 COUNTS = ["3", " +2 ", "0", "-5", "007", "2,500", "1e3", "3\n", "9" * 18, "9" * 19, "", None]
 FOLDERS = ["folder-1", "folder-2", "shared", "next", "other", "", None]
+ACTIONS = 9 * ["publish"] + 4 * ["unpublish"] + ["delete", "?"]
+ODD_FOLDERS = {3: "shared", 7: "shared", 10: "shared", 5: "", 9: ""}
 OWNERS = ["ann", "Ann", "bob", None]
 
 
@@ -55,7 +57,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             dataset(
                 n,
                 text=pick(["#hot", "#hotter @bob", "from:Ann"]),
-                date_path={3: "shared", 7: "shared", 10: "shared", 5: "", 9: ""}.get(n, f"folder-{n}"),
+                date_path=ODD_FOLDERS.get(n, f"folder-{n}"),
                 user=pick(OWNERS[:3]),
                 status={2: None, 6: "FAILED: Sampler"}.get(n, "FINISHED: RunFlow"),
                 created=pick([moment(), moment(), None]),
@@ -73,10 +75,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
                 pick([None, "", "FINISHED: RunFlow", f"STARTED: step{random.randrange(99)}"]),
             ),
         ),
-        "catalog_actions": log(
-            120,
-            lambda: (pick(OWNERS), dataset_id(), pick(9 * ["publish"] + 4 * ["unpublish"] + ["delete", "?"])),
-        ),
+        "catalog_actions": log(120, lambda: (pick(OWNERS), dataset_id(), pick(ACTIONS))),
         "comparisons": [(dataset_id(), pick([dataset_id(), None]), NOON) for _ in range(45)],
     }
 

@@ -24,7 +24,9 @@ def hashes(grey: np.ndarray) -> tuple[int, int, int]:
 
     wave = [np.cos(np.pi * u * (2 * np.arange(32) + 1) / 64) for u in range(8)]
     small, wide, large = resize(8, 8), resize(8, 9), resize(32, 32)
-    spectrum = np.array([(large * np.outer(down, across)).sum() for down in wave for across in wave])
+    spectrum = np.array(
+        [(large * np.outer(down, across)).sum() for down in wave for across in wave]
+    )
     return (
         number(small - small.mean()),
         number(wide[:, 1:] - wide[:, :-1]),

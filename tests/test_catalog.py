@@ -50,7 +50,9 @@ def test_only_owners_change_a_dataset_and_refusals_are_kept(spark, tmp_path):
 
     kept = catalog.read().orderBy("dataset_id").toArrow().to_pylist()
     assert [(r["published"], r["accepted_actions"]) for r in kept] == [(earlier, 1), (later, 2)]
-    assert [(r["date_path"], r["created"]) for r in kept] == [("folder-1", NOON), ("folder-2", NOON)]
+    assert [(r["date_path"], r["created"]) for r in kept] == [
+        ("folder-1", NOON), ("folder-2", NOON)
+    ]
     refusals = rows_of(catalog.calls("catalog_actions"), "action_id", "refusal")
     assert refusals == [(n, call[3]) for n, call in enumerate(calls)]
 
@@ -76,12 +78,16 @@ def test_applying_a_log_again_changes_nothing(spark, awkward_dir, tmp_path, log,
 
 def test_searches_are_served_once_each_as_they_come_in(spark, tmp_path):
     texts = ["red fox", "a RED hen", "redder", "red"]
-    archive = [post(n, text=text, tags=["x"]) | {"archive_id": 10 * n} for n, text in enumerate(texts)]
+    archive = [
+        post(n, text=text, tags=["x"]) | {"archive_id": 10 * n} for n, text in enumerate(texts)
+    ]
     requests = [(1, NOON, "ann", "Red", "2"), (2, NOON, "", "red", "2"), (3, NOON, "bob", None, "")]
 
     def serve(rows):
         datasets = frame(spark, "datasets", [dataset(7)])
-        searches = Searches(datasets, frame(spark, "archive_posts", archive), str(tmp_path), DEFAULT_RUN_TIME)
+        searches = Searches(
+            datasets, frame(spark, "archive_posts", archive), str(tmp_path), DEFAULT_RUN_TIME
+        )
         searches.serve(frame(spark, "search_requests", rows))
         return searches
 
@@ -95,5 +101,7 @@ def test_searches_are_served_once_each_as_they_come_in(spark, tmp_path):
     collected = rows_of(searches.results.read("posts"), "dataset_id", "seq", "text")
     assert collected == [(8, 0, "red fox"), (8, 1, "a RED hen"), (9, 0, "a RED hen")]
     assert rows_of(searches.catalog.read(), "date_path", "status") == [
-        (folder, "FINISHED: RunFlow") for folder in ("202403051200-id8", "202403051200-id9", "folder-7")
+        (folder, "FINISHED: RunFlow") for folder in (
+            "202403051200-id8", "202403051200-id9", "folder-7"
+        )
     ]

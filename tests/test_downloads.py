@@ -22,7 +22,8 @@ def test_files_manifest_and_failures_are_saved_once(spark, tmp_path):
     fetch_media(spark, data_dir, str(tmp_path))
 
     saved = DatasetStore(spark, str(tmp_path / "fetch_media/fetch_media"))
-    assert rows_of(saved.read("media_files"), "file", "content") == [("empty", b""), ("p.png", b"two")]
+    contents = rows_of(saved.read("media_files"), "file", "content")
+    assert contents == [("empty", b""), ("p.png", b"two")]
     assert rows_of(saved.read("failed_downloads"), "url", "reason") == [
         ("absent", "unreachable"),
         ("c/p.png", "refused"),

@@ -61,7 +61,9 @@ def test_frequent_entities_are_reported_and_rare_ones_are_not(spark, data_dir):
     posts = read_rows(data_dir, "posts")
     true = {
         "hashtag": Counter(tag for row in posts for tag in tags_of(row)),
-        "mention": Counter(n.lower() for r in posts for n in items(r, "user_mentions", "screen_name")),
+        "mention": Counter(
+            n.lower() for r in posts for n in items(r, "user_mentions", "screen_name")
+        ),
         "url": Counter(url for row in posts for url in items(row, "urls", "expanded_url")),
     }
     found = rows_of(estimates.approx_frequent_entities(spark, data_dir))
@@ -88,7 +90,8 @@ def test_frequent_entities_among_far_more_values_than_counters(spark):
 
 def test_follower_quantiles_lie_at_the_right_ranks(spark, data_dir):
     values = defaultdict(list)
-    for row in run_sql(load_sql("follower_counts"), data_dir).sort_by("count").drop_null().to_pylist():
+    known = run_sql(load_sql("follower_counts"), data_dir).drop_null()
+    for row in known.sort_by("count").to_pylist():
         values[row["dataset_id"]].append(row["count"])
     found = rows_of(estimates.approx_follower_quantiles(spark, data_dir))
     assert [row[:2] for row in found] == sorted((d, len(v)) for d, v in values.items())
@@ -132,7 +135,9 @@ def test_suggestions_find_held_out_tags_more_often_than_popularity(spark, sample
     suggested = checked_suggestions(spark, sample_dir, known)
     users = Counter(tag for tags in known.values() for tag in tags)
     chart = sorted(users, key=lambda tag: (-users[tag], tag))
-    popular = {account: [tag for tag in chart if tag not in known[account]][:10] for account in held_out}
+    popular = {
+        account: [tag for tag in chart if tag not in known[account]][:10] for account in held_out
+    }
 
     def hits(lists):
         return sum(tag in lists[account] for account, tag in held_out.items())
@@ -166,9 +171,11 @@ def best_k_means_cost(points, runs=10):
 
 
 def test_segments_are_a_good_k_means_grouping_of_the_last_profiles(spark, data_dir):
-    profiles = {}
-    for row in sorted(read_rows(data_dir, "posts"), key=lambda row: (row["dataset_id"], row["seq"])):
-        figures = [(row["user"] or {}).get(f"{n}_count") for n in ("followers", "friends", "statuses")]
+    posts, profiles = read_rows(data_dir, "posts"), {}
+    for row in sorted(posts, key=lambda row: (row["dataset_id"], row["seq"])):
+        figures = [
+            (row["user"] or {}).get(f"{n}_count") for n in ("followers", "friends", "statuses")
+        ]
         if account_of(row) is not None and None not in figures and min(figures) >= 0:
             profiles[account_of(row)] = figures
     found = rows_of(estimates.author_segments(spark, data_dir))

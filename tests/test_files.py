@@ -29,7 +29,9 @@ def put(folder, name, text):
     return str(folder)
 
 
-def test_the_flat_csv_keeps_line_order_and_awkward_text(spark, awkward_dir, largest, tmp_path, plan):
+def test_the_flat_csv_keeps_line_order_and_awkward_text(
+    spark, awkward_dir, largest, tmp_path, plan
+):
     exports.flat_posts_csv(spark, awkward_dir, str(tmp_path))
     header, records = csv_records(tmp_path / "flat_posts_csv/dataset_id=1")
     assert header == FLAT_COLUMNS
@@ -40,7 +42,9 @@ def test_the_flat_csv_keeps_line_order_and_awkward_text(spark, awkward_dir, larg
 def test_the_legacy_header(spark, awkward_dir, tmp_path):
     exports.flat_posts_csv(spark, awkward_dir, str(tmp_path), legacy_header=True)
     header, _ = csv_records(tmp_path / "flat_posts_csv/dataset_id=1")
-    assert (header[14], header[20], header[29]) == ("reweet_id", "user_screen_name", "user_screen_name")
+    assert (header[14], header[20], header[29]) == (
+        "reweet_id", "user_screen_name", "user_screen_name"
+    )
 
 
 def test_a_large_dataset_is_written_in_order_by_several_tasks(
@@ -87,7 +91,9 @@ def test_an_existing_output_is_never_replaced(spark, awkward_dir, tmp_path):
 def test_saved_counts_come_back_unchanged(spark, awkward_dir, tmp_path):
     written = counts.hashtag_counts(spark, awkward_dir, str(tmp_path)).collect()
     read = saved.read_counts(spark, str(tmp_path / "hashtag_counts"), "hashtag")
-    assert rows_of(read) == ordered((dataset, tag or None, count) for dataset, tag, count in written)
+    assert rows_of(read) == ordered(
+        (dataset, tag or None, count) for dataset, tag, count in written
+    )
 
 
 def test_counts_saved_with_windows_line_ends_can_be_read(spark, tmp_path):
@@ -95,7 +101,9 @@ def test_counts_saved_with_windows_line_ends_can_be_read(spark, tmp_path):
     assert rows_of(saved.read_counts(spark, path, "hashtag")) == [(1, 'a,"b', 1), (1, "nan", 2)]
 
 
-@pytest.mark.parametrize("text", ["url,count\na,1\n", "hashtag,count\na,1.5\n", "hashtag,count\na,\n"])
+@pytest.mark.parametrize(
+    "text", ["url,count\na,1\n", "hashtag,count\na,1.5\n", "hashtag,count\na,\n"]
+)
 def test_a_wrong_header_or_count_fails_the_read(spark, tmp_path, text):
     with pytest.raises(Exception, match="FAILED_READ_FILE|count is missing"):
         saved.read_counts(spark, put(tmp_path, "counts.csv", text), "hashtag").collect()
@@ -122,12 +130,16 @@ def test_a_malformed_line_fails_the_read(spark, tmp_path):
 def test_cluster_documents_are_bounded_and_read_back_whole(spark, tmp_path, split_plans):
     members = [(1, f'big "{n:03}"', 'big "000"', 200) for n in range(200)]
     members += [(2, name, "a", 2) for name in "ab"]
-    clusters = frame(spark, "dataset_id LONG, file STRING, cluster_id STRING, cluster_size LONG", members)
+    clusters = frame(
+        spark, "dataset_id LONG, file STRING, cluster_id STRING, cluster_size LONG", members
+    )
     documents = cluster_documents(clusters, spark.range(1, 4).toDF("dataset_id"))
     files.write_documents(documents, str(tmp_path / "c"), "document", order_by="piece")
 
     def parsed(dataset_id):
-        return [json.loads(f.read_text()) for f in files_in(tmp_path / f"c/dataset_id={dataset_id}")]
+        return [
+            json.loads(f.read_text()) for f in files_in(tmp_path / f"c/dataset_id={dataset_id}")
+        ]
 
     assert len(parsed(1)) > 1
     assert max(len(names) for document in parsed(1) for names in document) < 64
@@ -137,7 +149,11 @@ def test_cluster_documents_are_bounded_and_read_back_whole(spark, tmp_path, spli
 
 def test_the_overview_joins_summaries_to_indented_cluster_lists(spark, awkward_dir, tmp_path):
     summaries = exports.dataset_summaries(spark, awkward_dir, str(tmp_path))
-    lists = put(tmp_path / "lists", "graph.json", json.dumps([["c", "a", "b"], ["x", "y"]], indent=2))
+    lists = put(
+        tmp_path / "lists", "graph.json", json.dumps([["c", "a", "b"], ["x", "y"]], indent=2)
+    )
     overview = saved.read_overview(spark, str(tmp_path / "dataset_summaries"), lists)
     expected = rows_of(summaries, "id", "path", "term", "num_tweets")
-    assert rows_of(overview) == [row + ((2, 5, 3) if row[0] == 1 else (0, 0, 0)) for row in expected]
+    assert rows_of(overview) == [
+        row + ((2, 5, 3) if row[0] == 1 else (0, 0, 0)) for row in expected
+    ]

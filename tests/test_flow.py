@@ -56,7 +56,9 @@ def bundle_of(output_dir, dataset_id) -> dict[str, list[bytes]]:
 
 
 def records(pieces: list[bytes]) -> list[dict]:
-    return [row for piece in pieces for row in csv.DictReader(io.StringIO(piece.decode(), newline=""))]
+    return [
+        row for piece in pieces for row in csv.DictReader(io.StringIO(piece.decode(), newline=""))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -112,13 +114,18 @@ def check_bundle_contents(bundle, data_dir):
         return [row for row in sql_rows(name, data_dir) if row.pop("dataset_id") == 1]
 
     for member, name in SHEETS.items():
-        as_text = [{k: "" if v is None else str(v) for k, v in row.items()} for row in expected(name)]
+        as_text = [
+            {k: "" if v is None else str(v) for k, v in row.items()} for row in expected(name)
+        ]
         assert sorted(records(bundle[member]), key=str) == sorted(as_text, key=str)
-    ids = [row["id_str"] for row in sorted(expected("post_id_list"), key=lambda row: row["position"])]
+    ids = [
+        row["id_str"] for row in sorted(expected("post_id_list"), key=lambda row: row["position"])
+    ]
     assert b"".join(bundle["tweet-ids.txt"]).decode().split() == ids
     assert [row["id"] for row in records(bundle["tweets.csv"])] == ids
     top = sorted(expected("top_retweets"), key=lambda row: row["rank"])
-    assert [row["tweet_id"] for row in records(bundle["retweets.csv"])] == [r["tweet_id"] for r in top]
+    listed = [row["tweet_id"] for row in records(bundle["retweets.csv"])]
+    assert listed == [row["tweet_id"] for row in top]
 
     lists = [names for piece in bundle["media-graph.json"] for names in json.loads(piece)]
     assert sorted(lists) == sorted(sorted(c) for d, c in naive.dataset_clusters(data_dir) if d == 1)
@@ -192,5 +199,8 @@ def test_a_later_run_takes_only_the_datasets_that_are_new(spark, awkward_dir, tm
     flow = Flow(spark, str(tmp_path), ENTITY_COUNTS[:1])
     flow.run({"datasets": datasets.where("dataset_id = 1"), "posts": posts})
     flow.run({"datasets": datasets.where("dataset_id <= 2"), "posts": posts})
-    assert rows_of(flow.inventory(["hashtag_counts"]), "dataset_id", "made_in_run") == [(1, 1), (2, 2)]
-    assert rows_of(flow.read("hashtag_counts")) == rows_of(hashtag_counts(posts.where("dataset_id <= 2")))
+    inventory = flow.inventory(["hashtag_counts"])
+    assert rows_of(inventory, "dataset_id", "made_in_run") == [(1, 1), (2, 2)]
+    assert rows_of(flow.read("hashtag_counts")) == rows_of(
+        hashtag_counts(posts.where("dataset_id <= 2"))
+    )

@@ -33,7 +33,8 @@ def test_url_parts_agree_with_the_standard_library(spark):
 
 
 def test_a_stem_ends_at_the_first_dot(spark):
-    assert evaluate(spark, file_stem("value"), ["b.c.jpg", "b", ".png", None]) == ["b", "b", "", None]
+    stems = evaluate(spark, file_stem("value"), ["b.c.jpg", "b", ".png", None])
+    assert stems == ["b", "b", "", None]
 
 
 def test_post_times_are_read_in_exactly_one_form(spark):
@@ -53,7 +54,9 @@ def test_post_times_are_read_in_exactly_one_form(spark):
 
 
 def test_times_are_shown_without_fractions_and_with_daylight_saving(spark):
-    times = [datetime(2024, 3, 10, 6, 59, 59, 999_999, UTC), datetime(2024, 3, 10, 7, tzinfo=UTC), None]
+    times = [
+        datetime(2024, 3, 10, 6, 59, 59, 999_999, UTC), datetime(2024, 3, 10, 7, tzinfo=UTC), None
+    ]
 
     def shown(expression):
         return evaluate(spark, expression, times, "TIMESTAMP")

@@ -83,7 +83,8 @@ def test_every_successful_response_is_judged_by_its_bytes(spark, awkward_dir):
     assert rows_of(hashed.where("decoded"), "url", *HASHES) == expected
     assert rows_of(hashed.where("url LIKE '%/grey'"), "width", "height") == [(7, 9)]
     assert rows_of(hashed.where("NOT decoded")) == [
-        (f"http://p.example/{name}.png", False, *5 * [None]) for name in ("cut", "empty", "null", "page")
+        (f"http://p.example/{name}.png", False, *5 * [None])
+        for name in ("cut", "empty", "null", "page")
     ]
 
 
@@ -104,4 +105,6 @@ def test_the_jvm_and_the_library_decode_loose_files_alike(spark, tmp_path):
     by_jvm = hash_pixels(read_image_files(spark, str(tmp_path)), FILE_KEY).drop("error")
     by_library = hash_contents(read_media_files(spark, str(tmp_path)), FILE_KEY).drop("error")
     assert rows_of(by_jvm) == rows_of(by_library)
-    assert rows_of(by_jvm, *FILE_KEY, "decoded") == [(3, n, n != "junk.png") for n in sorted(bodies)]
+    assert rows_of(by_jvm, *FILE_KEY, "decoded") == [
+        (3, n, n != "junk.png") for n in sorted(bodies)
+    ]

@@ -42,7 +42,9 @@ def ranked_members(data_dir):
 
 
 def test_image_pairs(spark, data_dir):
-    expected = [(d, *pair) for d, images in images_in(data_dir).items() for pair in naive.pairs(images)]
+    expected = [
+        (d, *pair) for d, images in images_in(data_dir).items() for pair in naive.pairs(images)
+    ]
     assert rows_of(jobs.image_pairs(spark, data_dir)) == sorted(expected)
 
 
@@ -89,7 +91,9 @@ def test_cluster_reach(spark, data_dir):
         lines = [row for file in files for row in lines_with[dataset_id, file]]
         ids = {row["id"] for row in lines}
         names = {(row["user"] or {}).get("screen_name") for row in lines} - {None}
-        uses = {(r["id"], tag["text"]) for r in lines for tag in r["entities"]["hashtags"] or [] if tag}
+        uses = {
+            (r["id"], tag["text"]) for r in lines for tag in r["entities"]["hashtags"] or [] if tag
+        }
         tags = Counter(tag for _, tag in {(id, tag.lower()) for id, tag in uses if tag is not None})
         top = min(tags, key=lambda tag: (-tags[tag], tag), default=None)
         authors = len({name.lower() for name in names})
@@ -188,5 +192,7 @@ def test_bucketing_a_large_collection_finds_matches_at_the_very_threshold(spark)
 def test_a_crowd_of_near_copies_is_clustered_exactly(spark, split_plans):
     crowd = planted_signatures(1, flips=[0] * 30 + [3] * 90 + [30] * 25 + [45] * 10)
     hashes = np.concatenate([crowd, planted_signatures(12, flips=[40, 41])[3:]])
-    expected = [(0, name, min(c), len(c)) for c in naive.components(all_matches(hashes)) for name in c]
+    expected = [
+        (0, name, min(c), len(c)) for c in naive.components(all_matches(hashes)) for name in c
+    ]
     assert rows_of(image_clusters(as_images(spark, hashes))) == sorted(expected)

@@ -13,7 +13,9 @@ ENTITIES = {"hashtags": [], "user_mentions": [], "urls": []}
 
 
 def line(**changes) -> str:
-    return json.dumps({"id": 1, "id_str": "1", "user": {"screen_name": "a"}, "entities": ENTITIES} | changes)
+    return json.dumps(
+        {"id": 1, "id_str": "1", "user": {"screen_name": "a"}, "entities": ENTITIES} | changes
+    )
 
 
 # Made-up lines, most of them corrupted on purpose.
@@ -92,4 +94,6 @@ def test_converting_lines_equals_flattening_their_posts(spark, awkward_dir, tmp_
     assert rows_of(flat) == rows_of(flatten_posts(read_table(spark, awkward_dir, "posts")))
     assert len(csv_records(tmp_path / "convert_lines_to_csv/csv/dataset_id=6")[1]) == 90
     (report,) = files_in(tmp_path / "convert_lines_to_csv/rejected/dataset_id=9")
-    assert json.loads(report.read_text()) == {"line_no": 4, "verdict": "malformed", "line": "not json"}
+    assert json.loads(report.read_text()) == {
+        "line_no": 4, "verdict": "malformed", "line": "not json"
+    }

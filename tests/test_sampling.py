@@ -65,7 +65,9 @@ def test_the_first_lines_of_each_dataset(equal_datasets):
     assert Counter(rows_of(first_lines(equal_datasets, 2), "seq")) == {(0,): 2000, (1,): 2000}
 
 
-def test_quick_draws_find_the_post_at_their_position_or_miss(spark, awkward_dir, lines, tmp_path, plan):
+def test_quick_draws_find_the_post_at_their_position_or_miss(
+    spark, awkward_dir, lines, tmp_path, plan
+):
     draws = rows_of(quick_sample(spark, awkward_dir, str(tmp_path)))
     requested = {r["dataset_id"]: r["requested_count"] for r in read_rows(awkward_dir, "datasets")}
     assert [row[:2] for row in draws] == [(d, n) for d in sorted(requested) for n in range(1, 11)]
@@ -82,6 +84,8 @@ def test_quick_draws_find_the_post_at_their_position_or_miss(spark, awkward_dir,
 
 def test_quick_draws_are_uniform_and_include_the_requested_count(spark, equal_datasets):
     datasets = spark.range(500).selectExpr("id AS dataset_id", "5L AS requested_count")
-    positions = [p for (p,) in rows_of(quick_draws(datasets, post_id_list(equal_datasets)), "position")]
+    positions = [
+        p for (p,) in rows_of(quick_draws(datasets, post_id_list(equal_datasets)), "position")
+    ]
     assert set(positions) == set(range(6))
     assert mean(positions) == pytest.approx(2.5, abs=0.1)

@@ -27,7 +27,9 @@ def table(spark):
 
 
 def test_positions_are_dense_however_the_order_is_distributed(rows, plan):
-    expected = rows.withColumn("p", F.row_number().over(Window.partitionBy("key").orderBy("at")) - 1)
+    expected = rows.withColumn(
+        "p", F.row_number().over(Window.partitionBy("key").orderBy("at")) - 1
+    )
     assert rows_of(with_position(rows, ["key"], F.col("at"))) == rows_of(expected)
 
 
@@ -39,7 +41,9 @@ def test_the_previous_value_is_carried_across_blocks(rows, plan):
 
 def test_ranks_run_on_through_the_tasks_that_share_a_group(spark, rows, split_plans):
     order = [F.desc("value"), "at"]
-    expected = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    expected = rows.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("key").orderBy(*order))
+    )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         ranked = with_rank(rows, ["key"], order)

@@ -58,8 +58,12 @@ def test_an_earlier_line_never_overwrites_a_later_one(spark, awkward_dir, tmp_pa
 
 def test_extended_clusters_equal_clustering_everything(spark, awkward_dir, tmp_path):
     fetch = CountingFetcher(read_table(spark, awkward_dir, "media_responses"))
-    stored = deliver_all(ImageClusters(spark, str(tmp_path), fetch), read_table(spark, awkward_dir, "posts"))
-    expected = [(d, file, min(files)) for d, files in naive.dataset_clusters(awkward_dir) for file in files]
+    stored = deliver_all(
+        ImageClusters(spark, str(tmp_path), fetch), read_table(spark, awkward_dir, "posts")
+    )
+    expected = [
+        (d, file, min(files)) for d, files in naive.dataset_clusters(awkward_dir) for file in files
+    ]
     assert rows_of(stored.clusters()) == sorted(expected)
     assert set(fetch.requested.values()) == {1}
 

@@ -95,7 +95,9 @@ def test_downloads(spark, awkward_dir, root, feed):
     downloads = media.download(requests, CountingFetcher(responses))
     assert rows_of(job.log()) == rows_of(media.download_log(requests, downloads))
     assert rows_of(job.contents()) == rows_of(downloads.dropna(), "url", "md5", "content")
-    assert all(fetch.requested[url] <= users for url, users in rows_of(requests.groupBy("url").count()))
+    assert all(
+        fetch.requested[url] <= users for url, users in rows_of(requests.groupBy("url").count())
+    )
 
 
 def test_job_status(spark, awkward_dir, root, feed, plan):

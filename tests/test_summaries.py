@@ -11,7 +11,8 @@ def test_counts_are_of_occurrences_and_indexes_are_sets(spark):
     twice = post(0, id=1, tags=["Spark", "SPARK", None])
     posts = frame(spark, "posts", [twice, twice | {"seq": 1}, post(2, id=2, tags=["spark"])])
     assert rows_of(entities.hashtag_counts(posts)) == [(1, "spark", 5)]
-    assert rows_of(entities.entity_index(posts), "entity", "post_id") == [("spark", 1), ("spark", 2)]
+    index = rows_of(entities.entity_index(posts), "entity", "post_id")
+    assert index == [("spark", 1), ("spark", 2)]
     assert rows_of(entities.distinct_post_ids(posts)) == [(1, 1, 2, 0), (1, 2, 1, 2)]
 
 
@@ -32,15 +33,20 @@ def test_photos_are_counted_by_url_and_indexed_by_stem(spark):
     row = post(0, photos=["http://x/a/p.jpg", "http://x/a/p.jpg", "http://x/b/p.large.png"])
     row["entities"]["media"].insert(0, {"type": "video", "media_url": "http://x/v.mp4"})
     posts = frame(spark, "posts", [row])
-    assert rows_of(entities.photo_counts(posts), "file", "count") == [("p.jpg", 2), ("p.large.png", 1)]
+    counts = rows_of(entities.photo_counts(posts), "file", "count")
+    assert counts == [("p.jpg", 2), ("p.large.png", 1)]
     assert rows_of(entities.entity_counts(posts)) == [(1, "photo", "p", 3)]
 
 
 def test_the_last_line_decides_followers_and_the_last_usable_one_the_ratio(spark):
     def line(seq, author, followers, friends):
-        return post(seq, author=author, profile={"followers_count": followers, "friends_count": friends})
+        return post(
+            seq, author=author, profile={"followers_count": followers, "friends_count": friends}
+        )
 
-    posts = frame(spark, "posts", [line(5, "Ann", 7, 0), line(1, "Ann", 10, 4), line(2, "Bob", 5, 0)])
+    posts = frame(
+        spark, "posts", [line(5, "Ann", 7, 0), line(1, "Ann", 10, 4), line(2, "Bob", 5, 0)]
+    )
     assert rows_of(authors.follower_counts(posts)) == [(1, "Ann", 7), (1, "Bob", 5)]
     assert rows_of(authors.follow_ratios(posts)) == [(1, "Ann", 2.5)]
 
