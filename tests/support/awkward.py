@@ -152,7 +152,10 @@ def _responses() -> list[tuple]:
 
 def _lines(posts: list[dict]) -> list[str]:
     """Raw lines, some of them corrupted on purpose."""
-    good = [json.dumps(row, ensure_ascii=n % 2 == 0, sort_keys=n % 3 == 0) for n, row in enumerate(posts)]
+    good = [
+        json.dumps(row, ensure_ascii=n % 2 == 0, sort_keys=n % 3 == 0)
+        for n, row in enumerate(posts)
+    ]
     first = good[0]
     changes = [{"id": None}, {"id": "7"}, {"user": []}, {"retweet_count": 1.5}, {"text": 12}]
     changes += [{"entities": {"hashtags": ["plain"]}}, {"possibly_sensitive": "no", "id_str": None}]

@@ -14,7 +14,8 @@ def in_order(data_dir, log):
 
 
 def test_job_updates_equal_a_replay_in_order(spark, awkward_dir, tmp_path):
-    state = {r["dataset_id"]: [r["date_path"], r["status"], None] for r in read_rows(awkward_dir, "datasets")}
+    initial = read_rows(awkward_dir, "datasets")
+    state = {row["dataset_id"]: [row["date_path"], row["status"], None] for row in initial}
     for update_id, _, job_id, folder, status in in_order(awkward_dir, "job_updates"):
         if folder and job_id in state:
             state[job_id][0] = folder

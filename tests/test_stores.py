@@ -75,7 +75,8 @@ def test_new_photos_can_bridge_clusters_and_new_bytes_can_split_them(spark, tmp_
     stored = ImageClusters(spark, str(tmp_path), CountingFetcher(responses))
 
     def clusters_after(name, host, numbers):
-        stored.add(frame(spark, "posts", [post(0, photos=[f"http://{host}/{n:02}" for n in numbers])]), name)
+        urls = [f"http://{host}/{n:02}" for n in numbers]
+        stored.add(frame(spark, "posts", [post(0, photos=urls)]), name)
         return rows_of(stored.clusters(), "file", "cluster_id")
 
     two_ends = [("00", "00"), ("01", "00"), ("10", "10"), ("11", "10")]
