@@ -2,7 +2,7 @@
 
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -12,9 +12,12 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path
-        self._hadoop_path: JavaObject = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
@@ -35,7 +38,11 @@ class Location:
         """The sorted names of the visible entries of this folder; none if it is missing."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
+        entries = self._files.listStatus(self._hadoop_path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Joined in the JVM, because fetching the entries would take several calls for each.
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def size(self) -> int:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from postlens.functions.perceptual import HASHES
 from postlens.jobs import output_path, photo_source
 from postlens.operators import clusters, similarity
+from postlens.operators.buckets import MATCH_DISTANCE, Matching
 from postlens.operators.entities import photo_counts
 from postlens.operators.images import fetch_file_hashes, hash_responses
 from postlens.operators.media import photo_requests
-from postlens.operators.similarity import MATCH_DISTANCE, Matching
 from postlens.scale.scratch import materialize
 from postlens.sources.files import write_documents
 from postlens.sources.tables import read_table

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from postlens.functions.perceptual import HASHES
 from postlens.functions.posts import HASHTAGS, account
 from postlens.functions.urls import file_stem, url_file
+from postlens.operators.buckets import EXACT, Matching
 from postlens.operators.entities import photos
 from postlens.operators.media import FILE_KEY
-from postlens.operators.similarity import EXACT, Matching, image_clusters
+from postlens.operators.similarity import image_clusters
 from postlens.scale.limits import SHARD_ROWS
 from postlens.scale.ordering import with_rank
 from postlens.scale.scratch import materialize

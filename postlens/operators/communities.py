@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import account
 from postlens.functions.terms import HASHTAG_PREFIX, MENTION_PREFIX
 from postlens.operators.entities import hashtags, mentions
-from postlens.scale.limits import TASKS
+from postlens.scale.limits import SHARD_ROWS, task_count
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import map_shards, number_nodes
-from postlens.scale.skew import hot_keys, lookup_join
+from postlens.scale.skew import keys_over, lookup_join
 
 MAX_COARSENINGS = 12
 
@@ -80,7 +80,7 @@ def _look_up(rows: DataFrame, node: str, table: DataFrame, name: str) -> DataFra
 
 def _label_nodes(edges: DataFrame, coarsenings: int) -> DataFrame:
     """(dataset_id, node, label). A graph too large for one task is coarsened until it fits."""
-    large = hot_keys(edges, ["dataset_id"])
+    large = keys_over(edges, ["dataset_id"], SHARD_ROWS.of(edges))
     if large is None:
         return _label_in_tasks(edges)
     small_labels = _label_in_tasks(edges.join(large, "dataset_id", "left_anti"))
@@ -88,7 +88,7 @@ def _label_nodes(edges: DataFrame, coarsenings: int) -> DataFrame:
     edges = edges.join(large, "dataset_id", "left_semi")
     labels = materialize(_merge_with_neighbours(edges))
     if coarsenings > 1 and not labels.where("node != label").isEmpty():
-        coarse_labels = _label_nodes(_contract(edges, labels), coarsenings - 1)
+        coarse_labels = materialize(_label_nodes(_contract(edges, labels), coarsenings - 1))
         labels = _look_up(labels, "label", coarse_labels, "coarse")
         labels = _reconsider(edges, labels.selectExpr(*_NODE, "coalesce(coarse, label) AS label"))
     return small_labels.union(labels)
@@ -146,7 +146,8 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _label_in_tasks(edges: DataFrame) -> DataFrame:
-    whole = edges.withColumn("shard", F.lit(0)).repartition(TASKS.of(edges), "dataset_id")
+    tasks = task_count(edges.sparkSession)
+    whole = edges.withColumn("shard", F.lit(0)).repartition(tasks, "dataset_id")
     return map_shards(whole, ["dataset_id"], _louvain, "node STRING, label STRING")
 
 

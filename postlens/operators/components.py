@@ -19,8 +19,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Edges are cut into shards of bounded size and each shard's components are merged inside a
     task. That finishes every graph that fits one shard. A larger graph is contracted along what
-    its shards found and goes round again, shrinking by a constant factor each time. See Łącki
-    et al., "Connected Components at Scale via Local Contractions" (2018).
+    its shards found and is cut again, shrinking geometrically. See Łącki et al.,
+    "Connected Components at Scale via Local Contractions" (2018).
     """
     edges = materialize(edges.select(*keys, "a", "b"))
     split = hot_keys(edges, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import account
 from postlens.operators.components import connected_components
 from postlens.operators.entities import mentions
-from postlens.scale.limits import TASKS
+from postlens.scale.limits import task_count
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import map_shards, number_nodes
 from postlens.scale.skew import hot_keys, in_every_shard, lookup_join, with_shard
@@ -100,7 +100,8 @@ def _pagerank_by_joins(links: DataFrame, iterations: int) -> DataFrame:
     nothing_received = materialize(ends.distinct().withColumn("received", F.lit(0.0)))
 
     # Kept partitioned and sorted for the join, so that an iteration shuffles only the scores.
-    shares = shares.repartition(TASKS.of(shares), *sender).sortWithinPartitions(*sender).persist()
+    tasks = task_count(links.sparkSession)
+    shares = shares.repartition(tasks, *sender).sortWithinPartitions(*sender).persist()
     scores = _share_the_rest(nothing_received)
     try:
         for _ in range(iterations):

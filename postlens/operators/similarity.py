@@ -3,63 +3,23 @@
 All operators take `images`: rows (scope, name, ahash, dhash, phash). Names are unique within a
 scope, such as a dataset, and images of different scopes never match.
 
-Three things keep the search from comparing everything with everything:
-
-1. Images with equal hashes are one *signature*, however many copies there are.
-2. A large scope is bucketed by bit masks that cannot miss a match (`functions.masks`).
-3. A bucket that is still crowded is cut into tiles, each a task-sized join.
+Images with equal hashes are first reduced to one *signature*, however many copies there are.
+Only signatures are compared, and only within the `Buckets` that they share.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.masks import cheapest_masks
 from postlens.functions.perceptual import HASHES, differing_bits, hash_distance
+from postlens.operators.buckets import EXACT, Buckets, Matching
 from postlens.operators.components import connected_components
-from postlens.scale.limits import TILE_ROWS
 from postlens.scale.scratch import materialize, materialize_if_large
-from postlens.scale.skew import (
-    keys_over,
-    lookup_join,
-    pair_join,
-    share_out,
-    tiled_join,
-    with_suffix,
-)
-
-# Two images match if their three hashes differ in at most this many bits in total.
-MATCH_DISTANCE = 40
-SWEEP_THRESHOLDS = (0, 10, 20, 30, 40, 50, 60)
-
-_BUCKET = ["scope", "bucket"]
-
-
-@dataclass(frozen=True)
-class Matching:
-    """Which images match, and how hard to look.
-
-    With `recall` 1 every match is found. Below 1, that is the chance of finding a match at
-    exactly `max_distance`, and `seed` decides which are missed. A false match is never reported.
-    """
+from postlens.scale.skew import lookup_join, pair_join
 
-    max_distance: int = MATCH_DISTANCE
-    recall: float = 1.0
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if self.max_distance < 0 or not 0 < self.recall <= 1:
-            raise ValueError(f"need max_distance >= 0 and 0 < recall <= 1, got {self}")
-
-    def holds(self) -> Column:
-        """Whether the images `_a` and `_b` of a row match."""
-        return hash_distance() <= self.max_distance
-
-
-EXACT = Matching()
+SWEEP_THRESHOLDS = (0, 10, 20, 30, 40, 50, 60)
 
 
 def signatures(images: DataFrame) -> DataFrame:
@@ -71,74 +31,14 @@ def signatures(images: DataFrame) -> DataFrame:
     )
 
 
-class _Buckets:
-    """Signatures spread over buckets so that two that match share at least one."""
-
-    def __init__(self, distinct: DataFrame, matching: Matching):
-        self._distinct = distinct
-        self._matching = matching
-        self._tile = TILE_ROWS.of(distinct)
-        large_scopes = keys_over(distinct, ["scope"], self._tile)
-        self._all_small = large_scopes is None
-        if large_scopes is None:
-            self.members = distinct.withColumn("bucket", F.lit(0))
-        else:
-            self.members = self._apply_masks(distinct, large_scopes)
-
-    def _apply_masks(self, distinct: DataFrame, large_scopes: DataFrame) -> DataFrame:
-        """Give each scope the masks that suit its size, rounded up to a power of two tiles."""
-        size_class = F.ceil(F.log2(F.coalesce("shards", F.lit(1)))).alias("size_class")
-        classes = {0} | {row[0] for row in large_scopes.select(size_class).distinct().collect()}
-        tables = [self._mask_table(size) for size in sorted(classes)]
-        masks = distinct.sparkSession.createDataFrame(pa.concat_tables(tables))
-        masked = [F.col(name).bitwiseAND(F.col(f"{name}_mask")) for name in HASHES]
-        classed = distinct.join(large_scopes, "scope", "left").select(*distinct.columns, size_class)
-        repeated = share_out(classed, ["scope", "name"]).join(F.broadcast(masks), "size_class")
-        return repeated.select(*distinct.columns, F.xxhash64("mask", *masked).alias("bucket"))
-
-    def _mask_table(self, size_class: int) -> pa.Table:
-        rule = self._matching
-        masks = cheapest_masks(self._tile << size_class, rule.max_distance, rule.recall, rule.seed)
-        words = {f"{name}_mask": masks[:, column] for column, name in enumerate(HASHES)}
-        labels = {"size_class": [size_class] * len(masks), "mask": range(len(masks))}
-        return pa.table(labels | words)
-
-    def matches(self, probes: DataFrame) -> DataFrame:
-        """Each of `probes` (`_a`) with every member (`_b`) that it matches, once per bucket."""
-        left = with_suffix(probes, _BUCKET, "_a")
-        if self._all_small:
-            names = {name: f"{name}_b" for name in self._distinct.columns if name != "scope"}
-            pairs = pair_join(left, self._distinct, ["scope"]).withColumnsRenamed(names)
-        else:
-            pairs = tiled_join(left, with_suffix(self.members, _BUCKET, "_b"), _BUCKET)
-        return pairs.where(self._matching.holds()).drop("bucket")
-
-    def attach_to_pivots(self, probes: DataFrame) -> DataFrame:
-        """Add `pivot`: the name of a crowded bucket's pivot, on the probes that match it."""
-        crowded = None if self._all_small else keys_over(probes, _BUCKET, self._tile)
-        if crowded is None:
-            return probes.withColumn("pivot", F.lit(None).cast("string"))
-        drawn = F.min_by(F.struct("name", *HASHES), F.struct(F.xxhash64("bucket", "name"), "name"))
-        pivots = (
-            probes.join(crowded, _BUCKET, "left_semi")
-            .groupBy(*_BUCKET)
-            .agg(drawn.alias("drawn"))
-            .select(*_BUCKET, "drawn.*")
-        )
-        left, right = with_suffix(probes, _BUCKET, "_a"), with_suffix(pivots, _BUCKET, "_b")
-        beside = lookup_join(left, right, _BUCKET, "left", spread=["name_a"])
-        pivot = F.when(self._matching.holds(), F.col("name_b"))
-        return beside.select(*left.columns, pivot).toDF(*probes.columns, "pivot")
-
-
 def signature_pairs(distinct: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """Every two different `signatures` that match, as columns `_a` and `_b`, with `distance`.
 
     Each pair comes once, with `name_a` sorting after `name_b`.
     """
-    buckets = _Buckets(distinct, matching)
-    pairs = buckets.matches(buckets.members).where("name_a > name_b").distinct()
-    return pairs.withColumn("distance", hash_distance())
+    buckets = Buckets(distinct, matching)
+    pairs = buckets.matches(buckets.members, buckets.members).where("name_a > name_b")
+    return (pairs.distinct() if buckets.overlap else pairs).withColumn("distance", hash_distance())
 
 
 def image_pairs(images: DataFrame, matching: Matching = EXACT) -> DataFrame:
@@ -174,39 +74,53 @@ def image_clusters(
     A cluster is a connected component of the matches, named by its smallest member. `known`
     holds (scope, name, cluster_id) for images that have already been compared with each other,
     with a null cluster for the unmatched ones; they are only compared with the rest.
-
-    Only enough matches to connect each cluster are produced. Copies link to their signature. In
-    a bucket crowded by near-copies, all that match one random pivot link to it, and need no
-    comparing among themselves.
     """
     images = materialize(images)
-    distinct = signatures(images)
-    copied = distinct.where("copies > 1").select("scope", *HASHES, F.col("name").alias("first"))
-    copies = lookup_join(images, copied, ["scope", *HASHES], spread=["name"])
-    buckets = _Buckets(distinct, matching)
-
-    if known is None:
-        attached = buckets.attach_to_pivots(buckets.members)
-        shortcuts = attached.select("scope", "name", "pivot")
-        probes = attached.where("pivot IS NULL").drop("pivot")
-    else:
-        shortcuts = known.select("scope", "name", "cluster_id")
-        probes = buckets.members.join(known, ["scope", "name"], "left_anti")
-
     links = (
-        buckets.matches(probes)
-        .select("scope", "name_a", "name_b")
-        .union(shortcuts)
-        .union(copies.select("scope", "name", "first"))
-        .where("name_a != name_b")
-        .selectExpr("scope", "least(name_a, name_b) AS a", "greatest(name_a, name_b) AS b")
+        reduce(DataFrame.union, _connecting_links(images, matching, known))
+        .toDF("scope", "a", "b")
+        .where("a != b")
+        .selectExpr("scope", "least(a, b) AS a", "greatest(a, b) AS b")
     )
-    components = connected_components(links.distinct(), ["scope"])
-    return components.selectExpr(
+    return connected_components(links.distinct(), ["scope"]).selectExpr(
         "scope", "node AS name", "component AS cluster_id", "size AS cluster_size"
     )
 
 
+def _connecting_links(
+    images: DataFrame, matching: Matching, known: DataFrame | None
+) -> Iterator[DataFrame]:
+    """Tables of a scope and two names: enough of the matches to connect each cluster.
+
+    Copies link to their signature. In a bucket crowded by near-copies, those that match the
+    pivot link to it and need no comparing among themselves.
+    """
+    distinct = signatures(images)
+    copied = distinct.where("copies > 1").select("scope", *HASHES, F.col("name").alias("first"))
+    copies = lookup_join(images, copied, ["scope", *HASHES], spread=["name"])
+    yield copies.select("scope", "name", "first")
+    if known is not None:
+        yield known.select("scope", "name", "cluster_id")
+
+    buckets = Buckets(distinct, matching)
+
+    def compare(probes: DataFrame, members: DataFrame) -> DataFrame:
+        if known is not None:
+            probes = probes.join(known, ["scope", "name"], "left_anti")
+        return buckets.matches(probes, members).select("scope", "name_a", "name_b")
+
+    pivoted = buckets.with_pivots()
+    if pivoted is None:
+        yield compare(buckets.members, buckets.members)
+        return
+    attached, loose = pivoted.where("pivot IS NOT NULL"), pivoted.where("pivot IS NULL")
+    yield attached.select("scope", "name", "pivot")
+    yield compare(loose, buckets.members)
+    if known is not None:
+        # A known loose member does not probe, so the new attached ones must look for it.
+        yield compare(attached, loose)
+
+
 def threshold_sweep(images: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
     """(scope, threshold, images, pairs, matched_files): what each threshold would match.
 

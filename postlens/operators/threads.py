@@ -48,7 +48,7 @@ def _find_roots(replies: DataFrame) -> DataFrame:
     """(dataset_id, post_id, root_id, depth) for each reply.
 
     Chains are first followed inside each shard, which finishes a dataset that fits one. Across
-    shards, each round lets a reply jump to where its ancestor points, doubling its reach.
+    shards, each pass lets a reply jump to where its ancestor points, doubling its reach.
     """
     split = hot_keys(replies, ["dataset_id"])
     shards = with_shard(replies, ["dataset_id"], split, ["post_id"])

@@ -16,7 +16,6 @@ from postlens.operators.sampling import post_id_list, posts_at, quick_draws
 from postlens.plans.bundle import BUNDLED_TABLES, write_bundles
 from postlens.plans.flow import Batch, Step, table_step
 from postlens.scale.scratch import materialize
-from postlens.sources.archives import list_volumes
 from postlens.sources.files import write_lines
 from postlens.sources.web import Fetcher
 
@@ -59,9 +58,7 @@ def _quick_sample(datasets: DataFrame, posts: DataFrame, ids: DataFrame, seed: i
 
 
 def _export_bundle(batch: Batch) -> None:
-    path = batch.commit.folder("bundles")
-    write_bundles(batch.read, path)
-    batch.commit.write("export_bundle", list_volumes(batch.commit.spark, path))
+    batch.commit.write("export_bundle", write_bundles(batch.read, batch.commit.folder("bundles")))
 
 
 MANIFESTS = Step("manifests", ("fetch_media",), _write_manifests)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,18 @@ TILE_ROWS = Limit("spark.postlens.tileRows", 1_024)
 # Data below this size on disk may be broadcast, or handled without splitting its keys.
 SMALL_BYTES = Limit("spark.postlens.smallBytes", 10 * 2**20)
 
-# Tasks for a stage whose cost does not follow its input size, and so must not be coalesced.
-TASKS = Limit("spark.sql.shuffle.partitions", 200)
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The tasks for a stage that Spark must not coalesce: the session's shuffle partitions.
+
+    Spark's default is far too high for one machine, where the number of cores is used instead.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.scale.limits import SHARD_ROWS, TASKS, TILE_ROWS, is_small
+from postlens.scale.limits import SHARD_ROWS, TILE_ROWS, is_small, task_count
 from postlens.scale.scratch import materialize
 
 MAX_BROADCAST_KEYS = 10_000
@@ -44,7 +44,7 @@ def share_out(rows: DataFrame, columns: Sequence[str], tasks: int | None = None)
     Spark drops a repartitioning that repeats the previous one and may then merge the tasks.
     Partitioning by a hash of the columns prevents that.
     """
-    return rows.repartition(tasks or TASKS.of(rows), F.xxhash64(*columns))
+    return rows.repartition(tasks or task_count(rows.sparkSession), F.xxhash64(*columns))
 
 
 def _one_part(parts: str, spread: Sequence[str]) -> Column:
@@ -130,7 +130,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 def _spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that keeps all its tasks, for when its output outweighs its input."""
-    tasks = TASKS.of(left)
+    tasks = task_count(left.sparkSession)
     right = right.repartition(tasks, *keys).hint("merge")
     return left.repartition(tasks, *keys).join(right, list(keys))
 

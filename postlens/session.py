@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from postlens.scale.limits import SHUFFLE_PARTITIONS, task_count
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -11,19 +13,14 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Spark's defaults for these numbers of tasks are far too high for one machine.
-_TASK_COUNTS = (
-    "spark.sql.shuffle.partitions",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-)
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing come from `spark-submit` or `settings`."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    if spark.sparkContext.master.startswith("local"):
-        for key in _TASK_COUNTS:
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    for key in (SHUFFLE_PARTITIONS, _LISTING_TASKS):
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, task_count(spark))
     return spark

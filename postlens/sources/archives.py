@@ -9,7 +9,7 @@ import hashlib
 import re
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -18,10 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.filesystem import Location, WorkFolder
+from postlens.scale.scratch import materialize
 from postlens.scale.skew import share_out
 from postlens.sources.files import in_file_order
 
@@ -47,14 +48,15 @@ def _is_whole_file(member: str) -> bool:
     return "/" in member
 
 
-def write_archives(entries: DataFrame, path: str, headers: Mapping[str, str]) -> None:
+def write_archives(entries: DataFrame, path: str, headers: Mapping[str, str]) -> DataFrame:
     """Write archives from rows (dataset_id, folder, split, member, piece, place, data).
 
     A member is its rows' `data` in the order of `place`, stored as `<folder>/<member>`. Rows
     with different `piece` numbers go to different pieces, and each piece starts with the member's
     entry in `headers`. Only datasets marked `split` are spread over several volumes.
 
-    `path` appears only when every archive is complete.
+    `path` appears only when every archive is complete. Returns (dataset_id, volume), with the
+    address of each archive.
     """
     target = Location(entries.sparkSession, path)
     if target.exists():
@@ -64,25 +66,27 @@ def write_archives(entries: DataFrame, path: str, headers: Mapping[str, str]) ->
     try:
         # Whole files are few rows but most of the bytes, so they are shared out on their own.
         is_bulk = F.col("split") & F.col("member").contains("/")
-        _write_series(entries.where(~is_bulk), "bundle", staging.uri, headers)
-        _write_series(entries.where(is_bulk), "files", staging.uri, headers)
+        tables = _write_series(entries.where(~is_bulk), "bundle", staging.uri, headers)
+        files = _write_series(entries.where(is_bulk), "files", staging.uri, headers)
+        written = materialize(tables.union(files))
         (staging / "ready").move_to(target)
     finally:
         staging.remove()
+    return written.withColumn("volume", F.concat(F.lit(f"{target.uri}/"), "volume"))
 
 
 def _write_series(
     entries: DataFrame, series: str, staging_uri: str, headers: Mapping[str, str]
-) -> None:
-    def write_volumes(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for _, runs in groupby(_runs(batches), lambda run: run[0].dataset_id):
-            _write_volume(runs, series, staging_uri, headers)
-        return iter(())
+) -> DataFrame:
+    def write_volumes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for dataset_id, runs in groupby(_runs(batches), lambda run: run[0].dataset_id):
+            volume = _write_volume(runs, series, staging_uri, headers)
+            yield pa.record_batch({"dataset_id": [dataset_id], "volume": [volume]})
 
     order = ["member", "piece", "place"]
     ranges = ["dataset_id", *(F.when(F.col("split"), F.col(name)) for name in order)]
     in_order = in_file_order(entries, ranges, "dataset_id", *order)
-    in_order.mapInArrow(write_volumes, "nothing INT").write.format("noop").mode("append").save()
+    return in_order.mapInArrow(write_volumes, "dataset_id BIGINT, volume STRING")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Piece, bytes]]:
@@ -98,10 +102,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Piece, bytes]]:
 
 def _write_volume(
     runs: Iterator[tuple[_Piece, bytes]], series: str, staging_uri: str, headers: Mapping[str, str]
-) -> None:
+) -> str:
     """Stream one dataset's runs into a draft, then rename it, so that a retry leaves no remains."""
     files, staging = _open_uri(staging_uri)
-    volume = f"{TaskContext.get().partitionId():05d}"
+    task = f"{TaskContext.get().partitionId():05d}"
     draft = f"{staging}/draft-{uuid.uuid4().hex}"
     with (
         files.open_output_stream(draft) as stream,
@@ -110,22 +114,16 @@ def _write_volume(
         for piece, parts in groupby(runs, lambda run: run[0]):
             name = f"{piece.folder}/{piece.member}"
             if (piece.split or piece.piece) and not _is_whole_file(piece.member):
-                name += f".part-{volume}-{piece.piece:05d}"
+                name += f".part-{task}-{piece.piece:05d}"
             with archive.open(name, "w", force_zip64=True) as member:
                 member.write(headers.get(piece.member, "").encode())
                 member.writelines(data for _, data in parts)
         archive.comment = piece.folder.encode()
-    folder = f"{staging}/ready/dataset_id={piece.dataset_id}"
-    files.create_dir(folder)
-    files.move(draft, f"{folder}/{series}-{volume}.zip" if piece.split else f"{folder}/bundle.zip")
-
-
-def list_volumes(spark: SparkSession, path: str) -> DataFrame:
-    """(dataset_id, volume): the address of every archive below `path`."""
-    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    address = F.col("_metadata.file_path")
-    dataset_id = F.regexp_extract(address, r"dataset_id=(-?\d+)/[^/]+$", 1).cast("long")
-    return archives.select(dataset_id.alias("dataset_id"), address.alias("volume"))
+    folder = f"dataset_id={piece.dataset_id}"
+    volume = f"{folder}/{series}-{task}.zip" if piece.split else f"{folder}/{series}.zip"
+    files.create_dir(f"{staging}/ready/{folder}")
+    files.move(draft, f"{staging}/ready/{volume}")
+    return volume
 
 
 def read_members(volumes: DataFrame) -> DataFrame:

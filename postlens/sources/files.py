@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.scale.limits import TASKS, is_small
+from postlens.scale.limits import is_small, task_count
 from postlens.scale.ordering import number_runs
 from postlens.scale.skew import share_out
 
@@ -27,10 +27,10 @@ MAX_ORDERED_FILES = 100_000
 
 def in_file_order(rows: DataFrame, ranges: Sequence[Column | str], *order: str) -> DataFrame:
     """Share the rows evenly among tasks by `ranges`, sorted by `order` within each task."""
+    tasks = min(task_count(rows.sparkSession), MAX_ORDERED_FILES)
     if is_small(rows):
-        tasks = min(TASKS.of(rows), rows.sparkSession.sparkContext.defaultParallelism)
-        return share_out(rows, ["dataset_id"], tasks).sortWithinPartitions(*order)
-    tasks = min(TASKS.of(rows), MAX_ORDERED_FILES)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return share_out(rows, ["dataset_id"], min(tasks, cores)).sortWithinPartitions(*order)
     return rows.repartitionByRange(tasks, *ranges).sortWithinPartitions(*order)
 
 

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postlens.scale.limits import SHUFFLE_PARTITIONS, task_count
 from postlens.scale.scratch import scratch_scope
 
 # Keyword arguments of `DataStreamWriter.trigger`, such as {"processingTime": "1 minute"}.
@@ -60,10 +61,13 @@ def _start(
     chosen a state store, it is therefore kept in RocksDB, on disk rather than on the heap.
     """
     writer = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    defaults = {_STATE_STORE: _ROCKSDB, SHUFFLE_PARTITIONS: task_count(spark)}
+    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, defaults[key])
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        # A query keeps its own copy of the settings that it was started with.
+        for key in unchosen:
+            spark.conf.unset(key)

@@ -13,10 +13,11 @@ from postlens.functions.masks import SIGNATURE_BITS, cheapest_masks, covering_ma
 from postlens.functions.perceptual import HASHES
 from postlens.jobs import images as jobs
 from postlens.jobs.sql import load_sql
-from postlens.operators.similarity import Matching, image_clusters, signature_pairs, signatures
+from postlens.operators.buckets import Matching
+from postlens.operators.similarity import image_clusters, signature_pairs, signatures
 from postlens.sources.saved import read_clusters
 from tests.support import naive
-from tests.support.rows import ordered, read_rows, rows_of
+from tests.support.rows import frame, ordered, read_rows, rows_of
 from tests.support.sql import run_sql
 
 clusters_in = cache(naive.dataset_clusters)
@@ -189,10 +190,19 @@ def test_bucketing_a_large_collection_finds_matches_at_the_very_threshold(spark)
     assert found(Matching(recall=0.95, seed=1)) == most
 
 
-def test_a_crowd_of_near_copies_is_clustered_exactly(spark, split_plans):
-    crowd = planted_signatures(1, flips=[0] * 30 + [3] * 90 + [30] * 25 + [45] * 10)
-    hashes = np.concatenate([crowd, planted_signatures(12, flips=[40, 41])[3:]])
-    expected = [
-        (0, name, min(c), len(c)) for c in naive.components(all_matches(hashes)) for name in c
-    ]
-    assert rows_of(image_clusters(as_images(spark, hashes))) == sorted(expected)
+@pytest.mark.parametrize("known_images", [0, 100])
+def test_a_crowd_of_near_copies_is_clustered_exactly(spark, split_plans, known_images):
+    crowd = planted_signatures(1, flips=[0] * 30 + [3] * 90 + [30] * 25 + [40] * 10 + [45] * 5)
+    others = planted_signatures(12, flips=[40, 41])[3:]
+    hashes = np.random.default_rng(1).permutation(np.concatenate([crowd, others]))
+
+    def clusters_of(some):
+        return [
+            (0, name, min(c), len(c)) for c in naive.components(all_matches(some)) for name in c
+        ]
+
+    earlier = {name: first for _, name, first, _ in clusters_of(hashes[:known_images])}
+    settled = [(0, f"{n:06}", earlier.get(f"{n:06}")) for n in range(known_images)]
+    known = frame(spark, "scope LONG, name STRING, cluster_id STRING", settled) if settled else None
+    found = image_clusters(as_images(spark, hashes), known=known)
+    assert rows_of(found) == sorted(clusters_of(hashes))
