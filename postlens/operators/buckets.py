@@ -101,6 +101,7 @@ class Buckets:
         crowded = skew.keys_over(self.members, _BUCKET, min(_CROWD, self._tile))
         if crowded is None:
             return None
+        crowded = crowded.select(*_BUCKET)
         drawn = F.min_by(F.struct("name", *HASHES), F.struct(F.xxhash64("name"), "name"))
         pivots = (
             skew.lookup_join(self.members, crowded, _BUCKET, "left_semi", spread=["name"])

@@ -16,8 +16,13 @@ ENTITY_KINDS = ("hashtag", "mention", "photo")
 ENTITY_KEY = ["dataset_id", "kind", "entity"]
 
 
+def _explode(posts: DataFrame, items: Column, name: str, keep: Sequence[Column | str]) -> DataFrame:
+    # Selected beside the explode, a nested field would make the scan read its whole struct.
+    return posts.select(*keep, items.alias(name)).withColumn(name, F.explode(name))
+
+
 def _items(posts: DataFrame, items: str, name: str, keep: Sequence[Column | str]) -> DataFrame:
-    return posts.select(*keep, F.explode(items).alias(name)).where(F.col(name).isNotNull())
+    return _explode(posts, F.col(items), name, keep).where(F.isnotnull(name))
 
 
 def hashtags(posts: DataFrame, *keep: Column | str) -> DataFrame:
@@ -33,14 +38,15 @@ def mentions(posts: DataFrame, *keep: Column | str) -> DataFrame:
 
 def links(posts: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per shared link: the `keep` columns and `url`, null if it was not expanded."""
-    return posts.select(*keep, F.explode(LINKS).alias("url"))
+    return _explode(posts, F.col(LINKS), "url", keep)
 
 
 def photos(posts: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per posted photo: the `keep` columns and `url`. Other media are left out."""
     media = F.arrays_zip(F.col(MEDIA_TYPES).alias("type"), F.col(MEDIA_URLS).alias("url"))
-    items = posts.select(*keep, F.inline(media))
-    return items.where("type = 'photo' AND url IS NOT NULL").drop("type")
+    items = _explode(posts, media, "item", keep)
+    pictures = items.where("item.type = 'photo' AND item.url IS NOT NULL")
+    return pictures.withColumn("url", F.col("item.url")).drop("item")
 
 
 def hashtag_counts(posts: DataFrame) -> DataFrame:

@@ -56,15 +56,18 @@ BUNDLED_TABLES = (
 )
 
 
-def write_bundles(read: Callable[[str], DataFrame], path: str) -> None:
-    """Bundle every dataset that has a summary. `read` gives each of the `BUNDLED_TABLES`."""
+def write_bundles(read: Callable[[str], DataFrame], path: str) -> DataFrame:
+    """Bundle every dataset that has a summary, and return (dataset_id, volume) for each archive.
+
+    `read` gives each of the `BUNDLED_TABLES`.
+    """
     summaries = read("dataset_summaries")
     is_large = F.col("num_tweets") * _ROWS_PER_POST > SHARD_ROWS.of(summaries)
     layout = summaries.select("dataset_id", F.col("path").alias("folder"), is_large.alias("split"))
     entries = reduce(DataFrame.union, _members(read, summaries))
     placed = lookup_join(entries, layout, ["dataset_id"], spread=["member", "piece", "place"])
     headers = {name: ",".join(sheet.columns) + "\n" for name, sheet in _SHEETS.items()}
-    write_archives(placed, path, headers)
+    return write_archives(placed, path, headers)
 
 
 def _members(read: Callable[[str], DataFrame], summaries: DataFrame) -> Iterator[DataFrame]:
