@@ -38,10 +38,6 @@ class Location:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
-
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:

@@ -11,10 +11,11 @@ from postlens.jobs import output_path, photo_source
 from postlens.operators import clusters, similarity
 from postlens.operators.buckets import MATCH_DISTANCE, Matching
 from postlens.operators.entities import photo_counts
-from postlens.operators.images import fetch_file_hashes, hash_responses
-from postlens.operators.media import photo_requests
+from postlens.operators.images import fetch_file_hashes, hash_pixels, hash_responses
+from postlens.operators.media import FILE_KEY, photo_requests
 from postlens.scale.scratch import materialize
 from postlens.sources.files import write_documents
+from postlens.sources.saved import read_image_files
 from postlens.sources.tables import read_table
 
 # The chance that a search across all datasets finds a match at the very edge of the threshold.
@@ -76,6 +77,14 @@ def match_media(
     return matched
 
 
+def match_image_files(
+    spark: SparkSession, media_dir: str, max_distance: int = MATCH_DISTANCE
+) -> DataFrame:
+    """Cluster loose JPEG, PNG, GIF or BMP files that lie in one folder per dataset."""
+    hashed = hash_pixels(read_image_files(spark, media_dir), FILE_KEY)
+    return clusters.match_files(hashed, Matching(max_distance))
+
+
 def photo_matches(
     spark: SparkSession, data_dir: str, max_distance: int = MATCH_DISTANCE
 ) -> DataFrame:

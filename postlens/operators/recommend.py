@@ -13,7 +13,7 @@ from postlens.functions.posts import account
 from postlens.operators.entities import hashtags
 from postlens.scale.ordering import top_k, with_rank
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join
+from postlens.scale.skew import lookup_join, pair_join
 
 SUGGESTIONS = 10
 MIN_TAGS_TO_HOLD_OUT = 3
@@ -57,7 +57,7 @@ def recommend_hashtags(pairs: DataFrame, k: int = SUGGESTIONS, seed: int = 0) ->
     popularity = materialize(pairs.groupBy("hashtag").agg(F.count("*").alias("accounts")))
 
     model = _related_tags(pairs, activity, popularity, seed)
-    votes = lookup_join(pairs, model, ["hashtag"], spread=["account"])
+    votes = pair_join(pairs, model, ["hashtag"])
     related = votes.selectExpr("account", "related AS hashtag", "weight")
     offers = related.unionByName(_popular_tags(activity, popularity, k))
     already_used = pairs.withColumn("weight", F.lit(None))

@@ -1,4 +1,4 @@
-"""How much work one task may take. These settings change the plan, never the result."""
+"""How much work one task may take. These settings choose plans; exact results stay the same."""
 
 from dataclasses import dataclass
 

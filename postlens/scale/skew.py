@@ -15,6 +15,13 @@ from postlens.scale.limits import SHARD_ROWS, TILE_ROWS, is_small, task_count
 from postlens.scale.scratch import materialize
 
 MAX_BROADCAST_KEYS = 10_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def _can_broadcast(stored: DataFrame) -> bool:
+    """Whether a table is small on disk and also unpacked, as repeated values pack very well."""
+    unpacked = F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
+    return is_small(stored) and stored.coalesce(1).agg(unpacked).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def _evaluate_hot_keys(hot: DataFrame) -> DataFrame | None:
@@ -107,11 +114,14 @@ def lookup_join(
     *,
     spread: Sequence[str],
 ) -> DataFrame:
-    """Broadcast `table` if its measured size allows that, and use `salted_join` if not."""
+    """Broadcast `table` if its measured size allows that, and use `salted_join` if not.
+
+    Small `rows` cannot overload a task, so their join is left to Spark.
+    """
     if is_small(rows):
         return rows.join(table, list(keys), how)
     table = materialize(table)
-    if is_small(table):
+    if _can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, spread=spread)
 
@@ -123,7 +133,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     evenly over the tasks. Otherwise the join is a `tiled_join`.
     """
     right = materialize(right)
-    if is_small(right):
+    if _can_broadcast(right):
         return share_out(left, left.columns).join(F.broadcast(right), list(keys))
     return tiled_join(left, right, keys)
 

@@ -9,6 +9,8 @@ from postlens.scale.limits import SHUFFLE_PARTITIONS, task_count
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A flow or micro-batch has more distinct stages than the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

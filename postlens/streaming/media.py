@@ -9,6 +9,10 @@ from postlens.sources.store import Store
 from postlens.sources.web import Fetcher
 from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_storing
 
+_RESPONSES = "url STRING, status INT, md5 STRING, size BIGINT, content BINARY"
+_LOG = """dataset_id BIGINT, url STRING, file STRING, status INT, outcome STRING, md5 STRING,
+    size BIGINT"""
+
 
 class LiveDownloads:
     """Requests each photo URL when a dataset first uses it, and never again for that dataset."""
@@ -29,11 +33,16 @@ class LiveDownloads:
             commit.write("responses", downloads)
             commit.write("log", download_log(requests, downloads))
 
+    def _read(self, table: str, schema: str) -> DataFrame:
+        if not self._store.commits():
+            return self._store.spark.createDataFrame([], schema)
+        return self._store.appended(table)
+
     def log(self) -> DataFrame:
         """The `download_log` so far, failures included."""
-        return self._store.appended("log")
+        return self._read("log", _LOG)
 
     def contents(self) -> DataFrame:
         """(url, md5, content) of the successful downloads, to be joined to the log on both keys."""
-        bodies = self._store.appended("responses").where(succeeded())
+        bodies = self._read("responses", _RESPONSES).where(succeeded())
         return bodies.select("url", "md5", "content").dropDuplicates(["url", "md5"])

@@ -13,6 +13,7 @@ from postlens.operators.authors import AUTHOR_KEY, author_stats
 from postlens.operators.entities import ENTITY_KEY, ENTITY_KINDS, entity_counts, entity_index
 from postlens.operators.retweets import TOP_RETWEETS, rank_retweets, retweet_counts
 from postlens.operators.timeline import hourly_hashtags
+from postlens.schemas import TABLES
 from postlens.sources.store import MergedTable, keep_last
 from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_appending, start_storing
 
@@ -27,6 +28,7 @@ class LiveAggregate:
         aggregate: Callable[[DataFrame], DataFrame],
         keys: Sequence[str],
     ):
+        self._spark = spark
         self._root = root
         self._aggregate = aggregate
         self._table = MergedTable(spark, f"{root}/table", keep_last(keys))
@@ -36,7 +38,9 @@ class LiveAggregate:
         return start_storing(changes, self._root, trigger, self._table.add, self._table.has)
 
     def read(self) -> DataFrame:
-        """The table as of the last complete batch."""
+        """The table as of the last complete batch; empty before the first."""
+        if not self._table.deliveries():
+            return self._aggregate(self._spark.createDataFrame([], TABLES["posts"]))
         return self._table.read()
 
 

@@ -1,3 +1,4 @@
+import io
 import struct
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from postlens.functions.decoding import UndecodableImage, decode_grey
 from postlens.functions.perceptual import HASHES, PerceptualHasher
-from postlens.jobs.images import image_hashes
+from postlens.jobs.images import image_hashes, match_image_files
 from postlens.operators.images import hash_contents, hash_pixels
 from postlens.operators.media import FILE_KEY
 from postlens.sources.saved import read_image_files, read_media_files
@@ -108,3 +109,21 @@ def test_the_jvm_and_the_library_decode_loose_files_alike(spark, tmp_path):
     assert rows_of(by_jvm, *FILE_KEY, "decoded") == [
         (3, n, n != "junk.png") for n in sorted(bodies)
     ]
+
+
+def test_a_jpeg_and_a_gif_match_the_png_they_were_made_from(spark, tmp_path):
+    folder = tmp_path / "dataset_id=3"
+    folder.mkdir()
+    (folder / "a.png").write_bytes(png(np.dstack(3 * [picture(1, 96, 128)])))
+    (folder / "other.png").write_bytes(png(picture(2)))
+    codecs, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
+    for kind in ("jpg", "gif"):
+        codecs.write(codecs.read(file(f"{folder}/a.png")), kind, file(f"{folder}/a.{kind}"))
+    found = rows_of(match_image_files(spark, str(tmp_path)))
+    assert found == [(3, f"a.{kind}", "a.gif", 3) for kind in ("gif", "jpg", "png")]
+
+
+def test_pillow_decodes_other_formats_where_it_is_installed():
+    images, encoded = pytest.importorskip("PIL.Image"), io.BytesIO()
+    images.fromarray(picture(1)).save(encoded, "BMP")
+    assert np.array_equal(decode_grey(encoded.getvalue()), picture(1))

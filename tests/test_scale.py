@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from postlens.filesystem import Location
 from postlens.scale import skew
 from postlens.scale.ordering import top_k, with_position, with_previous, with_rank
-from postlens.scale.scratch import SHARED_FOLDER_SETTING, materialize
+from postlens.scale.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
 from tests.support.rows import frame, rows_of
 
 
@@ -77,6 +78,13 @@ def test_more_hot_keys_than_can_be_broadcast_are_all_kept(rows, table, split_pla
     assert rows_of(joined) == rows_of(rows.join(table, "key"))
 
 
+@pytest.mark.parametrize(("width", "broadcast"), [(10, True), (100_000, False)])
+def test_a_table_that_only_packs_small_is_not_broadcast(spark, capsys, width, broadcast):
+    copies = spark.range(1000).withColumn("body", F.repeat(F.lit("x"), width))
+    skew.pair_join(spark.range(5), copies, ["id"]).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
 def test_no_shard_is_much_larger_than_the_limit(rows, split_plans):
     sharded = skew.with_shard(rows, ["key"], skew.hot_keys(rows, ["key"]), ["at"])
     assert max(Counter(rows_of(sharded, "key", "shard")).values()) < 2 * 32
@@ -95,3 +103,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in stored.inputFiles())
     assert materialize(stored) is stored
     assert rows_of(stored) == rows_of(rows)
+
+
+def test_a_scope_removes_only_the_tables_made_inside_it(spark, rows):
+    outside = materialize(rows).inputFiles()[0]
+    with scratch_scope(spark):
+        inside = materialize(rows).inputFiles()[0]
+    assert Location(spark, outside).exists()
+    assert not Location(spark, inside).exists()

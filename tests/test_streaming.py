@@ -1,9 +1,11 @@
 """Each streaming job equals its batch twin after several batches, a stop and a crash."""
 
 import os
+from functools import partial
 
 import pytest
 
+from postlens.jobs import streams
 from postlens.operators import media
 from postlens.operators.authors import author_stats
 from postlens.operators.calls import accepted, apply_job_updates, judge_requests
@@ -104,3 +106,12 @@ def test_job_status(spark, awkward_dir, root, feed, plan):
     datasets = read_table(spark, awkward_dir, "datasets")
     updates = feed(job := LiveJobStatus(datasets, root), "job_updates")
     assert rows_of(job.read().drop("finished")) == rows_of(apply_job_updates(datasets, updates))
+
+
+def test_an_inbox_without_files_gives_empty_results(spark, awkward_dir, tmp_path, root):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    downloads = partial(streams.stream_fetch_media, data_dir=awkward_dir)
+    counters, index = streams.stream_entity_counts, streams.stream_entity_index
+    for job in (counters, index, streams.stream_ingest_lines, downloads):
+        assert job(spark, str(inbox), root).isEmpty()
