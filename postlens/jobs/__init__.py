@@ -9,9 +9,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from postlens.operators.media import Fetcher
 from postlens.scale.scratch import scratch_path
 from postlens.sources.tables import read_table
-from postlens.sources.web import Fetcher, http_fetcher, recorded_fetcher
+from postlens.sources.web import http_fetcher, recorded_fetcher
 
 # The date on summaries unless one is given. It is fixed so that a job's result can be reproduced;
 # the command line passes the current time.

@@ -10,11 +10,10 @@ from pyspark.sql.types import StructType
 
 from postlens.functions.decoding import UndecodableImage, decode_grey, to_grey
 from postlens.functions.perceptual import HASHES, PerceptualHasher
-from postlens.operators.media import FILE_KEY, one_per_file, succeeded, urls_to_fetch
+from postlens.operators.media import FILE_KEY, Fetcher, one_per_file, succeeded, urls_to_fetch
 from postlens.scale.limits import is_small
 from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join, share_out
-from postlens.sources.web import Fetcher
 
 # What is learnt about each image. `error` says why one could not be decoded.
 _FINDINGS = pa.schema(

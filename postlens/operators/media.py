@@ -4,6 +4,8 @@ A URL is requested once however many posts and datasets use it. A dataset stores
 the last segment of its URL; if several URLs share that name, the greatest one's bytes are kept.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,11 @@ from postlens.functions.urls import url_file
 from postlens.operators.entities import photos
 from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join, pair_join
-from postlens.sources.web import Fetcher
+
+# Turns distinct `url` rows into at most one (url, status, content) row each; see `sources.web`. A
+# URL that could not be reached has a null status or no row. Evaluating the result makes the
+# requests, so callers evaluate it once and keep what they need.
+Fetcher = Callable[[DataFrame], DataFrame]
 
 FILE_KEY = ["dataset_id", "file"]
 OUTCOMES = ["skipped", "unreachable", "refused", "fetched"]

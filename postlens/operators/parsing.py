@@ -39,7 +39,7 @@ def _lacks_id(post: Column) -> Column:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Decode (dataset_id, line_no, line) into (dataset_id, line_no, verdict, post, line).
+    """Decode `line` into (verdict, post, line), beside the columns that say where it is from.
 
     A rejected line is 'blank', 'malformed', 'not_a_post' or has a 'wrong_type'; it keeps its
     `line` and has no `post`. An accepted one has a `post` and no `line`, and is 'ok' or carries
@@ -70,8 +70,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return decoded.select(
-        "dataset_id",
-        "line_no",
+        *lines.drop("line").columns,
         verdict.alias("verdict"),
         F.when(~_lacks_id(post), post).alias("post"),
         F.when(_lacks_id(post), F.col("line")).alias("line"),

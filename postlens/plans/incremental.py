@@ -12,11 +12,10 @@ from postlens.operators.catalog import only_datasets
 from postlens.operators.clusters import CLUSTER_KEY, match_files
 from postlens.operators.entities import ENTITY_KEY, entity_counts
 from postlens.operators.images import file_hashes, hash_responses
-from postlens.operators.media import FILE_KEY, one_per_file, photo_requests, urls_to_fetch
+from postlens.operators.media import FILE_KEY, Fetcher, one_per_file, photo_requests, urls_to_fetch
 from postlens.scale.scratch import materialize, materialize_if_large, scratch_scope
 from postlens.scale.skew import lookup_join
 from postlens.sources.store import MergedTable, Store, keep_last
-from postlens.sources.web import Fetcher
 
 
 def _change(before: str, after: str) -> Column:

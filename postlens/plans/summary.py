@@ -11,13 +11,13 @@ from postlens.operators.catalog import dataset_summaries
 from postlens.operators.clusters import match_files, photo_matches, undecodable_files
 from postlens.operators.flatten import flatten_posts
 from postlens.operators.images import hash_stored_files
+from postlens.operators.media import Fetcher
 from postlens.operators.retweets import top_retweets
 from postlens.operators.sampling import post_id_list, posts_at, quick_draws
 from postlens.plans.bundle import BUNDLED_TABLES, write_bundles
 from postlens.plans.flow import Batch, Step, table_step
 from postlens.scale.scratch import materialize
 from postlens.sources.files import write_lines
-from postlens.sources.web import Fetcher
 
 
 def fetch_media_step(fetch: Fetcher) -> Step:

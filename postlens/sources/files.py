@@ -4,7 +4,7 @@ A large dataset is written by many tasks. Its rows are in order when its files a
 order. Writers refuse a path that already exists.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -95,11 +95,14 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return text.select(_dataset_of(text), F.col("value").alias("document"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, decode: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """Read text files as (dataset_id, line_no, line).
 
     Lines are numbered from 0, running on through a dataset's files in name order. Large files
-    are still read in parallel, split by split.
+    are still read in parallel, split by split. Numbering stores the rows, so a `decode` that
+    works row by row is best applied here, to store only its result.
     """
     text = spark.read.text(path)
     lines = text.select(
@@ -107,6 +110,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
-    )
+    ).transform(decode)
     numbered = number_runs(lines, ["dataset_id"], ["file", "split"])
-    return numbered.select("dataset_id", F.col("position").alias("line_no"), "line")
+    contents = lines.drop("dataset_id", "file", "split").columns
+    return numbered.select("dataset_id", F.col("position").alias("line_no"), *contents)

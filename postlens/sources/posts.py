@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.flatten import FLAT_COLUMNS
 from postlens.operators.parsing import accepted_posts, check_lines, require_all_accepted
-from postlens.scale.scratch import materialize
 from postlens.schemas import POST_FIELDS
 from postlens.sources.files import read_lines, write_csv, write_json_lines
 
@@ -23,7 +22,7 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     A line that is not a post raises `BadLineError`. To set such lines aside instead, pass
     `read_lines` to `plans.ingest.load_lines`.
     """
-    checked = materialize(check_lines(read_lines(spark, path)))
+    checked = read_lines(spark, path, decode=check_lines)
     require_all_accepted(checked)
     return accepted_posts(checked)
 

@@ -11,10 +11,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """Follow the Parquet files that arrive in `folder` as a stream of the table `name`."""
+    """Follow the Parquet files that arrive in `folder`, oldest first, as the table `name`."""
     reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

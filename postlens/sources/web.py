@@ -6,13 +6,9 @@ import pyarrow as pa
 import requests
 from pyspark.sql import DataFrame
 
+from postlens.operators.media import Fetcher
 from postlens.scale.skew import share_out
 
-# Turns distinct `url` rows into at most one (url, status, content) row each. A URL that could not
-# be reached has a null status or no row. Evaluating the result makes the requests, so callers
-# evaluate it once and keep what they need.
-Fetcher = Callable[[DataFrame], DataFrame]
-
 _RESPONSE = pa.schema([("url", pa.string()), ("status", pa.int32()), ("content", pa.binary())])
 
 

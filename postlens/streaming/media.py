@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.operators.media import download, download_log, photo_requests, succeeded
+from postlens.operators.media import Fetcher, download, download_log, photo_requests, succeeded
 from postlens.scale.scratch import materialize
 from postlens.sources.store import Store
-from postlens.sources.web import Fetcher
 from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_storing
 
 _RESPONSES = "url STRING, status INT, md5 STRING, size BIGINT, content BINARY"
