@@ -125,7 +125,9 @@ def approx_image_pairs(
     """Find most near-duplicate pairs among all downloads, counting equal images as one."""
     distinct = similarity.signatures(_all_images(spark, data_dir))
     pairs = similarity.signature_pairs(distinct, Matching(recall=recall, seed=seed))
-    return pairs.selectExpr("name_a AS url_a", "name_b AS url_b", "distance")
+    return pairs.selectExpr(
+        "greatest(name_a, name_b) AS url_a", "least(name_a, name_b) AS url_b", "distance"
+    )
 
 
 def approx_image_clusters(

@@ -52,18 +52,20 @@ EXACT = Matching()
 class Buckets:
     """Signatures spread over buckets so that two that match share at least one.
 
-    `members` has a row for each signature in each of its buckets. `overlap` tells whether any
-    signature is in more than one.
+    `members` has a row for each signature in each of its buckets.
     """
 
     def __init__(self, signatures: DataFrame, matching: Matching):
         self._matching = matching
         self._tile = TILE_ROWS.of(signatures)
         self._large_scopes = skew.keys_over(signatures, ["scope"], self._tile)
-        self.members, self.overlap = self._assign(signatures)
+        self.members, self._overlap = self._assign(signatures)
 
     def _assign(self, signatures: DataFrame) -> tuple[DataFrame, bool]:
-        """Give each scope the masks that suit its size, rounded up to a power of two tiles."""
+        """Give each scope the masks that suit its size, rounded up to a power of two tiles.
+
+        Also tells whether any signature is then in more than one bucket.
+        """
         large = self._large_scopes
         if large is None:
             return signatures.withColumn("bucket", F.lit(0)), False
@@ -91,6 +93,13 @@ class Buckets:
         join = skew.pair_join if self._large_scopes is None else skew.tiled_join
         return join(*_sides(probes, members), _BUCKET).where(self._matching.holds()).drop("bucket")
 
+    def pairs(self) -> DataFrame:
+        """Every two different signatures that match, once, as columns `_a` and `_b`."""
+        if self._large_scopes is None:
+            return self.matches(self.members, self.members).where("name_a > name_b")
+        found = skew.tiled_self_join(self.members, _BUCKET, "name", self._matching.holds())
+        return found.drop("bucket").distinct() if self._overlap else found.drop("bucket")
+
     def with_pivots(self) -> DataFrame | None:
         """`members` with `pivot`, or None if no bucket is crowded.
 

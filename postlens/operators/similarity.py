@@ -32,13 +32,8 @@ def signatures(images: DataFrame) -> DataFrame:
 
 
 def signature_pairs(distinct: DataFrame, matching: Matching = EXACT) -> DataFrame:
-    """Every two different `signatures` that match, as columns `_a` and `_b`, with `distance`.
-
-    Each pair comes once, with `name_a` sorting after `name_b`.
-    """
-    buckets = Buckets(distinct, matching)
-    pairs = buckets.matches(buckets.members, buckets.members).where("name_a > name_b")
-    return (pairs.distinct() if buckets.overlap else pairs).withColumn("distance", hash_distance())
+    """Every two different `signatures` that match, once, as `_a` and `_b` with their `distance`."""
+    return Buckets(distinct, matching).pairs().withColumn("distance", hash_distance())
 
 
 def image_pairs(images: DataFrame, matching: Matching = EXACT) -> DataFrame:
@@ -124,7 +119,9 @@ def _connecting_links(
 def threshold_sweep(images: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
     """(scope, threshold, images, pairs, matched_files): what each threshold would match.
 
-    Pairs of images are counted from the copies of their signatures, without being formed.
+    Pairs of images are counted from the copies of their signatures, without being formed. At
+    60 of 192 bits no exact index rules out many pairs, so the signatures of a scope are compared
+    tile by tile. Up to about 40 bits, bucketing makes a large scope much cheaper.
     """
     distinct = signatures(images)
     pairs = signature_pairs(distinct, Matching(max(thresholds)))

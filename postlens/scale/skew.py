@@ -174,6 +174,32 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return tiles.drop("tile_row", "tile_column")
 
 
+def tiled_self_join(rows: DataFrame, keys: Sequence[str], name: str, match: Column) -> DataFrame:
+    """The pairs of a key's rows, as columns `_a` and `_b`, for which a symmetric `match` holds.
+
+    Each pair comes once, so only a triangle of the tiles of a `tiled_join` is needed. `name`
+    tells a key's rows apart, and the two names alone decide which row is `_a`.
+    """
+
+    def place(column: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(column), 32)
+
+    left, right = with_suffix(rows, keys, "_a"), with_suffix(rows, keys, "_b")
+    a, b = f"{name}_a", f"{name}_b"
+    in_order = (place(a) > place(b)) | ((place(a) == place(b)) & (F.col(a) > F.col(b)))
+    hot = keys_over(rows, keys, TILE_ROWS.of(rows))
+    if hot is None:
+        return _spread_join(left, right, keys).where(match & in_order)
+
+    tiles = F.coalesce("shards", F.lit(1))
+    row, column = F.shiftright(place(a) * tiles, 32), F.shiftright(place(b) * tiles, 32)
+    in_row = {"tile_row": row, "tile_column": F.explode(F.sequence(F.lit(0), row))}
+    in_column = {"tile_column": column, "tile_row": F.explode(F.sequence(column, tiles - 1))}
+    left = left.join(hot, list(keys), "left").withColumns(in_row).drop("shards")
+    right = right.join(hot, list(keys), "left").withColumns(in_column).drop("shards")
+    return _spread_join(left, right, [*keys, *in_row]).where(match & in_order).drop(*in_row)
+
+
 def with_suffix(rows: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
     """Rename every column but the keys, to tell the two sides of a self-join apart."""
     return rows.toDF(*(name if name in keys else name + suffix for name in rows.columns))

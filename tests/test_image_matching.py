@@ -181,7 +181,8 @@ def test_bucketing_a_large_collection_finds_matches_at_the_very_threshold(spark)
     distinct, expected = signatures(as_images(spark, hashes)), all_matches(hashes)
 
     def found(matching):
-        return rows_of(signature_pairs(distinct, matching), "name_a", "name_b")
+        pairs = rows_of(signature_pairs(distinct, matching), "name_a", "name_b")
+        return sorted((max(pair), min(pair)) for pair in pairs)
 
     assert found(Matching()) == sorted(expected)
     most = found(Matching(recall=0.95, seed=1))

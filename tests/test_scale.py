@@ -1,6 +1,7 @@
 """The helpers for skewed data give the same rows as the plain operations they stand in for."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -71,6 +72,24 @@ def test_a_lookup_join_equals_a_join(rows, table, plan, how):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_small_table_is_broadcast_to_large_rows(spark, table, capsys):
+    large = spark.range(5_000_000).selectExpr("IF(id = 7, 'z', 'x') AS key", "id")
+    joined = skew.lookup_join(large, table, ["key"], spread=["id"])
+    joined.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(joined) == [("z", 7, "Z")]
+
+
+def test_a_tiled_self_join_gives_each_matching_pair_once(rows, plan):
+    pairs = skew.tiled_self_join(rows, ["key"], "at", F.expr("value_a = value_b"))
+    expected = [
+        [first.at, second.at]
+        for first, second in combinations(rows.dropna().orderBy("at").collect(), 2)
+        if (first.key, first.value) == (second.key, second.value)
+    ]
+    assert sorted(map(sorted, rows_of(pairs, "at_a", "at_b"))) == expected
+
+
 def test_more_hot_keys_than_can_be_broadcast_are_all_kept(rows, table, split_plans, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 1)
     assert skew.hot_keys(rows, ["key"]).count() == 3
