@@ -20,7 +20,8 @@ from postlens.scale.scratch import materialize
 # Two images match if their three hashes differ in at most this many bits in total.
 MATCH_DISTANCE = 40
 
-_BUCKET = ["scope", "bucket"]
+# The bucket comes first because Spark sorts fastest when the leading key tells rows apart.
+_BUCKET = ["bucket", "scope"]
 # A bucket with more members may hold a crowd of near-copies, and gets a pivot.
 _CROWD = 64
 
@@ -79,8 +80,8 @@ class Buckets:
             F.broadcast(signatures.sparkSession.createDataFrame(masks)), "size_class"
         )
         masked = [F.col(name).bitwiseAND(F.col(f"{name}_mask")) for name in HASHES]
-        members = repeated.select(*signatures.columns, F.xxhash64("mask", *masked).alias("bucket"))
-        return members, masks.num_rows > len(classes)
+        bucket = F.xxhash64("scope", "mask", *masked).alias("bucket")
+        return repeated.select(*signatures.columns, bucket), masks.num_rows > len(classes)
 
     def _masks_for(self, size_class: int) -> pa.Table:
         rule = self._matching
