@@ -1,6 +1,7 @@
 """Collections of posts as files: JSON Lines to keep them whole, flat CSV for spreadsheets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators.flatten import FLAT_COLUMNS
 from postlens.operators.parsing import accepted_posts, check_lines, require_all_accepted
@@ -12,8 +13,15 @@ LEGACY_HEADERS = {"retweet_id": "reweet_id", "user_screen_name_2": "user_screen_
 
 
 def write_posts(posts: DataFrame, path: str) -> None:
-    """Write each dataset as JSON Lines in `seq` order. A line holds only its post's fields."""
-    write_json_lines(posts, path, list(POST_FIELDS), order_by="seq")
+    """Write each dataset as JSON Lines in `seq` order. A line holds only its post's fields.
+
+    JSON has no NaN or infinity, so such a coordinate is written as null.
+    """
+    finite = F.transform("coordinates.coordinates", lambda x: F.when(F.abs(x) < float("inf"), x))
+    encodable = posts.withColumn(
+        "coordinates", F.col("coordinates").withField("coordinates", finite)
+    )
+    write_json_lines(encodable, path, list(POST_FIELDS), order_by="seq")
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import requests
 from pyspark.sql import DataFrame
 
 from postlens.operators.media import Fetcher
 from postlens.scale.skew import share_out
 
+try:
+    import requests
+except ImportError:
+    requests = None
+
 _RESPONSE = pa.schema([("url", pa.string()), ("status", pa.int32()), ("content", pa.binary())])
 
 
@@ -21,16 +25,18 @@ def recorded_fetcher(responses: DataFrame) -> Fetcher:
 def http_fetcher(
     timeout_seconds: float = 30,
     connections: int | None = None,
-    new_session: Callable[[], requests.Session] = requests.Session,
+    new_session: Callable[[], "requests.Session"] | None = None,
 ) -> Fetcher:
     """Download over HTTP from the executors, with one pooled session in each task.
 
     `connections` is the number of tasks, and so bounds the load on the image hosts.
     `new_session` is the place for proxies, headers and retry rules.
     """
+    if requests is None:
+        raise ImportError("live downloads need the optional package 'requests'")
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with new_session() as session:
+        with (new_session or requests.Session)() as session:
             for batch in batches:
                 for url in batch["url"].to_pylist():
                     try:

@@ -13,7 +13,7 @@ from postlens.schemas import POST_FIELDS
 from postlens.sources import files, saved
 from postlens.sources.posts import read_posts, write_posts
 from postlens.sources.tables import read_table
-from tests.support.rows import csv_records, files_in, frame, ordered, read_rows, rows_of
+from tests.support.rows import csv_records, files_in, frame, ordered, post, read_rows, rows_of
 
 
 @pytest.fixture
@@ -121,6 +121,13 @@ def test_whole_posts_survive_json_lines_read_in_many_splits(spark, awkward_dir,
     assert list(json.loads(first_line)) == list(POST_FIELDS)
 
 
+def test_coordinates_that_json_cannot_hold_are_written_as_null(spark, tmp_path):
+    row = post(0, coordinates={"coordinates": [float("nan"), -float("inf"), 1.5]})
+    write_posts(frame(spark, "posts", [row]), str(tmp_path / "posts"))
+    read = read_posts(spark, str(tmp_path / "posts"))
+    assert read.first().coordinates.coordinates == [None, None, 1.5]
+
+
 def test_a_malformed_line_fails_the_read(spark, tmp_path):
     put(tmp_path, "a.json", '{"id": 1, "id_str": "1"}\n')
     with pytest.raises(BadLineError, match="dataset 1, line 1: malformed"):
