@@ -2,6 +2,7 @@
 
 import pytest
 
+from postlens.jobs import deliveries
 from postlens.operators.authors import follower_counts
 from postlens.operators.entities import entity_counts
 from postlens.plans.incremental import EntityCounters, FollowerCounts, ImageClusters
@@ -9,7 +10,7 @@ from postlens.sources.store import MergedTable, Store, keep_last
 from postlens.sources.tables import read_table
 from tests.support import naive
 from tests.support.pictures import fade, picture, png
-from tests.support.rows import frame, post, rows_of
+from tests.support.rows import frame, post, rows_of, write_tables
 from tests.support.web import CountingFetcher
 
 
@@ -84,3 +85,22 @@ def test_new_photos_can_bridge_clusters_and_new_bytes_can_split_them(spark, tmp_
     assert clusters_after("middle", "a", range(2, 10)) == [(f"{n:02}", "00") for n in range(12)]
     assert (1, "11", "00", "10") in rows_of(stored.changes_since("ends"))
     assert clusters_after("replaced", "z", range(2, 10)) == two_ends
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (deliveries.add_to_entity_counters, [(1, "photo", "p", 2)]),
+        (deliveries.add_to_follower_counts, [(1, "Ann", 2, 20)]),
+        (deliveries.add_to_image_clusters, [(1, "p.1", "p.1"), (1, "p.2", "p.1")]),
+    ],
+)
+def test_a_delivery_job_builds_on_its_earlier_runs(spark, tmp_path, job, expected):
+    for day in (2, 1, 2):
+        data_dir = write_tables(
+            tmp_path / f"day{day}",
+            posts=[post(day, photos=[f"p.{day}"], profile={"followers_count": 10 * day})],
+            media_responses=[(f"p.{day}", 200, None, png(picture(1)))],
+        )
+        result = job(spark, data_dir, str(tmp_path / "stored"), delivery=f"day {day}")
+    assert rows_of(result) == expected
