@@ -17,7 +17,7 @@ from postlens.jobs.sql import load_sql
 from postlens.operators.entities import hashtag_counts
 from postlens.operators.flatten import FLAT_COLUMNS
 from postlens.plans.flow import Flow
-from postlens.plans.summary import ENTITY_COUNTS, fetch_media_step, summary_steps
+from postlens.plans.summary import ENTITY_COUNTS, steps_for, summary_steps
 from postlens.sources.archives import write_archives
 from postlens.sources.tables import read_table
 from tests.support import naive
@@ -171,7 +171,8 @@ def test_no_archive_is_visible_if_writing_fails(spark, tmp_path):
 def test_a_stopped_flow_resumes_where_it_stopped(spark, awkward_dir, tmp_path):
     inputs = {name: read_table(spark, awkward_dir, name) for name in ("datasets", "posts")}
     fetch = CountingFetcher(read_table(spark, awkward_dir, "media_responses"))
-    download, tags, names = fetch_media_step(fetch), *ENTITY_COUNTS[:2]
+    wanted = ["fetch_media", "media_files", "hashtag_counts", "mention_counts"]
+    download, tags, names = steps_for(summary_steps(fetch, DEFAULT_RUN_TIME), wanted)
 
     def crash_after_writing(batch):
         tags.run(batch)
