@@ -115,3 +115,13 @@ def test_an_inbox_without_files_gives_empty_results(spark, awkward_dir, tmp_path
     counters, index = streams.stream_entity_counts, streams.stream_entity_index
     for job in (counters, index, streams.stream_ingest_lines, downloads):
         assert job(spark, str(inbox), root).isEmpty()
+
+
+def test_a_long_stream_stays_right_when_its_table_is_folded(spark, awkward_dir, tmp_path, root):
+    rows, batches = read_rows(awkward_dir, "posts"), 18
+    for n in range(batches):
+        write_rows(tmp_path / f"inbox/{n}.parquet", "posts", rows[n::batches])
+    job = tables.LiveAuthorStats(spark, root)
+    job.start(stream_table(spark, str(tmp_path / "inbox"), "posts", 1)).awaitTermination()
+    assert rows_of(job.read()) == rows_of(author_stats(read_table(spark, awkward_dir, "posts")))
+    assert len({file.split("/")[-3] for file in job.read().inputFiles()}) == 2
