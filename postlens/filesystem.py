@@ -1,8 +1,13 @@
 """Small-file operations on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -74,3 +79,45 @@ class WorkFolder(Location):
 
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[Location]:
+    """A folder to fill, which becomes `path` only if the block succeeds. `path` must be new."""
+    target = Location(spark, path)
+    if target.exists():
+        raise FileExistsError(path)
+    draft = WorkFolder(target.parent, "_draft")
+    draft.make_folder()
+    try:
+        yield draft
+        draft.move_to(target)
+    finally:
+        draft.remove()
+
+
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def open_in_task(uri: str) -> NativeFile:
+    """Open a file for reading on an executor, where there is no session."""
+    files, path = _file_system(uri)
+    return files.open_input_file(path)
+
+
+@contextmanager
+def create_in_task(uri: str) -> Iterator[NativeFile]:
+    """Write a file on an executor. It appears whole or not at all, so the task can be retried."""
+    files, path = _file_system(uri)
+    folder = path.rpartition("/")[0]
+    files.create_dir(folder)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    stream = files.open_output_stream(draft, compression=None, buffer_size=2**20)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
+    files.move(draft, path)

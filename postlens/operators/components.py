@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.scale.scratch import materialize
-from postlens.scale.shards import follow_pointers, map_shards, number_nodes
+from postlens.scale.shards import component_roots, map_shards, number_nodes
 from postlens.scale.skew import hot_keys, lookup_join, with_shard
 
 
@@ -23,12 +23,13 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     "Connected Components at Scale via Local Contractions" (2018).
     """
     edges = materialize(edges.select(*keys, "a", "b"))
+    node_type = edges.schema["a"].dataType.simpleString()
     split = hot_keys(edges, keys)
     forest = map_shards(
         with_shard(edges, keys, split, ["a", "b"]),
         keys,
         _merge_shard,
-        "node STRING, component STRING, size BIGINT",
+        f"node {node_type}, component {node_type}, size BIGINT",
     )
     if split is None:
         return forest
@@ -39,10 +40,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _merge_shard(edges: pa.Table) -> dict:
     nodes, a, b = number_nodes(edges["a"], edges["b"])
-    root = np.arange(len(nodes))
-    while np.any(root[a] != root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        root, _ = follow_pointers(root)
+    root = component_roots(len(nodes), a, b)
     return {"node": nodes, "component": nodes.take(root), "size": np.bincount(root)[root]}
 
 

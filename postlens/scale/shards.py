@@ -41,3 +41,12 @@ def follow_pointers(pointers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while not np.array_equal(jumped := pointers[pointers], pointers):
         pointers, steps = jumped, steps + steps[pointers]
     return pointers, steps
+
+
+def component_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and edges from `a` to `b`: the least node that each can reach."""
+    root = np.arange(nodes)
+    while np.any(root[a] != root[b]):
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        root, _ = follow_pointers(root)
+    return root

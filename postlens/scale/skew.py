@@ -24,6 +24,12 @@ def _can_broadcast(stored: DataFrame) -> bool:
     return is_small(stored) and stored.coalesce(1).agg(unpacked).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store `table`, and mark it for broadcast if its measured size allows that."""
+    stored = materialize(table)
+    return F.broadcast(stored) if _can_broadcast(stored) else stored
+
+
 def _evaluate_hot_keys(hot: DataFrame) -> DataFrame | None:
     """Compute a table of hot keys: None if it is empty, marked for broadcast if it is short."""
     head = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
