@@ -22,7 +22,7 @@ MAX_LANGUAGES = 500
 
 # A long text would soon be its own best dictionary, so it is compressed in pieces of this size.
 _PIECE_BYTES = 2_048
-_COMPRESSION_LEVEL = 3
+_COMPRESSION_LEVEL = 5
 
 
 def fit_dictionaries(
