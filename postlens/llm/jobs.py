@@ -1,6 +1,6 @@
 """The operators applied to the tables of a data folder, with their results in checkable form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import bpe
@@ -9,7 +9,47 @@ from postlens.llm.decontamination import flag_contaminated
 from postlens.llm.exact_dedup import exact_duplicates
 from postlens.llm.jaccard import JaccardJoin
 from postlens.llm.language import fit_dictionaries, identify_languages
+from postlens.llm.masked_lm import fit_masked_model, score_documents
+from postlens.llm.pii import find_personal_data, fit_span_model
+from postlens.llm.pii_rules import RULE_KINDS
 from postlens.llm.substrings import remove_repeated_passages
+from postlens.llm.templates import extract_main_text, site_templates
+
+# What two of the jobs compute, stated plainly as DuckDB SQL. The tests compare the jobs with it.
+EXACT_COPIES_SQL = r"""
+WITH bare AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id,
+       first_value(doc_id) OVER (PARTITION BY content ORDER BY n_chars DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
+       doc_id = keep_id AS kept,
+       sha256(content) AS text_sha256
+FROM bare
+"""
+
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents
+), words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead = 50 AS is_full
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), starts AS (
+    SELECT *, is_full AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats FROM windows
+), judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+    FROM starts
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
 
 
 def token_round_trip(
@@ -20,6 +60,32 @@ def token_round_trip(
     return bpe.round_trip(documents, bpe.read_ranks(spark, ranks_path)).drop("ids")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, and count and checksum what the rules found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    documents = read_corpus(spark, data_dir, "documents")
+    return find_personal_data(documents, fit_span_model(documents)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULE_KINDS),
+        F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without its site's template and other furniture."""
+    pages = read_corpus(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, site_templates(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, verbatim or edited."""
     documents = read_corpus(spark, data_dir, "documents")
@@ -44,6 +110,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus(spark, data_dir, "documents"))
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents and score how typical each one is."""
+    documents = read_corpus(spark, data_dir, "documents")
+    return score_documents(documents, fit_masked_model(documents))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Count the words that each document repeats from earlier ones, and checksum the rest."""
     kept = remove_repeated_passages(read_corpus(spark, data_dir, "documents"), window)
