@@ -80,7 +80,8 @@ class JaccardJoin:
         """
         found = materialize(self._verify(_summarise, "a BIGINT, b BIGINT, links BIGINT"))
         links = found.groupBy("a").agg(F.sum("links")).toDF("representative", "links")
-        components = connected_components(found.where("a != b").select("a", "b").distinct(), [])
+        edges = found.where("a != b").selectExpr("0 AS graph", "a", "b").distinct()
+        components = connected_components(edges, ["graph"])
         named = components.selectExpr("node AS representative", "component")
         linked = materialize(links.join(named, "representative"))
         joined = salted_join(self._members, linked, ["representative"], "left", spread=["doc_id"])
