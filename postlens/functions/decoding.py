@@ -1,127 +1,23 @@
-"""Image bytes to grey pixels.
+"""Image bytes to grids of grey levels, decoded by the JVM's own image readers."""
 
-Plain 8-bit PNG is read with NumPy alone. Every other format needs the optional Pillow package
-on the executors.
-"""
+from importlib.resources import files
 
-import io
-import struct
-import zlib
-from collections import defaultdict
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import numpy as np
+from postlens.jvm import JavaFunction
+from postlens.scale.limits import STRIP_PIXELS
 
-# A few bytes can declare an image that would exhaust an executor's memory.
-MAX_PIXELS = 100_000_000
+_IMAGE_CELLS = JavaFunction(
+    files(__package__) / "ImageCells.java",
+    "format STRING, width INT, height INT, cells BINARY, error STRING",
+)
 
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_PALETTE = 3
-# Samples per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
-_CHANNELS = {0: 1, 2: 3, _PALETTE: 1, 4: 2, 6: 4}
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 
+def decode_image(images: DataFrame) -> Column:
+    """The struct (format, width, height, cells, error) for the bytes in `content`.
 
-class UndecodableImage(ValueError):
-    """The bytes hold no complete image; the message says why."""
-
-
-def to_grey(rgb: np.ndarray) -> np.ndarray:
-    """ITU-R BT.601 luma, rounded, of an array whose last axis starts with red, green and blue."""
-    return (rgb[..., :3] @ np.array([299, 587, 114], np.int32) + 500) // 1000
-
-
-def decode_grey(content: bytes | None) -> np.ndarray:
-    """The grey level of each pixel, by row and column. Transparency is ignored."""
-    if not content:
-        raise UndecodableImage("no bytes")
-    if not content.startswith(_PNG_SIGNATURE):
-        return _decode_with_pillow(content)
-    try:
-        return _decode_png(content)
-    except (struct.error, zlib.error, IndexError) as error:
-        raise UndecodableImage("damaged PNG") from error
-
-
-def _decode_with_pillow(content: bytes) -> np.ndarray:
-    try:
-        from PIL import Image
-    except ImportError:
-        raise UndecodableImage("not a plain 8-bit PNG") from None
-    try:
-        return to_grey(np.asarray(Image.open(io.BytesIO(content)).convert("RGB")))
-    except Exception as error:
-        raise UndecodableImage(f"not a readable image ({type(error).__name__})") from error
-
-
-def _decode_png(content: bytes) -> np.ndarray:
-    chunks = _read_chunks(content)
-    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= MAX_PIXELS:
-        raise UndecodableImage(f"unusable size {width} x {height}")
-    if depth != 8 or interlaced or colour not in _CHANNELS:
-        return _decode_with_pillow(content)
-
-    channels = _CHANNELS[colour]
-    expected = height * (1 + width * channels)
-    filtered = zlib.decompressobj().decompress(chunks[b"IDAT"], expected)
-    if len(filtered) < expected:
-        raise UndecodableImage("cut-off PNG")
-    rows = _unfilter(np.frombuffer(filtered, np.uint8).reshape(height, -1), channels)
-    samples = rows.reshape(height, width, channels)
-    if colour == _PALETTE:
-        palette = np.array(list(struct.iter_unpack("BBB", chunks[b"PLTE"]))).reshape(-1, 3)
-        return to_grey(palette)[samples[..., 0]]
-    return to_grey(samples) if channels >= 3 else samples[..., 0]
-
-
-def _read_chunks(content: bytes) -> dict[bytes, bytearray]:
-    """The data of each kind of chunk, joined. The file must be intact up to its end chunk."""
-    chunks: dict[bytes, bytearray] = defaultdict(bytearray)
-    start = len(_PNG_SIGNATURE)
-    while b"IEND" not in chunks:
-        end = start + 8 + int.from_bytes(content[start : start + 4])
-        if end + 4 > len(content):
-            raise UndecodableImage("cut-off PNG")
-        chunk = content[start + 4 : end]
-        if zlib.crc32(chunk) != int.from_bytes(content[end : end + 4]):
-            raise UndecodableImage("damaged PNG")
-        chunks[chunk[:4]] += chunk[4:]
-        start = end + 4
-    return chunks
-
-
-def _unfilter(filtered: np.ndarray, channels: int) -> np.ndarray:
-    """Undo the filter that the first byte of each row names."""
-    rows = filtered[:, 1:].copy()
-    above = np.zeros_like(rows[0])
-    for kind, row in zip(filtered[:, 0].tolist(), rows):
-        if kind == _SUB:
-            row[:] = row.reshape(-1, channels).cumsum(axis=0, dtype=np.uint8).ravel()
-        elif kind == _UP:
-            row += above
-        elif kind in (_AVERAGE, _PAETH):
-            undo = _undo_average if kind == _AVERAGE else _undo_paeth
-            for channel in range(channels):
-                lane = slice(channel, None, channels)
-                row[lane] = undo(row[lane].tolist(), above[lane].tolist())
-        elif kind != _NONE:
-            raise UndecodableImage("damaged PNG")
-        above = row
-    return rows
-
-
-def _undo_average(deltas: list[int], above: list[int]) -> list[int]:
-    left = 0
-    return [left := (delta + (left + up) // 2) & 255 for delta, up in zip(deltas, above)]
-
-
-def _undo_paeth(deltas: list[int], above: list[int]) -> list[int]:
-    samples, left, corner = [], 0, 0
-    for delta, up in zip(deltas, above):
-        to_left, to_up = abs(up - corner), abs(left - corner)
-        to_corner = abs(left + up - 2 * corner)
-        if to_left > to_up or to_left > to_corner:
-            left = up if to_up <= to_corner else corner
-        left, corner = (left + delta) & 255, up
-        samples.append(left)
-    return samples
+    JPEG, PNG, GIF and BMP of any size are recognised by their bytes alone. `cells` is the input of
+    `perceptual_hashes`. If there is no complete image, `error` says why and the rest is null.
+    """
+    return _IMAGE_CELLS(images.sparkSession, "content", F.lit(STRIP_PIXELS.of(images)))

@@ -3,11 +3,8 @@
 See Zauner, "Implementation and Benchmarking of Perceptual Image Hash Functions" (2010).
 """
 
-import struct
-from functools import lru_cache
-from statistics import fmean, median
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,41 +16,27 @@ _MARGIN = 1e-6
 # The eight lowest frequencies of a cosine transform over 32 cells.
 _COSINES = np.cos(np.pi * np.outer(np.arange(8), 2 * np.arange(32) + 1) / 64)
 
-
-def _cell_weights(pixels: int, cells: int) -> np.ndarray:
-    """The share of each cell that each pixel covers, along one axis."""
-    pixel_edges = np.arange(pixels + 1) * cells
-    cell_starts = np.arange(cells)[:, None] * pixels
-    covered = np.minimum(np.maximum(pixel_edges - cell_starts, 0), pixels)
-    return (covered[:, 1:] - covered[:, :-1]) / pixels
+_SQUARE, _WIDE = 32 * 32, 8 * 9
 
 
-def _projections(height: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash, the two matrices that turn an image into its 8 x 8 grid of values.
+def perceptual_hashes(cells: pa.Array) -> list[pa.Array]:
+    """The average, difference and cosine-transform hashes of images, as signed integers.
 
-    The grids are the image's cells, the steps between horizontal neighbours of nine cells, and
-    the lowest frequencies of 32 x 32 cells.
+    An image's `cells` are its mean grey levels in 32 rows of 32, and then in 8 rows of 9, as
+    big-endian doubles. A null has null hashes.
     """
-    rows = _cell_weights(height, 8)
-    down = [rows, rows, _COSINES @ _cell_weights(height, 32)]
-    steps = np.diff(_cell_weights(width, 9), axis=0)
-    across = [_cell_weights(width, 8), steps, _COSINES @ _cell_weights(width, 32)]
-    return np.stack(down), np.stack([matrix.T for matrix in across])
-
-
-class PerceptualHasher:
-    """Hashes grey images, remembering the resizing weights of the sizes it has seen lately."""
-
-    def __init__(self) -> None:
-        self._projections = lru_cache(maxsize=64)(_projections)
-
-    def __call__(self, grey: np.ndarray) -> tuple[int, int, int]:
-        """The average, difference and cosine-transform hash, as signed integers."""
-        down, across = self._projections(*grey.shape)
-        grids = (down @ grey.astype(np.float64) @ across).reshape(len(HASHES), HASH_BITS)
-        cells, _, spectrum = grids.tolist()
-        thresholds = np.array([[fmean(cells)], [0.0], [median(spectrum)]])
-        return struct.unpack(">3q", np.packbits(grids - thresholds > _MARGIN))
+    data = b"".join(cells.fill_null(bytes(8 * (_SQUARE + _WIDE))).to_pylist())
+    square, wide = np.split(np.frombuffer(data, ">f8").reshape(-1, _SQUARE + _WIDE), [_SQUARE], 1)
+    coarse = square.reshape(-1, 8, 4, 8, 4).mean(axis=(2, 4))
+    spectrum = _COSINES @ square.reshape(-1, 32, 32) @ _COSINES.T
+    excesses = [
+        coarse - coarse.mean(axis=(1, 2), keepdims=True),
+        np.diff(wide.reshape(-1, 8, 9)),
+        spectrum - np.median(spectrum, axis=(1, 2), keepdims=True),
+    ]
+    missing = cells.is_null().to_numpy(zero_copy_only=False)
+    hashes = (np.packbits(excess > _MARGIN).view(">i8").astype(np.int64) for excess in excesses)
+    return [pa.array(values, mask=missing) for values in hashes]
 
 
 def differing_bits(name: str) -> Column:

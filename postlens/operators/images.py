@@ -1,71 +1,34 @@
-"""Decoding images and computing their perceptual hashes, inside Arrow tasks."""
+"""Decoding images and computing their perceptual hashes, in the tasks that read their bytes."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from postlens.functions.decoding import UndecodableImage, decode_grey, to_grey
-from postlens.functions.perceptual import HASHES, PerceptualHasher
+from postlens.functions.decoding import decode_image
+from postlens.functions.perceptual import HASHES, perceptual_hashes
 from postlens.operators.media import FILE_KEY, Fetcher, one_per_file, succeeded, urls_to_fetch
 from postlens.scale.limits import is_small
 from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join, share_out
 
-# What is learnt about each image. `error` says why one could not be decoded.
-_FINDINGS = pa.schema(
-    [
-        ("decoded", pa.bool_()),
-        ("width", pa.int32()),
-        ("height", pa.int32()),
-        *((name, pa.int64()) for name in HASHES),
-        ("error", pa.string()),
-    ]
-)
 
-
-def _hash_column(
-    images: DataFrame, keys: Sequence[str], column: str, decode: Callable[..., np.ndarray]
-) -> DataFrame:
-    def examine(image: pa.Scalar, hasher: PerceptualHasher) -> dict:
-        try:
-            grey = decode(image.as_py())
-        except UndecodableImage as error:
-            return {"decoded": False, "error": str(error)}
-        hashes = dict(zip(HASHES, hasher(grey)))
-        return {"decoded": True, "height": grey.shape[0], "width": grey.shape[1], **hashes}
+def hash_contents(images: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`keys`, decoded, format, width, height, error and the hashes of the bytes in `content`."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = PerceptualHasher()
         for batch in batches:
-            findings = [examine(image, hasher) for image in batch[column]]
-            found = pa.RecordBatch.from_pylist(findings, _FINDINGS)
-            columns = [*batch.select(keys).columns, *found.columns]
-            yield pa.record_batch(columns, [*keys, *_FINDINGS.names])
+            facts, hashes = batch.drop_columns("cells"), perceptual_hashes(batch["cells"])
+            yield pa.record_batch([*facts.columns, *hashes], [*facts.column_names, *HASHES])
 
-    schema = StructType([*images.select(*keys).schema, *from_arrow_schema(_FINDINGS)])
     shared_out = share_out(images, keys) if is_small(images) else images
-    return shared_out.select(*keys, column).mapInArrow(hash_batches, schema)
-
-
-def hash_contents(images: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`keys`, decoded, width, height, the three hashes and error, from the bytes in `content`."""
-    return _hash_column(images, keys, "content", decode_grey)
-
-
-def hash_pixels(images: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `hash_contents`, for the `image` column of Spark's image source."""
-
-    def grey_of(image: dict) -> np.ndarray:
-        if image["height"] < 0:
-            raise UndecodableImage("not a readable image")
-        pixels = np.frombuffer(image["data"], np.uint8).reshape(image["height"], image["width"], -1)
-        return pixels[..., 0] if image["nChannels"] == 1 else to_grey(pixels[..., 2::-1])
-
-    return _hash_column(images, keys, "image", grey_of)
+    decoded = shared_out.select(*keys, decode_image(images).alias("image")).select(
+        *keys, F.isnull("image.error").alias("decoded"), "image.*"
+    )
+    fields = [*decoded.drop("cells").schema, *(StructField(name, LongType()) for name in HASHES)]
+    return decoded.mapInArrow(hash_batches, StructType(fields).toNullable())
 
 
 def hash_responses(responses: DataFrame) -> DataFrame:
@@ -85,6 +48,5 @@ def fetch_file_hashes(requests: DataFrame, fetch: Fetcher) -> DataFrame:
 
 
 def hash_stored_files(files: DataFrame) -> DataFrame:
-    """`file_hashes` of a media store (dataset_id, file, url, content)."""
-    hashes = hash_contents(files.select("url", "content").dropDuplicates(["url"]), ["url"])
-    return lookup_join(files.select(*FILE_KEY, "url"), hashes, ["url"], spread=["dataset_id"])
+    """`hash_contents` of a media store (dataset_id, file, content)."""
+    return hash_contents(files, FILE_KEY)

@@ -26,6 +26,9 @@ TILE_ROWS = Limit("spark.postlens.tileRows", 1_024)
 # Data below this size on disk may be broadcast, or handled without splitting its keys.
 SMALL_BYTES = Limit("spark.postlens.smallBytes", 10 * 2**20)
 
+# Pixels of one image that are held at once. A larger image is decoded strip by strip.
+STRIP_PIXELS = Limit("spark.postlens.stripPixels", 2**24)
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from postlens.scale.limits import SHARD_ROWS, SMALL_BYTES, TILE_ROWS
+from postlens.scale.limits import SHARD_ROWS, SMALL_BYTES, STRIP_PIXELS, TILE_ROWS
 from postlens.scale.scratch import SHARED_FOLDER_SETTING, clear_scratch
 from postlens.session import build_session
 from tests.support.awkward import awkward_tables
@@ -16,6 +16,7 @@ SPLIT_SETTINGS = {
     SMALL_BYTES.key: "0",
     SHARD_ROWS.key: "32",
     TILE_ROWS.key: "4",
+    STRIP_PIXELS.key: "200",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -58,6 +59,8 @@ def plan(request):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -5,8 +5,8 @@ from itertools import combinations
 
 import numpy as np
 
-from postlens.functions.decoding import UndecodableImage, decode_grey
 from postlens.jobs.sql import load_sql
+from tests.support.pictures import read_grey
 from tests.support.rows import read_rows
 from tests.support.sql import run_sql
 
@@ -57,11 +57,9 @@ def url_images(data_dir: str) -> dict[str, tuple]:
     """The hashes of every successful response that decodes."""
     images = {}
     for response in read_rows(data_dir, "media_responses"):
-        if response["status"] is not None and response["status"] < 400:
-            try:
-                images[response["url"]] = hashes(decode_grey(response["content"]))
-            except UndecodableImage:
-                continue
+        succeeded = response["status"] is not None and response["status"] < 400
+        if succeeded and (grey := read_grey(response["content"])) is not None:
+            images[response["url"]] = hashes(grey)
     return images
 
 

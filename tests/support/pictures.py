@@ -1,11 +1,13 @@
-"""Made-up pictures, and a PNG writer for them."""
+"""Made-up pictures, and a PNG writer and reader for them."""
 
 import struct
 import zlib
+from collections import defaultdict
 from itertools import cycle
 
 import numpy as np
 
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
 COLOUR_TYPES = {1: 0, 2: 4, 3: 2, 4: 6}
 
 
@@ -45,7 +47,7 @@ def png(pixels: np.ndarray, filters=(0,), palette: np.ndarray | None = None) ->
     colour = COLOUR_TYPES[channels] if palette is None else 3
     return b"".join(
         [
-            b"\x89PNG\r\n\x1a\n",
+            SIGNATURE,
             chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0)),
             b"" if palette is None else chunk(b"PLTE", palette.astype(np.uint8).tobytes()),
             chunk(b"IDAT", data[:9]),
@@ -53,3 +55,56 @@ def png(pixels: np.ndarray, filters=(0,), palette: np.ndarray | None = None) ->
             chunk(b"IEND", b""),
         ]
     )
+
+
+def grey_png(levels: np.ndarray, depth: int) -> bytes:
+    """A grey PNG with 1 or 16 bits to a pixel."""
+    rows = np.packbits(levels, axis=1) if depth == 1 else levels.astype(">u2")
+    header = struct.pack(">IIBBBBB", *levels.shape[::-1], depth, 0, 0, 0, 0)
+    data = zlib.compress(b"".join(b"\0" + row.tobytes() for row in rows))
+    return SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", data) + chunk(b"IEND", b"")
+
+
+def converted(spark, body: bytes, kind: str, progressive: bool = False) -> bytes:
+    """An image in another format, or interlaced, as the JVM writes it."""
+    codecs, io = spark._jvm.javax.imageio, spark._jvm.java.io
+    writer = codecs.ImageIO.getImageWritersByFormatName(kind).next()
+    settings, result = writer.getDefaultWriteParam(), io.ByteArrayOutputStream()
+    if progressive:
+        settings.setProgressiveMode(codecs.ImageWriteParam.MODE_DEFAULT)
+    writer.setOutput(stream := codecs.stream.MemoryCacheImageOutputStream(result))
+    image = codecs.ImageIO.read(io.ByteArrayInputStream(body))
+    writer.write(None, codecs.IIOImage(image, None, None), settings)
+    stream.close()
+    return bytes(result.toByteArray())
+
+
+def luma(rgb: np.ndarray) -> np.ndarray:
+    return (rgb[..., :3].astype(int) @ [299, 587, 114] + 500) // 1000
+
+
+def read_grey(body: bytes | None) -> np.ndarray | None:
+    """The grey levels of a complete plain 8-bit PNG, byte by byte; None for anything else."""
+    if not (body and body.startswith(SIGNATURE) and body.endswith(chunk(b"IEND", b""))):
+        return None
+    chunks, start = defaultdict(bytes), 8
+    while start < len(body):
+        end = start + 8 + int.from_bytes(body[start : start + 4])
+        chunks[body[start + 4 : start + 8]] += body[start + 8 : end]
+        start = end + 4
+    width, height, _, colour = struct.unpack(">IIBB", chunks[b"IHDR"][:10])
+    channels = {kind: count for count, kind in COLOUR_TYPES.items()}.get(colour, 1)
+    lines = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, -1)
+
+    rows = [[0] * (width + 1) * channels]
+    for kind, *deltas in lines.tolist():
+        row = [0] * channels
+        for delta, corner, up in zip(deltas, rows[-1], rows[-1][channels:]):
+            left = row[-channels]
+            nearest = min(left, up, corner, key=lambda value: abs(left + up - corner - value))
+            row.append((delta + [0, left, up, (left + up) // 2, nearest][kind]) % 256)
+        rows.append(row)
+    samples = np.reshape(rows, (height + 1, width + 1, channels))[1:, 1:]
+    if colour == 3:
+        return luma(np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3))[samples[..., 0]]
+    return luma(samples) if channels >= 3 else samples[..., 0]

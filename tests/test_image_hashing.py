@@ -1,81 +1,103 @@
-import io
+"""The pictures here are made up, and some are cut off or corrupted on purpose."""
+
 import struct
+from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from postlens.functions.decoding import UndecodableImage, decode_grey
-from postlens.functions.perceptual import HASHES, PerceptualHasher
+from postlens.functions.perceptual import HASHES
 from postlens.jobs.images import image_hashes, match_image_files
-from postlens.operators.images import hash_contents, hash_pixels
-from postlens.operators.media import FILE_KEY
-from postlens.sources.saved import read_image_files, read_media_files
+from postlens.operators.images import hash_contents
 from tests.support import naive
-from tests.support.pictures import chunk, picture, png
-from tests.support.rows import rows_of
+from tests.support.pictures import SIGNATURE, chunk, converted, grey_png, luma, picture, png
+from tests.support.rows import frame, rows_of
 
-perceptual_hashes = PerceptualHasher()
-sides = st.integers(1, 45)
+UNDECODED = (None, None, None)
 
 
 def noise(*shape):
     return np.random.default_rng(shape).integers(0, 256, shape)
 
 
-def luma(rgb):
-    return (299 * rgb[..., 0] + 587 * rgb[..., 1] + 114 * rgb[..., 2] + 500) // 1000
+@pytest.fixture
+def examine(spark):
+    def findings(bodies, columns=HASHES):
+        images = frame(spark, "number INT, content BINARY", list(enumerate(bodies)))
+        return [row[1:] for row in rows_of(hash_contents(images, ["number"]), "number", *columns)]
 
+    return findings
 
-@settings(deadline=None)
-@given(sides, sides, st.integers(1, 4), st.lists(st.integers(0, 4), min_size=1))
-def test_every_colour_type_and_row_filter_decodes(height, width, channels, filters):
-    pixels = noise(height, width, channels)
-    expected = luma(pixels) if channels >= 3 else pixels[..., 0]
-    assert np.array_equal(decode_grey(png(pixels, filters)), expected)
 
+def test_hashes_follow_their_definitions_for_any_size_and_colour_type(examine, plan):
+    sides = [1, 2, 7, 8, 9, 31, 32, 45]
+    images = [noise(*shape) for shape in product(sides, sides, [1, 2, 3, 4])]
+    greys = [luma(pixels) if pixels.shape[2] >= 3 else pixels[..., 0] for pixels in images]
+    assert examine(png(pixels, range(5)) for pixels in images) == list(map(naive.hashes, greys))
 
-def test_a_palette_is_applied():
-    palette, indexes = noise(6, 3), noise(9, 5) % 6
-    assert np.array_equal(decode_grey(png(indexes, range(5), palette)), luma(palette[indexes]))
 
+def test_palettes_other_depths_and_interlacing(spark, examine, plan):
+    palette, indexes, grey = noise(6, 3), noise(29, 35) % 6, picture(1)
+    indexed = png(indexes, range(5), palette)
+    cases = {
+        indexed: luma(palette[indexes]),
+        converted(spark, indexed, "gif"): luma(palette[indexes]),
+        converted(spark, indexed, "gif", progressive=True): luma(palette[indexes]),
+        converted(spark, png(palette[indexes]), "bmp"): luma(palette[indexes]),
+        converted(spark, png(grey), "png", progressive=True): grey,
+        grey_png(grey > 120, depth=1): 255 * (grey > 120),
+        grey_png(257 * grey.astype(int), depth=16): grey,
+    }
+    assert examine(cases) == list(map(naive.hashes, cases.values()))
 
-def test_a_file_cut_off_or_damaged_anywhere_is_undecodable():
-    whole = png(noise(4, 4))
-    for place in range(len(whole)):
-        flipped = whole[:place] + bytes([whole[place] ^ 1]) + whole[place + 1 :]
-        for body in (whole[:place], flipped):
-            with pytest.raises(UndecodableImage):
-                decode_grey(body)
 
+@pytest.mark.parametrize("progressive", [False, True])
+def test_a_jpeg_is_near_its_original(spark, examine, plan, progressive):
+    colour = np.dstack([picture(n, 48, 64) for n in (1, 2, 3)])
+    for original in (png(colour), png(colour[..., 0])):
+        exact, lossy = examine([original, converted(spark, original, "jpeg", progressive)])
+        assert sum(naive.distances(exact, lossy)) <= 8
 
-def test_an_index_beyond_the_palette_or_an_absurd_size_is_undecodable():
-    header = chunk(b"IHDR", struct.pack(">IIBBBBB", 2**30, 2**30, 8, 0, 0, 0, 0))
-    absurd = png(noise(1, 1))[:8] + header + chunk(b"IEND", b"")
-    for body in (png(np.full((2, 2), 7), palette=noise(2, 3)), absurd, None):
-        with pytest.raises(UndecodableImage):
-            decode_grey(body)
 
+def test_an_image_of_over_a_hundred_million_pixels(examine):
+    small = noise(8, 9) > 128
+    large = small.repeat(1_300, axis=0).repeat(1_200, axis=1)
+    assert examine([grey_png(large, depth=1)]) == [naive.hashes(255 * small)]
 
-@settings(deadline=None)
-@given(sides, sides)
-def test_hashes_follow_their_definitions(height, width):
-    assert perceptual_hashes(noise(height, width)) == naive.hashes(noise(height, width))
 
+def test_a_file_cut_off_or_damaged_anywhere_is_undecodable(spark, examine):
+    whole = png(noise(4, 4))
+    bodies = [whole[:place] for place in range(len(whole))]
+    bodies += [whole[:n] + bytes([byte ^ 1]) + whole[n + 1 :] for n, byte in enumerate(whole)]
+    for kind, progressive in [("jpeg", False), ("jpeg", True), ("gif", False)]:
+        other = converted(spark, png(noise(20, 20, 3)), kind, progressive)
+        bodies += [other[:place] for place in range(0, len(other) - 4, 3)]
+    assert set(examine(bodies)) == {UNDECODED}
+
+
+def test_an_absurd_size_or_no_image_at_all_is_undecodable(examine):
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", 2**15, 2**15, 8, 0, 0, 0, 0))
+    absurd = SIGNATURE + header + chunk(b"IEND", b"")
+    assert examine([absurd, None, b"\0\0\1\1\0", b"<html>"], ["decoded", "error"]) == [
+        (False, "cut-off image"),
+        (False, "no bytes"),
+        (False, "not an image"),
+        (False, "not an image"),
+    ]
 
-def test_known_hashes():
-    assert perceptual_hashes(np.zeros((5, 7))) == (0, 0, 0)
-    assert perceptual_hashes(np.full((5, 7), 200)) == (0, 0, -(2**63))
-    assert perceptual_hashes(np.tile(np.arange(72), (8, 1)))[:2] == (0x0F0F0F0F0F0F0F0F, -1)
 
+def test_known_hashes(examine):
+    pictures = [np.zeros((5, 7)), np.full((5, 7), 200), np.tile(np.arange(72), (8, 1))]
+    black, flat, ramp = examine(map(png, pictures))
+    assert (black, flat, ramp[:2]) == ((0, 0, 0), (0, 0, -(2**63)), (0x0F0F0F0F0F0F0F0F, -1))
 
-def test_edited_copies_stay_near_and_other_pictures_do_not():
-    def distance(other):
-        return sum(naive.distances(perceptual_hashes(picture(1)), perceptual_hashes(other)))
 
-    assert distance(picture(1) + 15) == 0
-    assert distance(picture(1, 60, 45)) <= 40 < distance(picture(2))
+def test_edited_copies_stay_near_and_other_pictures_do_not(examine):
+    pictures = [picture(1), picture(1) + 15, picture(1, 60, 45), picture(2)]
+    original, *rest = examine(map(png, pictures))
+    brighter, larger, other = (sum(naive.distances(original, hashes)) for hashes in rest)
+    assert brighter == 0
+    assert larger <= 40 < other
 
 
 def test_every_successful_response_is_judged_by_its_bytes(spark, awkward_dir):
@@ -89,41 +111,11 @@ def test_every_successful_response_is_judged_by_its_bytes(spark, awkward_dir):
     ]
 
 
-def test_the_jvm_and_the_library_decode_loose_files_alike(spark, tmp_path):
-    folder = tmp_path / "dataset_id=3"
-    folder.mkdir()
-    colour = np.dstack([picture(1), picture(2), picture(3)])
-    bodies = {
-        "grey a+b.png": png(picture(1), range(5)),
-        "colour.png": png(colour, range(5)),
-        "alpha.png": png(np.dstack([colour, picture(4)]), range(5)),
-        "palette.png": png(picture(5), range(5), noise(256, 3)),
-        "junk.png": b"made-up junk",
-    }
-    for name, body in bodies.items():
-        (folder / name).write_bytes(body)
-
-    by_jvm = hash_pixels(read_image_files(spark, str(tmp_path)), FILE_KEY).drop("error")
-    by_library = hash_contents(read_media_files(spark, str(tmp_path)), FILE_KEY).drop("error")
-    assert rows_of(by_jvm) == rows_of(by_library)
-    assert rows_of(by_jvm, *FILE_KEY, "decoded") == [
-        (3, n, n != "junk.png") for n in sorted(bodies)
-    ]
-
-
-def test_a_jpeg_and_a_gif_match_the_png_they_were_made_from(spark, tmp_path):
-    folder = tmp_path / "dataset_id=3"
-    folder.mkdir()
-    (folder / "a.png").write_bytes(png(np.dstack(3 * [picture(1, 96, 128)])))
-    (folder / "other.png").write_bytes(png(picture(2)))
-    codecs, file = spark._jvm.javax.imageio.ImageIO, spark._jvm.java.io.File
-    for kind in ("jpg", "gif"):
-        codecs.write(codecs.read(file(f"{folder}/a.png")), kind, file(f"{folder}/a.{kind}"))
+def test_loose_files_of_any_format_match_the_png_they_were_made_from(spark, tmp_path):
+    original = png(np.dstack(3 * [picture(1, 96, 128)]))
+    bodies = {f"a b+c.{kind}": converted(spark, original, kind) for kind in ("gif", "jpg", "png")}
+    (tmp_path / "dataset_id=3").mkdir()
+    for name, body in {**bodies, "other.png": png(picture(2)), "junk.png": b"junk"}.items():
+        (tmp_path / "dataset_id=3" / name).write_bytes(body)
     found = rows_of(match_image_files(spark, str(tmp_path)))
-    assert found == [(3, f"a.{kind}", "a.gif", 3) for kind in ("gif", "jpg", "png")]
-
-
-def test_pillow_decodes_other_formats_where_it_is_installed():
-    images, encoded = pytest.importorskip("PIL.Image"), io.BytesIO()
-    images.fromarray(picture(1)).save(encoded, "BMP")
-    assert np.array_equal(decode_grey(encoded.getvalue()), picture(1))
+    assert found == [(3, name, "a b+c.gif", 3) for name in bodies]
