@@ -2,28 +2,22 @@
 
 The measure is modularity. It discounts links to nodes that everything links to, such as the tag
 that a dataset was collected for, which would otherwise pull all camps into one.
-"""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
+Nodes move to their best community, the communities become the nodes of a smaller graph, and so on
+until no merge gains (Blondel et al., "Fast Unfolding of Communities in Large Networks", 2008).
+All moves of a sweep are made at once, by joins. Choices depend only on the graph, so its size and
+its partitioning change nothing.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import account
 from postlens.functions.terms import HASHTAG_PREFIX, MENTION_PREFIX
 from postlens.operators.entities import hashtags, mentions
-from postlens.scale.limits import SHARD_ROWS, task_count
-from postlens.scale.scratch import materialize
-from postlens.scale.shards import map_shards, number_nodes
-from postlens.scale.skew import keys_over, lookup_join
-
-MAX_COARSENINGS = 12
+from postlens.scale.scratch import materialize, materialize_if_large
+from postlens.scale.skew import lookup_join
 
-# `total` is twice the weight of all a dataset's edges; it stays the same as its graph contracts.
-_GRAPH = ["dataset_id", "total"]
 _NODE = ["dataset_id", "node"]
 
 
@@ -36,19 +30,24 @@ def interaction_graph(posts: DataFrame) -> DataFrame:
     tagged = hashtags(posts, "dataset_id", author).select(
         "dataset_id", "a", F.concat(F.lit(HASHTAG_PREFIX), "hashtag")
     )
-    uses = named.union(tagged).where("a != b").withColumn("weight", F.lit(1))
-    return _sum_parallel_edges(uses, ["dataset_id"])
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    uses = named.union(tagged).where("a != b")
+    return uses.groupBy("dataset_id", *ends).agg(F.count("*").alias("weight"))
 
 
-def find_communities(edges: DataFrame) -> DataFrame:
+def find_communities(edges: DataFrame, max_levels: int = 100) -> DataFrame:
     """(dataset_id, node, kind, strength, community_id, community_size) for every node.
 
     A community is named after its strongest member, the one with the most weight on its edges.
+    Each level shrinks the graph; a `RuntimeError` is raised if `max_levels` are not enough.
     """
-    edges = materialize(edges)
-    totals = edges.groupBy("dataset_id").agg((2 * F.sum("weight")).alias("total"))
-    graphs = lookup_join(edges, totals, ["dataset_id"], spread=["a", "b"])
-    members = materialize(_strengths(edges).join(_label_nodes(graphs, MAX_COARSENINGS), _NODE))
+    both_ways = "stack(2, a, b, b, a) AS (node, other)"
+    arcs = materialize(edges.selectExpr("dataset_id", both_ways, "weight"))
+    strengths = arcs.groupBy(*_NODE).agg(F.sum("weight").alias("strength"))
+    totals = arcs.groupBy("dataset_id").agg(F.sum("weight").alias("total"))
+    nodes = materialize(lookup_join(strengths, totals, ["dataset_id"], spread=["node"]))
+
+    members = _settle(arcs, _label(arcs, nodes, max_levels))
     communities = members.groupBy("dataset_id", "label").agg(
         F.min(F.struct(-F.col("strength"), "node"))["node"].alias("community_id"),
         F.count("*").alias("community_size"),
@@ -59,131 +58,83 @@ def find_communities(edges: DataFrame) -> DataFrame:
     )
 
 
-def _sum_parallel_edges(edges: DataFrame, keys: list[str]) -> DataFrame:
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return edges.groupBy(*keys, *ends).agg(F.sum("weight").alias("weight"))
-
-
-def _arcs(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("*", "stack(2, a, b, b, a) AS (node, other)").drop("a", "b")
-
-
-def _strengths(edges: DataFrame) -> DataFrame:
-    return _arcs(edges).groupBy(*_NODE).agg(F.sum("weight").alias("strength"))
+def _look_up(rows: DataFrame, column: str, table: DataFrame, *names: str) -> DataFrame:
+    """Add, as `names`, the values that `table` (dataset_id, node, ...) has for `column`."""
+    values = table.toDF("dataset_id", column, *names)
+    rows = materialize_if_large(rows)
+    return lookup_join(rows, values, ["dataset_id", column], "left", spread=rows.columns)
 
 
-def _look_up(rows: DataFrame, node: str, table: DataFrame, name: str) -> DataFrame:
-    """Add the value that `table` (dataset_id, node, value) has for the column `node`, as `name`."""
-    values = table.toDF("dataset_id", node, name)
-    return lookup_join(rows, values, ["dataset_id", node], "left", spread=rows.columns)
+def _label(arcs: DataFrame, nodes: DataFrame, levels: int) -> DataFrame:
+    """`nodes` (dataset_id, node, strength, total) with the `label` of their community."""
+    labelled = _join_stronger_neighbours(arcs, nodes)
+    if labelled.where("node != label").isEmpty():
+        return labelled
+    if levels == 0:
+        raise RuntimeError("the communities were still merging at the last level allowed")
+    labelled = _settle(arcs, labelled)
+    coarse = _label(*_contract(arcs, labelled), levels - 1).select(*_NODE, "label")
+    merged = _look_up(labelled, "label", coarse, "coarse")
+    return materialize(merged.select(*nodes.columns, F.col("coarse").alias("label")))
 
 
-def _label_nodes(edges: DataFrame, coarsenings: int) -> DataFrame:
-    """(dataset_id, node, label). A graph too large for one task is coarsened until it fits."""
-    large = keys_over(edges, ["dataset_id"], SHARD_ROWS.of(edges))
-    if large is None:
-        return _label_in_tasks(edges)
-    small_labels = _label_in_tasks(edges.join(large, "dataset_id", "left_anti"))
-
-    edges = edges.join(large, "dataset_id", "left_semi")
-    labels = materialize(_merge_with_neighbours(edges))
-    if coarsenings > 1 and not labels.where("node != label").isEmpty():
-        coarse_labels = materialize(_label_nodes(_contract(edges, labels), coarsenings - 1))
-        labels = _look_up(labels, "label", coarse_labels, "coarse")
-        labels = _reconsider(edges, labels.selectExpr(*_NODE, "coalesce(coarse, label) AS label"))
-    return small_labels.union(labels)
-
-
-def _merge_with_neighbours(edges: DataFrame) -> DataFrame:
+def _join_stronger_neighbours(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label each node with the neighbour that it gains most modularity with, or with itself.
 
-    All nodes choose at once. To rule out swaps and chains, a node only joins a stronger one, and
-    only if that one stays where it is.
+    To rule out swaps and chains, a node only joins a stronger one, and only if that one stays
+    where it is. The pair that gains most always merges, so nothing moves only at the very end.
     """
-    strengths = materialize(_strengths(edges))
-    arcs = _look_up(_arcs(edges.where("a != b")), "node", strengths, "own")
-    arcs = _look_up(arcs, "other", strengths, "theirs")
-    gain = F.expr("weight - own * (theirs / total) AS gain")
-    stronger = F.expr("(theirs, xxhash64(other)) > (own, xxhash64(node)) AS stronger")
+    arcs = _look_up(arcs, "node", nodes, "strength", "total")
+    arcs = _look_up(arcs, "other", nodes.drop("total"), "theirs")
+    gain = F.expr("weight - double(strength) * theirs / total AS gain")
+    stronger = F.expr("(theirs, xxhash64(other)) > (strength, xxhash64(node)) AS stronger")
     wishes = materialize(
         arcs.groupBy(*_NODE)
         .agg(F.max(F.struct(gain, F.xxhash64("other"), "other", stronger)).alias("best"))
-        .selectExpr(*_NODE, "IF(best.gain > 0 AND best.stronger, best.other, node) AS wish")
-    )
-    return _look_up(wishes, "wish", wishes, "their_wish").selectExpr(
-        *_NODE, "IF(their_wish = wish, wish, node) AS label"
+        .where("best.gain > 0 AND best.stronger")
+        .select(*_NODE, "best.other")
     )
+    granted = _look_up(wishes, "other", wishes, "leaves_for").where("leaves_for IS NULL")
+    label = F.coalesce("other", "node").alias("label")
+    return materialize(nodes.join(granted, _NODE, "left").select(*nodes.columns, label))
+
 
+def _settle(arcs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Let each node move once. Half of them move at a time, so that neighbours rarely swap."""
+    first_half = F.xxhash64(*_NODE) < 0
+    return _sweep(arcs, _sweep(arcs, labelled, first_half), ~first_half)
 
-def _reconsider(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Move each node to the community that suits it best, undoing merges that were premature."""
-    nodes = materialize(labels.join(_strengths(edges), _NODE))
-    volumes = nodes.groupBy("dataset_id", "label").agg(F.sum("strength"))
+
+def _sweep(arcs: DataFrame, labelled: DataFrame, is_moving: Column) -> DataFrame:
+    """Move some nodes to the community that they gain most in, which may be their own."""
+    labels = labelled.select(*_NODE, "label")
+    at_home = labels.where(is_moving).selectExpr(*_NODE, "label AS community", "0L AS weight")
     pulls = (
-        _look_up(_arcs(edges.where("a != b")), "other", nodes.drop("strength"), "community")
-        .groupBy(*_GRAPH, "node", "community")
+        _look_up(arcs.where(is_moving), "other", labels, "community")
+        .select(*at_home.columns)
+        .union(at_home)
+        .groupBy(*_NODE, "community")
         .agg(F.sum("weight").alias("pull"))
     )
-    options = _look_up(materialize(pulls), "community", volumes, "volume")
-    options = lookup_join(options, nodes, _NODE, spread=["community"])
-    gain = F.expr("pull - strength * ((volume - IF(community = label, strength, 0)) / total)")
+    volumes = labelled.groupBy("dataset_id", "label").agg(F.sum("strength"))
+    options = _look_up(pulls, "community", volumes, "volume")
+    options = _look_up(options, "node", labelled, "strength", "total", "label")
+    gain = F.expr("pull - double(strength) * (volume - IF(community = label, strength, 0)) / total")
     best = F.max(F.struct(gain, F.expr("community = label"), "community"))["community"]
-    return options.groupBy(*_NODE).agg(best.alias("label"))
-
-
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The graph between the labels, without those that no longer have a neighbour."""
-    relabelled = _look_up(_look_up(edges, "a", labels, "new_a"), "b", labels, "new_b")
-    merged = materialize(
-        _sum_parallel_edges(
-            relabelled.selectExpr(*_GRAPH, "new_a AS a", "new_b AS b", "weight"), _GRAPH
-        )
+    moved = labelled.join(options.groupBy(*_NODE).agg(best.alias("best")), _NODE, "left")
+    return materialize(moved.withColumn("label", F.coalesce("best", "label")).drop("best"))
+
+
+def _contract(arcs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arcs and nodes of the graph in which each community is one node."""
+    labels = labelled.select(*_NODE, "label")
+    between = (
+        _look_up(_look_up(arcs, "node", labels, "source"), "other", labels, "target")
+        .where("source != target")
+        .groupBy("dataset_id", F.col("source").alias("node"), F.col("target").alias("other"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    nodes = labelled.groupBy("dataset_id", F.col("label").alias("node")).agg(
+        F.sum("strength").alias("strength"), F.max("total").alias("total")
     )
-    between = merged.where("a != b")
-    linked = _arcs(between).select("dataset_id", F.col("node").alias("a")).distinct()
-    within = merged.where("a = b").join(linked, ["dataset_id", "a"], "left_semi")
-    return materialize(between.unionByName(within))
-
-
-def _label_in_tasks(edges: DataFrame) -> DataFrame:
-    tasks = task_count(edges.sparkSession)
-    whole = edges.withColumn("shard", F.lit(0)).repartition(tasks, "dataset_id")
-    return map_shards(whole, ["dataset_id"], _louvain, "node STRING, label STRING")
-
-
-def _louvain(edges: pa.Table) -> dict:
-    """Blondel et al., "Fast Unfolding of Communities in Large Networks" (2008)."""
-    nodes, a, b = number_nodes(edges["a"], edges["b"])
-    weights, total = edges["weight"].to_numpy().tolist(), edges["total"][0].as_py()
-    label = np.arange(len(nodes))
-    while moves := _move_nodes(zip(label[a].tolist(), label[b].tolist(), weights), total):
-        label = np.array([moves[node] for node in label.tolist()])
-    return {"node": nodes, "label": nodes.take(label)}
-
-
-def _move_nodes(edges: Iterable[tuple[int, int, int]], total: int) -> dict[int, int]:
-    """Move nodes one by one to their best community until none gains. Empty if none moved."""
-    neighbours: dict[int, Counter] = defaultdict(Counter)
-    for a, b, weight in edges:
-        neighbours[a][b] += weight
-        neighbours[b][a] += weight
-    strength = {node: links.total() for node, links in neighbours.items()}
-    community, volume = {node: node for node in strength}, dict(strength)
-
-    waiting, moved = set(strength), False
-    while waiting:
-        for node in sorted(waiting, key=lambda node: (strength[node], node)):
-            waiting.discard(node)
-            home = community[node]
-            volume[home] -= strength[node]
-            pull = {home: 0}
-            for other, weight in neighbours[node].items():
-                if other != node:
-                    pull[community[other]] = pull.get(community[other], 0) + weight
-            gains = {c: weight * total - volume[c] * strength[node] for c, weight in pull.items()}
-            *_, best = max((gain, c == home, c) for c, gain in gains.items())
-            volume[best] += strength[node]
-            if best != home:
-                community[node], moved = best, True
-                waiting.update(other for other in neighbours[node] if community[other] != best)
-    return community if moved else {}
+    return materialize(between), materialize(nodes)
