@@ -35,7 +35,11 @@ def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_hashtags(
-    spark: SparkSession, data_dir: str, hold_out: bool = True, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    hold_out: bool = True,
+    seed: int = 0,
+    min_hashes: int = recommend.MIN_HASHES,
 ) -> DataFrame:
     """Suggest ten further hashtags to each account, to widen searches.
 
@@ -45,7 +49,7 @@ def recommend_hashtags(
     pairs = recommend.account_tags(read_table(spark, data_dir, "posts"))
     if hold_out:
         pairs = recommend.hold_out_newest(pairs).where("NOT held_out")
-    return recommend.recommend_hashtags(pairs, seed=seed)
+    return recommend.recommend_hashtags(pairs, seed=seed, min_hashes=min_hashes)
 
 
 def author_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -1,9 +1,11 @@
 """Suggesting further hashtags to accounts, to widen a search.
 
-The model is item-to-item collaborative filtering (Deshpande and Karypis, "Item-based Top-N
-Recommendation Algorithms", 2004): two tags are related if the same accounts use them, and an
-account is offered the tags most related to its own. Weights are whole numbers, so that sums do
-not depend on the order in which tasks finish.
+Accounts are grouped by MinHash, so the more tags two of them share, the more groups they share. A
+group counts all tags of all its members, and an account is offered the favourites of its groups.
+The cost is linear in the pairs of account and tag, however they are distributed. See Das et al.,
+"Google News Personalization: Scalable Online Collaborative Filtering" (2007).
+
+Weights are whole numbers, so that sums do not depend on the order in which tasks finish.
 """
 
 from pyspark.sql import DataFrame
@@ -13,15 +15,14 @@ from postlens.functions.posts import account
 from postlens.operators.entities import hashtags
 from postlens.scale.ordering import top_k, with_rank
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join, pair_join
+from postlens.scale.skew import lookup_join
 
 SUGGESTIONS = 10
+MIN_HASHES = 8
 MIN_TAGS_TO_HOLD_OUT = 3
 
 _UNIT = 1_000_000
-_BASKET_TAGS = 16
-_RELATED_TAGS = 20
-# Evidence from rare tags is damped as if this many more accounts used them alone.
+# The evidence of a small group is damped as if it had this many more members, without any tags.
 _SHRINKAGE = 10
 # A tag that everyone uses says little; it is discounted by this power of its popularity.
 _POPULARITY_DISCOUNT = 0.2
@@ -45,24 +46,30 @@ def hold_out_newest(pairs: DataFrame) -> DataFrame:
     return marked.select("account", "hashtag", held_out.alias("held_out"))
 
 
-def recommend_hashtags(pairs: DataFrame, k: int = SUGGESTIONS, seed: int = 0) -> DataFrame:
+def recommend_hashtags(
+    pairs: DataFrame, k: int = SUGGESTIONS, seed: int = 0, min_hashes: int = MIN_HASHES
+) -> DataFrame:
     """(account, rank, hashtag, score): `k` tags that each account of `pairs` has not used.
 
-    An account with too few related tags gets the most popular ones, with a score near 0.
+    An account is in one group for each of its `min_hashes` least tag hashes. If its groups have
+    too few new tags for it, it also gets the most popular ones, with a score near 0.
     """
-    if k < 1:
-        raise ValueError(f"at least one suggestion is needed, got {k}")
+    if k < 1 or min_hashes < 1:
+        raise ValueError(f"k and min_hashes must be at least 1, got {k} and {min_hashes}")
     pairs = materialize(pairs.select("account", "hashtag"))
     activity = materialize(pairs.groupBy("account").agg(F.count("*").alias("tags")))
     popularity = materialize(pairs.groupBy("hashtag").agg(F.count("*").alias("accounts")))
 
-    model = _related_tags(pairs, activity, popularity, seed)
-    votes = pair_join(pairs, model, ["hashtag"])
-    related = votes.selectExpr("account", "related AS hashtag", "weight")
-    offers = related.unionByName(_popular_tags(activity, popularity, k))
-    already_used = pairs.withColumn("weight", F.lit(None))
+    hashed = pairs.select("account", F.xxhash64(F.lit(seed).cast("long"), "hashtag").alias("group"))
+    least = top_k(hashed, ["account"], ["group"], min_hashes).drop("rank")
+    members = materialize(least.join(activity, "account"))
+    favourites = _group_favourites(pairs, members, popularity)
+    chart = with_rank(popularity, [], [F.desc("accounts"), "hashtag"])
+    chart = chart.withColumn("weight", F.expr(f"{_UNIT} DIV rank"))
+
+    offers = _offers(members, favourites, ["group"], k).union(_offers(activity, chart, [], k))
     scores = (
-        already_used.unionByName(offers)
+        offers.union(pairs.withColumn("weight", F.lit(None)))
         .groupBy("account", "hashtag")
         .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("used"))
         .where("NOT used")
@@ -71,37 +78,25 @@ def recommend_hashtags(pairs: DataFrame, k: int = SUGGESTIONS, seed: int = 0) ->
     return top.select("account", "rank", "hashtag", (F.col("weight") / _UNIT**2).alias("score"))
 
 
-def _related_tags(
-    pairs: DataFrame, activity: DataFrame, popularity: DataFrame, seed: int
-) -> DataFrame:
-    """The model: (hashtag, related, weight) for the tags most related to each tag.
-
-    Every use of a tag casts one vote, shared among the other tags in its basket. A basket is an
-    account's tags, or a random part of them if it has many, so the work is linear in the pairs.
-    """
-    sized = lookup_join(pairs, activity, ["account"], spread=["hashtag"])
-    sized = lookup_join(sized, popularity, ["hashtag"], spread=["account"])
-    lottery = F.xxhash64(F.lit(seed).cast("long"), "account", "hashtag")
-    baskets = sized.groupBy("account", F.pmod(lottery, F.ceil(F.col("tags") / _BASKET_TAGS))).agg(
-        F.collect_list(F.struct("hashtag", "accounts")).alias("basket")
+def _group_favourites(pairs: DataFrame, members: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The model: (group, hashtag, weight, rank). Each member shares one vote among all its tags."""
+    votes = (
+        lookup_join(pairs, members, ["account"], spread=["hashtag"])
+        .groupBy("group", "hashtag")
+        .agg(F.sum(F.ceil(_UNIT / F.col("tags"))).alias("votes"))
     )
-    damping = (F.col("accounts") + _SHRINKAGE) * F.pow("related_accounts", _POPULARITY_DISCOUNT)
-    weights = (
-        baskets.select("basket", F.inline("basket"))
-        .select("*", F.inline("basket").alias("related", "related_accounts"))
-        .where("hashtag != related")
-        .groupBy("hashtag", "accounts", "related", "related_accounts")
-        .agg(F.expr(f"sum({_UNIT} DIV size(basket)) AS votes"))
-        .select("hashtag", "related", F.ceil(F.col("votes") / damping * _UNIT).alias("weight"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"))
+    votes = materialize(lookup_join(materialize(votes), sizes, ["group"], spread=["hashtag"]))
+    damping = (F.col("members") + _SHRINKAGE) * F.pow("accounts", _POPULARITY_DISCOUNT)
+    weights = lookup_join(votes, popularity, ["hashtag"], spread=["group"]).select(
+        "group", "hashtag", F.ceil(F.col("votes") / damping * _UNIT).alias("weight")
     )
-    return top_k(weights, ["hashtag"], [F.desc("weight"), "related"], _RELATED_TAGS).drop("rank")
+    return with_rank(weights, ["group"], [F.desc("weight"), "hashtag"])
 
 
-def _popular_tags(activity: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """(account, hashtag, weight): so many leading tags that `k` are new to the account."""
-    chart = with_rank(popularity, [], [F.desc("accounts"), "hashtag"]).selectExpr(
-        f"(rank - 1) DIV {k} AS page", "hashtag", f"{_UNIT} DIV rank AS weight"
-    )
-    pages = activity.select("account", F.explode(F.sequence(F.lit(0), F.ceil(F.col("tags") / k))))
-    offers = lookup_join(pages.toDF("account", "page"), chart, ["page"], spread=["account"])
+def _offers(readers: DataFrame, charts: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """(account, hashtag, weight): so many leading tags of a chart that `k` are new to a reader."""
+    pages = charts.selectExpr(*keys, f"(rank - 1) DIV {k} AS page", "hashtag", "weight")
+    wanted = readers.withColumn("page", F.explode(F.sequence(F.lit(0), F.ceil(F.col("tags") / k))))
+    offers = lookup_join(wanted, pages, [*keys, "page"], spread=["account"])
     return offers.select("account", "hashtag", "weight")

@@ -149,6 +149,15 @@ def test_every_account_gets_all_the_new_tags_it_can(spark, awkward_dir, split_pl
     checked_suggestions(spark, awkward_dir, split_tags(awkward_dir)[0])
 
 
+def test_every_tag_of_a_very_active_account_reaches_the_model(spark):
+    rows = [("busy", f"t{n}") for n in range(100)] + [("fan", f"t{n}") for n in range(0, 100, 2)]
+    rows += [(f"crowd{n}", f"popular{m}") for n in range(3) for m in range(50)]
+    pairs = frame(spark, "account STRING, hashtag STRING", rows)
+    suggested = rows_of(recommend.recommend_hashtags(pairs, k=50, seed=3))
+    assert {row[2] for row in suggested if row[0] == "fan"} == {f"t{n}" for n in range(1, 100, 2)}
+    assert rows_of(recommend.recommend_hashtags(pairs.repartition(5), k=50, seed=3)) == suggested
+
+
 def test_an_account_without_related_tags_gets_popular_ones(spark):
     pairs = frame(spark, "account STRING, hashtag STRING", ["ax", "by", "cy", "dz"])
     suggested = recommend.recommend_hashtags(pairs).where("account = 'a'")
