@@ -69,12 +69,14 @@ def sampled_masks(max_distance: int, bits: int, recall: float, seed: int) -> np.
 def cheapest_masks(images: int, max_distance: int, recall: float, seed: int) -> np.ndarray:
     """The family that searches so many images at the least cost, as one row of longs per mask.
 
-    For a few thousand images that is the single empty mask: one bucket, compared directly.
+    An exact search of a few thousand images takes the single empty mask: one bucket, compared
+    directly. With a `recall` below 1, masks are sampled whatever the number of images.
     """
-    families = [np.zeros((1, SIGNATURE_BITS), bool)]
-    families += [covering_masks(max_distance, dimension) for dimension in _DIMENSIONS]
     if recall < 1 and max_distance <= SIGNATURE_BITS // 4:
-        families += [sampled_masks(max_distance, bits, recall, seed) for bits in _SAMPLED_BITS]
+        families = [sampled_masks(max_distance, bits, recall, seed) for bits in _SAMPLED_BITS]
+    else:
+        families = [np.zeros((1, SIGNATURE_BITS), bool)]
+        families += [covering_masks(max_distance, dimension) for dimension in _DIMENSIONS]
 
     def cost_per_image(masks: np.ndarray) -> float:
         return _COMPARISONS_PER_ROW * len(masks) + images * np.sum(0.5 ** masks.sum(axis=1))

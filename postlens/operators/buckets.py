@@ -22,7 +22,7 @@ MATCH_DISTANCE = 40
 
 # The bucket comes first because Spark sorts fastest when the leading key tells rows apart.
 _BUCKET = ["bucket", "scope"]
-# A bucket with more members may hold a crowd of near-copies, and gets a pivot.
+# A bucket with more members may hold a crowd of near-copies.
 _CROWD = 64
 
 
@@ -60,28 +60,28 @@ class Buckets:
         self._matching = matching
         self._tile = TILE_ROWS.of(signatures)
         self._large_scopes = skew.keys_over(signatures, ["scope"], self._tile)
-        self.members, self._overlap = self._assign(signatures)
+        self._is_direct = self._large_scopes is None and matching.recall == 1
+        self.members = self._assign(signatures)
+        self._crowds = None if self._is_direct else self._count_crowds()
+
+    def _assign(self, signatures: DataFrame) -> DataFrame:
+        """Give each scope the masks that suit its size, rounded up to a power of two tiles."""
+        if self._is_direct:
+            return signatures.withColumn("bucket", F.lit(0))
+        classes, classed = {0}, signatures.withColumn("size_class", F.lit(0))
+        if (large := self._large_scopes) is not None:
+            size_class = F.ceil(F.log2(F.coalesce("shards", F.lit(1)))).alias("size_class")
+            classes |= {row.size_class for row in large.select(size_class).distinct().collect()}
+            sized = signatures.join(large, "scope", "left")
+            classed = sized.select(*signatures.columns, size_class)
 
-    def _assign(self, signatures: DataFrame) -> tuple[DataFrame, bool]:
-        """Give each scope the masks that suit its size, rounded up to a power of two tiles.
-
-        Also tells whether any signature is then in more than one bucket.
-        """
-        large = self._large_scopes
-        if large is None:
-            return signatures.withColumn("bucket", F.lit(0)), False
-
-        size_class = F.ceil(F.log2(F.coalesce("shards", F.lit(1)))).alias("size_class")
-        classes = {0} | {row.size_class for row in large.select(size_class).distinct().collect()}
         masks = pa.concat_tables(self._masks_for(size) for size in sorted(classes))
-
-        classed = signatures.join(large, "scope", "left").select(*signatures.columns, size_class)
-        repeated = skew.share_out(classed, ["scope", "name"]).join(
+        repeated = skew.share_out(materialize(classed), ["scope", "name"]).join(
             F.broadcast(signatures.sparkSession.createDataFrame(masks)), "size_class"
         )
         masked = [F.col(name).bitwiseAND(F.col(f"{name}_mask")) for name in HASHES]
         bucket = F.xxhash64("scope", "mask", *masked).alias("bucket")
-        return repeated.select(*signatures.columns, bucket), masks.num_rows > len(classes)
+        return repeated.select(*signatures.columns, bucket)
 
     def _masks_for(self, size_class: int) -> pa.Table:
         rule = self._matching
@@ -89,40 +89,52 @@ class Buckets:
         labels = {"size_class": [size_class] * len(masks), "mask": range(len(masks))}
         return pa.table(labels | {f"{name}_mask": word for name, word in zip(HASHES, masks.T)})
 
+    def _count_crowds(self) -> DataFrame | None:
+        """The crowded buckets, each with its `size` and one member `drawn` at random."""
+        drawn = F.min_by(F.struct(*HASHES), F.xxhash64(*HASHES)).alias("drawn")
+        counted = self.members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), drawn)
+        crowds = materialize(counted.where(F.col("size") > min(_CROWD, self._tile)))
+        return None if crowds.isEmpty() else skew.broadcast_if_small(crowds)
+
     def matches(self, probes: DataFrame, members: DataFrame) -> DataFrame:
         """Each of `probes` (`_a`) with the `members` (`_b`) that it matches, once per bucket."""
         join = skew.pair_join if self._large_scopes is None else skew.tiled_join
         return join(*_sides(probes, members), _BUCKET).where(self._matching.holds()).drop("bucket")
 
+    def pairs_among(self, members: DataFrame, crowded: bool) -> DataFrame:
+        """Every two of `members` that match, once per bucket, as columns `_a` and `_b`."""
+        hot = skew.keys_over(members, _BUCKET, self._tile) if crowded else None
+        found = skew.tiled_self_join(members, _BUCKET, "name", self._matching.holds(), hot)
+        return found.drop("bucket")
+
     def pairs(self) -> DataFrame:
-        """Every two different signatures that match, once, as columns `_a` and `_b`."""
-        if self._large_scopes is None:
-            return self.matches(self.members, self.members).where("name_a > name_b")
-        found = skew.tiled_self_join(self.members, _BUCKET, "name", self._matching.holds())
-        return found.drop("bucket").distinct() if self._overlap else found.drop("bucket")
-
-    def with_pivots(self) -> DataFrame | None:
-        """`members` with `pivot`, or None if no bucket is crowded.
-
-        One random member of each crowded bucket is its pivot, named on the members that match it.
-        """
-        if self._large_scopes is None:
-            return None
-        crowded = skew.keys_over(self.members, _BUCKET, min(_CROWD, self._tile))
-        if crowded is None:
+        """Every two different signatures that match, once."""
+        found = self.pairs_among(self.in_small_buckets(), crowded=False)
+        if (crowds := self.in_crowds()) is not None:
+            found = found.unionByName(self.pairs_among(crowds.drop("is_near"), crowded=True))
+        return found if self._is_direct else found.distinct()
+
+    def in_small_buckets(self) -> DataFrame:
+        """The `members` that need no tiles."""
+        if self._crowds is None:
+            return self.members
+        return self.members.join(self._crowds, _BUCKET, "left_anti")
+
+    def in_crowds(self) -> DataFrame | None:
+        """The other `members`, stored, with whether each `is_near` its bucket's drawn member."""
+        if self._crowds is None:
             return None
-        crowded = crowded.select(*_BUCKET)
-        drawn = F.min_by(F.struct("name", *HASHES), F.struct(F.xxhash64("name"), "name"))
-        pivots = (
-            skew.lookup_join(self.members, crowded, _BUCKET, "left_semi", spread=["name"])
-            .groupBy(*_BUCKET)
-            .agg(drawn.alias("drawn"))
-            .select(*_BUCKET, "drawn.*")
-        )
-        members, pivots = _sides(self.members, pivots)
-        beside = skew.lookup_join(members, materialize(pivots), _BUCKET, "left", spread=["name_a"])
-        pivot = F.when(self._matching.holds(), F.col("name_b"))
-        return beside.select(*members.columns, pivot).toDF(*self.members.columns, "pivot")
+        bits = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"drawn.{name}"))) for name in HASHES)
+        is_near = (sum(bits) <= self._matching.max_distance).alias("is_near")
+        beside = self.members.join(self._crowds, _BUCKET)
+        return materialize(beside.select(*self.members.columns, is_near))
+
+    @staticmethod
+    def links_within(members: DataFrame) -> DataFrame:
+        """(scope, name, first): each of `members` with the smallest name in its bucket."""
+        firsts = members.groupBy(*_BUCKET).agg(F.min("name").alias("first"))
+        linked = skew.lookup_join(members, firsts, _BUCKET, spread=["name"])
+        return linked.select("scope", "name", "first")
 
 
 def _sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,17 +10,25 @@ Only signatures are compared, and only within the `Buckets` that they share.
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.perceptual import HASHES, differing_bits, hash_distance
 from postlens.operators.buckets import EXACT, Buckets, Matching
 from postlens.operators.components import connected_components
+from postlens.scale.limits import TILE_ROWS, task_count
 from postlens.scale.scratch import materialize, materialize_if_large
-from postlens.scale.skew import lookup_join, pair_join
+from postlens.scale.skew import in_tiles, lookup_join, pair_join
 
 SWEEP_THRESHOLDS = (0, 10, 20, 30, 40, 50, 60)
 
+_TILE_AXES = ("tile_row", "tile_column")
+# Arrays compare far faster than a join, so a side of the sweep's tiles spans this many usual ones.
+_SWEEP_TILES = 16
+_ROWS_AT_ONCE = 32
+
 
 def signatures(images: DataFrame) -> DataFrame:
     """One row per scope and distinct hashes, with the smallest `name` and the `copies`."""
@@ -87,8 +95,8 @@ def _connecting_links(
 ) -> Iterator[DataFrame]:
     """Tables of a scope and two names: enough of the matches to connect each cluster.
 
-    Copies link to their signature. In a bucket crowded by near-copies, those that match the
-    pivot link to it and need no comparing among themselves.
+    Copies link to their signature. In a bucket crowded by near-copies, those that match one
+    drawn member are connected through it and need no comparing among themselves.
     """
     distinct = signatures(images)
     copied = distinct.where("copies > 1").select("scope", *HASHES, F.col("name").alias("first"))
@@ -99,48 +107,50 @@ def _connecting_links(
 
     buckets = Buckets(distinct, matching)
 
-    def compare(probes: DataFrame, members: DataFrame) -> DataFrame:
+    def across(probes: DataFrame, members: DataFrame) -> DataFrame:
         if known is not None:
             probes = probes.join(known, ["scope", "name"], "left_anti")
         return buckets.matches(probes, members).select("scope", "name_a", "name_b")
 
-    pivoted = buckets.with_pivots()
-    if pivoted is None:
-        yield compare(buckets.members, buckets.members)
+    def among(members: DataFrame, crowded: bool) -> DataFrame:
+        if known is not None:
+            return across(members, members)
+        return buckets.pairs_among(members, crowded).select("scope", "name_a", "name_b")
+
+    yield among(buckets.in_small_buckets(), crowded=False)
+    if (crowds := buckets.in_crowds()) is None:
         return
-    attached, loose = pivoted.where("pivot IS NOT NULL"), pivoted.where("pivot IS NULL")
-    yield attached.select("scope", "name", "pivot")
-    yield compare(loose, buckets.members)
+    near, loose = crowds.where("is_near"), crowds.where("NOT is_near")
+    yield buckets.links_within(near)
+    yield among(loose, crowded=True)
+    yield across(loose, near)
     if known is not None:
-        # A known loose member does not probe, so the new attached ones must look for it.
-        yield compare(attached, loose)
+        # A known loose member does not probe, so the new near ones must look for it.
+        yield across(near, loose)
 
 
 def threshold_sweep(images: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
     """(scope, threshold, images, pairs, matched_files): what each threshold would match.
 
-    Pairs of images are counted from the copies of their signatures, without being formed. At
-    60 of 192 bits no exact index rules out many pairs, so the signatures of a scope are compared
-    tile by tile. Up to about 40 bits, bucketing makes a large scope much cheaper.
+    At 60 of 192 bits no exact index rules out many pairs, so the signatures of a scope are compared
+    tile by tile. A tile returns only each signature's number of partners; no pair becomes a row.
     """
+    thresholds = sorted(set(thresholds))
     distinct = signatures(images)
-    pairs = signature_pairs(distinct, Matching(max(thresholds)))
-    neighbours = pairs.selectExpr(
-        "scope",
-        "distance",
-        "stack(2, name_a, copies_a, copies_b, name_b, copies_b, copies_a) AS (name, copies, near)",
-    ).union(distinct.selectExpr("scope", "0", "name", "copies", "copies - 1"))
-    partners_within = [
-        F.struct(
-            F.lit(threshold).alias("threshold"),
-            F.sum(F.when(F.col("distance") <= threshold, F.col("near"))).alias("partners"),
-        )
-        for threshold in sorted(set(thresholds))
-    ]
+    sides = F.ceil(F.count("*") / (_SWEEP_TILES * TILE_ROWS.of(images))).alias("sides")
+    sided = lookup_join(distinct, distinct.groupBy("scope").agg(sides), ["scope"], spread=["name"])
+    tile = ["scope", *_TILE_AXES]
+    fields = distinct.select("scope", "name", "copies").schema.toNullable()
     return (
-        neighbours.groupBy("scope", "name", "copies")
-        .agg(F.array(*partners_within).alias("sweep"))
-        .select("scope", "copies", F.inline("sweep"))
+        in_tiles(sided, "name")
+        .repartition(task_count(images.sparkSession), *tile)
+        .groupBy(*tile)
+        .applyInArrow(
+            lambda members: _count_partners(members, thresholds),
+            fields.add("threshold", "integer").add("partners", "long"),
+        )
+        .groupBy("scope", "name", "copies", "threshold")
+        .agg(F.expr("sum(partners) - 1 AS partners"))
         .groupBy("scope", "threshold")
         .agg(
             F.sum("copies").alias("images"),
@@ -148,3 +158,23 @@ def threshold_sweep(images: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHO
             F.expr("sum(IF(partners > 0, copies, 0)) AS matched_files"),
         )
     )
+
+
+def _count_partners(tile: pa.Table, thresholds: Sequence[int]) -> pa.Table:
+    """For each signature and threshold, the images across the tile that match, itself included."""
+    side, copies = tile["side"].to_numpy(), tile["copies"].to_numpy()
+    left, right = (np.flatnonzero(side == tile[axis].to_numpy()) for axis in _TILE_AXES)
+    words = [tile[name].to_numpy().view(np.uint64) for name in HASHES]
+    partners = np.zeros((len(thresholds), len(tile)), np.int64)
+    for rows in np.array_split(left, len(left) // _ROWS_AT_ONCE + 1):
+        distances = sum(np.bitwise_count(word[rows, None] ^ word[right]) for word in words)
+        a, b = np.nonzero(distances <= thresholds[-1])
+        levels = np.searchsorted(thresholds, distances[a, b])
+        a, b = rows[a], right[b]
+        np.add.at(partners, (levels, a), copies[b])
+        np.add.at(partners, (levels, b), copies[a] * (side[a] != side[b]))
+    partners = partners.cumsum(axis=0)
+    levels, members = np.nonzero(partners)
+    counted = tile.select(["scope", "name", "copies"]).take(members)
+    counted = counted.append_column("threshold", [np.array(thresholds, np.int32)[levels]])
+    return counted.append_column("partners", [partners[levels, members]])

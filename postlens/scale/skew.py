@@ -18,7 +18,7 @@ MAX_BROADCAST_KEYS = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
-def _can_broadcast(stored: DataFrame) -> bool:
+def can_broadcast(stored: DataFrame) -> bool:
     """Whether a table is small on disk and also unpacked, as repeated values pack very well."""
     unpacked = F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
     return is_small(stored) and stored.coalesce(1).agg(unpacked).first()[0] <= MAX_BROADCAST_BYTES
@@ -27,7 +27,7 @@ def _can_broadcast(stored: DataFrame) -> bool:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Store `table`, and mark it for broadcast if its measured size allows that."""
     stored = materialize(table)
-    return F.broadcast(stored) if _can_broadcast(stored) else stored
+    return F.broadcast(stored) if can_broadcast(stored) else stored
 
 
 def _evaluate_hot_keys(hot: DataFrame) -> DataFrame | None:
@@ -127,7 +127,7 @@ def lookup_join(
     if is_small(rows):
         return rows.join(table, list(keys), how)
     table = materialize(table)
-    if _can_broadcast(table):
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, spread=spread)
 
@@ -139,7 +139,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     evenly over the tasks. Otherwise the join is a `tiled_join`.
     """
     right = materialize(right)
-    if _can_broadcast(right):
+    if can_broadcast(right):
         return share_out(left, left.columns).join(F.broadcast(right), list(keys))
     return tiled_join(left, right, keys)
 
@@ -180,11 +180,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return tiles.drop("tile_row", "tile_column")
 
 
-def tiled_self_join(rows: DataFrame, keys: Sequence[str], name: str, match: Column) -> DataFrame:
+def tiled_self_join(
+    rows: DataFrame, keys: Sequence[str], name: str, match: Column, hot: DataFrame | None
+) -> DataFrame:
     """The pairs of a key's rows, as columns `_a` and `_b`, for which a symmetric `match` holds.
 
     Each pair comes once, so only a triangle of the tiles of a `tiled_join` is needed. `name`
-    tells a key's rows apart, and the two names alone decide which row is `_a`.
+    tells a key's rows apart, and the two names alone decide which row is `_a`. `hot` holds the
+    `keys_over` the size of a tile.
     """
 
     def place(column: str) -> Column:
@@ -193,7 +196,6 @@ def tiled_self_join(rows: DataFrame, keys: Sequence[str], name: str, match: Colu
     left, right = with_suffix(rows, keys, "_a"), with_suffix(rows, keys, "_b")
     a, b = f"{name}_a", f"{name}_b"
     in_order = (place(a) > place(b)) | ((place(a) == place(b)) & (F.col(a) > F.col(b)))
-    hot = keys_over(rows, keys, TILE_ROWS.of(rows))
     if hot is None:
         return _spread_join(left, right, keys).where(match & in_order)
 
@@ -206,6 +208,18 @@ def tiled_self_join(rows: DataFrame, keys: Sequence[str], name: str, match: Colu
     return _spread_join(left, right, [*keys, *in_row]).where(match & in_order).drop(*in_row)
 
 
+def in_tiles(rows: DataFrame, name: str) -> DataFrame:
+    """Repeat rows so that every two of a group meet in exactly one (tile_row, tile_column).
+
+    The column `sides` says into how many sides a row's group is divided, and a hash of `name`
+    picks the row's `side`. A tile is a pair of sides, or one side with itself.
+    """
+    other = F.explode(F.sequence(F.lit(0), F.col("sides") - 1))
+    sided = rows.withColumns({"side": _one_part("sides", [name]), "other": other})
+    tile = {"tile_row": F.least("side", "other"), "tile_column": F.greatest("side", "other")}
+    return sided.withColumns(tile).drop("sides", "other")
+
+
 def with_suffix(rows: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
     """Rename every column but the keys, to tell the two sides of a self-join apart."""
     return rows.toDF(*(name if name in keys else name + suffix for name in rows.columns))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postlens.filesystem import Location
 from postlens.scale import skew
+from postlens.scale.limits import TILE_ROWS
 from postlens.scale.ordering import top_k, with_position, with_previous, with_rank
 from postlens.scale.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
 from tests.support.rows import frame, rows_of
@@ -81,7 +82,8 @@ def test_a_small_table_is_broadcast_to_large_rows(spark, table, capsys):
 
 
 def test_a_tiled_self_join_gives_each_matching_pair_once(rows, plan):
-    pairs = skew.tiled_self_join(rows, ["key"], "at", F.expr("value_a = value_b"))
+    hot = skew.keys_over(rows, ["key"], TILE_ROWS.of(rows))
+    pairs = skew.tiled_self_join(rows, ["key"], "at", F.expr("value_a = value_b"), hot)
     expected = [
         [first.at, second.at]
         for first, second in combinations(rows.dropna().orderBy("at").collect(), 2)
