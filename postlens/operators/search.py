@@ -5,14 +5,22 @@ mentions, `from:name` as its author, and anything else as a whole word of its te
 ignored, and there are no wildcards.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.posts import AUTHOR, HASHTAGS, MENTIONS
 from postlens.functions.terms import AUTHOR_PREFIX, HASHTAG_PREFIX, MENTION_PREFIX, words
+from postlens.scale.limits import is_small
 from postlens.scale.ordering import with_position
-from postlens.scale.scratch import materialize, materialize_if_large
-from postlens.scale.skew import lookup_join, pair_join, salted_join
+from postlens.scale.scratch import materialize
+from postlens.scale.skew import (
+    broadcast_if_small,
+    can_broadcast,
+    lookup_join,
+    pair_join,
+    salted_join,
+    tiled_join,
+)
 
 
 def _post_tokens() -> Column:
@@ -37,40 +45,63 @@ def _post_tokens() -> Column:
 def match_terms(terms: DataFrame, archive: DataFrame) -> DataFrame:
     """The rows of `terms` with the `archive_id` of each post that matches.
 
-    `terms` has one row per `term`, a list of tokens. The archive is read once, keeping only the
-    tokens that some term asks for. Each term is then tried only on the posts that have its
-    rarest token.
+    `terms` has one row per `term`, a list of tokens. A term is tried only on the posts that have
+    its anchor: the token that the fewest other terms share, and of those the longest.
     """
     term_tokens = terms.withColumn("token", F.explode("term"))
-    post_tokens = archive.select("archive_id", F.explode(_post_tokens()).alias("token"))
-    wanted = term_tokens.select("token").distinct()
-    posts = materialize(
-        lookup_join(post_tokens, wanted, ["token"], "left_semi", spread=["archive_id"])
-        .groupBy("archive_id")
-        .agg(F.collect_list("token").alias("tokens"))
-    )
-    postings = posts.withColumn("token", F.explode("tokens"))
-    frequencies = postings.groupBy("token").count()
-    anchors = (
-        lookup_join(term_tokens, frequencies, ["token"], "left", spread=["term"])
+    sharing = term_tokens.groupBy("token").count()
+    anchors = materialize(
+        lookup_join(term_tokens, sharing, ["token"], spread=["term"])
         .groupBy(*terms.columns)
-        .agg(F.min_by("token", F.zeroifnull("count")).alias("token"))
+        .agg(F.min(F.struct("count", -F.length("token"), "token"))["token"].alias("token"))
     )
+    postings = archive.select("archive_id", _post_tokens().alias("tokens"))
+    postings = postings.withColumn("token", F.explode("tokens"))
+    if can_broadcast(anchors):
+        tried = postings.join(F.broadcast(anchors), "token")
+    else:
+        tried = tiled_join(_with_wanted_tokens(postings, sharing), anchors, ["token"])
     has_all = F.forall("term", lambda token: F.array_contains("tokens", token))
-    matches = pair_join(postings, anchors, ["token"]).where(has_all)
-    return matches.select(*terms.columns, "archive_id")
+    return tried.where(has_all).select(*terms.columns, "archive_id")
+
+
+def _with_wanted_tokens(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The postings cut down to the tokens that some term asks for, so they are light to shuffle."""
+    kept = lookup_join(postings.drop("tokens"), wanted, ["token"], "left_semi", spread=["archive_id"])
+    posts = materialize(kept.groupBy("archive_id").agg(F.collect_list("token").alias("tokens")))
+    return posts.withColumn("token", F.explode("tokens"))
+
+
+def _cut_offs(matches: DataFrame, first_id: int) -> DataFrame:
+    """(term, last_id): an id by which a term has `most` matches, or else its last match.
+
+    Matches are only counted, in blocks of ids. A block spans about 2% of its distance from
+    `first_id`, so a term has at most 2,049 blocks, and its last needed one adds few surplus rows.
+    """
+    distance = F.col("archive_id").cast("decimal(20)") - first_id + 1
+    blocks = matches.groupBy("term", "most", F.floor(32 * F.log2(distance))).agg(
+        F.count("*").alias("found"), F.max("archive_id").alias("last_id")
+    )
+    earlier = F.sum("found").over(Window.partitionBy("term").orderBy("last_id")) - F.col("found")
+    needed = blocks.withColumn("earlier", earlier).where("earlier < most")
+    return needed.groupBy("term").agg(F.max("last_id").alias("last_id"))
 
 
 def first_matches(searches: DataFrame, archive: DataFrame) -> DataFrame:
     """(request_id, seq, archive_id): the first matches of each search, in order of arrival.
 
-    `searches` are rows (request_id, text, requested_count). Equal terms are searched once.
+    `searches` are rows (request_id, text, requested_count). Equal terms are searched once. A large
+    archive is read twice, first only to count, so that about as many rows are stored as are kept.
     """
     searches = searches.where("requested_count > 0").select(
         "request_id", "requested_count", F.sort_array(words("text")).alias("term")
     )
     terms = materialize(searches.groupBy("term").agg(F.max("requested_count").alias("most")))
-    matches = materialize_if_large(match_terms(terms, archive))
+    matches = match_terms(terms, archive)
+    if not is_small(archive):
+        cut_offs = _cut_offs(matches, archive.agg(F.zeroifnull(F.min("archive_id"))).first()[0])
+        bounded = materialize(terms.join(cut_offs, "term"))
+        matches = materialize(match_terms(bounded, archive).where("archive_id <= last_id"))
 
     # Matches are handed out in pages that double in size, so that a search is joined with at most
     # twice the rows it keeps, however many another search for the same term asks for.
@@ -84,10 +115,16 @@ def first_matches(searches: DataFrame, archive: DataFrame) -> DataFrame:
     return kept.select("request_id", "seq", "archive_id")
 
 
+def _posts_among(archive: DataFrame, ids: DataFrame) -> DataFrame:
+    """The posts with the given distinct `archive_id`. If those are few, no other post is moved."""
+    return archive.join(ids if is_small(archive) else broadcast_if_small(ids), "archive_id", "semi")
+
+
 def collect_posts(searches: DataFrame, archive: DataFrame) -> DataFrame:
     """`first_matches` with the whole post on each row."""
-    matches = materialize_if_large(first_matches(searches, archive))
-    posts = salted_join(matches, archive, ["archive_id"], spread=["request_id"])
+    matches = materialize(first_matches(searches, archive))
+    found = _posts_among(archive, matches.select("archive_id").distinct())
+    posts = salted_join(matches, found, ["archive_id"], spread=["request_id"])
     return posts.select("request_id", "seq", *archive.columns)
 
 
@@ -98,8 +135,8 @@ def rehydrate(id_lists: DataFrame, archive: DataFrame) -> DataFrame:
     """
     ids = materialize(id_lists.select("dataset_id", "id_str").distinct())
     fields = [name for name in archive.columns if name != "id_str"]
-    latest = archive.groupBy("id_str").agg(
-        *(F.max_by(name, "archive_id").alias(name) for name in fields)
-    )
-    posts = salted_join(ids, latest, ["id_str"], "left", spread=["dataset_id"])
+    latest = archive.groupBy("id_str").agg(F.max("archive_id").alias("archive_id"))
+    winners = materialize(latest.join(ids.select("id_str").distinct(), "id_str").drop("id_str"))
+    found = _posts_among(archive, winners)
+    posts = salted_join(ids, found, ["id_str"], "left", spread=["dataset_id"])
     return posts.select("dataset_id", "id_str", F.isnotnull("archive_id").alias("found"), *fields)

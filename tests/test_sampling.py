@@ -63,6 +63,7 @@ def test_extreme_sample_sizes(equal_datasets, plan):
 
 def test_the_first_lines_of_each_dataset(equal_datasets):
     assert Counter(rows_of(first_lines(equal_datasets, 2), "seq")) == {(0,): 2000, (1,): 2000}
+    assert first_lines(equal_datasets, 0).isEmpty()
 
 
 def test_quick_draws_find_the_post_at_their_position_or_miss(
