@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from postlens.operators.media import Fetcher
+from postlens.plans.catalog import Catalog
 from postlens.scale.scratch import scratch_path
 from postlens.sources.tables import read_table
 from postlens.sources.web import http_fetcher, recorded_fetcher
@@ -24,6 +25,12 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
 
 
+def open_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> Catalog:
+    """The catalog that all jobs with this `output_dir` share. It starts as the table `datasets`."""
+    initial = read_table(spark, data_dir, "datasets")
+    return Catalog(initial, output_path(spark, output_dir, "catalog"))
+
+
 def photo_source(spark: SparkSession, data_dir: str, live: bool = False) -> Fetcher:
     """The web itself if `live`, or else its recording in the table `media_responses`."""
     if live:

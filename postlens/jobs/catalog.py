@@ -5,22 +5,19 @@ The jobs that change it share the folder `<output_dir>/catalog`, so each builds
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.jobs import output_path
+from postlens.jobs import open_catalog
 from postlens.operators import catalog as views
-from postlens.plans.catalog import Catalog
+from postlens.operators import progress
 from postlens.sources.tables import read_table
 
-
-def _open_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> Catalog:
-    initial = read_table(spark, data_dir, "datasets")
-    return Catalog(initial, output_path(spark, output_dir, "catalog"))
+DEFAULT_ZONE = "America/New_York"
 
 
 def register_searches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Enter each valid search form into the catalog as a queued dataset with a new id."""
-    catalog = _open_catalog(spark, data_dir, output_dir)
+    catalog = open_catalog(spark, data_dir, output_dir)
     catalog.register(read_table(spark, data_dir, "search_requests"))
     return catalog.read().drop("status_update_id", "accepted_actions")
 
@@ -29,7 +26,7 @@ def apply_job_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring each dataset's folder and status up to date from the reports of its job."""
-    catalog = _open_catalog(spark, data_dir, output_dir)
+    catalog = open_catalog(spark, data_dir, output_dir)
     catalog.apply_updates(read_table(spark, data_dir, "job_updates"))
     return catalog.read().select("dataset_id", "date_path", "status", "status_update_id")
 
@@ -38,17 +35,24 @@ def apply_catalog_actions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish, unpublish and delete datasets as their owners asked."""
-    catalog = _open_catalog(spark, data_dir, output_dir)
+    catalog = open_catalog(spark, data_dir, output_dir)
     catalog.apply_actions(read_table(spark, data_dir, "catalog_actions"))
     return catalog.read().select("dataset_id", "user", "text", "published", "accepted_actions")
 
 
 def visible_datasets(
-    spark: SparkSession, data_dir: str, viewer: str | None = None, zone: str = "America/New_York"
+    spark: SparkSession, data_dir: str, viewer: str | None = None, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """List what a viewer may see, newest first. Without a viewer that is what is published."""
+    return views.catalog_views(read_table(spark, data_dir, "datasets"), viewer, zone)
+
+
+def busiest_owner_listings(
+    spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE
 ) -> DataFrame:
-    """List what a viewer may see, newest first. The viewer defaults to the busiest owner."""
-    datasets = read_table(spark, data_dir, "datasets")
-    return views.catalog_views(datasets, viewer or views.busiest_owner(datasets), zone)
+    """For administrators: the listings, private rows included, of the user who owns the most."""
+    owner = views.busiest_owner(read_table(spark, data_dir, "datasets"))
+    return visible_datasets(spark, data_dir, owner, zone)
 
 
 def published_feed(spark: SparkSession, data_dir: str, site: str = "http://localhost") -> DataFrame:
@@ -59,3 +63,8 @@ def published_feed(spark: SparkSession, data_dir: str, site: str = "http://local
 def comparison_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the datasets that each one's owner may compare it with, and name the newest."""
     return views.comparison_candidates(read_table(spark, data_dir, "datasets"))
+
+
+def flow_step_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from the jobs' reports how long each step takes and how often it fails or never ends."""
+    return progress.step_report(progress.step_attempts(read_table(spark, data_dir, "job_updates")))

@@ -34,8 +34,8 @@ def is_published() -> Column:
 
 
 def is_owned_by(viewer: str | None) -> Column:
-    """Whether `viewer` owns the dataset. None is a visitor who has not signed in."""
-    return F.col("user").eqNullSafe(F.lit(viewer))
+    """Whether `viewer` owns the dataset. A visitor without a name owns nothing."""
+    return F.col("user").eqNullSafe(viewer) if viewer else F.lit(False)
 
 
 def visible_to(datasets: DataFrame, viewer: str | None) -> DataFrame:

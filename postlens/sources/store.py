@@ -23,6 +23,8 @@ from postlens.scale.skew import lookup_join, row_identity
 # Most datasets are small, so a folder for each would mean millions of tiny files. Neighbouring
 # ids share a folder instead, sorted, and reading one dataset skips the rest by their statistics.
 DATASETS_PER_SHELF = 64
+# The shelf that may hold rows of any dataset.
+_MIXED_SHELF = -1
 
 
 class Commit:
@@ -43,18 +45,22 @@ class Commit:
         """Where this commit keeps a table, or files of any other format."""
         return f"{self._store.root}/{table}/commit={self.name}"
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Write one table, clustered by dataset if it has a `dataset_id`."""
-        if "dataset_id" in rows.columns:
-            order = [name for name in ("dataset_id", "seq") if name in rows.columns]
-            shelved = rows.withColumn("shelf", _shelf_of(F.col("dataset_id")))
-            if not is_small(rows):
-                # Rebalancing gathers each shelf into few files but splits one that is large.
-                shelved = shelved.hint("rebalance", "shelf")
-            clustered = shelved.sortWithinPartitions("shelf", *order)
-            clustered.write.partitionBy("shelf").parquet(self.folder(table))
-        else:
-            rows.write.parquet(f"{self.folder(table)}/shelf=0")
+    def write(self, table: str, rows: DataFrame, shelf: Column | None = None) -> None:
+        """Write one table, clustered by the number `shelf`, or else by any `dataset_id`."""
+        if shelf is None and "dataset_id" not in rows.columns:
+            return self.write_unshuffled(table, rows)
+        shelved = rows.withColumn("shelf", _shelf_of(rows.dataset_id) if shelf is None else shelf)
+        if not is_small(rows):
+            # Rebalancing gathers each shelf into few files but splits one that is large.
+            shelved = shelved.hint("rebalance", "shelf")
+        order = [name for name in ("dataset_id", "seq") if name in rows.columns]
+        clustered = shelved.sortWithinPartitions("shelf", *order)
+        clustered.write.partitionBy("shelf").parquet(self.folder(table))
+        self._schemas[table] = rows.schema.jsonValue()
+
+    def write_unshuffled(self, table: str, rows: DataFrame) -> None:
+        """Write one table from where its rows are, for rows that are too bulky to move."""
+        rows.write.parquet(f"{self.folder(table)}/shelf={_MIXED_SHELF}")
         self._schemas[table] = rows.schema.jsonValue()
 
     def read(self, table: str) -> DataFrame:
@@ -153,8 +159,8 @@ class DatasetStore:
         commits = self._store.commits()
         rows = scanned = self._store.scan(table, commits)
         if dataset_id is not None:
-            wanted = F.lit(dataset_id)
-            rows = rows.where((F.col("shelf") == _shelf_of(wanted)) & (rows.dataset_id == wanted))
+            shelves = F.col("shelf").isin(_shelf_of(F.lit(dataset_id)), _MIXED_SHELF)
+            rows = rows.where(shelves & (rows.dataset_id == dataset_id))
         if len(commits) > 1:
             version = ["dataset_id", "commit"]
             superseded = self.history().join(self.covered(), version, "left_anti")
@@ -162,10 +168,12 @@ class DatasetStore:
             rows = current.select(*scanned.columns)
         return rows.drop("commit", "shelf")
 
-    def folders(self, name: str) -> DataFrame:
+    def folders(self, name: str, as_uri: bool = False) -> DataFrame:
         """(dataset_id, folder): where each dataset's current files of `Commit.folder` lie."""
-        parts = [F.lit(f"{self._store.root}/{name}/commit="), "commit", F.lit("/dataset_id=")]
-        return self.covered().select("dataset_id", F.concat(*parts, "dataset_id").alias("folder"))
+        root = Location(self._store.spark, self._store.root)
+        start = F.lit(f"{root.uri if as_uri else root.path}/{name}/commit=")
+        folder = F.concat(start, "commit", F.lit("/dataset_id="), "dataset_id")
+        return self.covered().select("dataset_id", folder.alias("folder"))
 
 
 class MergedTable:

@@ -1,30 +1,33 @@
 """The live status of running jobs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.calls import apply_job_updates
 from postlens.operators.catalog import is_finished
-from postlens.scale.limits import is_small
 from postlens.scale.scratch import materialize
 from postlens.scale.skew import lookup_join
-from postlens.sources.store import MergedTable, keep_last
+from postlens.sources.store import MergedTable, Store, keep_last
 from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_storing
 
+# The parts into which the log is hashed. A stored log must keep the number it was started with.
+LOG_PARTS = 64
+
 
 class LiveJobStatus:
     """The catalog `datasets` with a stream of job reports applied, in any order of arrival.
 
-    A late announcement can change which dataset earlier reports belong to, so the calls are kept.
-    Each batch replays the history of only those datasets that have held one of its folders.
+    A late announcement can change which dataset earlier reports belong to, so the calls are kept:
+    all of them by a hash of their folder, and the announcements also by a hash of their dataset.
+    A batch reads only the parts that it touches, and nothing in the log is ever rewritten.
     """
 
     def __init__(self, datasets: DataFrame, root: str):
         spark = datasets.sparkSession
         self._datasets = datasets
         self._root = root
-        self._calls = MergedTable(spark, f"{root}/calls", lambda rows: rows.drop("commit"))
+        self._log = Store(spark, f"{root}/log")
         self._catalog = MergedTable(spark, f"{root}/catalog", keep_last(["dataset_id"]))
 
     def start(self, updates: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
@@ -33,29 +36,37 @@ class LiveJobStatus:
         calls = updates.where("date_path != ''").drop("received_at")
         return start_storing(calls, self._root, trigger, self._apply, self._catalog.has)
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        self._calls.add(batch, label)
-        datasets, calls = self._datasets, self._calls.read()
-        if not (is_small(datasets) and is_small(calls)):
-            datasets, calls = _affected_by(batch, datasets, calls)
-        self._catalog.add(apply_job_updates(datasets, calls), label)
-
     def read(self) -> DataFrame:
         """The catalog as of the last complete batch, with whether each job has `finished`."""
         return self._catalog.read().withColumn("finished", is_finished())
 
+    def _apply(self, batch: DataFrame, label: str) -> None:
+        """Replay the history of the datasets that have ever held one of the batch's folders."""
+        if not self._log.has(label):
+            announced = batch.selectExpr("job_id AS dataset_id", "date_path").dropna()
+            with self._log.commit(label) as commit:
+                commit.write("calls", batch, _part("date_path"))
+                commit.write("announcements", announced, _part("dataset_id"))
+
+        at_first = self._datasets.select("dataset_id", "date_path")
+        announcers = self._logged("calls", "date_path", batch).select("job_id", "date_path")
+        holders = _among(at_first, "date_path", batch).union(announcers.dropna())
+        affected = materialize(_among(self._datasets, "dataset_id", holders))
+        folders = self._logged("announcements", "dataset_id", affected)
+        history = self._logged("calls", "date_path", folders.union(affected[folders.columns]))
+        self._catalog.add(apply_job_updates(affected, history), label)
+
+    def _logged(self, table: str, key: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table of the log whose `key` is among those `wanted`."""
+        parts = [part for (part,) in wanted.select(_part(key)).distinct().collect()]
+        rows = self._log.scan(table).where(F.col("shelf").isin(parts)).drop("commit", "shelf")
+        return _among(rows, key, wanted)
+
 
-def _affected_by(
-    batch: DataFrame, datasets: DataFrame, calls: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The datasets that have held a folder of `batch`, and the calls about any of their folders."""
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(LOG_PARTS))
 
-    def among(rows: DataFrame, key: str, chosen: DataFrame) -> DataFrame:
-        keys = chosen.select(key).distinct()
-        return materialize(lookup_join(rows, keys, [key], "left_semi", spread=rows.columns))
 
-    announced = calls.where("job_id IS NOT NULL").select("job_id", "date_path")
-    held = materialize(datasets.select("dataset_id", "date_path").union(announced).distinct())
-    affected = among(held, "date_path", batch)
-    history = among(calls, "date_path", among(held, "dataset_id", affected))
-    return datasets.join(affected, "dataset_id", "left_semi"), history
+def _among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    keys = wanted.select(key).distinct()
+    return lookup_join(rows, keys, [key], "left_semi", spread=rows.columns).select(*rows.columns)

@@ -3,17 +3,29 @@
 import pytest
 
 from postlens.jobs import DEFAULT_RUN_TIME
+from postlens.jobs.catalog import visible_datasets
 from postlens.plans.catalog import Catalog
 from postlens.plans.searches import Searches
 from postlens.sources.tables import read_table
-from tests.support.rows import NOON, dataset, frame, ordered, post, read_rows, rows_of, snapshot
+from tests.support.rows import (
+    NOON,
+    dataset,
+    frame,
+    ordered,
+    post,
+    read_rows,
+    rows_of,
+    snapshot,
+    write_tables,
+)
 
 
 def in_order(data_dir, log):
     return ordered({tuple(row.values()) for row in read_rows(data_dir, log)})
 
 
-def test_job_updates_equal_a_replay_in_order(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("early", ["update_id < 700", "update_id >= 700"])
+def test_job_updates_equal_a_replay_in_order(spark, awkward_dir, tmp_path, early):
     initial = read_rows(awkward_dir, "datasets")
     state = {row["dataset_id"]: [row["date_path"], row["status"], None] for row in initial}
     for update_id, _, job_id, folder, status in in_order(awkward_dir, "job_updates"):
@@ -25,12 +37,34 @@ def test_job_updates_equal_a_replay_in_order(spark, awkward_dir, tmp_path):
 
     catalog = Catalog(read_table(spark, awkward_dir, "datasets"), str(tmp_path))
     updates = read_table(spark, awkward_dir, "job_updates")
-    catalog.apply_updates(updates.where("update_id < 700"))
+    catalog.apply_updates(updates.where(early))
     catalog.apply_updates(updates)
     found = rows_of(catalog.read(), "dataset_id", "date_path", "status", "status_update_id")
     assert found == [(dataset_id, *entry) for dataset_id, entry in sorted(state.items())]
 
 
+def test_a_late_report_undoes_neither_a_later_one_nor_a_status_set_since(spark, tmp_path):
+    catalog = Catalog(frame(spark, "datasets", [dataset(1, status=None)]), str(tmp_path))
+
+    def status_after(update_id, status):
+        call = (update_id, NOON, None, "folder-1", status)
+        catalog.apply_updates(frame(spark, "job_updates", [call]))
+        return catalog.read().first().status
+
+    assert status_after(3, "FINISHED: RunFlow") == "FINISHED: RunFlow"
+    assert status_after(1, "STARTED: FetchTweets") == "FINISHED: RunFlow"
+    catalog.set_status(catalog.read().select("dataset_id"), "FAILED: match_media")
+    assert status_after(2, "FINISHED: FetchTweets") == "FAILED: match_media"
+    assert status_after(4, "STARTED: FetchTweets") == "STARTED: FetchTweets"
+
+
+@pytest.mark.parametrize("viewer", [None, "", "Ann"])
+def test_nobody_but_its_owner_is_shown_a_private_dataset(spark, tmp_path, viewer):
+    rows = [dataset(1), dataset(2, published=NOON), dataset(3, user="")]
+    shown = visible_datasets(spark, write_tables(tmp_path, datasets=rows), viewer)
+    assert rows_of(shown, "view", "dataset_id") == [("anonymous", 2), ("signed_in", 2)]
+
+
 def test_only_owners_change_a_dataset_and_refusals_are_kept(spark, tmp_path):
     earlier, later = NOON.replace(day=1), NOON.replace(day=9)
     rows = [dataset(1, published=earlier), dataset(2, published=earlier), dataset(3)]

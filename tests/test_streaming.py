@@ -20,7 +20,7 @@ from postlens.streaming.ingest import LiveIngest
 from postlens.streaming.media import LiveDownloads
 from postlens.streaming.searches import StandingSearches
 from postlens.streaming.status import LiveJobStatus
-from tests.support.rows import read_rows, rows_of, write_rows
+from tests.support.rows import NOON, dataset, frame, read_rows, rows_of, write_rows
 from tests.support.web import CountingFetcher
 
 
@@ -108,6 +108,22 @@ def test_job_status(spark, awkward_dir, root, feed, plan):
     assert rows_of(job.read().drop("finished")) == rows_of(apply_job_updates(datasets, updates))
 
 
+def test_a_status_batch_reads_only_the_parts_of_the_log_that_it_touches(spark, tmp_path, root):
+    job = LiveJobStatus(frame(spark, "datasets", [dataset(1), dataset(2)]), root)
+
+    def deliver(update_id, folder):
+        call = (update_id, NOON, None, folder, f"STARTED: step{update_id}")
+        write_rows(tmp_path / f"inbox/{update_id}.parquet", "job_updates", [call])
+        job.start(stream_table(spark, str(tmp_path / "inbox"), "job_updates")).awaitTermination()
+
+    deliver(1, "folder-1")
+    # The first folder's part is corrupted on purpose, so reading it would fail the next batch.
+    (part,) = (tmp_path / "job/log/calls").rglob("*.parquet")
+    part.write_bytes(b"not Parquet")
+    deliver(2, "folder-2")
+    assert rows_of(job.read(), "status") == [("STARTED: step1",), ("STARTED: step2",)]
+
+
 def test_an_inbox_without_files_gives_empty_results(spark, awkward_dir, tmp_path, root):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
