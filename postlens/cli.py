@@ -43,6 +43,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+    elif typing.get_origin(parameter.annotation) is Sequence:
+        command.add_argument(flag, type=kind, nargs="*", default=default)
     elif kind is datetime:
         command.add_argument(flag, type=_parse_time, default=datetime.now(UTC), help="default: now")
     elif parameter.name == "output_dir" or default is parameter.empty:

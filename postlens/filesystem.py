@@ -1,13 +1,14 @@
-"""Small-file operations on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach, from the session or from a task."""
 
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyarrow import NativeFile
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -106,6 +107,14 @@ def open_in_task(uri: str) -> NativeFile:
     return files.open_input_file(path)
 
 
+def list_in_task(uri: str) -> list[str]:
+    """The sorted addresses of the visible entries of a folder; none if it is missing."""
+    files, path = _file_system(uri)
+    entries = files.get_file_info(FileSelector(path, allow_not_found=True))
+    names = sorted(entry.base_name for entry in entries)
+    return [f"{uri}/{quote(name)}" for name in names if not name.startswith((".", "_"))]
+
+
 @contextmanager
 def create_in_task(uri: str) -> Iterator[NativeFile]:
     """Write a file on an executor. It appears whole or not at all, so the task can be retried."""

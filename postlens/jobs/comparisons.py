@@ -1,12 +1,16 @@
 """Comparing datasets with each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.jobs import output_path
 from postlens.operators import compare
 from postlens.operators.catalog import only_datasets
 from postlens.operators.entities import hashtag_counts
+from postlens.plans.flow import Flow, table_step
 from postlens.scale.scratch import materialize
+from postlens.sources.files import write_lines
 from postlens.sources.tables import read_table
 
 
@@ -31,18 +35,53 @@ def compare_hashtags(
     The members, and the comparisons whose base is unknown, are saved as JSON.
     """
     members, counts = _members_and_counts(spark, data_dir)
+    _save_members(members, data_dir, output_path(spark, output_dir, "compare_hashtags"))
+    return compare.compare_hashtags(members, counts)
+
+
+def _save_members(members: DataFrame, data_dir: str, path: str) -> None:
+    spark = members.sparkSession
     comparisons = read_table(spark, data_dir, "comparisons")
     unknown = compare.unknown_bases(comparisons, read_table(spark, data_dir, "datasets"))
-    path = output_path(spark, output_dir, "compare_hashtags")
     members.write.json(f"{path}/members")
     unknown.write.json(f"{path}/unknown_bases")
-    return compare.compare_hashtags(members, counts)
 
 
-def comparison_table(spark: SparkSession, data_dir: str, base_id: int) -> DataFrame:
-    """Lay out one comparison with a column of counts for each member."""
-    counts = hashtag_counts(read_table(spark, data_dir, "posts"))
-    return compare.comparison_table(comparison_members(spark, data_dir), counts, base_id)
+def _counting_flow(spark: SparkSession, output_dir: str | None) -> Flow:
+    count = table_step("hashtag_counts", hashtag_counts, "posts")
+    return Flow(spark, output_path(spark, output_dir, "compared_counts"), [count])
+
+
+def comparison_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the hashtag counts, and from them each comparison as a table; list the tables' cells.
+
+    A table is JSON Lines in the folder of its base, with a `count_<id>` for each member.
+    """
+    datasets, posts = (read_table(spark, data_dir, name) for name in ("datasets", "posts"))
+    flow = _counting_flow(spark, output_dir)
+    flow.run({"datasets": datasets, "posts": posts})
+
+    path = output_path(spark, output_dir, "comparison_table")
+    members = materialize(comparison_members(spark, data_dir))
+    _save_members(members, data_dir, path)
+    compared = compare.compare_hashtags(members, flow.read("hashtag_counts"))
+    records = materialize(compare.comparison_records(compared))
+    by_base = records.withColumnRenamed("base_id", "dataset_id")
+    write_lines(by_base, f"{path}/tables", "record", order_by="position")
+    return compare.comparison_cells(records)
+
+
+def wide_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str, base_id: int, other_ids: Sequence[int] = ()
+) -> DataFrame:
+    """Compare any datasets, with a column for each, from the counts `comparison_table` saved."""
+    picks = [(base_id, other_id) for other_id in (base_id, *other_ids)]
+    comparison = spark.createDataFrame(picks, "base_id BIGINT, other_id BIGINT")
+    members = compare.comparison_members(comparison, read_table(spark, data_dir, "datasets"))
+    counts = _counting_flow(spark, output_dir).read("hashtag_counts")
+    return compare.comparison_table(members, counts, base_id)
 
 
 def compare_top_hashtags(

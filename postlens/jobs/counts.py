@@ -5,22 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.jobs import output_path
 from postlens.operators import authors, entities, retweets, timeline
 from postlens.scale.scratch import materialize
-from postlens.sources.files import write_csv
+from postlens.sources.outputs import WRITERS
 from postlens.sources.tables import read_table
 
 
 def _save_counts(counts: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write a count table as CSV per dataset, sorted by its key, without counting twice."""
     counts = materialize(counts)
-    columns = counts.drop("dataset_id").columns
-    write_csv(counts, output_path(counts.sparkSession, output_dir, name), columns, columns[0])
+    WRITERS[name](counts, output_path(counts.sparkSession, output_dir, name))
     return counts
 
 
 def _save_edges(edges: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write an edge list as CSV per dataset, in line order."""
-    columns = edges.drop("dataset_id", "seq").columns
-    write_csv(edges, output_path(edges.sparkSession, output_dir, name), columns, "seq")
+    WRITERS[name](edges, output_path(edges.sparkSession, output_dir, name))
     return edges.drop("seq")
 
 

@@ -9,7 +9,7 @@ from postlens.jobs import DEFAULT_RUN_TIME, output_path
 from postlens.operators import catalog, sampling
 from postlens.operators.flatten import flatten_posts
 from postlens.scale.scratch import materialize
-from postlens.sources.files import write_json_lines, write_lines
+from postlens.sources.outputs import WRITERS
 from postlens.sources.posts import write_flat_csv
 from postlens.sources.store import DatasetStore
 from postlens.sources.tables import read_table
@@ -27,7 +27,7 @@ def flat_posts_csv(
 def post_id_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each dataset as a plain list of post ids, which may be shared where posts may not."""
     posts = read_table(spark, data_dir, "posts")
-    write_lines(posts, output_path(spark, output_dir, "post_id_list"), "id_str", order_by="seq")
+    WRITERS["post_id_list"](posts, output_path(spark, output_dir, "post_id_list"))
     return sampling.post_id_list(posts).drop("seq")
 
 
@@ -49,8 +49,7 @@ def dataset_summaries(
     """Describe each dataset by its term, folder and size, and save one JSON object for each."""
     datasets, posts = read_table(spark, data_dir, "datasets"), read_table(spark, data_dir, "posts")
     summaries = materialize(catalog.dataset_summaries(datasets, posts, run_time))
-    path = output_path(spark, output_dir, "dataset_summaries")
-    write_json_lines(summaries, path, catalog.SUMMARY_FIELDS, order_by="id")
+    WRITERS["dataset_summaries"](summaries, output_path(spark, output_dir, "dataset_summaries"))
     return summaries.select(*catalog.SUMMARY_FIELDS)
 
 

@@ -3,13 +3,19 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlens.jobs import DEFAULT_RUN_TIME, output_path, photo_source
-from postlens.operators.catalog import is_finished, is_started
+from postlens.jobs import DEFAULT_RUN_TIME, open_catalog, output_path, photo_source
+from postlens.operators.catalog import FLOW_FINISHED, is_finished, is_started, published_feed
+from postlens.plans.collections import Collections
 from postlens.plans.flow import Flow
+from postlens.plans.holdings import purge
+from postlens.plans.pending import FIGURES, finish_pending
 from postlens.plans.searches import Searches
 from postlens.plans.summary import ENTITY_STORE, bundle_steps, summary_steps
-from postlens.sources.archives import read_members
+from postlens.scale.scratch import materialize
+from postlens.sources.bundles import read_members
+from postlens.sources.store import DatasetStore
 from postlens.sources.tables import read_table
 
 # The results that a run of the summary flow reports on.
@@ -44,15 +50,67 @@ def run_summary_flow(
 ) -> DataFrame:
     """Compute, save and bundle all results of every started dataset, or resume doing so.
 
-    Returns the number of saved records of each dataset and output.
+    Afterwards they all count as finished in the stored catalog. Returns the number of saved
+    records of each dataset and output.
     """
     steps = summary_steps(photo_source(spark, data_dir, live), run_time)
     flow = Flow(spark, output_path(spark, output_dir, "summary_flow"), steps)
-    started = read_table(spark, data_dir, "datasets").where(is_started())
+    catalog = open_catalog(spark, data_dir, output_dir)
+    started = catalog.read().where(is_started())
     flow.run({"datasets": started, "posts": read_table(spark, data_dir, "posts")})
+    if not (newly_finished := started.where(~is_finished()).select("dataset_id")).isEmpty():
+        catalog.set_status(newly_finished, FLOW_FINISHED)
     return flow.inventory(SUMMARY_OUTPUTS).drop("made_in_run")
 
 
+def finish_pending_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    live: bool = False,
+) -> DataFrame:
+    """Take the started but unfinished datasets through the flow, reporting to the catalog.
+
+    Returns every dataset with whether it `ran`, its figures if so, and its place in the feed.
+    """
+    steps = summary_steps(photo_source(spark, data_dir, live), run_time)
+    flow = Flow(spark, output_path(spark, output_dir, "summary_flow"), steps)
+    catalog = open_catalog(spark, data_dir, output_dir)
+    posts, lines = (read_table(spark, data_dir, name) for name in ("posts", "post_lines"))
+    figures = finish_pending(catalog, flow, posts, lines, output_path(spark, output_dir, "loaded"))
+
+    datasets = catalog.read()
+    feed = published_feed(datasets, site="").selectExpr("dataset_id", "position AS feed_position")
+    ran = F.isnotnull("num_tweets").alias("ran")
+    report = datasets.join(figures, "dataset_id", "left").join(feed, "dataset_id", "left")
+    return report.select("dataset_id", ran, "status", *FIGURES, "feed_position")
+
+
+def files_to_summary(
+    spark: SparkSession, files_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load a folder of JSON Lines files, one per collection, and save each one's summaries."""
+    collections = Collections(spark, output_path(spark, output_dir, "collections"))
+    collections.load(files_dir)
+    return collections.report()
+
+
+def purge_deleted_datasets(
+    spark: SparkSession, store_dir: str, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite a store of posts, counters and photos without the datasets that the catalog lacks.
+
+    The new store is `<output_dir>/purged_store`; the old one is left for you to remove.
+    """
+    catalog = open_catalog(spark, data_dir, output_dir).read()
+    new = DatasetStore(spark, output_path(spark, output_dir, "purged_store"))
+    listed = read_table(spark, data_dir, "datasets")
+    report = materialize(purge(DatasetStore(spark, store_dir), new, catalog, listed))
+    report.write.json(output_path(spark, output_dir, "purge_report"))
+    return report
+
+
 def export_bundle(
     spark: SparkSession,
     data_dir: str,
@@ -60,7 +118,7 @@ def export_bundle(
     run_time: datetime = DEFAULT_RUN_TIME,
     live: bool = False,
 ) -> DataFrame:
-    """Package each finished dataset's derived files and photos as a zip, and list what is in it."""
+    """Package each finished dataset's derived files and photos in a folder, and list them."""
     steps = bundle_steps(photo_source(spark, data_dir, live), run_time)
     flow = Flow(spark, output_path(spark, output_dir, "export_bundle"), steps)
     finished = read_table(spark, data_dir, "datasets").where(is_started() & is_finished())

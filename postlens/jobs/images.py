@@ -1,6 +1,7 @@
 """Finding the variants of a picture among the downloaded photos.
 
-Two images match if their hashes differ in at most `max_distance` bits.
+Two images match if their hashes differ in at most `max_distance` bits. Jobs that are given the same
+`output_dir` share the photos that `fetch_media` stored there, and hash each of them only once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from postlens.jobs import output_path, photo_source
 from postlens.operators import clusters, similarity
 from postlens.operators.buckets import MATCH_DISTANCE, Matching
 from postlens.operators.entities import photo_counts
-from postlens.operators.images import fetch_file_hashes, hash_pixels, hash_responses
+from postlens.operators.images import fetch_file_hashes, hash_responses, hash_stored_files
 from postlens.operators.media import FILE_KEY, photo_requests
+from postlens.plans.media import HASH_FILES, download_photos, match_and_export
 from postlens.scale.scratch import materialize
-from postlens.sources.files import write_documents
-from postlens.sources.saved import read_image_files
+from postlens.sources.saved import read_media_files
+from postlens.sources.store import DatasetStore
 from postlens.sources.tables import read_table
 
 # The chance that a search across all datasets finds a match at the very edge of the threshold.
@@ -24,36 +26,50 @@ DEFAULT_RECALL = 0.95
 
 def image_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every downloaded image and compute its three perceptual hashes."""
-    responses = read_table(spark, data_dir, "media_responses").dropDuplicates(["url"])
-    return hash_responses(responses).drop("error")
+    hashed = hash_responses(read_table(spark, data_dir, "media_responses"))
+    return hashed.drop("format", "error").distinct()
 
 
-def _hashed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_hashes(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    posts, root = read_table(spark, data_dir, "posts"), output_path(spark, output_dir, "photos")
+    flow = download_photos(posts, root, photo_source(spark, data_dir), HASH_FILES)
+    return flow.read(HASH_FILES.name)
+
+
+def _hashed_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """With nowhere to keep the photos, they are hashed as they arrive and not stored at all."""
+    if output_dir:
+        return _stored_hashes(spark, data_dir, output_dir)
     requests = materialize(photo_requests(read_table(spark, data_dir, "posts")))
     return fetch_file_hashes(requests, photo_source(spark, data_dir))
 
 
-def _clusters(spark: SparkSession, data_dir: str, max_distance: int) -> DataFrame:
-    return clusters.match_files(_hashed_files(spark, data_dir), Matching(max_distance))
+def _clusters(spark: SparkSession, data_dir: str, output_dir: str | None, bits: int) -> DataFrame:
+    return clusters.match_files(_hashed_files(spark, data_dir, output_dir), Matching(bits))
 
 
-def _members(spark: SparkSession, data_dir: str, max_distance: int) -> DataFrame:
+def _members(spark: SparkSession, data_dir: str, output_dir: str | None, bits: int) -> DataFrame:
     counts = photo_counts(read_table(spark, data_dir, "posts"))
-    return clusters.cluster_members(_clusters(spark, data_dir, max_distance), counts)
+    return clusters.cluster_members(_clusters(spark, data_dir, output_dir, bits), counts)
 
 
 def image_pairs(
-    spark: SparkSession, data_dir: str, max_distance: int = MATCH_DISTANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_distance: int = MATCH_DISTANCE,
 ) -> DataFrame:
     """Find every pair of near-duplicate images within each dataset."""
-    images = clusters.dataset_images(_hashed_files(spark, data_dir))
+    images = clusters.dataset_images(_hashed_files(spark, data_dir, output_dir))
     pairs = similarity.image_pairs(images, Matching(max_distance))
     return pairs.withColumnsRenamed({"scope": "dataset_id", "name_a": "file_a", "name_b": "file_b"})
 
 
-def image_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_threshold_sweep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show how each dataset's matches grow with the threshold, to help choose one."""
-    images = clusters.dataset_images(_hashed_files(spark, data_dir))
+    images = clusters.dataset_images(_hashed_files(spark, data_dir, output_dir))
     return similarity.threshold_sweep(images).withColumnRenamed("scope", "dataset_id")
 
 
@@ -63,55 +79,76 @@ def match_media(
     output_dir: str | None = None,
     max_distance: int = MATCH_DISTANCE,
 ) -> DataFrame:
-    """Group each dataset's images into clusters of variants of one picture.
+    """Group each dataset's stored images into clusters of variants of one picture.
 
-    The clusters are saved as JSON lists of file names, and the files that are no image are
-    listed with the reason.
+    Photos that are not stored yet are fetched first. The clusters are saved as JSON lists of file
+    names, and the files that are no image are listed with the reason.
     """
+    hashed = _stored_hashes(spark, data_dir, output_dir)
     path = output_path(spark, output_dir, "match_media")
-    hashed = materialize(_hashed_files(spark, data_dir))
-    matched = materialize(clusters.match_files(hashed, Matching(max_distance)))
-    documents = clusters.cluster_documents(matched, hashed.select("dataset_id").distinct())
-    write_documents(documents, f"{path}/clusters", "document", order_by="piece")
-    clusters.undecodable_files(hashed).write.json(f"{path}/undecodable")
-    return matched
+    return match_and_export(hashed, path, Matching(max_distance))
+
+
+def match_media_store(
+    spark: SparkSession,
+    store_dir: str,
+    output_dir: str | None = None,
+    max_distance: int = MATCH_DISTANCE,
+) -> DataFrame:
+    """Like `match_media` for an existing media store, giving each file's format and hashes too."""
+    hashed = materialize(hash_stored_files(DatasetStore(spark, store_dir).read("media_files")))
+    path = output_path(spark, output_dir, "match_media")
+    matched = match_and_export(hashed, path, Matching(max_distance))
+    return hashed.join(matched, FILE_KEY, "left").drop("decoded", "error", "cluster_size")
 
 
 def match_image_files(
     spark: SparkSession, media_dir: str, max_distance: int = MATCH_DISTANCE
 ) -> DataFrame:
-    """Cluster loose JPEG, PNG, GIF or BMP files that lie in one folder per dataset."""
-    hashed = hash_pixels(read_image_files(spark, media_dir), FILE_KEY)
+    """Cluster loose image files that lie in one folder per dataset."""
+    hashed = hash_stored_files(read_media_files(spark, media_dir))
     return clusters.match_files(hashed, Matching(max_distance))
 
 
 def photo_matches(
-    spark: SparkSession, data_dir: str, max_distance: int = MATCH_DISTANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_distance: int = MATCH_DISTANCE,
 ) -> DataFrame:
     """Build the lookup from each photo to all its variants."""
-    return clusters.photo_matches(_clusters(spark, data_dir, max_distance))
+    return clusters.photo_matches(_clusters(spark, data_dir, output_dir, max_distance))
 
 
 def cluster_members_ranked(
-    spark: SparkSession, data_dir: str, max_distance: int = MATCH_DISTANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_distance: int = MATCH_DISTANCE,
 ) -> DataFrame:
     """Rank the variants of each picture by use, so that the first can represent it."""
-    return clusters.rank_members(_members(spark, data_dir, max_distance))
+    return clusters.rank_members(_members(spark, data_dir, output_dir, max_distance))
 
 
 def cluster_summary(
-    spark: SparkSession, data_dir: str, max_distance: int = MATCH_DISTANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_distance: int = MATCH_DISTANCE,
 ) -> DataFrame:
     """Total each picture's uses over all its variants, and name the most used variant."""
-    return clusters.cluster_summary(_members(spark, data_dir, max_distance))
+    return clusters.cluster_summary(_members(spark, data_dir, output_dir, max_distance))
 
 
 def image_cluster_reach(
-    spark: SparkSession, data_dir: str, max_distance: int = MATCH_DISTANCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_distance: int = MATCH_DISTANCE,
 ) -> DataFrame:
     """Trace each picture through its variants to the posts, authors and tag that spread it."""
     posts = read_table(spark, data_dir, "posts")
-    return clusters.cluster_reach(_clusters(spark, data_dir, max_distance), posts)
+    return clusters.cluster_reach(_clusters(spark, data_dir, output_dir, max_distance), posts)
 
 
 def _all_images(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.jobs import output_path, photo_source
 from postlens.operators import media
-from postlens.plans.flow import Flow
-from postlens.plans.summary import MANIFESTS, fetch_media_step
+from postlens.plans.flow import FILES
+from postlens.plans.media import download_photos
 from postlens.scale.scratch import materialize
+from postlens.sources.saved import read_stored_lines
+from postlens.sources.store import DatasetStore
 from postlens.sources.tables import read_table
 
 
@@ -18,13 +20,17 @@ def fetch_media(
 ) -> DataFrame:
     """Download and store each dataset's photos, with a checksum manifest and a list of failures.
 
-    A dataset that an earlier run finished is not downloaded again.
+    The media store is `<output_dir>/photos/fetch_media`. A dataset that an earlier run finished is
+    not downloaded again.
     """
-    posts = read_table(spark, data_dir, "posts")
-    steps = [fetch_media_step(photo_source(spark, data_dir, live)), MANIFESTS]
-    flow = Flow(spark, output_path(spark, output_dir, "fetch_media"), steps)
-    flow.run({"datasets": posts.select("dataset_id").distinct(), "posts": posts})
-    return flow.read("fetch_media")
+    posts, root = read_table(spark, data_dir, "posts"), output_path(spark, output_dir, "photos")
+    return download_photos(posts, root, photo_source(spark, data_dir, live)).read("fetch_media")
+
+
+def audit_media_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Check every photo of a media store against its dataset's manifest, changing nothing."""
+    files = DatasetStore(spark, store_dir).read("media_files")
+    return media.audit_files(files, read_stored_lines(spark, store_dir, FILES))
 
 
 def _download_log(spark: SparkSession, data_dir: str, live: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from postlens.jobs import output_path
 from postlens.operators import hashtags, panels, retweets
 from postlens.operators.catalog import is_published, is_started
 from postlens.scale.scratch import materialize
-from postlens.sources.files import write_csv
+from postlens.sources.outputs import WRITERS
 from postlens.sources.tables import read_table
 
 
@@ -46,7 +46,7 @@ def top_retweets(
 ) -> DataFrame:
     """Rank each dataset's most retweeted originals, and save the lists as CSV."""
     top = materialize(retweets.top_retweets(read_table(spark, data_dir, "posts"), k))
-    write_csv(top, output_path(spark, output_dir, "top_retweets"), ["tweet_id", "count"], "rank")
+    WRITERS["top_retweets"](top, output_path(spark, output_dir, "top_retweets"))
     return top
 
 

@@ -36,12 +36,21 @@ def author_stats(posts: DataFrame) -> DataFrame:
     )
 
 
+def followers_of(stats: DataFrame) -> DataFrame:
+    """The `follower_counts` that are in `author_stats`."""
+    return stats.select(*AUTHOR_KEY, F.col("followers").alias("count"))
+
+
+def ratios_of(stats: DataFrame) -> DataFrame:
+    """The `follow_ratios` that are in `author_stats`."""
+    return stats.select(*AUTHOR_KEY, F.col("follow_ratio").alias("count")).dropna()
+
+
 def follower_counts(posts: DataFrame) -> DataFrame:
     """(dataset_id, user, count): each author's followers as last seen, even if unknown there."""
-    return author_stats(posts).select(*AUTHOR_KEY, F.col("followers").alias("count"))
+    return followers_of(author_stats(posts))
 
 
 def follow_ratios(posts: DataFrame) -> DataFrame:
     """(dataset_id, user, count): followers per account followed, for authors who follow any."""
-    stats = author_stats(posts.where("user.friends_count > 0 AND user.followers_count IS NOT NULL"))
-    return stats.select(*AUTHOR_KEY, F.col("follow_ratio").alias("count"))
+    return ratios_of(author_stats(posts.where("user.friends_count > 0")))

@@ -94,6 +94,30 @@ def compare_top_hashtags(members: DataFrame, counts: DataFrame, k: int = CHARTED
     return filled.select("base_id", "rank", "dataset_id", "hashtag", "name", "text", value)
 
 
+def comparison_records(compared: DataFrame) -> DataFrame:
+    """(base_id, position, record): each row of `compare_hashtags` as a JSON object.
+
+    Its keys are `hashtag` and `count_<id>` for each member, so every comparison has its own.
+    """
+
+    def cell(member: Column, count: Column) -> Column:
+        return F.format_string(f',"{COUNT_COLUMN_PREFIX}%d":%d', member, count)
+
+    opening = F.rtrim(F.to_json(F.struct("hashtag")), F.lit("}"))
+    cells = F.array_join(F.zip_with("dataset_ids", "counts", cell), "")
+    record = F.concat(opening, cells, F.lit("}")).alias("record")
+    return compared.select("base_id", "position", record)
+
+
+def comparison_cells(records: DataFrame) -> DataFrame:
+    """(base_id, hashtag, column_name, position, count) for each count in `comparison_records`."""
+    fields = F.from_json("record", "MAP<STRING, STRING>", {"mode": "FAILFAST"})
+    cells = records.withColumn("fields", fields).select("*", F.explode("fields"))
+    return cells.where("key != 'hashtag'").selectExpr(
+        "base_id", "fields.hashtag", "key AS column_name", "position", "bigint(value) AS count"
+    )
+
+
 def comparison_table(members: DataFrame, counts: DataFrame, base_id: int) -> DataFrame:
     """One comparison as `hashtag` and a column `count_<id>` per member, the base's tags first."""
     widest = int(members.sparkSession.conf.get("spark.sql.pivotMaxValues"))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from postlens.functions.urls import url_file
 from postlens.operators.entities import photos
-from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join, pair_join
+from postlens.scale.scratch import materialize, materialize_if_large
+from postlens.scale.skew import lookup_join, salted_join
 
 # Turns distinct `url` rows into at most one (url, status, content) row each; see `sources.web`. A
 # URL that could not be reached has a null status or no row. Evaluating the result makes the
@@ -39,36 +39,57 @@ def urls_to_fetch(requests: DataFrame) -> DataFrame:
     return requests.where("file != ''").select("url").distinct()
 
 
-def download(requests: DataFrame, fetch: Fetcher, keep_content: bool = True) -> DataFrame:
-    """Make the requests, once and now: (url, status, md5, size, content).
-
-    The last three are null for a failed download.
-    """
+def _responses(requests: DataFrame, fetch: Fetcher) -> DataFrame:
     content = F.when(succeeded(), F.coalesce("content", F.lit(b"")))
-    downloads = fetch(urls_to_fetch(requests)).select(
+    return fetch(urls_to_fetch(requests)).select(
         "url",
         "status",
         F.md5(content).alias("md5"),
         F.length(content).cast("long").alias("size"),
         content.alias("content"),
     )
-    return materialize(downloads if keep_content else downloads.drop("content"))
 
 
-def download_log(requests: DataFrame, downloads: DataFrame) -> DataFrame:
-    """(dataset_id, url, file, status, outcome, md5, size) for every request; see `OUTCOMES`."""
-    outcome = (
+def _outcome() -> Column:
+    return (
         F.when(F.col("file") == "", "skipped")
         .when(F.isnull("status"), "unreachable")
         .when(succeeded(), "fetched")
         .otherwise("refused")
     )
+
+
+def download(requests: DataFrame, fetch: Fetcher, keep_content: bool = True) -> DataFrame:
+    """Make the requests, once and now: (url, status, md5, size, content).
+
+    The last three are null for a failed download.
+    """
+    downloads = _responses(requests, fetch)
+    return materialize(downloads if keep_content else downloads.drop("content"))
+
+
+def download_log(requests: DataFrame, downloads: DataFrame) -> DataFrame:
+    """(dataset_id, url, file, status, outcome, md5, size) for every request; see `OUTCOMES`."""
     answers = downloads.drop("content")
     return lookup_join(requests, answers, ["url"], "left", spread=["dataset_id"]).select(
-        "dataset_id", "url", "file", "status", outcome.alias("outcome"), "md5", "size"
+        "dataset_id", "url", "file", "status", _outcome().alias("outcome"), "md5", "size"
     )
 
 
+def download_with_contents(requests: DataFrame, fetch: Fetcher) -> DataFrame:
+    """The `download_log` with each `content`. Evaluating it makes the requests, so do that once.
+
+    The bytes are shuffled here and never again: all that is left to decide is which of a file's
+    `rivals` wins, and that column is null for the many files with a single URL.
+    """
+    names = requests.groupBy(*FILE_KEY).agg(F.count("*").alias("rivals")).where("rivals > 1")
+    marked = materialize_if_large(lookup_join(requests, names, FILE_KEY, "left", spread=["url"]))
+    # Spark would judge the size of the responses by that of their URLs, and might broadcast them.
+    responses = _responses(requests, fetch).hint("merge")
+    answered = salted_join(marked, responses, ["url"], "left", spread=["dataset_id"])
+    return answered.withColumn("outcome", _outcome())
+
+
 def _fetched(log: DataFrame) -> DataFrame:
     return log.where("outcome = 'fetched'").drop("status", "outcome")
 
@@ -100,10 +121,12 @@ def successful_downloads(log: DataFrame) -> DataFrame:
     )
 
 
-def file_contents(successful: DataFrame, downloads: DataFrame) -> DataFrame:
-    """(dataset_id, file, url, content): the bytes of the `successful_downloads` that are stored."""
-    files = successful.where("stored").select(*FILE_KEY, "url")
-    return pair_join(files, downloads, ["url"]).select(*FILE_KEY, "url", "content")
+def file_contents(log: DataFrame, successful: DataFrame) -> DataFrame:
+    """(dataset_id, file, content) of `download_with_contents`, for the downloads that are kept."""
+    fetched = _fetched(log)
+    winners = successful.where("stored").select("dataset_id", "url")
+    won = fetched.where("rivals IS NOT NULL").join(winners, ["dataset_id", "url"], "left_semi")
+    return fetched.where("rivals IS NULL").unionByName(won).select(*FILE_KEY, "content")
 
 
 def manifest_lines(successful: DataFrame) -> DataFrame:
@@ -112,6 +135,40 @@ def manifest_lines(successful: DataFrame) -> DataFrame:
     return successful.select("dataset_id", "url", line.alias("line"))
 
 
+def audit_files(files: DataFrame, manifests: DataFrame) -> DataFrame:
+    """(dataset_id, file, listed, md5, size, verdict) for each name in the files or the manifests.
+
+    The verdict is the first that applies of 'missing', 'unlisted', 'corrupt' (no line has the
+    checksum of the stored bytes), 'overwritten' (some line has another one) and 'ok'.
+    """
+    entry = F.split("line", f" {MEDIA_FOLDER}", 2)
+    lines = manifests.select("dataset_id", F.get(entry, 1).alias("file"), entry[0].alias("md5"))
+    stored = files.select(
+        *FILE_KEY, F.md5("content").alias("md5"), F.length("content").cast("long").alias("size")
+    )
+    is_stored = F.isnotnull("size")
+    verdict = (
+        F.when(~is_stored, "missing")
+        .when(F.col("listed") == 0, "unlisted")
+        .when(F.col("agreeing") == 0, "corrupt")
+        .when(F.col("agreeing") < F.col("listed"), "overwritten")
+        .otherwise("ok")
+    )
+    return (
+        stored.unionByName(lines.dropna(), allowMissingColumns=True)
+        .groupBy(*FILE_KEY, "md5")
+        .agg(F.count_if(~is_stored).alias("lines"), F.max("size").alias("size"))
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.sum("lines").alias("listed"),
+            F.max(F.when(is_stored, F.col("md5"))).alias("md5"),
+            F.max("size").alias("size"),
+            F.max(F.when(is_stored, F.col("lines"))).alias("agreeing"),
+        )
+        .select(*FILE_KEY, "listed", "md5", "size", verdict.alias("verdict"))
+    )
+
+
 def fetch_report(datasets: DataFrame, log: DataFrame) -> DataFrame:
     """For each of `datasets`: its photo `urls`, their `OUTCOMES`, and the `files` and `bytes`."""
     outcome = F.col("outcome")

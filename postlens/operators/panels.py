@@ -3,6 +3,7 @@
 Every ranking has a total order, so ranks run from 1 without ties. A `k` of 0 keeps all rows.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -66,21 +67,44 @@ def top_authors(posts: DataFrame, k: int = TOP_AUTHORS) -> DataFrame:
     return top.select("dataset_id", "chart", "rank", "user", "value")
 
 
+def as_panel(top: DataFrame, name: Column, label: str, value: str = "count") -> DataFrame:
+    """A ranking in the form that all panels share: (dataset_id, panel, rank, label, value)."""
+    shown = top.select("dataset_id", name, "rank", label, F.col(value).cast("double"))
+    return shown.toDF("dataset_id", "panel", "rank", "label", "value")
+
+
+def saved_panels(read: Callable[[str], DataFrame], k: int = TOP_ENTITIES) -> DataFrame:
+    """The panels of `summary_pages` from the saved tables that `read` gives, with `k` entities."""
+
+    def panel(name: str, table: str, label: str, ties: Callable, rows: int) -> DataFrame:
+        counts = read(table).where("count IS NOT NULL")
+        top = top_k(counts, ["dataset_id"], [F.desc("count"), ties(label)], rows)
+        return as_panel(top, F.lit(name), label)
+
+    retweets = read("top_retweets").where(F.col("rank") <= SHOWN_RETWEETS)
+    panels = [
+        panel("hashtags", "hashtag_counts", "hashtag", F.desc, k),
+        panel("mentions", "mention_counts", "screen_name", F.desc, k),
+        panel("urls", "url_counts", "url", F.asc_nulls_last, TOP_LINKS),
+        panel("domains", "domain_counts", "url", F.asc_nulls_last, TOP_LINKS),
+        panel("followers", "follower_counts", "user", F.asc, TOP_AUTHORS),
+        panel("follow_ratio", "follow_ratios", "user", F.asc, TOP_AUTHORS),
+        panel("photos", "photo_counts", "url", F.asc, TOP_PHOTOS),
+        as_panel(retweets, F.lit("retweets"), "tweet_id"),
+    ]
+    return reduce(DataFrame.union, panels)
+
+
 def summary_pages(datasets: DataFrame, posts: DataFrame) -> DataFrame:
     """(dataset_id, panel, rank, label, value, date_path, term) for all panels of `datasets`."""
     posts = only_datasets(posts, datasets)
-
-    def panel(top: DataFrame, name: Column, label: str, value: str = "count") -> DataFrame:
-        shown = top.select("dataset_id", name, "rank", label, F.col(value).cast("double"))
-        return shown.toDF("dataset_id", "panel", "rank", "label", "value")
-
     panels = [
-        panel(top_hashtags(posts), F.lit("hashtags"), "hashtag"),
-        panel(top_mentions(posts), F.lit("mentions"), "screen_name"),
-        panel(top_links(posts), F.col("chart"), "label"),
-        panel(top_authors(posts), F.col("chart"), "user", "value"),
-        panel(top_photos(posts), F.lit("photos"), "url"),
-        panel(top_retweets(posts, SHOWN_RETWEETS), F.lit("retweets"), "tweet_id"),
+        as_panel(top_hashtags(posts), F.lit("hashtags"), "hashtag"),
+        as_panel(top_mentions(posts), F.lit("mentions"), "screen_name"),
+        as_panel(top_links(posts), F.col("chart"), "label"),
+        as_panel(top_authors(posts), F.col("chart"), "user", "value"),
+        as_panel(top_photos(posts), F.lit("photos"), "url"),
+        as_panel(top_retweets(posts, SHOWN_RETWEETS), F.lit("retweets"), "tweet_id"),
     ]
     headings = datasets.select("dataset_id", "date_path", F.col("text").alias("term"))
     return reduce(DataFrame.union, panels).join(headings, "dataset_id")

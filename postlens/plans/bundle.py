@@ -1,107 +1,46 @@
 """What a dataset's bundle for sharing holds: the derived files and photos, not the raw posts."""
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.catalog import SUMMARY_FIELDS
-from postlens.operators.clusters import cluster_documents
-from postlens.operators.flatten import FLAT_COLUMNS
-from postlens.operators.media import MEDIA_FOLDER, manifest_lines
-from postlens.scale.limits import SHARD_ROWS
+from postlens.plans.flow import Batch
 from postlens.scale.skew import lookup_join
-from postlens.sources.archives import write_archives
-from postlens.sources.files import CSV_DIALECT
-
-# A post brings about this many rows to a bundle, which decides when a dataset needs volumes.
-_ROWS_PER_POST = 10
-
-
-@dataclass(frozen=True)
-class _Sheet:
-    """A CSV member: columns of a saved table, in the order of the integer `order` if it has one."""
-
-    table: str
-    columns: Sequence[str]
-    order: str | None = None
-
-
-_SHEETS = {
-    "count-hashtags.csv": _Sheet("hashtag_counts", ["hashtag", "count"]),
-    "count-urls.csv": _Sheet("url_counts", ["url", "count"]),
-    "count-domains.csv": _Sheet("domain_counts", ["url", "count"]),
-    "count-mentions.csv": _Sheet("mention_counts", ["screen_name", "count"]),
-    "count-media.csv": _Sheet("photo_counts", ["url", "file", "count"]),
-    "count-followers.csv": _Sheet("follower_counts", ["user", "count"]),
-    "follow-ratio.csv": _Sheet("follow_ratios", ["user", "count"]),
-    "edgelist-hashtags.csv": _Sheet("hashtag_edges", ["user", "hashtag"], "seq"),
-    "edgelist-mentions.csv": _Sheet("mention_edges", ["from_user", "to_user"], "seq"),
-    "retweets.csv": _Sheet("top_retweets", ["tweet_id", "count"], "rank"),
-    "tweets.csv": _Sheet("flat_posts_csv", FLAT_COLUMNS, "seq"),
-    "sample.csv": _Sheet("quick_sample", FLAT_COLUMNS, "seq"),
+from postlens.sources.bundles import write_bundles
+from postlens.sources.outputs import SHEETS
+
+# The name in a bundle of each result's files.
+MEMBERS = {
+    "hashtag_counts": "count-hashtags.csv",
+    "url_counts": "count-urls.csv",
+    "domain_counts": "count-domains.csv",
+    "mention_counts": "count-mentions.csv",
+    "photo_counts": "count-media.csv",
+    "follower_counts": "count-followers.csv",
+    "follow_ratios": "follow-ratio.csv",
+    "hashtag_edges": "edgelist-hashtags.csv",
+    "mention_edges": "edgelist-mentions.csv",
+    "top_retweets": "retweets.csv",
+    "flat_posts_csv": "tweets.csv",
+    "quick_sample": "sample.csv",
+    "post_id_list": "tweet-ids.txt",
+    "dataset_summaries": "summary.json",
+    "match_media": "media-graph.json",
+    "fetch_media": "media-checksums-md5.txt",
 }
-_ID_LIST, _MANIFEST = "tweet-ids.txt", "media-checksums-md5.txt"
-_SUMMARY, _CLUSTERS = "summary.json", "media-graph.json"
-
-BUNDLED_TABLES = (
-    *(sheet.table for sheet in _SHEETS.values()),
-    "post_id_list",
-    "fetch_media",
-    "dataset_summaries",
-    "match_media",
-    "media_files",
-)
-
-
-def write_bundles(read: Callable[[str], DataFrame], path: str) -> DataFrame:
-    """Bundle every dataset that has a summary, and return (dataset_id, volume) for each archive.
-
-    `read` gives each of the `BUNDLED_TABLES`.
-    """
-    summaries = read("dataset_summaries")
-    is_large = F.col("num_tweets") * _ROWS_PER_POST > SHARD_ROWS.of(summaries)
-    layout = summaries.select("dataset_id", F.col("path").alias("folder"), is_large.alias("split"))
-    entries = reduce(DataFrame.union, _members(read, summaries))
-    placed = lookup_join(entries, layout, ["dataset_id"], spread=["member", "piece", "place"])
-    headers = {name: ",".join(sheet.columns) + "\n" for name, sheet in _SHEETS.items()}
-    return write_archives(placed, path, headers)
-
-
-def _members(read: Callable[[str], DataFrame], summaries: DataFrame) -> Iterator[DataFrame]:
-    for name, sheet in _SHEETS.items():
-        record = F.to_csv(F.struct(*sheet.columns), CSV_DIALECT)
-        place = F.col(sheet.order) if sheet.order else F.xxhash64(*sheet.columns)
-        yield _entries(read(sheet.table), name, _line(record), place)
-    yield _entries(read("post_id_list"), _ID_LIST, _line("id_str"), F.col("position"))
-    yield _entries(manifest_lines(read("fetch_media")), _MANIFEST, _line("line"), F.xxhash64("url"))
-    yield _entries(summaries, _SUMMARY, _line(F.to_json(F.struct(*SUMMARY_FIELDS))))
-    documents = cluster_documents(read("match_media"), summaries)
-    yield _entries(documents, _CLUSTERS, _line("document"), piece=F.col("piece"))
-    yield _entries(read("media_files"), F.concat(F.lit(MEDIA_FOLDER), "file"), F.col("content"))
-
-    # An empty entry makes a member exist even if the dataset has no rows for it.
-    always = summaries.withColumn("name", F.explode(F.lit([*_SHEETS, _ID_LIST, _MANIFEST])))
-    yield _entries(always, F.col("name"), F.lit(""))
 
 
-def _line(text: Column | str) -> Column:
-    return F.concat(text, F.lit("\n"))
+def export_bundles(batch: Batch) -> None:
+    """Bundle the files that earlier steps saved, and record each file as `export_bundle`."""
 
+    def member(result: str) -> DataFrame:
+        header = ",".join(SHEETS[result][0]) + "\n" if result in SHEETS else ""
+        source = batch.files(result).withColumnRenamed("folder", "source")
+        return source.withColumns({"member": F.lit(MEMBERS[result]), "blank": F.lit(header)})
 
-def _entries(
-    rows: DataFrame,
-    member: Column | str,
-    data: Column,
-    place: Column | int = 0,
-    piece: Column | int = 0,
-) -> DataFrame:
-    return rows.select(
-        "dataset_id",
-        F.lit(member).alias("member"),
-        F.lit(piece).cast("long").alias("piece"),
-        F.lit(place).cast("long").alias("place"),
-        data.cast("binary").alias("data"),
-    )
+    folders = batch.read("datasets").selectExpr("dataset_id", "date_path AS folder")
+    members = reduce(DataFrame.union, map(member, MEMBERS)).join(folders, "dataset_id")
+    photos = lookup_join(batch.read("media_files"), folders, ["dataset_id"], spread=["file"])
+    written = write_bundles(members, photos, batch.commit.folder("bundles"))
+    batch.commit.write("export_bundle", written)

@@ -8,11 +8,13 @@ half-written step leaves no trace in the results.
 import json
 import threading
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +22,44 @@ from pyspark.sql import functions as F
 from postlens.filesystem import Location
 from postlens.operators.catalog import FLOW_FINISHED, only_datasets
 from postlens.scale.scratch import materialize, scratch_scope
+from postlens.scale.skew import lookup_join
 from postlens.sources.store import Commit, DatasetStore
 
 
+# The folder of a commit that holds its step's result as files, in one subfolder per dataset.
+FILES = "files"
+
+# Is told the datasets (dataset_id) that have reached a status.
+Reporter = Callable[[DataFrame, str], None]
+
+
+@dataclass(frozen=True)
+class Extract:
+    """A part of an input that several steps read. A run takes it from the input only once."""
+
+    source: str
+    select: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Batch:
-    """What a step works with: `read` gives the pending datasets' rows of any table by name."""
+    """What a step works with.
 
-    read: Callable[[str], DataFrame]
+    `read` gives the pending datasets' rows of a table or extract, and `files` gives the address
+    (dataset_id, folder) of the files that an earlier step saved.
+    """
+
+    read: Callable[[str | Extract], DataFrame]
+    files: Callable[[str], DataFrame]
     commit: Commit
 
 
 @dataclass(frozen=True)
 class Step:
-    """Work that reads the tables in `needs` and writes the table `name` and those in `also`."""
+    """Work that reads what is in `needs` and writes the table `name` and those in `also`."""
 
     name: str
-    needs: tuple[str, ...]
+    needs: tuple[str | Extract, ...]
     run: Callable[[Batch], None]
     also: tuple[str, ...] = ()
 
@@ -45,7 +68,7 @@ class Step:
         return (self.name, *self.also)
 
 
-def table_step(name: str, operator: Callable[..., DataFrame], *needs: str) -> Step:
+def table_step(name: str, operator: Callable[..., DataFrame], *needs: str | Extract) -> Step:
     """A step that saves what `operator` makes of the needed tables."""
 
     def run(batch: Batch) -> None:
@@ -55,14 +78,24 @@ def table_step(name: str, operator: Callable[..., DataFrame], *needs: str) -> St
 
 
 class StatusLog:
-    """The starts, finishes and failures of a flow's runs, as one small JSON file each."""
+    """The starts, finishes and failures of a flow's runs, as one small JSON file each.
+
+    An event names its roster: the stored list of the datasets that it is about.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._folder = Location(spark, path)
+        self._folder = Location(spark, f"{path}/events")
+        self._rosters = f"{path}/rosters"
 
-    def record(self, run: int, status: str) -> None:
-        event = {"run": run, "recorded_at": datetime.now(UTC).isoformat(), "status": status}
+    def add_roster(self, datasets: DataFrame) -> str:
+        roster = uuid.uuid4().hex
+        datasets.write.parquet(f"{self._rosters}/roster={roster}")
+        return roster
+
+    def record(self, run: int, status: str, roster: str) -> None:
+        now = datetime.now(UTC).isoformat()
+        event = {"run": run, "recorded_at": now, "status": status, "roster": roster}
         name = f"{run:06d}-{time.time_ns()}-{status.replace(': ', '-')}.json"
         (self._folder / name).write_text(json.dumps(event))
 
@@ -77,10 +110,15 @@ class StatusLog:
         return self._last().get("run", 0) + 1
 
     def read(self) -> DataFrame:
-        """(run, recorded_at, status) for every event."""
-        schema = "run INT, recorded_at TIMESTAMP, status STRING"
+        """(run, recorded_at, status, roster) for every event."""
+        schema = "run INT, recorded_at TIMESTAMP, status STRING, roster STRING"
         return self._spark.read.schema(schema).json(self._folder.path)
 
+    def by_dataset(self) -> DataFrame:
+        """(dataset_id, run, recorded_at, status) for every event and each of its datasets."""
+        rosters = self._spark.read.schema("dataset_id BIGINT, roster STRING").parquet(self._rosters)
+        return lookup_join(rosters, self.read(), ["roster"], spread=["dataset_id"]).drop("roster")
+
 
 class Flow:
     """Steps, each listed after those it needs, and the folder that holds their results."""
@@ -99,22 +137,33 @@ class Flow:
         """A saved table, for all datasets or for one."""
         return self.store(table).read(table, dataset_id)
 
-    def run(self, inputs: Mapping[str, DataFrame], concurrency: int = 6) -> None:
+    def files(self, table: str) -> DataFrame:
+        """(dataset_id, folder): the address of the files in which a table was also saved."""
+        return self.store(table).folders(FILES, as_uri=True)
+
+    def run(
+        self,
+        inputs: Mapping[str, DataFrame],
+        concurrency: int = 8,
+        redo: bool = False,
+        report: Reporter = lambda datasets, status: None,
+    ) -> None:
         """Complete every step for `inputs["datasets"]`, which has one row per dataset.
 
         Up to `concurrency` steps submit their Spark jobs at the same time. After a failure no
-        further step starts, and the error is raised.
+        further step starts, and the error is raised. `redo` replaces complete results as well.
+        `report` is told each status in turn; the last is a failure or `FLOW_FINISHED`.
         """
-        run = _Run(self, inputs)
-        writing: dict[str, Future] = {}
-        with ThreadPoolExecutor(concurrency) as pool:
-            for step in self._steps:
-                needed = [writing[table] for table in step.needs if table in writing]
-                writing |= dict.fromkeys(step.tables, pool.submit(run.attempt, step, needed))
-        for future in writing.values():
-            future.result()
-        if self.log.last_status() != FLOW_FINISHED:
-            self.log.record(run.number, FLOW_FINISHED)
+        with scratch_scope(self._spark):
+            run = _Run(self, inputs, redo, report)
+            writing: dict[str, Future] = {}
+            with ThreadPoolExecutor(concurrency) as pool:
+                for step in self._steps:
+                    needed = [writing[table] for table in step.needs if table in writing]
+                    writing |= dict.fromkeys(step.tables, pool.submit(run.attempt, step, needed))
+            for future in writing.values():
+                future.result()
+            run.finish()
 
     def inventory(self, tables: Sequence[str]) -> DataFrame:
         """(dataset_id, output, records, made_in_run): what is saved, and which run completed it."""
@@ -133,45 +182,68 @@ class Flow:
 class _Run:
     """One run of a flow."""
 
-    def __init__(self, flow: Flow, inputs: Mapping[str, DataFrame]):
-        self._flow = flow
-        self._inputs = inputs
+    def __init__(self, flow: Flow, inputs: Mapping[str, DataFrame], redo: bool, report: Reporter):
+        self._flow, self._inputs, self._redo, self._report = flow, inputs, redo, report
+        self._number = flow.log.next_run()
         self._ids = materialize(inputs["datasets"].select("dataset_id"))
         self._failed = threading.Event()
         # By table, the commits that hold exactly this run's datasets and so need no filtering.
         self._exact: dict[str, Commit] = {}
-        self.number = flow.log.next_run()
+        self._roster_of, self._logging = cache(flow.log.add_roster), threading.Lock()
+        # An extract must outlive the step that asks first, so it is made in the run's own context.
+        self._extract = cache(partial(copy_context().run, self._take))
+        self._extracting = threading.Lock()
 
     def attempt(self, step: Step, needed: Sequence[Future]) -> None:
         for future in needed:
             future.result()
         if self._failed.is_set():
             return
-        try:
-            with scratch_scope(self._ids.sparkSession):
-                self._complete(step)
-        except BaseException:
-            self._failed.set()
-            self._flow.log.record(self.number, f"FAILED: {step.name}")
-            raise
-
-    def _complete(self, step: Step) -> None:
-        store = self._flow.store(step.name)
-        all_pending = store.is_empty()
-        pending = self._ids if all_pending else materialize(store.pending(self._ids))
-        if not all_pending and pending.isEmpty():
-            return
-
-        def read(table: str) -> DataFrame:
+        with scratch_scope(self._ids.sparkSession):
+            store, pending = self._flow.store(step.name), self._ids
+            try:
+                if not (self._redo or store.is_empty()):
+                    pending = materialize(store.pending(self._ids))
+                if pending is self._ids or not pending.isEmpty():
+                    self._complete(step, store, pending)
+            except BaseException:
+                self._announce(pending, f"FAILED: {step.name}", is_failure=True)
+                raise
+
+    def finish(self) -> None:
+        if self._flow.log.last_status() != FLOW_FINISHED:
+            self._flow.log.record(self._number, FLOW_FINISHED, self._roster_of(self._ids))
+        self._report(self._ids, FLOW_FINISHED)
+
+    def _announce(self, datasets: DataFrame, status: str, is_failure: bool = False) -> None:
+        with self._logging:
+            is_news = not self._failed.is_set()
+            if is_failure:
+                self._failed.set()
+            self._flow.log.record(self._number, status, self._roster_of(datasets))
+            if is_news:
+                self._report(datasets, status)
+
+    def _take(self, extract: Extract) -> DataFrame:
+        return materialize(only_datasets(extract.select(self._inputs[extract.source]), self._ids))
+
+    def _complete(self, step: Step, store: DatasetStore, pending: DataFrame) -> None:
+        all_pending = pending is self._ids
+
+        def read(table: str | Extract) -> DataFrame:
+            if isinstance(table, Extract):
+                with self._extracting:
+                    rows = self._extract(table)
+                return rows if all_pending else only_datasets(rows, pending)
             if table in self._inputs:
                 return only_datasets(self._inputs[table], pending)
             if all_pending and table in self._exact:
                 return self._exact[table].read(table)
             return only_datasets(self._flow.read(table), pending)
 
-        self._flow.log.record(self.number, f"STARTED: {step.name}")
-        with store.replace(pending, label=str(self.number)) as commit:
-            step.run(Batch(read, commit))
+        self._announce(pending, f"STARTED: {step.name}")
+        with store.replace(pending, label=str(self._number)) as commit:
+            step.run(Batch(read, self._flow.files, commit))
         if all_pending:
             self._exact.update(dict.fromkeys(step.tables, commit))
-        self._flow.log.record(self.number, f"FINISHED: {step.name}")
+        self._announce(pending, f"FINISHED: {step.name}")

@@ -24,7 +24,12 @@ def load_lines(lines: DataFrame, root: str, strict: bool = False) -> DatasetStor
         checked = materialize(check_lines(lines))
         if strict:
             require_all_accepted(checked)
-        with store.replace(checked.select("dataset_id").distinct()) as commit:
-            commit.write("posts", accepted_posts(checked))
-            commit.write("quarantine", rejected_lines(checked))
+        store_checked_lines(checked, checked.select("dataset_id").distinct(), store)
     return store
+
+
+def store_checked_lines(checked: DataFrame, datasets: DataFrame, store: DatasetStore) -> None:
+    """Make the lines of `check_lines` the `posts` and the `quarantine` of their `datasets`."""
+    with store.replace(datasets) as commit:
+        commit.write("posts", accepted_posts(checked))
+        commit.write("quarantine", rejected_lines(checked))

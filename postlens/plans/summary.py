@@ -1,120 +1,122 @@
-"""The summary flow: from a dataset's posts to all its saved results and its bundle."""
+"""The summary flow: from a dataset's posts to all its saved results and its bundle.
+
+A run reads the posts twice: once for the flat export, and once for the few fields from which
+everything else is derived.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from postlens.operators import authors, entities, media
+from postlens.operators import authors, entities
 from postlens.operators.catalog import dataset_summaries
-from postlens.operators.clusters import match_files, photo_matches, undecodable_files
+from postlens.operators.clusters import photo_matches
 from postlens.operators.flatten import flatten_posts
-from postlens.operators.images import hash_stored_files
 from postlens.operators.media import Fetcher
 from postlens.operators.retweets import top_retweets
 from postlens.operators.sampling import post_id_list, posts_at, quick_draws
-from postlens.plans.bundle import BUNDLED_TABLES, write_bundles
-from postlens.plans.flow import Batch, Step, table_step
+from postlens.plans.bundle import MEMBERS, export_bundles
+from postlens.plans.flow import FILES, Batch, Extract, Step, table_step
+from postlens.plans.media import HASH_FILES, MATCH_MEDIA, fetch_media_step
 from postlens.scale.scratch import materialize
-from postlens.sources.files import write_lines
+from postlens.sources.outputs import WRITERS
 
 
-def fetch_media_step(fetch: Fetcher) -> Step:
-    """Download the photos; save the successes, the files' bytes, and the failures with reasons."""
+def _facts(posts: DataFrame) -> DataFrame:
+    author = F.struct("user.screen_name", "user.followers_count", "user.friends_count")
+    kept = ["dataset_id", "seq", "id", "id_str", "retweet_count", "retweeted_status", "entities"]
+    return posts.select(*kept, author.alias("user"))
 
-    def run(batch: Batch) -> None:
-        requests = materialize(media.photo_requests(batch.read("posts")))
-        downloads = media.download(requests, fetch)
-        log = media.download_log(requests, downloads)
-        batch.commit.write("fetch_media", media.successful_downloads(log))
-        successful = batch.commit.read("fetch_media")
-        batch.commit.write("media_files", media.file_contents(successful, downloads))
-        batch.commit.write("failed_downloads", media.failed_downloads(log))
 
-    return Step("fetch_media", ("posts",), run, also=("media_files", "failed_downloads"))
+FACTS = Extract("posts", _facts)
 
 
-def _write_manifests(batch: Batch) -> None:
-    lines = media.manifest_lines(batch.read("fetch_media"))
-    write_lines(lines, batch.commit.folder("manifests"), "line", order_by="url")
+def with_files(step: Step) -> Step:
+    """The step, also writing its table as files per dataset within the same commit."""
 
+    def run(batch: Batch) -> None:
+        step.run(batch)
+        WRITERS[step.name](batch.commit.read(step.name), batch.commit.folder(FILES))
 
-def _match_media(batch: Batch) -> None:
-    hashed = materialize(hash_stored_files(batch.read("media_files")))
-    batch.commit.write("match_media", match_files(hashed))
-    batch.commit.write("undecodable_files", undecodable_files(hashed))
+    return replace(step, run=run) if step.name in WRITERS else step
 
 
 def _populate_entity_store(batch: Batch) -> None:
-    posts = batch.read("posts")
+    posts = batch.read(FACTS)
     batch.commit.write("populate_entity_store", entities.entity_counts(posts))
     batch.commit.write("entity_index", entities.entity_index(posts))
     batch.commit.write("distinct_post_ids", entities.distinct_post_ids(posts))
 
 
-def _quick_sample(datasets: DataFrame, posts: DataFrame, ids: DataFrame, seed: int) -> DataFrame:
-    return flatten_posts(posts_at(posts, materialize(quick_draws(datasets, ids, seed=seed))))
-
+def _quick_sample(datasets: DataFrame, flat: DataFrame, ids: DataFrame, seed: int) -> DataFrame:
+    return posts_at(flat, materialize(quick_draws(datasets, ids, seed=seed)))
 
-def _export_bundle(batch: Batch) -> None:
-    batch.commit.write("export_bundle", write_bundles(batch.read, batch.commit.folder("bundles")))
 
-
-MANIFESTS = Step("manifests", ("fetch_media",), _write_manifests)
 ENTITY_STORE = Step(
     "populate_entity_store",
-    ("posts",),
+    (FACTS,),
     _populate_entity_store,
     also=("entity_index", "distinct_post_ids"),
 )
 ENTITY_COUNTS = (
-    table_step("hashtag_counts", entities.hashtag_counts, "posts"),
-    table_step("mention_counts", entities.mention_counts, "posts"),
-    table_step("photo_counts", entities.photo_counts, "posts"),
+    table_step("hashtag_counts", entities.hashtag_counts, FACTS),
+    table_step("mention_counts", entities.mention_counts, FACTS),
+    table_step("photo_counts", entities.photo_counts, FACTS),
+)
+RANKED_TABLES = (
+    table_step("url_counts", entities.url_counts, FACTS),
+    table_step("author_stats", authors.author_stats, FACTS),
+    table_step("top_retweets", top_retweets, FACTS),
+    table_step("domain_counts", entities.domain_counts, FACTS),
+    table_step("follower_counts", authors.followers_of, "author_stats"),
+    table_step("follow_ratios", authors.ratios_of, "author_stats"),
+)
+LISTINGS = (
+    table_step("flat_posts_csv", flatten_posts, "posts"),
+    table_step("post_id_list", post_id_list, FACTS),
+    table_step("hashtag_edges", entities.hashtag_edges, FACTS),
+    table_step("mention_edges", entities.mention_edges, FACTS),
 )
 
 
 def summaries_step(run_time: datetime) -> Step:
     """Save each dataset's summary, dated `run_time`."""
     summarise = partial(dataset_summaries, run_time=run_time)
-    return table_step("dataset_summaries", summarise, "datasets", "posts")
+    return table_step("dataset_summaries", summarise, "datasets", FACTS)
 
 
 def summary_steps(fetch: Fetcher, run_time: datetime, seed: int = 0) -> list[Step]:
-    """All steps, for a flow whose inputs are `datasets` and `posts`.
-
-    The photo steps form the longest chain, so they come first; the bundle comes last.
-    """
+    """All steps, for a flow whose inputs are `datasets` and `posts`. The bundle comes last."""
     sample = partial(_quick_sample, seed=seed)
     results = [
+        *map(with_files, ENTITY_COUNTS),
         fetch_media_step(fetch),
-        Step("match_media", ("media_files",), _match_media, also=("undecodable_files",)),
+        *map(with_files, LISTINGS),
+        HASH_FILES,
+        MATCH_MEDIA,
         ENTITY_STORE,
-        table_step("flat_posts_csv", flatten_posts, "posts"),
-        table_step("post_id_list", post_id_list, "posts"),
-        *ENTITY_COUNTS,
-        table_step("url_counts", entities.url_counts, "posts"),
-        table_step("domain_counts", entities.domain_counts, "posts"),
-        table_step("hashtag_edges", entities.hashtag_edges, "posts"),
-        table_step("mention_edges", entities.mention_edges, "posts"),
-        table_step("follower_counts", authors.follower_counts, "posts"),
-        table_step("follow_ratios", authors.follow_ratios, "posts"),
-        table_step("top_retweets", top_retweets, "posts"),
-        summaries_step(run_time),
-        table_step("quick_sample", sample, "datasets", "posts", "post_id_list"),
+        *map(with_files, RANKED_TABLES),
+        with_files(summaries_step(run_time)),
+        with_files(table_step("quick_sample", sample, "datasets", "flat_posts_csv", "post_id_list")),
         table_step("photo_matches", photo_matches, "match_media"),
     ]
-    return [*results, Step("export_bundle", tuple(step.name for step in results), _export_bundle)]
+    return [*results, Step("export_bundle", tuple(step.name for step in results), export_bundles)]
 
 
 def steps_for(steps: Sequence[Step], tables: Sequence[str]) -> list[Step]:
-    """The steps that write the given tables, in the order of the tables."""
-    writer = {table: step for step in steps for table in (step.name, *step.also)}
-    return list(dict.fromkeys(writer[table] for table in tables))
+    """The steps that write the given tables, in that order, each after the steps that it needs."""
+    writer = {table: step for step in steps for table in step.tables}
+    wanted = [writer[table] for table in tables if table in writer]
+    chains = ([*steps_for(steps, step.needs), step] for step in wanted)
+    return list(dict.fromkeys(step for chain in chains for step in chain))
 
 
 def bundle_steps(fetch: Fetcher, run_time: datetime, seed: int = 0) -> list[Step]:
     """Only the steps that a bundle is made from, and the bundle."""
-    wanted = {*BUNDLED_TABLES, "export_bundle"}
-    return [step for step in summary_steps(fetch, run_time, seed) if step.name in wanted]
+    *results, bundle = summary_steps(fetch, run_time, seed)
+    needed = steps_for(results, list(MEMBERS))
+    return [*(step for step in results if step in needed), bundle]

@@ -24,6 +24,9 @@ CSV_DIALECT = {
 # Spark numbers its files with five digits, so more than this would not sort by name.
 MAX_ORDERED_FILES = 100_000
 
+# Turns the column `line` into other columns, row by row.
+Decoder = Callable[[DataFrame], DataFrame]
+
 
 def in_file_order(rows: DataFrame, ranges: Sequence[Column | str], *order: str) -> DataFrame:
     """Share the rows evenly among tasks by `ranges`, sorted by `order` within each task."""
@@ -34,8 +37,10 @@ def in_file_order(rows: DataFrame, ranges: Sequence[Column | str], *order: str)
     return rows.repartitionByRange(tasks, *ranges).sortWithinPartitions(*order)
 
 
-def _writer(rows: DataFrame, order_by: str, columns: Sequence[Column | str]) -> DataFrameWriter:
-    keys = ["dataset_id", order_by]
+def _writer(
+    rows: DataFrame, order_by: str | Sequence[str], columns: Sequence[Column | str]
+) -> DataFrameWriter:
+    keys = ["dataset_id", *([order_by] if isinstance(order_by, str) else order_by)]
     ordered = in_file_order(rows, keys, *keys)
     return ordered.select("dataset_id", *columns).write.partitionBy("dataset_id")
 
@@ -57,16 +62,11 @@ def write_json_lines(rows: DataFrame, path: str, columns: Sequence[str], order_b
     _writer(rows, order_by, columns).json(path, ignoreNullFields=False)
 
 
-def write_lines(rows: DataFrame, path: str, column: str, order_by: str) -> None:
+def write_lines(rows: DataFrame, path: str, column: str, order_by: str | Sequence[str]) -> None:
     """Write one text column, a row to a line."""
     _writer(rows, order_by, [column]).text(path)
 
 
-def write_documents(rows: DataFrame, path: str, column: str, order_by: str) -> None:
-    """Write one text column, a row to a file."""
-    _writer(rows, order_by, [column]).option("maxRecordsPerFile", 1).text(path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read saved CSV. A header or a value that does not fit `schema` fails the read.
 
@@ -89,15 +89,18 @@ def _dataset_of(text: DataFrame) -> Column:
     return misplaced.cast("long").alias("dataset_id")
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read each file whole: (dataset_id, document)."""
+def file_name() -> Column:
+    """The name of the file that a row was read from, which Spark gives as part of a URI."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """(dataset_id, piece, text) for each file, `piece` being its name."""
     text = spark.read.text(path, wholetext=True)
-    return text.select(_dataset_of(text), F.col("value").alias("document"))
+    return text.select(_dataset_of(text), file_name().alias("piece"), F.col("value").alias("text"))
 
 
-def read_lines(
-    spark: SparkSession, path: str, decode: Callable[[DataFrame], DataFrame] = lambda lines: lines
-) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, decode: Decoder = lambda lines: lines) -> DataFrame:
     """Read text files as (dataset_id, line_no, line).
 
     Lines are numbered from 0, running on through a dataset's files in name order. Large files
@@ -105,12 +108,22 @@ def read_lines(
     works row by row is best applied here, to store only its result.
     """
     text = spark.read.text(path)
-    lines = text.select(
-        _dataset_of(text),
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
-    ).transform(decode)
-    numbered = number_runs(lines, ["dataset_id"], ["file", "split"])
-    contents = lines.drop("dataset_id", "file", "split").columns
-    return numbered.select("dataset_id", F.col("position").alias("line_no"), *contents)
+    return _number_lines(text, _dataset_of(text), decode)
+
+
+def read_plain_files(
+    spark: SparkSession, path: str, decode: Decoder = lambda lines: lines
+) -> DataFrame:
+    """Like `read_lines` for the files of one ordinary folder: (file, line_no, line).
+
+    As always with Spark, empty files and names that start with `_` or `.` are passed over.
+    """
+    return _number_lines(spark.read.text(path, lineSep="\n"), file_name().alias("file"), decode)
+
+
+def _number_lines(text: DataFrame, group: Column, decode: Decoder) -> DataFrame:
+    piece, split = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+    lines = text.select(group, piece.alias("piece"), split.alias("split"), text.value.alias("line"))
+    key, *contents = decode(lines).drop("piece", "split").columns
+    numbered = number_runs(decode(lines), [key], ["piece", "split"])
+    return numbered.select(key, F.col("position").alias("line_no"), *contents)

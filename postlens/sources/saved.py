@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.clusters import CLUSTER_KEY, parse_cluster_documents
-from postlens.sources.files import read_csv, read_documents, read_json_lines
+from postlens.operators.clusters import CLUSTER_KEY
+from postlens.scale.skew import lookup_join
+from postlens.sources.cluster_lists import read_clusters
+from postlens.sources.files import file_name, read_csv, read_json_lines
+from postlens.sources.store import DatasetStore
 
 _SUMMARY = "id BIGINT, path STRING, date STRING, num_tweets BIGINT, term STRING"
 
@@ -26,11 +29,6 @@ def read_summaries(spark: SparkSession, path: str) -> DataFrame:
     return read_json_lines(spark, path, _SUMMARY)
 
 
-def read_clusters(spark: SparkSession, path: str) -> DataFrame:
-    """(dataset_id, file, cluster_id) from saved JSON lists of lists of file names."""
-    return parse_cluster_documents(read_documents(spark, path))
-
-
 def read_overview(spark: SparkSession, summaries_path: str, clusters_path: str) -> DataFrame:
     """Each saved summary with its dataset's `clusters`, `clustered_files` and `largest_cluster`."""
     sizes = read_clusters(spark, clusters_path).groupBy(*CLUSTER_KEY).count()
@@ -40,23 +38,24 @@ def read_overview(spark: SparkSession, summaries_path: str, clusters_path: str)
     return overview.fillna(0, list(figures)).select("id", "path", "term", "num_tweets", *figures)
 
 
-def _stored_files(spark: SparkSession, path: str, source: str, column: str) -> DataFrame:
-    escaped_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    files = spark.read.format(source).load(path)
-    return files.select(
-        F.col("dataset_id").cast("long"), F.url_decode(escaped_name).alias("file"), column
-    )
-
-
 def read_media_files(spark: SparkSession, path: str) -> DataFrame:
     """(dataset_id, file, content) from loose files in folders `dataset_id=<id>`.
 
     Like every Spark file source, this skips empty files and names that start with `_` or `.`.
     That is why the library's own media store is a table.
     """
-    return _stored_files(spark, path, "binaryFile", "content")
-
-
-def read_image_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_media_files`, but with an `image` that the JVM decoded: JPEG, PNG, GIF or BMP."""
-    return _stored_files(spark, path, "image", "image")
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.col("dataset_id").cast("long"), file_name().alias("file"), "content")
+
+
+def read_stored_lines(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """(dataset_id, line) from the text files `name` of each dataset's current commit in a store."""
+    text = spark.read.text(f"{root}/{name}", lineSep="\n", recursiveFileLookup=True)
+    folders = r"/commit=([^/]+)/dataset_id=([^/]+)/[^/]+$"
+    lines = text.select(
+        F.regexp_extract("_metadata.file_path", folders, 1).alias("commit"),
+        F.regexp_extract("_metadata.file_path", folders, 2).cast("long").alias("dataset_id"),
+        F.col("value").alias("line"),
+    )
+    current, version = DatasetStore(spark, root).covered(), ["dataset_id", "commit"]
+    return lookup_join(lines, current, version, "left_semi", spread=["line"]).drop("commit")

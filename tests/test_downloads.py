@@ -4,7 +4,7 @@ from pathlib import Path
 
 import requests
 
-from postlens.jobs.media import fetch_media
+from postlens.jobs.media import audit_media_store, fetch_media
 from postlens.operators import media
 from postlens.sources.store import DatasetStore
 from postlens.sources.web import http_fetcher
@@ -21,7 +21,7 @@ def test_files_manifest_and_failures_are_saved_once(spark, tmp_path):
     )
     fetch_media(spark, data_dir, str(tmp_path))
 
-    saved = DatasetStore(spark, str(tmp_path / "fetch_media/fetch_media"))
+    saved = DatasetStore(spark, str(tmp_path / "photos/fetch_media"))
     contents = rows_of(saved.read("media_files"), "file", "content")
     assert contents == [("empty", b""), ("p.png", b"two")]
     assert rows_of(saved.read("failed_downloads"), "url", "reason") == [
@@ -30,8 +30,7 @@ def test_files_manifest_and_failures_are_saved_once(spark, tmp_path):
         ("dir/", "skipped"),
         ("down", "unreachable"),
     ]
-    manifests = DatasetStore(spark, str(tmp_path / "fetch_media/manifests")).folders("manifests")
-    (manifest,) = files_in(Path(manifests.first().folder))
+    (manifest,) = files_in(saved.folders("files").first().folder)
     assert manifest.read_text().splitlines() == [
         f"{hashlib.md5(body).hexdigest()} media/{file}"
         for body, file in [(b"one", "p.png"), (b"two", "p.png"), (b"", "empty")]
@@ -39,9 +38,27 @@ def test_files_manifest_and_failures_are_saved_once(spark, tmp_path):
 
     before = snapshot(tmp_path)
     assert fetch_media(spark, data_dir, str(tmp_path)).count() == 3
+    audit = audit_media_store(spark, str(tmp_path / "photos/fetch_media"))
+    assert rows_of(audit, "file", "verdict") == [("empty", "ok"), ("p.png", "overwritten")]
     assert snapshot(tmp_path) == before
 
 
+def test_each_verdict_of_an_audit(spark):
+    one, two = (hashlib.md5(body).hexdigest() for body in (b"1", b"22"))
+    stored = [(1, name, b"1") for name in ("fine media/x", "changed", "shared", "Stray")]
+    listed = {"fine media/x": [one, one], "changed": [two], "shared": [one, two], "stray": [one]}
+    lines = [(1, f"{md5} media/{name}") for name, sums in listed.items() for md5 in sums]
+    files = frame(spark, "dataset_id LONG, file STRING, content BINARY", stored)
+    manifests = frame(spark, "dataset_id LONG, line STRING", lines)
+    assert rows_of(media.audit_files(files, manifests)) == [
+        (1, "Stray", 0, one, 1, "unlisted"),
+        (1, "changed", 1, one, 1, "corrupt"),
+        (1, "fine media/x", 2, one, 1, "ok"),
+        (1, "shared", 2, one, 1, "overwritten"),
+        (1, "stray", 1, None, None, "missing"),
+    ]
+
+
 def test_http_downloads_are_made_once_and_errors_become_rows(spark, tmp_path):
     journal = str(tmp_path / "requests.txt")
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.jobs import counts, exports, rankings
-from postlens.operators.clusters import cluster_documents
 from postlens.operators.flatten import FLAT_COLUMNS
 from postlens.operators.parsing import BadLineError
 from postlens.schemas import POST_FIELDS
 from postlens.sources import files, saved
+from postlens.sources.cluster_lists import read_clusters, write_clusters
 from postlens.sources.posts import read_posts, write_posts
 from postlens.sources.tables import read_table
 from tests.support.rows import csv_records, files_in, frame, ordered, post, read_rows, rows_of
@@ -134,24 +134,23 @@ def test_a_malformed_line_fails_the_read(spark, tmp_path):
         read_posts(spark, put(tmp_path, "b.json", '{"id": 2, "id_s\n'))
 
 
-def test_cluster_documents_are_bounded_and_read_back_whole(spark, tmp_path, split_plans):
-    members = [(1, f'big "{n:03}"', 'big "000"', 200) for n in range(200)]
-    members += [(2, name, "a", 2) for name in "ab"]
-    clusters = frame(
-        spark, "dataset_id LONG, file STRING, cluster_id STRING, cluster_size LONG", members
-    )
-    documents = cluster_documents(clusters, spark.range(1, 4).toDF("dataset_id"))
-    files.write_documents(documents, str(tmp_path / "c"), "document", order_by="piece")
-
-    def parsed(dataset_id):
-        return [
-            json.loads(f.read_text()) for f in files_in(tmp_path / f"c/dataset_id={dataset_id}")
-        ]
-
-    assert len(parsed(1)) > 1
-    assert max(len(names) for document in parsed(1) for names in document) < 64
-    assert (parsed(2), parsed(3)) == ([[["a", "b"]]], [[]])
-    assert rows_of(saved.read_clusters(spark, str(tmp_path / "c"))) == [row[:3] for row in members]
+def test_each_cluster_is_one_list_at_any_size(spark, tmp_path, plan):
+    big, other = [f'[big "{n:03}"]' for n in range(200)], [f"x{n:02}" for n in range(70)]
+    lists = {1: [big, other], 2: [["a", "b"]], 3: []}
+    members = [(d, name, names[0]) for d in lists for names in lists[d] for name in names]
+    clusters = frame(spark, "dataset_id LONG, file STRING, cluster_id STRING", members)
+    write_clusters(clusters, spark.range(1, 4).toDF("dataset_id"), str(tmp_path / "c"))
+
+    for dataset_id, expected in lists.items():
+        pieces = files_in(tmp_path / f"c/dataset_id={dataset_id}")
+        assert json.loads("".join(piece.read_text() for piece in pieces)) == expected
+    assert rows_of(read_clusters(spark, str(tmp_path / "c"))) == members
+
+
+@pytest.mark.parametrize("text", ['[["a", "b"', '[["a", "b"]', "junk"])
+def test_a_broken_cluster_list_fails_the_read(spark, tmp_path, text):
+    with pytest.raises(Exception, match="cut off|MALFORMED"):
+        read_clusters(spark, put(tmp_path, "graph.json", text)).collect()
 
 
 def test_the_overview_joins_summaries_to_indented_cluster_lists(spark, awkward_dir, tmp_path):

@@ -3,25 +3,23 @@
 import csv
 import io
 import json
-import re
-import zipfile
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from postlens.jobs import DEFAULT_RUN_TIME, photo_source
+from postlens.jobs import DEFAULT_RUN_TIME, open_catalog, photo_source
 from postlens.jobs.flows import SUMMARY_OUTPUTS, export_bundle, run_summary_flow
 from postlens.jobs.sql import load_sql
 from postlens.operators.entities import hashtag_counts
 from postlens.operators.flatten import FLAT_COLUMNS
 from postlens.plans.flow import Flow
 from postlens.plans.summary import ENTITY_COUNTS, steps_for, summary_steps
-from postlens.sources.archives import write_archives
+from postlens.sources.bundles import safe_name, write_bundles
 from postlens.sources.tables import read_table
 from tests.support import naive
-from tests.support.rows import read_rows, rows_of, snapshot
+from tests.support.rows import csv_records, files_in, read_rows, rows_of, snapshot
 from tests.support.sql import run_sql
 from tests.support.web import CountingFetcher
 
@@ -46,13 +44,9 @@ def sql_rows(name, data_dir):
 
 def bundle_of(output_dir, dataset_id) -> dict[str, list[bytes]]:
     """The pieces of each member of a dataset's bundle, in order."""
-    pieces, members = {}, defaultdict(list)
-    for volume in Path(output_dir).rglob(f"dataset_id={dataset_id}/*.zip"):
-        with zipfile.ZipFile(volume) as archive:
-            pieces |= {name.split("/", 1)[1]: archive.read(name) for name in archive.namelist()}
-    for name in sorted(pieces):
-        members[re.sub(r"\.part-.*", "", name)].append(pieces[name])
-    return members
+    (folder,) = Path(output_dir).glob(f"**/bundles/*/dataset_id={dataset_id}/*")
+    members = (member for member in folder.iterdir() if member.name != "media")
+    return {member.name: [piece.read_bytes() for piece in files_in(member)] for member in members}
 
 
 def records(pieces: list[bytes]) -> list[dict]:
@@ -84,7 +78,15 @@ def test_every_output_is_saved_for_every_started_dataset(awkward_dir, finished_r
 def test_each_step_reports_and_the_bundle_comes_last(finished_run):
     log = [status for _, status in rows_of(finished_run[2].log.read(), "recorded_at", "status")]
     assert log[-3:] == ["STARTED: export_bundle", "FINISHED: export_bundle", "FINISHED: RunFlow"]
-    assert Counter(status.split(":")[0] for status in log) == {"STARTED": 19, "FINISHED": 20}
+    assert Counter(status.split(":")[0] for status in log) == {"STARTED": 21, "FINISHED": 22}
+    by_dataset = rows_of(finished_run[2].log.by_dataset(), "dataset_id", "status")
+    assert by_dataset == [(dataset_id, status) for dataset_id in STARTED for status in sorted(log)]
+
+
+def test_the_stored_catalog_shows_the_datasets_as_finished(spark, awkward_dir, finished_run):
+    catalog = open_catalog(spark, awkward_dir, str(finished_run[0])).read()
+    statuses = rows_of(catalog.where("date_path != ''"), "dataset_id", "status")
+    assert statuses == [(dataset_id, "FINISHED: RunFlow") for dataset_id in STARTED]
 
 
 def test_one_dataset_can_be_read_on_its_own(spark, awkward_dir, finished_run):
@@ -113,6 +115,7 @@ def check_bundle_contents(bundle, data_dir):
     def expected(name):
         return [row for row in sql_rows(name, data_dir) if row.pop("dataset_id") == 1]
 
+    assert sorted(bundle) == sorted(MEMBERS)
     for member, name in SHEETS.items():
         as_text = [
             {k: "" if v is None else str(v) for k, v in row.items()} for row in expected(name)
@@ -127,19 +130,18 @@ def check_bundle_contents(bundle, data_dir):
     listed = [row["tweet_id"] for row in records(bundle["retweets.csv"])]
     assert listed == [row["tweet_id"] for row in top]
 
-    lists = [names for piece in bundle["media-graph.json"] for names in json.loads(piece)]
+    lists = json.loads(b"".join(bundle["media-graph.json"]))
     assert sorted(lists) == sorted(sorted(c) for d, c in naive.dataset_clusters(data_dir) if d == 1)
     downloads = expected("fetch_media")
     manifest = b"".join(bundle["media-checksums-md5.txt"]).decode().splitlines()
     assert sorted(manifest) == sorted(f"{row['md5']} media/{row['file']}" for row in downloads)
 
 
-def test_a_small_dataset_is_one_archive_with_its_own_rows(awkward_dir, finished_run):
-    assert [path.name for path in finished_run[0].rglob("dataset_id=1/*")] == ["bundle.zip"]
+def test_a_bundle_holds_its_datasets_own_rows(awkward_dir, finished_run):
     check_bundle_contents(bundle_of(finished_run[0], 1), awkward_dir)
 
 
-def test_a_large_dataset_is_bundled_in_volumes(spark, awkward_dir, tmp_path, split_plans):
+def test_a_large_datasets_bundle_is_no_different(spark, awkward_dir, tmp_path, split_plans):
     listed = rows_of(export_bundle(spark, awkward_dir, str(tmp_path / "with space")))
     folder = {row["dataset_id"]: row["date_path"] for row in read_rows(awkward_dir, "datasets")}
     expected = [(d, f"{folder[d]}/{member}", None) for d in FINISHED for member in MEMBERS]
@@ -149,50 +151,63 @@ def test_a_large_dataset_is_bundled_in_volumes(spark, awkward_dir, tmp_path, spl
         if row["stored"] and (d := row["dataset_id"]) in FINISHED
     ]
     assert listed == sorted(expected)
-    assert len(list(tmp_path.rglob("dataset_id=1/*.zip"))) > 1
+    assert len(bundle_of(tmp_path, 1)["tweets.csv"]) > 1
     check_bundle_contents(bundle_of(tmp_path, 1), awkward_dir)
 
 
-def test_no_archive_is_visible_if_writing_fails(spark, tmp_path):
-    entries = spark.range(20).selectExpr(
-        "id AS dataset_id",
-        "'f' AS folder",
-        "false AS split",
-        "'a.txt' AS member",
-        "0L AS piece",
-        "0L AS place",
-        "IF(id = 13, NULL, binary('x')) AS data",
-    )
+def test_no_bundle_is_visible_if_writing_fails(spark, tmp_path):
+    datasets = spark.range(20).selectExpr("id AS dataset_id", "'f' AS folder")
+    members = datasets.limit(0).selectExpr("*", "'' AS member", "'' AS source", "'' AS blank")
+    content = "IF(dataset_id = 13, NULL, binary('x')) AS content"
     with pytest.raises(Exception, match="TypeError"):
-        write_archives(entries, str(tmp_path / "bundles"), {})
-    assert not (tmp_path / "bundles").exists()
+        write_bundles(members, datasets.selectExpr("*", "'a' AS file", content), f"{tmp_path}/out")
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_only_names_that_cannot_be_stored_are_changed():
+    plain = ["a.png", "_käbü 😀%20.png", ".hidden", "..."]
+    assert list(map(safe_name, plain)) == plain
+    assert list(map(safe_name, [".", "..", "../a#"])) == ["#2E", "#2E.", "..#2Fa#23"]
+    assert max(len(part.encode()) for part in safe_name("😀" * 999).split("/")) <= 255
 
 
 def test_a_stopped_flow_resumes_where_it_stopped(spark, awkward_dir, tmp_path):
     inputs = {name: read_table(spark, awkward_dir, name) for name in ("datasets", "posts")}
-    fetch = CountingFetcher(read_table(spark, awkward_dir, "media_responses"))
-    wanted = ["fetch_media", "media_files", "hashtag_counts", "mention_counts"]
-    download, tags, names = steps_for(summary_steps(fetch, DEFAULT_RUN_TIME), wanted)
+    fetch, reported = CountingFetcher(read_table(spark, awkward_dir, "media_responses")), []
+    wanted = ["fetch_media", "hashtag_counts", "match_media"]
+    steps = steps_for(summary_steps(fetch, DEFAULT_RUN_TIME), wanted)
+    (tags,) = (step for step in steps if step.name == "hashtag_counts")
 
     def crash_after_writing(batch):
         tags.run(batch)
         raise RuntimeError("made-up crash")
 
-    stopped = Flow(spark, str(tmp_path), [download, replace(tags, run=crash_after_writing), names])
+    doomed = [replace(step, run=crash_after_writing) if step is tags else step for step in steps]
+    stopped = Flow(spark, str(tmp_path), doomed)
     with pytest.raises(RuntimeError, match="made-up crash"):
-        stopped.run(inputs, concurrency=1)
-    assert stopped.log.last_status() == "FAILED: hashtag_counts"
+        stopped.run(inputs, concurrency=1, report=lambda _, status: reported.append(status))
+    assert stopped.log.last_status() == reported[-1] == "FAILED: hashtag_counts"
     downloaded = snapshot(tmp_path / "fetch_media")
 
-    flow = Flow(spark, str(tmp_path), [download, tags, names])
+    flow = Flow(spark, str(tmp_path), steps)
     flow.run(inputs)
     assert flow.log.last_status() == "FINISHED: RunFlow"
     assert snapshot(tmp_path / "fetch_media") == downloaded
     assert set(fetch.requested.values()) == {1}
     uninterrupted = hashtag_counts(inputs["posts"].where("dataset_id != 4"))
     assert rows_of(flow.read("hashtag_counts")) == rows_of(uninterrupted)
-    runs = rows_of(flow.inventory([download.name, tags.name, names.name]), "output", "made_in_run")
-    assert set(runs) == {("fetch_media", 1), ("hashtag_counts", 2), ("mention_counts", 2)}
+    runs = rows_of(flow.inventory(wanted), "output", "made_in_run")
+    assert set(runs) == {("fetch_media", 1), ("hashtag_counts", 2), ("match_media", 2)}
+
+    manifest, counts, clusters = (
+        flow.store(name).folders("files").where("dataset_id = 1").first().folder for name in wanted
+    )
+    downloads = [row for row in sql_rows("fetch_media", awkward_dir) if row["dataset_id"] == 1]
+    assert len(files_in(manifest)[0].read_text().splitlines()) == len(downloads)
+    own_counts = rows_of(uninterrupted.where("dataset_id = 1"))
+    assert csv_records(counts) == (["hashtag", "count"], [[t, str(n)] for _, t, n in own_counts])
+    own_clusters = sorted(sorted(c) for d, c in naive.dataset_clusters(awkward_dir) if d == 1)
+    assert json.loads(files_in(clusters)[0].read_text()) == own_clusters
 
 
 def test_a_later_run_takes_only_the_datasets_that_are_new(spark, awkward_dir, tmp_path):

@@ -12,12 +12,13 @@ from hypothesis import strategies as st
 from postlens.functions.masks import SIGNATURE_BITS, cheapest_masks, covering_masks
 from postlens.functions.perceptual import HASHES
 from postlens.jobs import images as jobs
+from postlens.jobs.media import fetch_media
 from postlens.jobs.sql import load_sql
 from postlens.operators.buckets import Matching
 from postlens.operators.similarity import image_clusters, signature_pairs, signatures
-from postlens.sources.saved import read_clusters
+from postlens.sources.cluster_lists import read_clusters
 from tests.support import naive
-from tests.support.rows import frame, ordered, read_rows, rows_of
+from tests.support.rows import frame, ordered, read_rows, rows_of, snapshot, write_tables
 from tests.support.sql import run_sql
 
 clusters_in = cache(naive.dataset_clusters)
@@ -58,6 +59,16 @@ def test_clusters_and_their_saved_lists(spark, data_dir, tmp_path):
     assert ("cut-off PNG",) in reasons
 
 
+def test_stored_photos_are_matched_without_the_web(spark, awkward_dir, tmp_path):
+    fetch_media(spark, awkward_dir, str(tmp_path))
+    offline = write_tables(tmp_path / "offline", posts=read_rows(awkward_dir, "posts"))
+    expected = sorted((d, file, min(c), len(c)) for d, c in clusters_in(awkward_dir) for file in c)
+    assert rows_of(jobs.match_media(spark, offline, str(tmp_path))) == expected
+    hashed = snapshot(tmp_path / "photos")
+    assert not jobs.image_pairs(spark, offline, str(tmp_path)).isEmpty()
+    assert snapshot(tmp_path / "photos") == hashed
+
+
 def test_photo_matches(spark, data_dir):
     stems = [(d, {file.split(".")[0] for file in files}) for d, files in clusters_in(data_dir)]
     expected = {(d, photo, match) for d, group in stems for photo in group for match in group}
@@ -114,6 +125,7 @@ def test_threshold_sweep(spark, data_dir):
 
 def test_matching_across_datasets_reports_nothing_false_and_misses_little(spark, sample_dir):
     images = naive.url_images(sample_dir)
+    assert len(cheapest_masks(len(images), 40, jobs.DEFAULT_RECALL, seed=0)) > 1
     first_url = {hashes: url for url, hashes in sorted(images.items(), reverse=True)}
     true_pairs = {(*p[:2], p[-1]) for p in naive.pairs({url: h for h, url in first_url.items()})}
     found = rows_of(jobs.approx_image_pairs(spark, sample_dir))

@@ -2,18 +2,23 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators import authors, entities, panels, retweets, timeline
+from postlens.operators import authors, entities, media, panels, retweets, search, timeline
 from postlens.operators.catalog import only_datasets
 from postlens.operators.flatten import flatten_posts
 from postlens.operators.parsing import check_lines
 from postlens.operators.sampling import post_id_list
+from postlens.scale.limits import SMALL_BYTES
+from postlens.scale.scratch import materialize, scratch_path, scratch_scope
 from postlens.sources.store import DatasetStore
 from postlens.sources.tables import read_table
-from tests.support.rows import rows_of
+from postlens.sources.web import recorded_fetcher
+from tests.support.rows import frame, post, rows_of, write_tables
 
 
 @pytest.fixture
@@ -82,5 +87,49 @@ def test_reading_one_dataset_skips_the_others(spark, tmp_path, explain):
     with store.replace(datasets) as commit:
         commit.write("rows", datasets)
     plan = explain(store.read("rows", dataset_id=130))
-    assert re.search(r"PartitionFilters: .*shelf#\d+L = 2", plan)
+    assert re.search(r"PartitionFilters: .*shelf#\d+L IN \(2,-1\)", plan)
     assert "EqualTo(dataset_id,130)" in plan
+
+
+def shuffles_of(column: str, plan: str) -> int:
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan))
+
+
+def test_photo_bytes_are_shuffled_once(spark, awkward_dir, posts, explain, split_plans):
+    fetch = recorded_fetcher(read_table(spark, awkward_dir, "media_responses"))
+    log = media.download_with_contents(materialize(media.photo_requests(posts)), fetch)
+    plan = explain(log)
+    assert shuffles_of("content", plan) + shuffles_of("first", plan) == 1
+
+    log = materialize(log)
+    kept = media.file_contents(log.where("rivals IS NULL"), media.successful_downloads(log))
+    kept.collect()
+    final_plan = explain(kept).partition("== Initial Plan ==")[0]
+    assert "Exchange" not in final_plan
+
+
+@pytest.fixture
+def large_archive(spark, tmp_path):
+    """An archive of 20,000 equal texts that counts as large, unlike any list of a few ids."""
+    rows = [post(n, text="common words") | {"archive_id": 10**12 + 7 * n} for n in range(20_000)]
+    spark.conf.set(SMALL_BYTES.key, 50_000)
+    yield read_table(spark, write_tables(tmp_path, archive_posts=rows), "archive_posts")
+    spark.conf.unset(SMALL_BYTES.key)
+
+
+def test_a_search_stores_about_as_many_rows_as_it_keeps(spark, large_archive):
+    columns = "request_id LONG, text STRING, requested_count LONG"
+    searches = frame(spark, columns, [(1, "common", 99)])
+    with scratch_scope(spark):
+        found = rows_of(search.collect_posts(searches, large_archive), "seq", "archive_id")
+        stored = Path(scratch_path(spark, "probe")).parent.rglob("*.parquet")
+        assert 99 <= max(pq.read_metadata(file).num_rows for file in stored) < 110
+    assert found == [(n, 10**12 + 7 * n) for n in range(99)]
+
+
+def test_rehydrating_moves_only_the_wanted_posts(spark, large_archive):
+    restored = search.rehydrate(frame(spark, "posts", [post(5)]), large_archive)
+    assert [(row.id_str, row.text) for row in restored.collect()] == [("1005", "common words")]
+    plan = restored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[archive_id.*LeftSemi", plan)
+    assert "Aggregate" not in plan
