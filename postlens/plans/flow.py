@@ -35,7 +35,7 @@ Reporter = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class Extract:
-    """A part of an input that several steps read. A run takes it from the input only once."""
+    """A part of a table that several steps read. A run takes it from an input only once."""
 
     source: str
     select: Callable[[DataFrame], DataFrame]
@@ -67,6 +67,10 @@ class Step:
     def tables(self) -> tuple[str, ...]:
         return (self.name, *self.also)
 
+    @property
+    def sources(self) -> list[str]:
+        return [need.source if isinstance(need, Extract) else need for need in self.needs]
+
 
 def table_step(name: str, operator: Callable[..., DataFrame], *needs: str | Extract) -> Step:
     """A step that saves what `operator` makes of the needed tables."""
@@ -159,7 +163,7 @@ class Flow:
             writing: dict[str, Future] = {}
             with ThreadPoolExecutor(concurrency) as pool:
                 for step in self._steps:
-                    needed = [writing[table] for table in step.needs if table in writing]
+                    needed = [writing[table] for table in step.sources if table in writing]
                     writing |= dict.fromkeys(step.tables, pool.submit(run.attempt, step, needed))
             for future in writing.values():
                 future.result()
@@ -232,6 +236,8 @@ class _Run:
 
         def read(table: str | Extract) -> DataFrame:
             if isinstance(table, Extract):
+                if table.source not in self._inputs:
+                    return table.select(read(table.source))
                 with self._extracting:
                     rows = self._extract(table)
                 return rows if all_pending else only_datasets(rows, pending)

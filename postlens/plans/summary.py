@@ -111,7 +111,7 @@ def steps_for(steps: Sequence[Step], tables: Sequence[str]) -> list[Step]:
     """The steps that write the given tables, in that order, each after the steps that it needs."""
     writer = {table: step for step in steps for table in step.tables}
     wanted = [writer[table] for table in tables if table in writer]
-    chains = ([*steps_for(steps, step.needs), step] for step in wanted)
+    chains = ([*steps_for(steps, step.sources), step] for step in wanted)
     return list(dict.fromkeys(step for chain in chains for step in chain))
 
 
