@@ -5,8 +5,9 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,13 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the modules in `postlens.jobs`, by name."""
+    """The jobs of the modules in `postlens.jobs`."""
     entries = pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")
-    modules = [importlib.import_module(entry.name) for entry in entries if not entry.ispkg]
+    return jobs_of(*(importlib.import_module(entry.name) for entry in entries if not entry.ispkg))
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
@@ -53,10 +58,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("postlens", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (offered or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -68,8 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     spark = build_session(f"postlens {job.__name__}")
     try:
