@@ -67,7 +67,8 @@ def match_terms(terms: DataFrame, archive: DataFrame) -> DataFrame:
 
 def _with_wanted_tokens(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     """The postings cut down to the tokens that some term asks for, so they are light to shuffle."""
-    kept = lookup_join(postings.drop("tokens"), wanted, ["token"], "left_semi", spread=["archive_id"])
+    bare = postings.drop("tokens")
+    kept = lookup_join(bare, wanted, ["token"], "left_semi", spread=["archive_id"])
     posts = materialize(kept.groupBy("archive_id").agg(F.collect_list("token").alias("tokens")))
     return posts.withColumn("token", F.explode("tokens"))
 

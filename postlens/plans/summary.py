@@ -91,7 +91,7 @@ def summaries_step(run_time: datetime) -> Step:
 
 def summary_steps(fetch: Fetcher, run_time: datetime, seed: int = 0) -> list[Step]:
     """All steps, for a flow whose inputs are `datasets` and `posts`. The bundle comes last."""
-    sample = partial(_quick_sample, seed=seed)
+    draw = partial(_quick_sample, seed=seed)
     results = [
         *map(with_files, ENTITY_COUNTS),
         fetch_media_step(fetch),
@@ -101,7 +101,7 @@ def summary_steps(fetch: Fetcher, run_time: datetime, seed: int = 0) -> list[Ste
         ENTITY_STORE,
         *map(with_files, RANKED_TABLES),
         with_files(summaries_step(run_time)),
-        with_files(table_step("quick_sample", sample, "datasets", "flat_posts_csv", "post_id_list")),
+        with_files(table_step("quick_sample", draw, "datasets", "flat_posts_csv", "post_id_list")),
         table_step("photo_matches", photo_matches, "match_media"),
     ]
     return [*results, Step("export_bundle", tuple(step.name for step in results), export_bundles)]
