@@ -9,7 +9,6 @@ high. Neighbouring windows mostly share theirs, so a whole run of them is a sing
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +18,21 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import (
     Batches,
-    blocks,
     bounds_of,
     lists,
     map_blocks,
     map_task,
+    packed,
     ranges,
     run_bounds,
+    whole_groups,
 )
 from postlens.llm.corpus import one_row_per_id, texts_of
 from postlens.llm.count_min import estimated_repeats
-from postlens.llm.words import MIX_A, MIX_B, Words, sequence_hashes, split_words, utf8
-
-# Blocks of text whose windows a task compares among themselves before it sends any.
-_BLOCKS_PER_ROUND = 16
+from postlens.llm.words import MIX_A, MIX_B, sequence_hashes, split_words, utf8
+from postlens.scale.limits import TILE_ROWS
+from postlens.scale.scratch import materialize
+from postlens.scale.skew import keys_over, share_out
 
 
 def remove_repeated_passages(
@@ -52,22 +52,23 @@ def remove_repeated_passages(
         raise ValueError(f"a window needs at least one word, got {window}")
     texts = one_row_per_id(texts_of(docs))
     suspects = estimated_repeats(_anchored_runs(texts, window), "anchor", cells_per_key)
-    repeats = _later_occurrences(texts.join(_by_document(suspects), "doc_id"), window)
+    excerpts = _excerpts(texts.join(_by_document(_in_groups(suspects)), "doc_id"), window)
+    repeats = _later_occurrences(excerpts, window)
     return _cut_out(texts.join(_by_document(repeats), "doc_id", "left"), window)
 
 
 def _by_document(runs: DataFrame) -> DataFrame:
-    """Gather runs, each of `length` consecutive windows from word `start` on."""
-    gathered = F.collect_list(F.struct("start", "length")).alias("runs")
+    """Gather each document's runs. A run is `length` consecutive windows from word `start` on."""
+    run = F.struct(*runs.drop("doc_id").columns)
     # A document's runs lie all over the tasks, so gathering before the shuffle would gain nothing.
-    return runs.repartition("doc_id").groupBy("doc_id").agg(gathered)
+    return runs.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
 
 
-def _windows_in_runs(runs: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Like `Words.ngrams`, for only the windows in each text's runs."""
-    owner = pc.list_parent_indices(runs).to_numpy()
-    starts, lengths = (field.to_numpy() for field in runs.flatten().flatten())
-    return np.repeat(owner, lengths), ranges(words.bounds[owner] + starts, lengths)
+def _unpack_runs(block: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The row that each of the gathered runs belongs to, and the runs' fields."""
+    runs = pa.Table.from_struct_array(block["runs"].flatten())
+    fields = {name: runs[name].to_numpy() for name in runs.column_names}
+    return pc.list_parent_indices(block["runs"]).to_numpy(), fields
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -101,66 +102,92 @@ def _anchored_runs(texts: DataFrame, window: int) -> DataFrame:
     return map_blocks(texts, find_runs, "doc_id BIGINT, start INT, length INT, anchor BIGINT")
 
 
-def _later_occurrences(suspects: DataFrame, window: int) -> DataFrame:
+def _in_groups(runs: DataFrame) -> DataFrame:
+    """Put the runs of an anchor into one `group`, or into several (`divided`) if they are many."""
+    runs = materialize(runs)
+    crowded = keys_over(runs, ["anchor"], TILE_ROWS.of(runs))
+    if crowded is None:
+        sized = runs.withColumn("shards", F.lit(1))
+    else:
+        sized = runs.join(crowded, "anchor", "left").fillna(1, "shards")
+    group = "xxhash64(anchor, pmod(xxhash64(doc_id), shards)) AS group"
+    return sized.selectExpr("doc_id", "start", "length", group, "shards > 1 AS divided")
+
+
+def _excerpts(texts: DataFrame, window: int) -> DataFrame:
+    """Each run with the text that its windows cover."""
+
+    def excerpt(block: pa.RecordBatch) -> dict:
+        words, (owner, runs) = split_words(utf8(block["text"])), _unpack_runs(block)
+        first_word = words.bounds[owner] + runs["start"]
+        starts = words.starts[first_word]
+        sizes = words.ends[first_word + runs["length"] + window - 2] - starts
+        text = packed(words.data[ranges(starts, sizes)], bounds_of(sizes))
+        return {"doc_id": block["doc_id"].take(owner), **runs, "text": text}
+
+    columns = "doc_id BIGINT, start INT, group BIGINT, divided BOOLEAN, text BINARY"
+    return map_blocks(texts, excerpt, columns)
+
+
+def _later_occurrences(excerpts: DataFrame, window: int) -> DataFrame:
     """The runs of suspect windows that also occur in a document with a smaller id.
 
-    A task settles a window itself if it holds such a document, and sends only its earliest
-    occurrences to be grouped. A passage that most documents share therefore makes no hot group.
+    Equal windows meet in their anchor's group, which settles them. Each group of a divided anchor
+    passes on only its earliest occurrences, so a passage in most documents makes no hot key.
     """
 
-    def fingerprints(block: pa.RecordBatch) -> np.ndarray:
-        words = split_words(utf8(block["text"]))
-        hashes = words.hashes()
-        owner, first_word = _windows_in_runs(block["runs"], words)
-        halves = [sequence_hashes(hashes, first_word, window, base) for base in (MIX_A, MIX_B)]
-        place = [block["doc_id"].to_numpy()[owner], first_word - words.bounds[owner]]
-        return np.array([*place, *(half.view(np.int64) for half in halves)])
-
     def settle(batches: Batches) -> Iterator[dict]:
-        found = map(fingerprints, blocks(batches))
-        while gathered := list(islice(found, _BLOCKS_PER_ROUND)):
-            yield from _settle_locally(*np.hstack(gathered))
+        for groups in whole_groups(batches, ["group"]):
+            yield from _settle(groups, window)
 
+    grouped = share_out(excerpts, ["group"]).sortWithinPartitions("group")
     columns = "doc_id BIGINT, start INT, length INT, high BIGINT, low BIGINT, settled BOOLEAN"
-    same_words = Window.partitionBy("high", "low", F.when(F.col("settled"), F.col("doc_id")))
+    rivals = Window.partitionBy("high", "low", F.when(F.col("settled"), F.col("doc_id")))
     return (
-        map_task(suspects, settle, columns)
-        .withColumn("first_holder", F.min("doc_id").over(same_words))
+        map_task(grouped, settle, columns)
+        .withColumn("first_holder", F.min("doc_id").over(rivals))
         .where("settled OR doc_id > first_holder")
+        .select("doc_id", "start", "length")
     )
 
 
-def _settle_locally(
-    doc_id: np.ndarray, start: np.ndarray, high: np.ndarray, low: np.ndarray
-) -> Iterator[dict]:
-    """The runs of windows that these rows alone show to be repeats, then each other window."""
-    order = np.argsort(high)
-    groups = run_bounds(high[order], low[order])
+def _settle(excerpts: pa.RecordBatch, window: int) -> Iterator[dict]:
+    """The runs that these excerpts alone show to be repeats, then the windows that remain open."""
+    words = split_words(utf8(excerpts["text"]))
+    hashes, (owner, first_word) = words.hashes(), words.ngrams(window)
+    high, low = (sequence_hashes(hashes, first_word, window, base) for base in (MIX_A, MIX_B))
+    doc_id = excerpts["doc_id"].to_numpy()[owner]
+    start = excerpts["start"].to_numpy()[owner] + first_word - words.bounds[owner]
+
+    order = np.lexsort((low, high))
+    equal = run_bounds(high[order], low[order])
     first_holder = np.empty_like(doc_id)
-    first_holder[order] = np.minimum.reduceat(doc_id[order], groups[:-1]).repeat(np.diff(groups))
+    first_holder[order] = np.minimum.reduceat(doc_id[order], equal[:-1]).repeat(np.diff(equal))
 
     def runs(heads: np.ndarray, lengths: np.ndarray, settled: bool) -> dict:
         return {
             "doc_id": doc_id[heads],
             "start": start[heads],
             "length": lengths,
-            "high": high[heads],
-            "low": low[heads],
+            "high": high[heads].view(np.int64),
+            "low": low[heads].view(np.int64),
             "settled": np.full(len(heads), settled),
         }
 
-    later, earliest = np.flatnonzero(doc_id > first_holder), np.flatnonzero(doc_id == first_holder)
+    later = np.flatnonzero(doc_id > first_holder)
     bounds = run_bounds(doc_id[later], start[later] - np.arange(len(later)))
     yield runs(later[bounds[:-1]], np.diff(bounds), settled=True)
-    yield runs(earliest, np.ones_like(earliest), settled=False)
+    divided = excerpts["divided"].to_numpy(zero_copy_only=False)[owner]
+    still_open = np.flatnonzero((doc_id == first_holder) & divided)
+    yield runs(still_open, np.ones_like(still_open), settled=False)
 
 
 def _cut_out(texts: DataFrame, window: int) -> DataFrame:
     def cut(block: pa.RecordBatch) -> dict:
-        words = split_words(utf8(block["text"]))
-        _, first_word = _windows_in_runs(block["runs"], words)
+        words, (owner, runs) = split_words(utf8(block["text"])), _unpack_runs(block)
+        first_word = words.bounds[owner] + runs["start"]
         reach = np.zeros(len(words.starts), np.int64)
-        reach[first_word] = first_word + window
+        reach[first_word] = first_word + runs["length"] + window - 1
         kept = np.maximum.accumulate(reach) <= np.arange(len(reach))
         bounds = bounds_of(kept)[words.bounds]
         return {

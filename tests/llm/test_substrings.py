@@ -48,7 +48,7 @@ def test_texts_of_very_few_different_words(spark, split_plans, window):
 
 def test_odd_rows(spark):
     long = prose(1, 100_000)
-    texts = {1: "", 2: "", 3: " \n", 4: long, 5: f"{long[-999:]} end", 6: "la " * 999, 7: "la " * 50}
+    texts = {1: "", 2: "", 3: " \n", 4: long, 5: f"{long[-999:]} end", 6: "a " * 999, 7: "a " * 50}
     rows = [*{**texts, 2: None}.items(), (4, long), (None, long)]
     found = remove_repeated_passages(documents(spark, rows))
     assert rows_of(found) == list(by_remembering_every_window(texts, 50))
