@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from postlens.functions.urls import url_domain
 from postlens.llm.batches import map_blocks
 from postlens.llm.markup import Outline, Region, outline
+from postlens.scale.limits import TILE_ROWS
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import lookup_join
+from postlens.scale.skew import can_broadcast, in_every_shard, keys_over, lookup_join, with_shard
 
 # Outside an article, a block with this share of its text in links is a menu entry.
 _MENU_LINK_SHARE = 0.8
@@ -73,8 +74,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         texts = [_main_text(outline(page), set(template or ())) for page, template in rows]
         return {"page_id": block["page_id"], "url": block["url"], "text": texts}
 
-    with_template = lookup_join(_with_host(pages), templates, ["host"], "left", spread=["page_id"])
-    return map_blocks(with_template, extract, "page_id BIGINT, url STRING, text STRING", by="html")
+    pages, templates = _with_host(pages), materialize(templates)
+    if can_broadcast(templates):
+        pages = pages.join(F.broadcast(templates), "host", "left")
+    else:
+        # Parsing is slow, so a host is split long before its rows would be too many to join.
+        hot = keys_over(pages, ["host"], TILE_ROWS.of(pages))
+        shards = with_shard(pages, ["host"], hot, ["page_id"])
+        pages = shards.join(in_every_shard(templates, ["host"], hot), ["host", "shard"], "left")
+    return map_blocks(pages, extract, "page_id BIGINT, url STRING, text STRING", by="html")
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
