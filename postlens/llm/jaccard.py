@@ -36,7 +36,7 @@ from postlens.operators.components import connected_components
 from postlens.scale.limits import TILE_ROWS
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import component_roots
-from postlens.scale.skew import broadcast_if_small, salted_join, share_out
+from postlens.scale.skew import broadcast_if_small, in_tiles, salted_join, share_out
 
 _BUCKET = ["band", "bucket"]
 _TILE = ["bucket", "band", "tile_row", "tile_column"]
@@ -159,14 +159,8 @@ def _tiles(sets: DataFrame, test: MinHashTest) -> DataFrame:
         F.count("*").alias("members"), F.ceil(load).alias("sides")
     )
     shared = materialize(buckets.where("members > 1").drop("members"))
-    placed = salted_join(entries, shared, ["bucket", "band"], spread=["doc_id"]).select(
-        "doc_id",
-        *_BUCKET,
-        F.pmod(F.xxhash64("doc_id"), "sides").alias("side"),
-        F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"),
-    )
-    tile = {"tile_row": F.least("side", "other"), "tile_column": F.greatest("side", "other")}
-    return placed.withColumns(tile).drop("other").join(sets, "doc_id")
+    members = salted_join(entries.drop("size"), shared, ["bucket", "band"], spread=["doc_id"])
+    return in_tiles(members, "doc_id").join(sets, "doc_id")
 
 
 def _in_tile_order(members: DataFrame) -> DataFrame:
