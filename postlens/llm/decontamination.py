@@ -29,9 +29,11 @@ _BITMAP_BITS = 32_768
 class LeakRule:
     """What makes a seed rare and an alignment a leak.
 
-    A seed is `seed_words` words long. It is rare if at most `rare_share` of all documents, or
-    `rare_documents` of them, hold it. The rarer half of an item's seeds always counts as rare, so
-    an item is not lost by having leaked very often. Two seeds of an item start an alignment.
+    A seed is `seed_words` words long. Its commonness is the number of different surroundings that
+    it has in the whole corpus, times the items that hold it. So copies of a passage count once, and
+    an item is not lost by having leaked very often. A seed is rare up to a commonness of
+    `rare_share` of all documents or of `rare_count`, and so is the rarer half of any item's seeds.
+    Two rare seeds of an item start an alignment.
 
     An alignment is worth one word for each equal word, less half a word for each edit. It is a
     leak from `min_share` of the item's length, but never below `min_words` (or the whole of a
@@ -40,7 +42,7 @@ class LeakRule:
 
     seed_words: int = 3
     rare_share: float = 1e-4
-    rare_documents: int = 20
+    rare_count: int = 20
     min_share: float = 0.5
     min_words: int = 8
     sure_words: int = 13
@@ -84,7 +86,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     seeds = _ngrams(items, rule.seed_words).selectExpr("doc_id AS item_id", "seed")
     seeds = materialize(seeds.distinct())
     hits = materialize(_ngrams(texts, rule.seed_words, _seed_filter(seeds)))
-    limit = max(rule.rare_documents, rule.rare_share * texts.count())
+    limit = max(rule.rare_count, rule.rare_share * texts.count())
 
     seeded = (
         lookup_join(hits, _rare_seeds(seeds, hits, limit), ["seed"], spread=["doc_id"])
@@ -107,23 +109,31 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _ngrams(texts: DataFrame, n: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(doc_id, seed, place) for each run of `n` words, or for those in the bit set `wanted`."""
+    """(doc_id, seed, place, context) for each run of `n` words, or those in the bit set `wanted`.
+
+    `context` is a hash of the run together with the word on either side.
+    """
     everything = np.array([0xFF], np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(everything if wanted is None else wanted)
 
     def hash_block(block: pa.RecordBatch) -> dict:
         words = split_words(folded(block["text"]))
         owner, first_word = words.ngrams(n)
-        seeds = sequence_hashes(words.hashes(), first_word, n).view(np.int64)
+        hashes = words.hashes()
+        seeds = sequence_hashes(hashes, first_word, n).view(np.int64)
         bit = seeds & (8 * len(shared.value) - 1)
         passed = np.flatnonzero((shared.value[bit >> 3] >> (bit & 7)) & 1)
+        owner, first_word = owner[passed], first_word[passed]
+        start = np.maximum(first_word - 1, words.bounds[owner])
+        end = np.minimum(first_word + n + 1, words.bounds[owner + 1])
         return {
-            "doc_id": block["doc_id"].take(owner[passed]),
+            "doc_id": block["doc_id"].take(owner),
             "seed": seeds[passed],
-            "place": first_word[passed] - words.bounds[owner[passed]],
+            "place": first_word - words.bounds[owner],
+            "context": sequence_hashes(hashes, start, end - start).view(np.int64),
         }
 
-    return map_blocks(texts, hash_block, "doc_id BIGINT, seed BIGINT, place INT")
+    return map_blocks(texts, hash_block, "doc_id BIGINT, seed BIGINT, place INT, context BIGINT")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -139,13 +149,15 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _rare_seeds(seeds: DataFrame, hits: DataFrame, limit: float) -> DataFrame:
-    """(seed, item_id, seeds_needed), by the number of all documents that hold each seed."""
-    holders = hits.groupBy("seed").agg(F.count_distinct("doc_id").alias("holders"))
-    counted = lookup_join(seeds, holders, ["seed"], "left", spread=["item_id"]).fillna(0, "holders")
+    """(seed, item_id, seeds_needed) for the seeds that are rare by `LeakRule`."""
+    contexts = hits.groupBy("seed").agg(F.count_distinct("context").alias("contexts"))
+    counts = seeds.groupBy("seed").count().join(contexts, "seed", "left")
+    commonness = counts.selectExpr("seed", "count * zeroifnull(contexts) AS commonness")
     item = Window.partitionBy("item_id")
     return (
-        counted.withColumn("typical", F.percentile("holders", 0.5).over(item))
-        .where(F.col("holders") <= F.greatest("typical", F.lit(limit)))
+        lookup_join(seeds, materialize(commonness), ["seed"], spread=["item_id"])
+        .withColumn("typical", F.percentile("commonness", 0.5).over(item))
+        .where(F.col("commonness") <= F.greatest("typical", F.lit(limit)))
         .select("seed", "item_id", F.least(F.count("*").over(item), F.lit(2)).alias("seeds_needed"))
     )
 

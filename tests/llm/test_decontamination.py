@@ -59,10 +59,17 @@ def test_an_item_that_leaked_everywhere_is_found_and_a_common_phrase_is_not(spar
     assert rows_of(found) == [(n, 0, 1.0, 9, 35) for n in range(1, 200, 2)]
 
 
+def test_a_much_edited_copy_is_found_however_often_it_was_copied_in_turn(spark):
+    words = prose(1, 40).split()
+    copy = " ".join("other" if place % 5 == 4 else word for place, word in enumerate(words))
+    docs = documents(spark, [(n, f"{prose(n, 9)} {copy}") for n in range(10, 110)])
+    assert find_leaks(docs, benchmark(spark, [(1, " ".join(words))])).count() == 100
+
+
 def test_odd_rows(spark):
     item = "Wie groß ist die Straße, die nach Süden führt?"
     shouted = f"{prose(1, 120_000)} {item.upper().replace(' ', '!! ')}"
-    docs = documents(spark, [(1, None), (2, ""), (None, item), (3, shouted), (3, shouted), (4, "a")])
+    docs = documents(spark, [(1, None), (2, ""), (None, item), *2 * [(3, shouted)], (4, "a")])
     items = benchmark(spark, [(9, item), (8, item), (8, item), (7, None), (6, "a"), (None, item)])
     clean = [(doc_id, False, 0, None, 0.0) for doc_id in (1, 2, 3, 4)]
     assert rows_of(flag_contaminated(docs, items)) == [*clean[:2], (3, True, 2, 8, 1.0), clean[3]]
