@@ -14,6 +14,7 @@ from postlens.llm.pii import find_personal_data, fit_span_model
 from postlens.llm.pii_rules import RULE_KINDS
 from postlens.llm.substrings import remove_repeated_passages
 from postlens.llm.templates import extract_main_text, site_templates
+from postlens.llm.warc import archive_files, convert_arcs
 
 # What two of the jobs compute, stated plainly as DuckDB SQL. The tests compare the jobs with it.
 EXACT_COPIES_SQL = r"""
@@ -79,6 +80,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def convert_crawl(spark: SparkSession, arc_dir: str, output_dir: str) -> DataFrame:
+    """Convert all ARC files below a folder to WARC files in a new one, and list them."""
+    return convert_arcs(archive_files(spark, arc_dir, "*.{arc,arc.gz}"), output_dir)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every page's article, without its site's template and other furniture."""
     pages = read_corpus(spark, data_dir, "pages")

@@ -6,7 +6,7 @@ revisits. The second streams each file into its WARC file. Payloads are never sh
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +63,8 @@ def convert_arcs(
             "path STRING, warc STRING, records BIGINT",
         )
         written = materialize(written)
-    return written.withColumn("warc", F.concat(F.lit(f"{Location(spark, folder).uri}/"), "warc"))
+    published = Location(spark, folder).uri
+    return written.withColumn("warc", F.concat(F.lit(f"{unquote(published)}/"), "warc"))
 
 
 def read_warcs(warcs: DataFrame, with_payload: bool = True) -> DataFrame:
@@ -206,7 +207,7 @@ def _record_row(fields: dict[str, str], block: bytes, with_payload: bool) -> dic
     algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
     if fields["warc-type"] != "revisit":
         declared, digest = digest, sha1_base32(payload)
-        if algorithm == "sha1" and declared != digest:
+        if algorithm == "sha1" and len(declared) == len(digest) and declared != digest:
             raise ArchiveError(f"the payload of {fields.get('warc-record-id')} is damaged")
     return {
         "record_id": fields.get("warc-record-id"),

@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from postlens.cli import jobs_of, main
+from postlens.llm import jobs
 from postlens.llm.warc import archive_files, convert_arcs, read_warcs
 from tests.llm.support import with_clashing_columns
 from tests.support.rows import frame, rows_of
@@ -38,8 +40,8 @@ def convert(spark, tmp_path):
             (source / name).write_bytes(content)
         listed = archive_files(spark, str(source))
         paths = listed.union(listed).union(frame(spark, "path STRING", [(None,)]))
-        convert_arcs(with_clashing_columns(paths), str(target), **options)
-        return read_warcs(archive_files(spark, str(target)))
+        written = convert_arcs(with_clashing_columns(paths), str(target), **options)
+        return read_warcs(written.selectExpr("warc AS path"))
 
     return run
 
@@ -70,6 +72,15 @@ def test_later_captures_revisit_the_earliest(convert, plan):
     assert len({record.record_id for record in records}) == 100
 
 
+def test_the_command_line_converts_only_archives(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/notes.txt").write_text("no archive")
+    (tmp_path / "in/a.arc").write_bytes(arc(1, [("http://a.example/", "20010101000000", HEAD)]))
+    main(["convert_crawl", f"{tmp_path}/in", "--output-dir", f"{tmp_path}/out"], jobs_of(jobs))
+    records = read_warcs(archive_files(spark, f"{tmp_path}/out"))
+    assert rows_of(records, "url") == [("http://a.example/",)]
+
+
 def test_small_payloads_can_be_kept_in_full(convert):
     captures = [("http://a.example/", "20010101000000", HEAD + p) for p in 2 * [b"", b"long"]]
     records = convert({"a.arc": arc(1, captures)}, min_revisit_bytes=1)
