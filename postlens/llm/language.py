@@ -37,21 +37,24 @@ def fit_dictionaries(
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), excerpt_chars)
-    excerpts = usable.groupBy("lang", draw.alias("draw"), excerpt.alias("excerpt")).count()
-    samples = (
-        top_k(excerpts, ["lang"], ["draw", "excerpt"], sample_rows)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "excerpt")))["excerpt"].alias("sample"))
-        .join(excerpts.groupBy("lang").agg(F.sum("count").alias("rows")), "lang")
-        .orderBy(F.desc("rows"), "lang")
-        .take(MAX_LANGUAGES + 1)
-    )
-    if len(samples) > MAX_LANGUAGES:
+    usable = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"), F.count_distinct("draw"))
+    languages = sizes.orderBy(F.desc("rows"), "lang").take(MAX_LANGUAGES + 1)
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    return {row.lang: b"".join(_plain(pa.array(row.sample))) for row in samples}
+    if not languages:
+        return {}
+
+    # Draws are uniform, so only the lowest share of a language's can be among its least.
+    shares = [(2 * sample_rows + 100) / texts for _, _, texts in languages]
+    share = F.map_from_arrays(F.lit([row.lang for row in languages]), F.lit(shares))[F.col("lang")]
+    start = F.col("draw") % F.greatest(F.length("text") - excerpt_chars, F.lit(1)) + 1
+    excerpt = F.substring("text", start.cast("int"), excerpt_chars).alias("excerpt")
+    hopeful = usable.where(F.col("draw") < share * 2.0**63).select("lang", "draw", excerpt)
+    sample = top_k(hopeful.distinct(), ["lang"], ["draw", "excerpt"], sample_rows)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "excerpt")))["excerpt"]
+    excerpts = dict(sample.groupBy("lang").agg(in_order).collect())
+    return {row.lang: b"".join(_plain(pa.array(excerpts[row.lang]))) for row in languages}
 
 
 def identify_languages(
