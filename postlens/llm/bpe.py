@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.filesystem import Location
-from postlens.llm.batches import Batches, blocks, bounds_of, lists, map_task, unpacked
+from postlens.llm.batches import Batches, blocks, bounds_of, lists, map_task, packed, unpacked
 from postlens.llm.corpus import texts_of
 from postlens.llm.prefix_bpe import PrefixEncoder
 
@@ -22,6 +22,7 @@ Ranks = dict[bytes, int]
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
+_ENCODED_AT_ONCE = 2**23
 
 # A piece always ends between a visible character and a space, whatever stands around the two.
 _PIECE_END = re.compile(rb"[!-~] ")
@@ -103,7 +104,9 @@ def apply_edits(edits: DataFrame, ranks: Ranks) -> DataFrame:
         encoder, decoder = PrefixEncoder(shared.value), _Decoder(shared.value)
         for block in blocks(batches, by="ids"):
             changes = block.drop_columns("doc_id").to_pylist()
-            edited = [_edit(encoder, decoder, **change) for change in changes]
+            heads, middles, tails = zip(*(_around_edit(decoder, **change) for change in changes))
+            encoded = lists(*unpacked(encoder.encode(pa.array(middles)), np.int32)).to_pylist()
+            edited = [head + middle + tail for head, middle, tail in zip(heads, encoded, tails)]
             yield {"doc_id": block["doc_id"], "ids": edited}
 
     ids, replacement = "coalesce(ids, array()) AS ids", "coalesce(replacement, '') AS replacement"
@@ -112,10 +115,29 @@ def apply_edits(edits: DataFrame, ranks: Ranks) -> DataFrame:
 
 
 def _encode(batches: Batches, ranks: Ranks) -> Iterator[dict]:
+    """Encode each distinct stretch of a block once, and put the texts together from those."""
     encoder = PrefixEncoder(ranks)
-    for block in blocks(batches):
-        encoded = pa.array(encoder.encode(block["text"].to_pylist()))
-        yield {"doc_id": block["doc_id"], "ids": lists(*unpacked(encoded, np.int32))}
+    for block in blocks(batches, size=_ENCODED_AT_ONCE):
+        stretches, bounds = _stretches(block["text"])
+        distinct = stretches.dictionary_encode()
+        encoded = encoder.encode(distinct.dictionary)
+        ids, starts = unpacked(encoded.take(distinct.indices), np.int32)
+        yield {"doc_id": block["doc_id"], "ids": lists(ids, starts[bounds])}
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where a piece surely ends, and where each text starts among the stretches.
+
+    That is at every `_PIECE_END`, and between an ASCII letter and any other ASCII character.
+    """
+    data, text_starts = unpacked(texts, np.uint8)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[:-1] >= ord("!")) & (data[:-1] <= ord("~")) & (data[1:] == ord(" "))
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return packed(data, cuts).cast(pa.string()), np.searchsorted(cuts, text_starts)
 
 
 class _Decoder:
@@ -134,14 +156,10 @@ class _Decoder:
         return pc.binary_join(lists(tokens, bounds), b"")
 
 
-def _edit(
-    encoder: PrefixEncoder,
-    decoder: _Decoder,
-    ids: list[int],
-    start: int | None,
-    end: int | None,
-    replacement: str,
-) -> list[int]:
+def _around_edit(
+    decoder: _Decoder, ids: list[int], start: int | None, end: int | None, replacement: str
+) -> tuple[list[int], str, list[int]]:
+    """The ids that an edit leaves alone on either side, and the new text between them."""
     values, token_starts = unpacked(decoder.tokens(np.array(ids, np.int32)), np.uint8)
     data = values.tobytes()
     text = data.decode()
@@ -149,6 +167,6 @@ def _edit(
     high = max(low, high)
     before, after = _LAST_PIECE_END.match(data, 0, low), _PIECE_END.search(data, high)
     left, right = before.end() - 1 if before else 0, after.end() - 1 if after else len(data)
-    (middle,) = encoder.encode([data[left:low].decode() + replacement + data[high:right].decode()])
+    middle = data[left:low].decode() + replacement + data[high:right].decode()
     first, last = np.searchsorted(token_starts, [left, right])
-    return ids[:first] + np.frombuffer(middle, np.int32).tolist() + ids[last:]
+    return ids[:first], middle, ids[last:]

@@ -7,20 +7,25 @@ last tokens encodes every prefix, and stays true whatever is appended or changed
 """
 
 import math
-from array import array
-from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import pairwise
-from os.path import commonprefix
 
-import ahocorasick
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from postlens.llm.batches import bounds_of, packed, unpacked
+
 # Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Most texts that reach the encoder are a single piece of this kind, and need no cutting.
+_ONE_WORD = r"^ ?\p{L}+$"
 
-_REMEMBERED_PIECES = 300_000
-_REMEMBERED_PAIRS = 200_000
+# So many bytes of all pieces are worked through together. A longer piece has its rest appended.
+_COMMON_BYTES = 48
+_REMEMBERED_PAIRS = 500_000
 
 
 class PrefixEncoder:
@@ -29,54 +34,87 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._finder = ahocorasick.Automaton()
+        # One more id, without any bytes, is the last token of the empty prefix.
+        self._nothing = max(ranks.values()) + 1
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = [by_id.get(rank, b"") for rank in range(self._nothing + 1)]
+        self._lengths = np.array([len(token) for token in self._tokens])
+
+        # Each ending of a token has a number, found by its first byte and the number of its rest.
+        endings = {b"": 0}
         for token in ranks:
-            self._finder.add_word(token.decode("latin-1"), token)
-        self._finder.make_automaton()
-        self._longest = max(map(len, ranks))
-        self._pieces: dict[str, bytes] = {}
+            for start in range(len(token)):
+                endings.setdefault(token[start:], len(endings))
+        keys = [256 * endings[ending[1:]] + ending[0] if ending else -1 for ending in endings]
+        self._endings = pd.Index(keys)
+        self._ending_ids = np.array([ranks.get(ending, -1) for ending in endings])
+
         self._halves = lru_cache(None)(self._find_halves)
         self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._check_neighbours)
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as packed 32-bit integers."""
-        if len(self._pieces) > _REMEMBERED_PIECES:
-            self._pieces.clear()
-        split = [self._split(text) for text in texts]
-        self._learn(set().union(*split).difference(self._pieces))
-        return [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
-
-    def extend(self, table: list[bytes], data: bytes) -> None:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as `packed` 32-bit integers."""
+        rows = zip(np.asarray(texts), np.asarray(pc.match_substring_regex(texts, _ONE_WORD)))
+        split = [(text,) if is_word else self._split(text) for text, is_word in rows]
+        pieces = pa.array(split, pa.list_(pa.binary()))
+        distinct = pieces.flatten().dictionary_encode()
+        encoded = self._encode_pieces(distinct.dictionary).take(distinct.indices)
+        ids, starts = unpacked(encoded, np.int32)
+        return packed(ids, starts[pieces.offsets.to_numpy()])
+
+    def extend(self, table: list[int], data: bytes) -> None:
         """Complete `table`, in which entry i is the last token of `data[: i + 1]`.
 
         After an append the old table is still right. After an edit it is right up to the edit.
         """
-        known, can_follow = len(table), self._can_follow
-        for end, token in self._finder.iter(data.decode("latin-1"), max(known - self._longest, 0)):
-            if end == known:
-                before = end - len(token)
-                if can_follow(table[before] if before >= 0 else b"", token):
+        for end in range(len(table) + 1, len(data) + 1):
+            for start in reversed(range(end)):
+                before = table[start - 1] if start else self._nothing
+                token = self._ranks.get(data[start:end])
+                if token is not None and self._can_follow(before << 32 | token):
                     table.append(token)
-                    known += 1
-
-    def read_ids(self, table: Sequence[bytes]) -> list[int]:
-        """The encoding of the bytes that `table` covers."""
-        ids, end = [], len(table)
-        while end:
-            token = table[end - 1]
-            ids.append(self._ranks[token])
-            end -= len(token)
-        return ids[::-1]
-
-    def _learn(self, pieces: Iterable[str]) -> None:
-        """Encode new pieces in sorted order, each as an edit of the end of the one before."""
-        table, previous = [], b""
-        for piece in sorted(pieces):
-            data = piece.encode()
-            del table[len(commonprefix([previous, data])) :]
-            self.extend(table, data)
-            ids = [self._ranks[data]] if data in self._ranks else self.read_ids(table)
-            self._pieces[piece], previous = array("i", ids).tobytes(), data
+                    break
+
+    def read_ids(self, tables: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The encoding that each table holds, found by walking back from its end."""
+        ends_token = np.zeros(len(tables), bool)
+        starts, places = bounds[:-1], bounds[1:] - 1
+        while len(places):
+            ends_token[places] = True
+            places = places - self._lengths[tables[places]]
+            starts, places = starts[places >= starts], places[places >= starts]
+        return packed(tables[ends_token].astype(np.int32), bounds_of(ends_token)[bounds])
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        data, bounds = unpacked(pieces, np.uint8)
+        tables = np.zeros(len(data), np.int64)
+        starts, ends = bounds[:-1], bounds[1:]
+        for size in range(1, _COMMON_BYTES + 1):
+            self._fill_in(tables, data, starts + size - 1, size)
+            starts, ends = starts[ends - starts > size], ends[ends - starts > size]
+        for start, end in zip(starts, ends):
+            table = tables[start : start + _COMMON_BYTES].tolist()
+            self.extend(table, data[start:end].tobytes())
+            tables[start:end] = table
+
+        # A piece that is a token is that token, even if no merges lead to it.
+        whole = pc.index_in(pieces, pa.array(self._tokens)).fill_null(-1).to_numpy()
+        tables[bounds[1:][whole >= 0] - 1] = whole[whole >= 0]
+        return self.read_ids(tables, bounds)
+
+    def _fill_in(self, tables: np.ndarray, data: np.ndarray, places: np.ndarray, size: int) -> None:
+        """One step of `extend` for many prefixes of `size` bytes, which end at `places`."""
+        endings, length = np.zeros_like(places), 0
+        while len(places):
+            endings = self._endings.get_indexer(256 * endings + data[places - length])
+            length += 1
+            tokens = self._ending_ids[endings]
+            fits = tokens >= 0
+            before = tables[places[fits] - length] if length < size else self._nothing
+            numbers, pairs = pd.factorize(before << 32 | tokens[fits])
+            fits[fits] = np.fromiter(map(self._can_follow, pairs.tolist()), bool)[numbers]
+            tables[places[fits]] = tokens[fits]
+            places, endings = places[~fits], endings[~fits]
 
     def _find_halves(self, token: bytes) -> list[bytes] | None:
         """The two tokens whose merge completes `token`; None if merging never arrives at it."""
@@ -89,12 +127,13 @@ class PrefixEncoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _check_neighbours(self, left: bytes, right: bytes) -> bool:
-        """Whether the bytes of two tokens encode as those two. `left` is empty at the start.
+    def _check_neighbours(self, pair: int) -> bool:
+        """Whether two tokens, whose ids are the halves of `pair`, are the encoding of their bytes.
 
         Their merges are undone, latest first. At no time may the two parts that touch have been
         able to merge before the merge that took one of them away.
         """
+        left, right = self._tokens[pair >> 32], self._tokens[pair & 0xFFFFFFFF]
         if self._halves(right) is None:
             return False
         ranks, deadline = self._ranks, math.inf

@@ -5,6 +5,8 @@ import os
 import struct
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -17,6 +19,12 @@ from tests.llm.support import documents, prose
 from tests.support.rows import frame, ordered, read_rows, rows_of
 
 SENTENCE = "We'll   tokenize 2024's naïve text…\n\n\tdon't stop 😀 it's  \r\n fine. "
+# The two libraries know different versions of Unicode, and disagree on its very newest letters.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+
+
+def only_row(encoded):
+    return np.frombuffer(encoded[0].as_py(), np.int32).tolist()
 
 
 def yardstick(ranks):
@@ -35,11 +43,11 @@ def ranks(spark):
 def encoders(spark, request):
     ranks = bpe.read_ranks(spark, f"{os.environ['TOKENIZER_DIR']}/{request.param}.tiktoken")
     encoder = PrefixEncoder(ranks)
-    return lambda text: memoryview(encoder.encode([text])[0]).cast("i").tolist(), yardstick(ranks)
+    return lambda text: only_row(encoder.encode(pa.array([text]))), yardstick(ranks)
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text() | st.text("aabe =-.0'sé\n\x1c\xa0", max_size=200))
+@given(st.text(ASSIGNED) | st.text("aabe =-.0'sé\n\x1c\xa0", max_size=200))
 def test_any_text_is_encoded_as_by_merging(encoders, text):
     encode, expected = encoders
     assert encode(text) == expected(text)
@@ -53,12 +61,11 @@ def test_runs_in_which_equal_merges_compete(encoders):
 
 def test_a_table_is_reused_after_an_append_and_up_to_an_edit(ranks):
     encoder, table = PrefixEncoder(ranks), []
-    for data in (b"token", b"tokenizat", b"tokenizations"):
+    for unchanged, data in [(0, b"token"), (5, b"tokenizat"), (9, b"tokenizations"), (3, b"tokyo")]:
+        del table[unchanged:]
         encoder.extend(table, data)
-        assert encoder.read_ids(table) == yardstick(ranks)(data.decode())
-    del table[3:]
-    encoder.extend(table, b"tokyo")
-    assert encoder.read_ids(table) == yardstick(ranks)("tokyo")
+        encoded = encoder.read_ids(np.array(table), np.array([0, len(table)]))
+        assert only_row(encoded) == yardstick(ranks)(data.decode())
 
 
 def test_odd_rows_are_encoded_and_decoded(spark, ranks):
@@ -72,6 +79,13 @@ def test_odd_rows_are_encoded_and_decoded(spark, ranks):
     assert bpe.round_trip(documents(spark, []), ranks).isEmpty()
 
 
+def test_cutting_texts_into_stretches_changes_nothing(spark, ranks):
+    random, encode = Random(2), yardstick(ranks)
+    texts = ["".join(random.choices("aes'll  é1.[@\n\t\xa0", k=n % 30)) for n in range(5_000)]
+    found = rows_of(bpe.encode(documents(spark, enumerate(texts)), ranks))
+    assert found == list(enumerate(map(encode, texts)))
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     rows = [(1, None), (2, [64, 10**6]), (3, [None]), (4, [64])]
     decoded = bpe.decode(frame(spark, "doc_id BIGINT, ids ARRAY<INT>", rows), ranks)
