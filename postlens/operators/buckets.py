@@ -90,9 +90,9 @@ class Buckets:
         return pa.table(labels | {f"{name}_mask": word for name, word in zip(HASHES, masks.T)})
 
     def _count_crowds(self) -> DataFrame | None:
-        """The crowded buckets, each with its `size` and one member `drawn` at random."""
-        drawn = F.min_by(F.struct(*HASHES), F.xxhash64(*HASHES)).alias("drawn")
-        counted = self.members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), drawn)
+        """The crowded buckets, each with the hashes of one member drawn at random."""
+        drawn = [F.min_by(name, F.xxhash64(*HASHES)).alias(f"drawn_{name}") for name in HASHES]
+        counted = self.members.groupBy(*_BUCKET).agg(F.count("*").alias("size"), *drawn)
         crowds = materialize(counted.where(F.col("size") > min(_CROWD, self._tile)))
         return None if crowds.isEmpty() else skew.broadcast_if_small(crowds)
 
@@ -124,7 +124,7 @@ class Buckets:
         """The other `members`, stored, with whether each `is_near` its bucket's drawn member."""
         if self._crowds is None:
             return None
-        bits = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"drawn.{name}"))) for name in HASHES)
+        bits = (F.bit_count(F.col(name).bitwiseXOR(F.col(f"drawn_{name}"))) for name in HASHES)
         is_near = (sum(bits) <= self._matching.max_distance).alias("is_near")
         beside = self.members.join(self._crowds, _BUCKET)
         return materialize(beside.select(*self.members.columns, is_near))
