@@ -7,7 +7,6 @@ the rest, so rare words and junk get their own probabilities instead of sharing
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +28,7 @@ from postlens.llm.batches import (
     unpacked,
 )
 from postlens.llm.corpus import texts_of
+from postlens.llm.word_counts import count_words, most_frequent, unpack_counts
 from postlens.llm.words import SPACE, Words, split_words, utf8
 from postlens.scale.scratch import materialize
 
@@ -36,8 +36,9 @@ from postlens.scale.scratch import materialize
 _FIRST_BYTE_TOKEN = network.EDGE_TOKEN + 1
 _FIRST_WORD_TOKEN = _FIRST_BYTE_TOKEN + 256
 _TOKEN = np.uint16
+# A longer word is always spelled, which bounds the size of the model.
+_MAX_TOKEN_BYTES = 64
 
-_BLOCKS_PER_COUNT = 32
 _SHUFFLED_BYTES = 2**21
 
 
@@ -64,9 +65,9 @@ def fit_masked_model(
     2010). The weights thus depend on the seed and the partitioning. No rows give a uniform model.
     """
     texts = texts_of(docs)
-    counts = materialize(_word_counts(texts))
-    frequent = counts.orderBy(F.desc("count"), "word").limit(network.TOKENS - _FIRST_WORD_TOKEN)
-    vocabulary, frequencies = (column.combine_chunks() for column in frequent.toArrow().columns)
+    counts = materialize(count_words(texts))
+    frequent = most_frequent(counts, network.TOKENS - _FIRST_WORD_TOKEN, _MAX_TOKEN_BYTES)
+    vocabulary, frequencies = (column.combine_chunks() for column in frequent.columns)
     pairs = _byte_pair_counts(counts, vocabulary)
 
     token_counts = np.zeros(network.TOKENS)
@@ -133,23 +134,12 @@ def _spelled_pairs(words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(spelled, lengths), current.astype(np.intp) * 256 + following
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Batches) -> Iterator[dict]:
-        words = (split_words(utf8(block["text"])).values() for block in blocks(batches))
-        while gathered := list(islice(words, _BLOCKS_PER_COUNT)):
-            yield dict(zip(["word", "count"], pa.chunked_array(gathered).value_counts().flatten()))
-
-    counted = map_task(texts, count, "word BINARY, count BIGINT")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
-
-
 def _byte_pair_counts(word_counts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """How often each byte follows another in the words outside the vocabulary, spaces included."""
 
     def count(batches: Batches) -> Iterator[dict]:
         table = np.zeros((256, 256), np.int64)
-        for block in blocks(batches, by="word"):
-            words, uses = split_words(utf8(block["word"])), block["count"].to_numpy()
+        for words, uses in map(unpack_counts, blocks(batches, by="words")):
             tokens = _tokens(words, vocabulary)
             owners, pairs = _spelled_pairs(words, tokens)
             np.add.at(table.ravel(), pairs, uses[owners])

@@ -95,17 +95,18 @@ class ForwardPass:
         self.log_probabilities = (chosen - np.log(self._totals)).sum(axis=0)
 
     def gradient(self) -> np.ndarray:
-        """The gradient of the summed negative log-probability."""
+        """The gradient of the summed negative log-probability. This uses the pass up."""
         gradient = np.zeros(_BOUNDS[-1], np.float32)
         own, layers, hidden = _layers(gradient), self._layers, self._hidden
-        errors = self._odds / self._totals[:, None]
+        errors = np.multiply(self._odds, 1 / self._totals[:, None], out=self._odds)
         errors[self._chosen] -= 1
 
         own.classes[:] = errors[0] @ hidden.T
-        at_hidden = layers.classes.T @ errors[0]
+        at_hidden = np.empty_like(hidden)
         for number, span in self._spans:
             np.matmul(errors[1, :, span], hidden[:, span].T, out=own.members[number])
-            at_hidden[:, span] += layers.members[number].T @ errors[1, :, span]
+            np.matmul(layers.members[number].T, errors[1, :, span], out=at_hidden[:, span])
+        at_hidden += layers.classes.T @ errors[0]
         at_hidden *= 1 - hidden * hidden
         own.hidden[:] = at_hidden @ self._inputs
 

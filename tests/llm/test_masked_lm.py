@@ -43,7 +43,8 @@ def test_the_gradient_equals_finite_differences(weights):
     for part in np.array_split(np.flatnonzero(gradient), 60):
         step = np.zeros_like(weights)
         step[part] = 1e-3 * np.sign(gradient[part])
-        down, up = (network.log_probabilities(weights + s, contexts, targets) for s in (-step, step))
+        down = network.log_probabilities(weights - step, contexts, targets)
+        up = network.log_probabilities(weights + step, contexts, targets)
         assert (down - up).sum() / 2 == pytest.approx(gradient @ step, rel=0.03)
 
 

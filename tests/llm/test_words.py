@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
@@ -5,8 +7,9 @@ from hypothesis import strategies as st
 
 from postlens.llm import batches
 from postlens.llm.corpus import one_row_per_id
+from postlens.llm.word_counts import count_words, most_frequent
 from postlens.llm.words import folded, sequence_hashes, split_words
-from tests.llm.support import documents
+from tests.llm.support import documents, prose
 from tests.support.rows import rows_of
 
 texts = st.lists(st.text("ab\x00é \t\n\x0b\x1c\xa0", max_size=40).map(str.encode), max_size=6)
@@ -56,3 +59,11 @@ def test_each_document_gets_one_row(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")])
     assert one_row_per_id(docs).columns == docs.columns
     assert rows_of(one_row_per_id(docs), "doc_id", "text") == [(1, "b"), (2, None)]
+
+
+def test_the_commonest_words_are_counted_exactly(spark):
+    texts = [f"{prose(n, 500)} toolongtocount" for n in range(40)] + [""]
+    counts = Counter(word.encode() for text in texts for word in text.split() if len(word) <= 8)
+    found = most_frequent(count_words(documents(spark, enumerate(texts))), 300, max_bytes=8)
+    expected = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:300]
+    assert list(zip(*found.to_pydict().values())) == expected
