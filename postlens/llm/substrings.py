@@ -34,6 +34,8 @@ from postlens.scale.limits import TILE_ROWS
 from postlens.scale.scratch import materialize
 from postlens.scale.skew import keys_over, share_out
 
+_RUNS_PER_GROUP = 256
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, cells_per_key: float = 4
@@ -105,7 +107,7 @@ def _anchored_runs(texts: DataFrame, window: int) -> DataFrame:
 def _in_groups(runs: DataFrame) -> DataFrame:
     """Put the runs of an anchor into one `group`, or into several (`divided`) if they are many."""
     runs = materialize(runs)
-    crowded = keys_over(runs, ["anchor"], TILE_ROWS.of(runs))
+    crowded = keys_over(runs, ["anchor"], min(_RUNS_PER_GROUP, TILE_ROWS.of(runs)))
     if crowded is None:
         sized = runs.withColumn("shards", F.lit(1))
     else:
