@@ -52,11 +52,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all."""
         draft = self.parent / f"_{self._hadoop_path.getName()}.draft"
         stream = self._files.create(draft._hadoop_path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -81,6 +84,9 @@ class WorkFolder(Location):
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)
 
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._hadoop_path)
+
 
 @contextmanager
 def new_folder(spark: SparkSession, path: str) -> Iterator[Location]:

@@ -1,7 +1,7 @@
 """Small Java functions, for work that only the JVM's own libraries can do.
 
-They are compiled with Janino, which Spark itself uses for generated code, and are shipped as an
-artifact of the session. So there is nothing to build or to install.
+They are compiled with Janino, which Spark itself uses for generated code, and reach the executors
+as a jar in the shared folder. So there is nothing to build or to install.
 """
 
 import io
@@ -9,9 +9,12 @@ import threading
 import zipfile
 from importlib.resources.abc import Traversable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.scale.scratch import application_file
+
 _registration = threading.Lock()
 
 
@@ -22,6 +25,7 @@ class JavaFunction:
         self._name = source.name.removesuffix(".java")
         self._source = source
         self._returns = returns
+        self._by_application: dict[str, JavaObject] = {}
 
     def __call__(self, spark: SparkSession, *arguments: Column | str) -> Column:
         """The function applied to columns, registering it with the session on first use."""
@@ -35,14 +39,18 @@ class JavaFunction:
         return spark._jsparkSession.sessionState().functionRegistry().functionExists(identifier)
 
     def _register(self, spark: SparkSession) -> None:
-        jvm, session = spark._jvm, spark._jsparkSession
-        compiler = jvm.org.codehaus.janino.SimpleCompiler()
+        application = spark.sparkContext.applicationId
+        if application not in self._by_application:
+            self._by_application[application] = self._compile_and_ship(spark)
+        returns = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(self._returns)
+        spark._jsparkSession.udf().register(self._name, self._by_application[application], returns)
+
+    def _compile_and_ship(self, spark: SparkSession) -> JavaObject:
+        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
         compiler.cook(self._source.read_text(encoding="utf-8"))
         with zipfile.ZipFile(jar := io.BytesIO(), "w") as archive:
             for name, code in compiler.getBytecodes().items():
-                # Without a time stamp the archive is the same in every session, as Spark requires.
-                archive.writestr(zipfile.ZipInfo(f"{name}.class"), bytes(code))
-        session.addArtifact(jar.getvalue(), f"{self._name}.jar")
-        function = compiler.getClassLoader().loadClass(self._name).newInstance()
-        returns = jvm.org.apache.spark.sql.types.DataType.fromDDL(self._returns)
-        session.udf().register(self._name, function, returns)
+                archive.writestr(f"{name}.class", bytes(code))
+        # Not a session artifact: a stream's copy of one vanishes with it, and then all tasks fail.
+        spark._jsc.addJar(application_file(spark, f"{self._name}.jar", jar.getvalue()))
+        return compiler.getClassLoader().loadClass(self._name).newInstance()

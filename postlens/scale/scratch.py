@@ -46,6 +46,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder.path}/{name}-{uuid.uuid4().hex}"
 
 
+def application_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Share a small file until the application ends, even past `clear_scratch`; return its URI."""
+    folder = WorkFolder(Location(spark, _shared_folder(spark)), "postlens")
+    (folder / name).write_bytes(content)
+    folder.remove_at_exit()
+    return (folder / name).uri
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the scratch tables that this thread made inside it.

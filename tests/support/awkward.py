@@ -72,7 +72,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
             lambda: (
                 pick([None, None, dataset_id()]),
                 pick(FOLDERS),
-                pick([None, "", "FINISHED: RunFlow", f"STARTED: step{random.randrange(99)}"]),
+                pick([None, "", "FINISHED: RunFlow", _report(random.randrange(99))]),
             ),
         ),
         "catalog_actions": log(120, lambda: (pick(OWNERS), dataset_id(), pick(ACTIONS))),
@@ -125,6 +125,13 @@ def _long_conversation() -> list[dict]:
     ]
 
 
+def _report(number: int) -> str:
+    """A status about one of a few steps; every fifth also tells of progress."""
+    event = ["STARTED", "STARTED", "FINISHED", "FAILED"][number % 4]
+    progress = f" - {number}/99" if number % 5 == 0 else ""
+    return f"{event}: {['RunFlow', 'FetchMedia', 'Sampler'][number % 3]}{progress}"
+
+
 def _responses() -> list[tuple]:
     bodies = {
         **{f"copy{n}.png": png(picture(1)) for n in range(9)},

@@ -9,6 +9,7 @@ import pytest
 from postlens.functions.perceptual import HASHES
 from postlens.jobs.images import image_hashes, match_image_files
 from postlens.operators.images import hash_contents
+from postlens.scale.scratch import clear_scratch
 from tests.support import naive
 from tests.support.pictures import SIGNATURE, chunk, converted, grey_png, luma, picture, png
 from tests.support.rows import frame, rows_of
@@ -86,6 +87,14 @@ def test_an_absurd_size_or_no_image_at_all_is_undecodable(examine):
     ]
 
 
+def test_decoding_outlives_copies_of_the_session_and_the_scratch_folder(spark, examine):
+    before = examine([png(picture(1))])
+    # Every streaming query makes such a copy, and drops it when it ends.
+    spark._jsparkSession.cloneSession().artifactManager().cleanUpResourcesForTesting()
+    clear_scratch(spark)
+    assert examine([png(picture(1))]) == before
+
+
 def test_known_hashes(examine):
     pictures = [np.zeros((5, 7)), np.full((5, 7), 200), np.tile(np.arange(72), (8, 1))]
     black, flat, ramp = examine(map(png, pictures))
