@@ -13,13 +13,22 @@ from pyspark.sql.types import StructType
 # Bytes of text handled at once. The arrays made from this much still fit a processor's cache.
 BLOCK_BYTES = 2**19
 
+# A batch is copied several times outside the heap, so Spark's default of 64 MB costs much memory.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 # Result rows: a dict of columns, or a list with a dict for each row.
 Rows = dict | list[dict]
 Batches = Iterable[pa.RecordBatch]
 
 
 def map_task(rows: DataFrame, task: Callable[[Batches], Iterable[Rows]], columns: str) -> DataFrame:
-    """Run `task` on the batches of each partition. What it yields gets the types of `columns`."""
+    """Run `task` on the batches of each partition. What it yields gets the types of `columns`.
+
+    Unless the session has chosen a limit on the bytes of a batch, this gives it one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -29,6 +38,8 @@ def map_task(rows: DataFrame, task: Callable[[Batches], Iterable[Rows]], columns
                 yield pa.RecordBatch.from_pydict(result, arrow_schema)
             else:
                 yield pa.RecordBatch.from_pylist(result, arrow_schema)
+        # Workers are reused, and would otherwise carry the peak memory of one job into the next.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 

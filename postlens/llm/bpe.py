@@ -22,7 +22,7 @@ Ranks = dict[bytes, int]
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _ENCODED = "doc_id BIGINT, ids ARRAY<INT>"
-_ENCODED_AT_ONCE = 2**23
+_ENCODED_AT_ONCE = 2**21
 
 # A piece always ends between a visible character and a space, whatever stands around the two.
 _PIECE_END = re.compile(rb"[!-~] ")

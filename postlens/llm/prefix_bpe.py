@@ -7,7 +7,8 @@ last tokens encodes every prefix, and stays true whatever is appended or changed
 """
 
 import math
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cache, lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +26,7 @@ _ONE_WORD = r"^ ?\p{L}+$"
 
 # So many bytes of all pieces are worked through together. A longer piece has its rest appended.
 _COMMON_BYTES = 48
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_PAIRS = 250_000
 
 
 class PrefixEncoder:
@@ -49,8 +50,9 @@ class PrefixEncoder:
         self._endings = pd.Index(keys)
         self._ending_ids = np.array([ranks.get(ending, -1) for ending in endings])
 
-        self._halves = lru_cache(None)(self._find_halves)
-        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._check_neighbours)
+        # The caches do not refer back to the encoder, so they are freed as soon as its task ends.
+        check = partial(_check_neighbours, ranks, self._tokens, cache(partial(_find_halves, ranks)))
+        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(check)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as `packed` 32-bit integers."""
@@ -116,33 +118,37 @@ class PrefixEncoder:
             tables[places[fits]] = tokens[fits]
             places, endings = places[~fits], endings[~fits]
 
-    def _find_halves(self, token: bytes) -> list[bytes] | None:
-        """The two tokens whose merge completes `token`; None if merging never arrives at it."""
-        parts = [bytes([byte]) for byte in token]
-        while len(parts) > 2:
-            merges = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-            if min(merges) == math.inf:
-                return None
-            at = merges.index(min(merges))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _check_neighbours(self, pair: int) -> bool:
-        """Whether two tokens, whose ids are the halves of `pair`, are the encoding of their bytes.
-
-        Their merges are undone, latest first. At no time may the two parts that touch have been
-        able to merge before the merge that took one of them away.
-        """
-        left, right = self._tokens[pair >> 32], self._tokens[pair & 0xFFFFFFFF]
-        if self._halves(right) is None:
-            return False
-        ranks, deadline = self._ranks, math.inf
-        while left and ranks.get(left + right, math.inf) >= deadline:
-            if len(right) > 1 and (len(left) == 1 or ranks[right] >= ranks[left]):
-                # Of equal merges the leftmost comes first, so one across the gap would win here.
-                deadline, right = ranks[right] + 1, self._halves(right)[0]
-            elif len(left) > 1:
-                deadline, left = ranks[left], self._halves(left)[1]
-            else:
-                return True
-        return not left
+
+def _find_halves(ranks: dict[bytes, int], token: bytes) -> list[bytes] | None:
+    """The two tokens whose merge completes `token`; None if merging never arrives at it."""
+    parts = [bytes([byte]) for byte in token]
+    while len(parts) > 2:
+        merges = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+        if min(merges) == math.inf:
+            return None
+        at = merges.index(min(merges))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+def _check_neighbours(
+    ranks: dict[bytes, int], tokens: list[bytes], halves: Callable, pair: int
+) -> bool:
+    """Whether two tokens, whose ids are the halves of `pair`, are the encoding of their bytes.
+
+    Their merges are undone, latest first. At no time may the two parts that touch have been
+    able to merge before the merge that took one of them away.
+    """
+    left, right = tokens[pair >> 32], tokens[pair & 0xFFFFFFFF]
+    if halves(right) is None:
+        return False
+    deadline = math.inf
+    while left and ranks.get(left + right, math.inf) >= deadline:
+        if len(right) > 1 and (len(left) == 1 or ranks[right] >= ranks[left]):
+            # Of equal merges the leftmost comes first, so one across the gap would win here.
+            deadline, right = ranks[right] + 1, halves(right)[0]
+        elif len(left) > 1:
+            deadline, left = ranks[left], halves(left)[1]
+        else:
+            return True
+    return not left
