@@ -33,10 +33,10 @@ from postlens.llm.corpus import one_row_per_id, texts_of
 from postlens.llm.minhash import VALUE, MinHashTest, overlaps, shingle_sets
 from postlens.llm.words import split_words, utf8
 from postlens.operators.components import connected_components
-from postlens.scale.limits import TILE_ROWS
+from postlens.scale.limits import TILE_ROWS, task_count
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import component_roots
-from postlens.scale.skew import broadcast_if_small, in_tiles, salted_join, share_out
+from postlens.scale.skew import broadcast_if_small, in_tiles, salted_join
 
 _BUCKET = ["band", "bucket"]
 _TILE = ["bucket", "band", "tile_row", "tile_column"]
@@ -164,7 +164,9 @@ def _tiles(sets: DataFrame, test: MinHashTest) -> DataFrame:
 
 
 def _in_tile_order(members: DataFrame) -> DataFrame:
-    return share_out(members, _TILE).sortWithinPartitions(*_TILE, "side", "doc_id")
+    """Tiles differ much in size, so tasks get ranges of them that hold equally many rows."""
+    shared_out = members.repartitionByRange(task_count(members.sparkSession), *_TILE)
+    return shared_out.sortWithinPartitions(*_TILE, "side", "doc_id")
 
 
 def _members_with_candidates(members: DataFrame, test: MinHashTest) -> DataFrame:
