@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds.
 
 A first pass counts all windows in a count-min sketch. A second pass groups only the windows that
-the sketch estimates to be repeated, by a 128-bit fingerprint of their words.
+the sketch estimates to be repeated, by their very words: no clash of hashes can remove anything.
 
 The sketch knows a window by its anchor: the least hash among the shorter phrases inside it
 (Schleimer et al., "Winnowing", 2003). Equal windows have equal anchors, so counts can only be too
@@ -19,20 +19,18 @@ from pyspark.sql import functions as F
 from postlens.llm.batches import (
     Batches,
     bounds_of,
-    lists,
     map_blocks,
     map_task,
-    packed,
     ranges,
     run_bounds,
     whole_groups,
 )
 from postlens.llm.corpus import one_row_per_id, texts_of
 from postlens.llm.count_min import estimated_repeats
-from postlens.llm.words import MIX_A, MIX_B, sequence_hashes, split_words, utf8
+from postlens.llm.words import sequence_hashes, split_words, utf8
 from postlens.scale.limits import TILE_ROWS
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import keys_over, share_out
+from postlens.scale.skew import broadcast_if_small, keys_over, salted_join, share_out
 
 _RUNS_PER_GROUP = 256
 
@@ -54,8 +52,8 @@ def remove_repeated_passages(
         raise ValueError(f"a window needs at least one word, got {window}")
     texts = one_row_per_id(texts_of(docs))
     suspects = estimated_repeats(_anchored_runs(texts, window), "anchor", cells_per_key)
-    excerpts = _excerpts(texts.join(_by_document(_in_groups(suspects)), "doc_id"), window)
-    repeats = _later_occurrences(excerpts, window)
+    settled, still_open = _within_groups(_excerpts(texts, _in_groups(suspects), window), window)
+    repeats = settled.unionByName(_across_groups(texts, still_open, window))
     return _cut_out(texts.join(_by_document(repeats), "doc_id", "left"), window)
 
 
@@ -116,72 +114,78 @@ def _in_groups(runs: DataFrame) -> DataFrame:
     return sized.selectExpr("doc_id", "start", "length", group, "shards > 1 AS divided")
 
 
-def _excerpts(texts: DataFrame, window: int) -> DataFrame:
-    """Each run with the text that its windows cover."""
+def _excerpts(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """Each run with its `text`: the words that its windows cover, between single spaces."""
 
     def excerpt(block: pa.RecordBatch) -> dict:
-        words, (owner, runs) = split_words(utf8(block["text"])), _unpack_runs(block)
-        first_word = words.bounds[owner] + runs["start"]
-        starts = words.starts[first_word]
-        sizes = words.ends[first_word + runs["length"] + window - 2] - starts
-        text = packed(words.data[ranges(starts, sizes)], bounds_of(sizes))
-        return {"doc_id": block["doc_id"].take(owner), **runs, "text": text}
+        words, (owner, fields) = split_words(utf8(block["text"])), _unpack_runs(block)
+        counts = fields["length"] + window - 1
+        covered = ranges(words.bounds[owner] + fields["start"], counts)
+        text = words.joined(covered, bounds_of(counts))
+        return {"doc_id": block["doc_id"].take(owner), **fields, "text": text}
 
-    columns = "doc_id BIGINT, start INT, group BIGINT, divided BOOLEAN, text BINARY"
-    return map_blocks(texts, excerpt, columns)
+    columns = ", ".join(f"{name} {kind}" for name, kind in [*runs.dtypes, ("text", "binary")])
+    return map_blocks(texts.join(_by_document(runs), "doc_id"), excerpt, columns)
 
 
-def _later_occurrences(excerpts: DataFrame, window: int) -> DataFrame:
-    """The runs of suspect windows that also occur in a document with a smaller id.
+def _within_groups(excerpts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The runs that their own group shows to be repeats, and the windows that remain open.
 
     Equal windows meet in their anchor's group, which settles them. Each group of a divided anchor
-    passes on only its earliest occurrences, so a passage in most documents makes no hot key.
+    leaves only its earliest occurrences open, as runs of one window with a `hash` of its words.
     """
 
     def settle(batches: Batches) -> Iterator[dict]:
         for groups in whole_groups(batches, ["group"]):
             yield from _settle(groups, window)
 
-    grouped = share_out(excerpts, ["group"]).sortWithinPartitions("group")
-    columns = "doc_id BIGINT, start INT, length INT, high BIGINT, low BIGINT, settled BOOLEAN"
-    rivals = Window.partitionBy("high", "low", F.when(F.col("settled"), F.col("doc_id")))
-    return (
-        map_task(grouped, settle, columns)
-        .withColumn("first_holder", F.min("doc_id").over(rivals))
-        .where("settled OR doc_id > first_holder")
-        .select("doc_id", "start", "length")
-    )
+    grouped = share_out(excerpts.drop("length"), ["group"]).sortWithinPartitions("group")
+    columns = "doc_id BIGINT, start INT, length INT, hash BIGINT"
+    runs = materialize(map_task(grouped, settle, columns))
+    return runs.where("hash IS NULL").drop("hash"), runs.where("hash IS NOT NULL")
 
 
 def _settle(excerpts: pa.RecordBatch, window: int) -> Iterator[dict]:
     """The runs that these excerpts alone show to be repeats, then the windows that remain open."""
     words = split_words(utf8(excerpts["text"]))
-    hashes, (owner, first_word) = words.hashes(), words.ngrams(window)
-    high, low = (sequence_hashes(hashes, first_word, window, base) for base in (MIX_A, MIX_B))
+    owner, first_word = words.ngrams(window)
     doc_id = excerpts["doc_id"].to_numpy()[owner]
     start = excerpts["start"].to_numpy()[owner] + first_word - words.bounds[owner]
 
-    order = np.lexsort((low, high))
-    equal = run_bounds(high[order], low[order])
-    first_holder = np.empty_like(doc_id)
-    first_holder[order] = np.minimum.reduceat(doc_id[order], equal[:-1]).repeat(np.diff(equal))
+    content = words.sequence_numbers(window)[first_word]
+    first_holder = np.full(len(words.starts), doc_id.max())
+    np.minimum.at(first_holder, content, doc_id)
+    is_later = doc_id > first_holder[content]
 
-    def runs(heads: np.ndarray, lengths: np.ndarray, settled: bool) -> dict:
-        return {
-            "doc_id": doc_id[heads],
-            "start": start[heads],
-            "length": lengths,
-            "high": high[heads].view(np.int64),
-            "low": low[heads].view(np.int64),
-            "settled": np.full(len(heads), settled),
-        }
+    def runs(heads: np.ndarray, lengths: np.ndarray, hashes: np.ndarray | pa.Array) -> dict:
+        return {"doc_id": doc_id[heads], "start": start[heads], "length": lengths, "hash": hashes}
 
-    later = np.flatnonzero(doc_id > first_holder)
+    later = np.flatnonzero(is_later)
     bounds = run_bounds(doc_id[later], start[later] - np.arange(len(later)))
-    yield runs(later[bounds[:-1]], np.diff(bounds), settled=True)
+    yield runs(later[bounds[:-1]], np.diff(bounds), pa.nulls(len(bounds) - 1, pa.int64()))
+
     divided = excerpts["divided"].to_numpy(zero_copy_only=False)[owner]
-    still_open = np.flatnonzero((doc_id == first_holder) & divided)
-    yield runs(still_open, np.ones_like(still_open), settled=False)
+    still_open = np.flatnonzero(divided & ~is_later)
+    hashes = sequence_hashes(words.hashes(), first_word[still_open], window)
+    yield runs(still_open, np.ones_like(still_open), hashes.view(np.int64))
+
+
+def _across_groups(texts: DataFrame, still_open: DataFrame, window: int) -> DataFrame:
+    """The open windows that another group found in a document with a smaller id.
+
+    Most share their hash with no other, so only the rest are read again to compare their words.
+    A passage in most documents is open once in each of very many groups; the joins split it.
+    """
+    shared = materialize(still_open.groupBy("hash").count().where("count > 1"))
+    if shared.isEmpty():
+        return still_open.drop("hash").where(F.lit(False))
+    rivals = salted_join(still_open, shared, ["hash"], "left_semi", spread=["doc_id"])
+    rivals = materialize(rivals.drop("hash"))
+    holders = broadcast_if_small(rivals.select("doc_id").distinct())
+    worded = materialize(_excerpts(texts.join(holders, "doc_id", "left_semi"), rivals, window))
+    earliest = worded.groupBy("text").agg(F.min("doc_id").alias("first_holder"))
+    compared = salted_join(worded, earliest, ["text"], spread=["doc_id"])
+    return compared.where("doc_id > first_holder").select(*rivals.columns)
 
 
 def _cut_out(texts: DataFrame, window: int) -> DataFrame:
@@ -196,7 +200,7 @@ def _cut_out(texts: DataFrame, window: int) -> DataFrame:
             "doc_id": block["doc_id"],
             "n_words": words.counts(),
             "n_removed": words.counts() - np.diff(bounds),
-            "text": pc.binary_join(lists(words.values().filter(kept), bounds), b" "),
+            "text": words.joined(np.flatnonzero(kept), bounds),
         }
 
     return map_blocks(texts, cut, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING")

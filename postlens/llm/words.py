@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from postlens.llm.batches import bounds_of, packed, ranges
+from postlens.llm.batches import bounds_of, lists, packed, ranges
 
 SPACE = ord(" ")
 
@@ -75,6 +75,27 @@ class Words(NamedTuple):
         """The words themselves, as a binary column."""
         return packed(self.data[~_is_space(self.data)], bounds_of(self.ends - self.starts))
 
+    def joined(self, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The `chosen` words from each bound to the next, as bytes with single spaces between."""
+        return pc.binary_join(lists(self.values().take(chosen), bounds), b" ")
+
+    def sequence_numbers(self, n: int) -> np.ndarray:
+        """A number for the `n` words from each word on. Only equal sequences get the same one.
+
+        The numbers of two shorter sequences name the one that they make up together (Karp, Miller
+        and Rosenberg, 1972), so the work grows only with the logarithm of `n`.
+        """
+        numbers, covered = _numbered(self.values()), 1
+        while covered < n:
+            step = min(covered, n - covered)
+            numbers = _numbered(pa.array(numbers[:-step] << 32 | numbers[step:]))
+            covered += step
+        return numbers
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
 
 def _is_space(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))

@@ -4,6 +4,7 @@ import pytest
 
 from postlens.llm.count_min import estimated_repeats
 from postlens.llm.substrings import remove_repeated_passages
+from postlens.llm.words import GOLDEN, split_words
 from tests.llm.support import documents, edited, prose
 from tests.support.rows import rows_of
 
@@ -46,6 +47,18 @@ def test_texts_of_very_few_different_words(spark, split_plans, window):
     assert rows_of(found) == list(by_remembering_every_window(texts, window))
 
 
+def test_passages_that_differ_only_in_words_with_equal_hashes_both_stay(spark, plan):
+    # Two words made up for the test so that their hashes clash.
+    one = b"a~z\x7f0{z"
+    other = ((int.from_bytes(one, "little") - GOLDEN) % 2**64).to_bytes(8, "little")
+    assert len(set(split_words([one, other]).hashes())) == 1
+
+    variants = [f"{prose(1, 25)} {word.decode()} {prose(2, 24)}" for word in (one, other)]
+    texts = {n: variants[n % 2].replace(" ", " \t\n"[n % 3] * (1 + n % 5)) for n in range(40)}
+    found = remove_repeated_passages(documents(spark, texts.items()))
+    assert rows_of(found, "doc_id", "n_removed") == [(n, 0 if n < 2 else 50) for n in texts]
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     texts = {1: "", 2: "", 3: " \n", 4: long, 5: f"{long[-999:]} end", 6: "a " * 999, 7: "a " * 50}

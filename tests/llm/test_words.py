@@ -30,6 +30,13 @@ def test_ngrams_have_equal_hashes_exactly_if_they_are_equal(texts, n):
     assert len(set(zip(grams, hashes, strict=True))) == len(set(grams)) == len(set(hashes))
 
 
+@given(st.lists(st.sampled_from([b"a", b"b", b"ab"]), max_size=60), st.integers(1, 7))
+def test_sequences_have_equal_numbers_exactly_if_they_are_equal(words, n):
+    numbers = split_words([b" ".join(words)]).sequence_numbers(n).tolist()
+    grams = list(zip(*(words[i:] for i in range(n))))
+    assert len(set(zip(grams, numbers, strict=True))) == len(set(grams)) == len(set(numbers))
+
+
 def test_every_byte_of_a_long_word_counts():
     variants = [b"a" * place + b"b" + b"a" * (99 - place) for place in range(100)]
     assert len(set(split_words(variants).hashes().tolist())) == 100
