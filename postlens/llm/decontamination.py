@@ -33,7 +33,7 @@ class LeakRule:
     it has in the whole corpus, times the items that hold it. So copies of a passage count once, and
     an item is not lost by having leaked very often. A seed is rare up to a commonness of
     `rare_share` of all documents or of `rare_count`, and so is the rarer half of any item's seeds.
-    Two rare seeds of an item start an alignment.
+    Two rare seeds of an item start an alignment if they are near enough to be part of one.
 
     An alignment is worth one word for each equal word, less half a word for each edit. It is a
     leak from `min_share` of the item's length, but never below `min_words` (or the whole of a
@@ -91,14 +91,15 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     seeded = (
         lookup_join(hits, _rare_seeds(seeds, hits, limit), ["seed"], spread=["doc_id"])
         .groupBy("doc_id", "item_id", "seeds_needed")
-        .agg(F.collect_set("seed").alias("seeds"), F.collect_list("place").alias("places"))
-        .where(F.size("seeds") >= F.col("seeds_needed"))
-        .select("doc_id", "item_id", "places")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("hits"))
+        .where(F.size("hits") >= F.col("seeds_needed"))
     )
     candidates = (
         lookup_join(materialize(seeded), _item_words(items), ["item_id"], spread=["doc_id"])
+        .withColumn("places", F.filter("hits", _starts_alignment)["place"])
+        .where(F.size("places") > 0)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "words", "places")).alias("candidates"))
+        .agg(F.collect_list(F.struct("item_id", "words", "reach", "places")).alias("candidates"))
     )
     worth, item_words = F.col("points") / MATCH, F.col("item_words")
     return (
@@ -163,11 +164,21 @@ def _rare_seeds(seeds: DataFrame, hits: DataFrame, limit: float) -> DataFrame:
 
 
 def _item_words(items: DataFrame) -> DataFrame:
+    """(item_id, words, reach). Beyond `reach` words, gaps cost more than the item can earn."""
+
     def hash_words(block: pa.RecordBatch) -> dict:
         words = split_words(folded(block["text"]))
-        return {"item_id": block["doc_id"], "words": packed(words.hashes(), words.bounds)}
+        hashes = packed(words.hashes(), words.bounds)
+        return {"item_id": block["doc_id"], "words": hashes, "reach": (MATCH + 1) * words.counts()}
+
+    return map_blocks(items, hash_words, "item_id BIGINT, words BINARY, reach BIGINT")
+
 
-    return map_blocks(items, hash_words, "item_id BIGINT, words BINARY")
+def _starts_alignment(hit: Column, number: Column) -> Column:
+    """Whether another seed follows within reach; a long text has far-flung seeds of most items."""
+    following = F.get("hits", number + 1)
+    is_near = following["place"] - hit["place"] <= F.col("reach")
+    return (F.col("seeds_needed") == 1) | (is_near & (following["seed"] != hit["seed"]))
 
 
 def _align_candidates(texts: DataFrame) -> DataFrame:
@@ -178,7 +189,7 @@ def _align_candidates(texts: DataFrame) -> DataFrame:
         for row, document in zip(block.drop_columns("text").to_pylist(), documents):
             for candidate in row["candidates"]:
                 item = np.frombuffer(candidate["words"], np.uint64)
-                best = _align_around(item, document, np.sort(candidate["places"]))
+                best = _align_around(item, document, candidate["places"], candidate["reach"])
                 ids = {"doc_id": row["doc_id"], "item_id": candidate["item_id"]}
                 rows.append({**ids, "item_words": len(item), **best._asdict()})
         return rows
@@ -187,10 +198,13 @@ def _align_candidates(texts: DataFrame) -> DataFrame:
     return map_blocks(texts, align_block, columns)
 
 
-def _align_around(item: np.ndarray, document: np.ndarray, places: np.ndarray) -> Alignment:
-    """Align `item` with the passage that spans its seeds and all that could extend them."""
-    # Over a longer stretch, the gaps would cost more than all words of the item can earn.
-    reach = (MATCH + 1) * len(item)
-    offset = max(int(places[0]) - reach, 0)
-    points, start, end = align(item, document[offset : places[-1] + reach])
-    return Alignment(points, offset + start, offset + end)
+def _align_around(
+    item: np.ndarray, document: np.ndarray, places: list[int], reach: int
+) -> Alignment:
+    """The best alignment of `item` within `reach` of the sorted `places`; the first in a tie."""
+    found = []
+    for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
+        offset = max(int(near[0]) - reach, 0)
+        points, start, end = align(item, document[offset : near[-1] + reach])
+        found.append(Alignment(points, offset + start, offset + end))
+    return max(found, key=lambda alignment: alignment.points)

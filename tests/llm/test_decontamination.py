@@ -66,6 +66,18 @@ def test_a_much_edited_copy_is_found_however_often_it_was_copied_in_turn(spark):
     assert find_leaks(docs, benchmark(spark, [(1, " ".join(words))])).count() == 100
 
 
+def test_the_best_copy_in_a_long_text_is_found_among_scattered_fragments(spark):
+    item = prose(1, 30).split()
+    fragments = [item[start : start + 4] for start in range(0, 24, 4)]
+
+    def far_apart(parts):
+        return " ".join(f"{prose(n, 1_000)} {' '.join(part)}" for n, part in enumerate(parts, 10))
+
+    texts = [far_apart(fragments), far_apart([item[:20], item, *fragments, item])]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(item))]))
+    assert rows_of(found) == [(1, 7, 1.0, 2_020, 2_050)]
+
+
 def test_odd_rows(spark):
     item = "Wie groß ist die Straße, die nach Süden führt?"
     shouted = f"{prose(1, 120_000)} {item.upper().replace(' ', '!! ')}"
