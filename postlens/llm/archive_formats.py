@@ -5,6 +5,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
 from datetime import datetime
@@ -22,12 +23,19 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_LENGTH = re.compile(r"[0-9]{1,18}")
+# A damaged header may declare any length, so memory is taken only as the bytes arrive.
+_BYTES_PER_READ = 2**24
 
 
 class ArchiveError(ValueError):
     """A file does not follow its format."""
 
 
+# What reading a damaged file raises. A failure of the storage is none of these.
+DAMAGE = (ArchiveError, EOFError, gzip.BadGzipFile, zlib.error)
+
+
 class Capture(NamedTuple):
     """What was fetched from a URL. `head` is the HTTP status line and headers, if there are any."""
 
@@ -118,9 +126,12 @@ def _unzipped(file: BinaryIO) -> BinaryIO:
 
 
 def _read_exactly(stream: BinaryIO, declared: str, header: str) -> bytes:
-    if not declared.isdecimal():
+    if not _LENGTH.fullmatch(declared):
         raise ArchiveError(f"no length in {header[:200]!r}")
-    block = stream.read(int(declared))
-    if len(block) < int(declared):
-        raise ArchiveError(f"the file ends inside the record {header[:200]!r}")
-    return block
+    pieces, missing = [], int(declared)
+    while missing:
+        if not (piece := stream.read(min(missing, _BYTES_PER_READ))):
+            raise ArchiveError(f"the file ends inside the record {header[:200]!r}")
+        pieces.append(piece)
+        missing -= len(piece)
+    return b"".join(pieces)

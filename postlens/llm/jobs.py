@@ -80,9 +80,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def convert_crawl(spark: SparkSession, arc_dir: str, output_dir: str) -> DataFrame:
-    """Convert all ARC files below a folder to WARC files in a new one, and list them."""
-    return convert_arcs(archive_files(spark, arc_dir, "*.{arc,arc.gz}"), output_dir)
+def convert_crawl(
+    spark: SparkSession, arc_dir: str, output_dir: str, salvage: bool = False
+) -> DataFrame:
+    """Convert all ARC files below a folder to WARC files in a new one, and list them.
+
+    A damaged file stops the job. With `salvage`, its readable start is kept and the damage listed.
+    """
+    arcs = archive_files(spark, arc_dir, "*.{arc,arc.gz}")
+    return convert_arcs(arcs, output_dir, salvage=salvage)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ revisits. The second streams each file into its WARC file. Payloads are never sh
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import islice
 from urllib.parse import quote, unquote
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.filesystem import Location, create_in_task, new_folder, open_in_task
 from postlens.llm.archive_formats import (
+    DAMAGE,
     REVISIT_PROFILE,
     ArchiveError,
     Capture,
@@ -38,7 +40,11 @@ def archive_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataF
 
 
 def convert_arcs(
-    arcs: DataFrame, folder: str, priority: Column | None = None, min_revisit_bytes: int = 0
+    arcs: DataFrame,
+    folder: str,
+    priority: Column | None = None,
+    min_revisit_bytes: int = 0,
+    salvage: bool = False,
 ) -> DataFrame:
     """Write a WARC file for each ARC file (path) into a new `folder`; return (path, warc, records).
 
@@ -49,20 +55,21 @@ def convert_arcs(
     The first is that with the least `priority`, an expression over url, date and http_head that
     defaults to the date. Ties go to the earlier file and record. An empty payload is a payload like
     any other. Null and repeated paths are skipped. A malformed file raises an `ArchiveError` that
-    names it, and `folder` appears only if all went well.
+    names it, and `folder` appears only if all went well. With `salvage`, such a file is converted
+    up to its first unreadable record instead, and an added column `damage` says what was wrong.
     """
     spark = arcs.sparkSession
     arcs = arcs.select("path").dropna().distinct()
     with new_folder(spark, folder) as draft:
         order = F.struct(F.col("date") if priority is None else priority, "path", "place")
-        revisits = _revisits(_captures(arcs), order, min_revisit_bytes)
+        revisits = _revisits(_captures(arcs, salvage), order, min_revisit_bytes)
         target = draft.uri
         written = _for_each_file(
             arcs.join(revisits, "path", "left"),
-            lambda path, revisits: [_convert_file(path, revisits or [], target)],
-            "path STRING, warc STRING, records BIGINT",
+            lambda path, revisits: [_convert_file(_ArcFile(path, salvage), revisits or [], target)],
+            "path STRING, warc STRING, records BIGINT, damage STRING",
         )
-        written = materialize(written)
+        written = materialize(written if salvage else written.drop("damage"))
     published = Location(spark, folder).uri
     return written.withColumn("warc", F.concat(F.lit(f"{unquote(published)}/"), "warc"))
 
@@ -92,6 +99,24 @@ def _uri(path: str) -> str:
     return quote(path, safe="/:@")
 
 
+@dataclass
+class _ArcFile:
+    """An ARC file to read. If it is to be salvaged, reading ends at any `damage` and notes it."""
+
+    path: str
+    salvage: bool
+    damage: str | None = None
+
+    def captures(self) -> Iterator[Capture]:
+        with open_in_task(_uri(self.path)) as file:
+            try:
+                yield from read_arc(file)
+            except DAMAGE as error:
+                if not self.salvage:
+                    raise
+                self.damage = str(error)
+
+
 def _for_each_file(
     files: DataFrame, function: Callable[..., Iterable[dict]], columns: str
 ) -> DataFrame:
@@ -103,7 +128,7 @@ def _for_each_file(
                 rows = iter(function(**file.as_py()))
                 while some := list(islice(rows, _RECORDS_PER_BATCH)):
                     yield some
-            except (ArchiveError, EOFError) as error:
+            except DAMAGE as error:
                 raise ArchiveError(f"{file['path']}: {error}") from error
 
     return map_task(share_out(files, ["path"]), task, columns)
@@ -113,19 +138,18 @@ def _capture_id(path: str, place: int) -> str:
     return record_id(f"{path}#{place}")
 
 
-def _captures(arcs: DataFrame) -> DataFrame:
+def _captures(arcs: DataFrame, salvage: bool) -> DataFrame:
     def describe(path: str) -> Iterator[dict]:
-        with open_in_task(_uri(path)) as file:
-            for place, capture in enumerate(read_arc(file)):
-                yield {
-                    "path": path,
-                    "place": place,
-                    "url": capture.url,
-                    "date": capture.date,
-                    "http_head": capture.head.decode("latin-1"),
-                    "digest": sha1_base32(capture.payload),
-                    "size": len(capture.payload),
-                }
+        for place, capture in enumerate(_ArcFile(path, salvage).captures()):
+            yield {
+                "path": path,
+                "place": place,
+                "url": capture.url,
+                "date": capture.date,
+                "http_head": capture.head.decode("latin-1"),
+                "digest": sha1_base32(capture.payload),
+                "size": len(capture.payload),
+            }
 
     return _for_each_file(
         arcs,
@@ -152,19 +176,20 @@ def _revisits(captures: DataFrame, order: Column, min_bytes: int) -> DataFrame:
     )
 
 
-def _convert_file(path: str, revisits: list[dict], folder_uri: str) -> dict:
+def _convert_file(arc: _ArcFile, revisits: list[dict], folder_uri: str) -> dict:
+    path = arc.path
     originals = {revisit["place"]: revisit["original"] for revisit in revisits}
     source_name = path.rpartition("/")[2]
     stem = source_name.removesuffix(".gz").removesuffix(".arc")
     name = f"{stem}-{sha1_base32(path.encode())[:16]}.warc.gz"
     info_id, place = record_id(path), -1
-    with open_in_task(_uri(path)) as arc, create_in_task(f"{folder_uri}/{quote(name)}") as warc:
-        for place, capture in enumerate(read_arc(arc)):
+    with create_in_task(f"{folder_uri}/{quote(name)}") as warc:
+        for place, capture in enumerate(arc.captures()):
             if place == 0:
                 warc.write(_info_record(info_id, name, source_name, capture.date))
             ids = {"WARC-Record-ID": _capture_id(path, place), "WARC-Warcinfo-ID": info_id}
             warc.write(_capture_record(capture, ids, originals.get(place)))
-    return {"path": path, "warc": name, "records": place + 1}
+    return {"path": path, "warc": name, "records": place + 1, "damage": arc.damage}
 
 
 def _info_record(info_id: str, name: str, source_name: str, date: str) -> bytes:

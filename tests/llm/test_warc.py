@@ -129,3 +129,33 @@ def test_a_malformed_file_is_named_and_nothing_is_published(convert, tmp_path, c
     with pytest.raises(Exception, match=f"bad.arc: .*{complaint}"):
         convert({"bad.arc": content})
     assert [path.name for path in tmp_path.iterdir()] == ["old crawl"]
+
+
+def test_salvage_keeps_what_precedes_the_damage_and_reports_it(spark, tmp_path):
+    def captures(name, year):
+        return [(f"http://{name}.example/{p}", f"{year}0101", HEAD + p.encode()) for p in "ab"]
+
+    first_member = arc(2, captures("zip", 2002)[:1], gzip.compress)
+    endless = b"http://x.example/ 192.0.2.1 20010101 text/html %d\n" % 10**17
+    files = {
+        "cut.arc": arc(1, captures("cut", 2001))[:-9],
+        "endless.arc": arc(1, []) + endless,
+        "sound.arc": arc(1, captures("sound", 2003)),
+        "zip.arc.gz": first_member + gzip.compress(b"")[:10] + b"\xff" * 20,
+    }
+    source, target, report = (tmp_path / name for name in ("in", "out", "report"))
+    source.mkdir()
+    for name, content in files.items():
+        (source / name).write_bytes(content)
+    options = ["--salvage", f"--output-dir={target}", f"--result={report}"]
+    main(["convert_crawl", str(source), *options], jobs_of(jobs))
+
+    listed = rows_of(spark.read.parquet(str(report)), "path", "records", "damage")
+    outcomes = [(records, damage is not None) for _, records, damage in listed]
+    assert outcomes == [(1, True), (0, True), (2, False), (1, True)]
+    assert rows_of(read_warcs(archive_files(spark, str(target))), "url", "record_type") == [
+        ("http://cut.example/a", "response"),
+        ("http://sound.example/a", "revisit"),
+        ("http://sound.example/b", "response"),
+        ("http://zip.example/a", "revisit"),
+    ]
