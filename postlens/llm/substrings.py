@@ -184,7 +184,7 @@ def _across_groups(texts: DataFrame, still_open: DataFrame, window: int) -> Data
     holders = broadcast_if_small(rivals.select("doc_id").distinct())
     worded = materialize(_excerpts(texts.join(holders, "doc_id", "left_semi"), rivals, window))
     earliest = worded.groupBy("text").agg(F.min("doc_id").alias("first_holder"))
-    compared = salted_join(worded, earliest, ["text"], spread=["doc_id"])
+    compared = salted_join(worded, earliest, ["text"], spread=["doc_id", "start"])
     return compared.where("doc_id > first_holder").select(*rivals.columns)
 
 
