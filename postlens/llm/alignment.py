@@ -23,6 +23,14 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return Alignment(points, end - length, end)
 
 
+def most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """A quick upper bound on the points of `align`: what it would give if order did not matter."""
+    known = np.sort(item)
+    is_known = known.searchsorted(passage, "right") > known.searchsorted(passage)
+    totals = np.append(0, np.where(is_known, MATCH, max(MISMATCH, GAP)).cumsum())
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The highest score in the alignment matrix, with its first row and column."""
     row = np.zeros(len(passage) + 1, np.int64)

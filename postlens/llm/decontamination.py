@@ -1,8 +1,7 @@
 """Finding test items in training documents, also where they were edited.
 
-Word n-grams of the items that are rare in the corpus serve as seeds. They join documents to items,
-and the passages around them are then aligned with the item, as in Altschul et al., "Gapped BLAST
-and PSI-BLAST" (1997).
+The word n-grams of the items serve as seeds. They join documents to items, and the passages around
+them are then aligned with the item, as in Altschul et al., "Gapped BLAST and PSI-BLAST" (1997).
 """
 
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.alignment import MATCH, Alignment, align
+from postlens.llm.alignment import MATCH, Alignment, align, most_points
 from postlens.llm.batches import map_blocks, packed
 from postlens.llm.corpus import one_row_per_id, texts_of
 from postlens.llm.words import folded, sequence_hashes, split_words
@@ -27,13 +26,10 @@ _BITMAP_BITS = 32_768
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What makes a seed rare and an alignment a leak.
+    """What starts an alignment and what makes it a leak.
 
-    A seed is `seed_words` words long. Its commonness is the number of different surroundings that
-    it has in the whole corpus, times the items that hold it. So copies of a passage count once, and
-    an item is not lost by having leaked very often. A seed is rare up to a commonness of
-    `rare_share` of all documents or of `rare_count`, and so is the rarer half of any item's seeds.
-    Two rare seeds of an item start an alignment if they are near enough to be part of one.
+    A seed is `seed_words` words long. Two seeds of an item start an alignment if they are near
+    enough to be part of one. Every seed counts, however common: leaking makes a seed common.
 
     An alignment is worth one word for each equal word, less half a word for each edit. It is a
     leak from `min_share` of the item's length, but never below `min_words` (or the whole of a
@@ -41,8 +37,6 @@ class LeakRule:
     """
 
     seed_words: int = 3
-    rare_share: float = 1e-4
-    rare_count: int = 20
     min_share: float = 0.5
     min_words: int = 8
     sure_words: int = 13
@@ -86,22 +80,24 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     seeds = _ngrams(items, rule.seed_words).selectExpr("doc_id AS item_id", "seed")
     seeds = materialize(seeds.distinct())
     hits = materialize(_ngrams(texts, rule.seed_words, _seed_filter(seeds)))
-    limit = max(rule.rare_count, rule.rare_share * texts.count())
+    needed = F.least(F.count("*").over(Window.partitionBy("item_id")), F.lit(2))
 
     seeded = (
-        lookup_join(hits, _rare_seeds(seeds, hits, limit), ["seed"], spread=["doc_id"])
+        lookup_join(hits, seeds.withColumn("seeds_needed", needed), ["seed"], spread=["doc_id"])
         .groupBy("doc_id", "item_id", "seeds_needed")
         .agg(F.sort_array(F.collect_list(F.struct("place", "seed"))).alias("hits"))
         .where(F.size("hits") >= F.col("seeds_needed"))
     )
+    worth, item_words = F.col("points") / MATCH, F.col("item_words")
+    points_needed = (MATCH * rule.words_needed(item_words)).alias("points_needed")
+    candidate = F.struct("item_id", "words", "reach", "places", points_needed)
     candidates = (
         lookup_join(materialize(seeded), _item_words(items), ["item_id"], spread=["doc_id"])
         .withColumn("places", F.filter("hits", _starts_alignment)["place"])
         .where(F.size("places") > 0)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "words", "reach", "places")).alias("candidates"))
+        .agg(F.collect_list(candidate).alias("candidates"))
     )
-    worth, item_words = F.col("points") / MATCH, F.col("item_words")
     return (
         _align_candidates(texts.join(broadcast_if_small(candidates), "doc_id"))
         .where(worth >= rule.words_needed(item_words))
@@ -110,31 +106,24 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _ngrams(texts: DataFrame, n: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(doc_id, seed, place, context) for each run of `n` words, or those in the bit set `wanted`.
-
-    `context` is a hash of the run together with the word on either side.
-    """
+    """(doc_id, seed, place) for each run of `n` words, or those in the bit set `wanted`."""
     everything = np.array([0xFF], np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(everything if wanted is None else wanted)
 
     def hash_block(block: pa.RecordBatch) -> dict:
         words = split_words(folded(block["text"]))
         owner, first_word = words.ngrams(n)
-        hashes = words.hashes()
-        seeds = sequence_hashes(hashes, first_word, n).view(np.int64)
+        seeds = sequence_hashes(words.hashes(), first_word, n).view(np.int64)
         bit = seeds & (8 * len(shared.value) - 1)
         passed = np.flatnonzero((shared.value[bit >> 3] >> (bit & 7)) & 1)
         owner, first_word = owner[passed], first_word[passed]
-        start = np.maximum(first_word - 1, words.bounds[owner])
-        end = np.minimum(first_word + n + 1, words.bounds[owner + 1])
         return {
             "doc_id": block["doc_id"].take(owner),
             "seed": seeds[passed],
             "place": first_word - words.bounds[owner],
-            "context": sequence_hashes(hashes, start, end - start).view(np.int64),
         }
 
-    return map_blocks(texts, hash_block, "doc_id BIGINT, seed BIGINT, place INT, context BIGINT")
+    return map_blocks(texts, hash_block, "doc_id BIGINT, seed BIGINT, place INT")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -149,29 +138,16 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return bitmaps.ravel()
 
 
-def _rare_seeds(seeds: DataFrame, hits: DataFrame, limit: float) -> DataFrame:
-    """(seed, item_id, seeds_needed) for the seeds that are rare by `LeakRule`."""
-    contexts = hits.groupBy("seed").agg(F.count_distinct("context").alias("contexts"))
-    counts = seeds.groupBy("seed").count().join(contexts, "seed", "left")
-    commonness = counts.selectExpr("seed", "count * zeroifnull(contexts) AS commonness")
-    item = Window.partitionBy("item_id")
-    return (
-        lookup_join(seeds, materialize(commonness), ["seed"], spread=["item_id"])
-        .withColumn("typical", F.percentile("commonness", 0.5).over(item))
-        .where(F.col("commonness") <= F.greatest("typical", F.lit(limit)))
-        .select("seed", "item_id", F.least(F.count("*").over(item), F.lit(2)).alias("seeds_needed"))
-    )
-
-
 def _item_words(items: DataFrame) -> DataFrame:
-    """(item_id, words, reach). Beyond `reach` words, gaps cost more than the item can earn."""
+    """(item_id, words, item_words, reach). Beyond `reach`, gaps cost more than the item earns."""
 
     def hash_words(block: pa.RecordBatch) -> dict:
         words = split_words(folded(block["text"]))
         hashes = packed(words.hashes(), words.bounds)
-        return {"item_id": block["doc_id"], "words": hashes, "reach": (MATCH + 1) * words.counts()}
+        return {"item_id": block["doc_id"], "words": hashes, "item_words": words.counts()}
 
-    return map_blocks(items, hash_words, "item_id BIGINT, words BINARY, reach BIGINT")
+    hashed = map_blocks(items, hash_words, "item_id BIGINT, words BINARY, item_words BIGINT")
+    return hashed.withColumn("reach", (MATCH + 1) * F.col("item_words"))
 
 
 def _starts_alignment(hit: Column, number: Column) -> Column:
@@ -189,7 +165,8 @@ def _align_candidates(texts: DataFrame) -> DataFrame:
         for row, document in zip(block.drop_columns("text").to_pylist(), documents):
             for candidate in row["candidates"]:
                 item = np.frombuffer(candidate["words"], np.uint64)
-                best = _align_around(item, document, candidate["places"], candidate["reach"])
+                places, reach = candidate["places"], candidate["reach"]
+                best = _align_around(item, document, places, reach, candidate["points_needed"])
                 ids = {"doc_id": row["doc_id"], "item_id": candidate["item_id"]}
                 rows.append({**ids, "item_words": len(item), **best._asdict()})
         return rows
@@ -199,12 +176,17 @@ def _align_candidates(texts: DataFrame) -> DataFrame:
 
 
 def _align_around(
-    item: np.ndarray, document: np.ndarray, places: list[int], reach: int
+    item: np.ndarray, document: np.ndarray, places: list[int], reach: int, points_needed: float
 ) -> Alignment:
-    """The best alignment of `item` within `reach` of the sorted `places`; the first in a tie."""
-    found = []
+    """The best alignment of `item` within `reach` of the sorted `places`; the first in a tie.
+
+    A passage that cannot earn `points_needed`, such as a stock phrase, is not aligned.
+    """
+    found = [Alignment(0, 0, 0)]
     for near in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
         offset = max(int(near[0]) - reach, 0)
-        points, start, end = align(item, document[offset : near[-1] + reach])
-        found.append(Alignment(points, offset + start, offset + end))
+        passage = document[offset : near[-1] + reach]
+        if most_points(item, passage) >= points_needed:
+            points, start, end = align(item, passage)
+            found.append(Alignment(points, offset + start, offset + end))
     return max(found, key=lambda alignment: alignment.points)

@@ -5,7 +5,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from postlens.llm.alignment import GAP, MATCH, MISMATCH, align
+from postlens.llm.alignment import GAP, MATCH, MISMATCH, align, most_points
 from postlens.llm.decontamination import find_leaks, flag_contaminated
 from postlens.llm.jobs import benchmark_contamination
 from tests.llm.support import documents, edited, prose, with_clashing_columns
@@ -33,6 +33,11 @@ def test_alignment_equals_the_textbook_recurrence(item, passage):
     assert points == best_points(item, passage) == best_points(item, passage[start:end])
 
 
+@given(sequences, sequences)
+def test_no_alignment_exceeds_the_quick_bound(item, passage):
+    assert most_points(np.array(item), np.array(passage)) >= best_points(item, passage)
+
+
 def test_seeding_finds_what_aligning_everything_finds(spark, plan):
     items = [prose(n, 14 + 9 * n) for n in range(5)]
     copies = [edited(item, n, n * len(item.split()) // 20) for item in items for n in range(7)]
@@ -66,6 +71,34 @@ def test_a_much_edited_copy_is_found_however_often_it_was_copied_in_turn(spark):
     assert find_leaks(docs, benchmark(spark, [(1, " ".join(words))])).count() == 100
 
 
+def assert_equals_aligning_everything(spark, texts, items, leaks):
+    expected = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        worth, words = best_points(item.split(), text.split()) / MATCH, len(item.split())
+        if worth >= min(max(words / 2, 8), 13):
+            expected.append((doc_id, item_id, worth / words))
+    assert len(expected) == leaks
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert rows_of(found, "doc_id", "item_id", "score") == expected
+
+
+def test_a_widespread_leak_is_found_though_each_copy_has_other_edits(spark):
+    item = prose(1, 40)
+    # Made-up corruptions. The one intact copy makes the seeds that they all lack the rarest.
+    copies = [
+        " ".join(f"new{n}x{at}" if at % 5 == 4 else word for at, word in enumerate(item.split()))
+        for n in range(100)
+    ]
+    assert_equals_aligning_everything(spark, [*copies, item], [item], leaks=101)
+
+
+def test_a_partial_leak_is_found_though_many_items_share_the_passage(spark):
+    passage = prose(1, 13)
+    items = [f"{passage} {prose(n, 30)}" for n in range(10, 35)]
+    texts = [f"{prose(n, 5)} {passage} {prose(100 + n, 5)}" for n in range(100, 130)]
+    assert_equals_aligning_everything(spark, texts, items, leaks=750)
+
+
 def test_the_best_copy_in_a_long_text_is_found_among_scattered_fragments(spark):
     item = prose(1, 30).split()
     fragments = [item[start : start + 4] for start in range(0, 24, 4)]
