@@ -1,8 +1,10 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-Every word is hidden in turn and predicted from both sides by a `window_network`. A frequent word
-is a token of its own. Any other is the token of its first byte, and a model of byte pairs spells
-the rest, so rare words and junk get their own probabilities instead of sharing an "unknown".
+Every word is hidden in turn and predicted from both sides by a `window_network`. The commonest
+words are tokens of their own. All others that the corpus uses often enough are hashed whole to a
+shared token, whose probability they divide by their counts (Brown et al., 1992). A rare or new word
+is the token of its first byte, and a model of byte pairs spells the rest, so such words and junk
+get their own probabilities instead of sharing an "unknown".
 """
 
 import sys
@@ -12,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +34,27 @@ from postlens.llm.word_counts import count_words, most_frequent, unpack_counts
 from postlens.llm.words import SPACE, Words, split_words, utf8
 from postlens.scale.scratch import materialize
 
-# The tokens are the edge, then the 256 first bytes, then the frequent words.
+# The tokens are the edge, then the 256 first bytes, the commonest words and the shared tokens.
 _FIRST_BYTE_TOKEN = network.EDGE_TOKEN + 1
 _FIRST_WORD_TOKEN = _FIRST_BYTE_TOKEN + 256
+_FIRST_SHARED_TOKEN = _FIRST_WORD_TOKEN + 2_047
 _TOKEN = np.uint16
-# A longer word is always spelled, which bounds the size of the model.
+# A longer word gets no token of its own, and so is stored only as a hash.
 _MAX_TOKEN_BYTES = 64
 
 _SHUFFLED_BYTES = 2**21
 
 
 class MaskedModel(NamedTuple):
-    """A trained model, of fixed size. `spelling[a, b]` is the log-probability of byte b after a."""
+    """A trained model. `spelling[a, b]` is the log-probability of byte b after a.
+
+    `vocabulary` has the words with a token of their own. `lexicon` has the sorted hashes of those
+    that share one, and `shares` their log-probabilities given that token: 12 bytes for each word.
+    """
 
     vocabulary: pa.Array
+    lexicon: np.ndarray
+    shares: np.ndarray
     spelling: np.ndarray
     weights: np.ndarray
 
@@ -57,34 +66,43 @@ def fit_masked_model(
     batch_size: int = 4_000,
     rate: float = 0.02,
     seed: int = 0,
+    min_count: int = 5,
 ) -> MaskedModel:
     """Train on all rows of (doc_id, text); an epoch hides each word of the corpus exactly once.
 
     An epoch has `rounds`, each with its own share of every text's words. In a round every task
     trains a copy of the network on its partition, and the copies are averaged (McDonald et al.,
     2010). The weights thus depend on the seed and the partitioning. No rows give a uniform model.
+
+    Every word that is used `min_count` times is known as a whole, however many of them there are.
     """
     texts = texts_of(docs)
     counts = materialize(count_words(texts))
-    frequent = most_frequent(counts, network.TOKENS - _FIRST_WORD_TOKEN, _MAX_TOKEN_BYTES)
+    frequent = most_frequent(counts, _FIRST_SHARED_TOKEN - _FIRST_WORD_TOKEN, _MAX_TOKEN_BYTES)
     vocabulary, frequencies = (column.combine_chunks() for column in frequent.columns)
-    pairs = _byte_pair_counts(counts, vocabulary)
+    lexicon, uses = _lexicon(counts, vocabulary, min_count)
+    known = docs.sparkSession.sparkContext.broadcast((vocabulary, lexicon))
+    pairs = _byte_pair_counts(counts, known)
 
     token_counts = np.zeros(network.TOKENS)
+    np.add.at(token_counts, _shared_tokens(lexicon), uses)
+    shares = np.log(uses / token_counts[_shared_tokens(lexicon)]).astype(np.float32)
     token_counts[_FIRST_BYTE_TOKEN:_FIRST_WORD_TOKEN] = pairs[SPACE]
     token_counts[_FIRST_WORD_TOKEN:][: len(vocabulary)] = frequencies
     weights = network.initial_weights(token_counts, seed)
 
     def encode(block: pa.RecordBatch) -> dict:
         words = split_words(utf8(block["text"]))
-        return {"tokens": packed(_tokens(words, vocabulary), words.bounds)}
+        return {"tokens": packed(_tokens(words, *known.value)[0], words.bounds)}
 
     encoded = materialize(map_blocks(texts, encode, "tokens BINARY"))
+    known.unpersist()
     for number in range(epochs * rounds):
         decayed = rate * (1 - number / (epochs * rounds))
         weights = _train_round(encoded, weights, _Round(number, rounds, batch_size, decayed, seed))
     smoothed = pairs + 0.01
-    return MaskedModel(vocabulary, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)), weights)
+    spelling = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    return MaskedModel(vocabulary, lexicon, shares, spelling, weights)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -99,11 +117,12 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(block: pa.RecordBatch) -> dict:
-        vocabulary, spelling, weights = shared.value
+        vocabulary, lexicon, shares, spelling, weights = shared.value
         words = split_words(utf8(block["text"]))
-        tokens = _tokens(words, vocabulary)
+        tokens, entries = _tokens(words, vocabulary, lexicon)
         contexts = network.windows(tokens, words.bounds, np.arange(len(tokens)))
         by_word = network.log_probabilities(weights, contexts, tokens)
+        by_word[tokens >= _FIRST_SHARED_TOKEN] += shares[entries]
         owners, pairs = _spelled_pairs(words, tokens)
         by_word += np.bincount(owners, spelling.ravel()[pairs], len(tokens))
         totals = {"n_tokens": words.counts(), "log_likelihood": sum_between(by_word, words.bounds)}
@@ -115,14 +134,50 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     return scored.withColumn("perplexity", F.when(F.col("n_tokens") > 0, perplexity))
 
 
-def _tokens(words: Words, vocabulary: pa.Array) -> np.ndarray:
-    known = pc.index_in(words.values(), vocabulary).fill_null(-1).to_numpy()
-    first_bytes = words.data[words.starts].astype(_TOKEN) + _FIRST_BYTE_TOKEN
-    return np.where(known >= 0, known + _FIRST_WORD_TOKEN, first_bytes).astype(_TOKEN)
+def _lexicon(
+    word_counts: DataFrame, vocabulary: pa.Array, min_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes and the counts of the words outside the vocabulary with enough uses."""
+
+    def hash_words(block: pa.RecordBatch) -> dict:
+        words, uses = unpack_counts(block)
+        wanted = (uses >= min_count) & (_ranks(words, vocabulary) < 0)
+        return {"hash": words.hashes()[wanted].view(np.int64), "uses": uses[wanted]}
+
+    table = map_blocks(word_counts, hash_words, "hash BIGINT, uses BIGINT", by="words").toArrow()
+    hashes, entries = np.unique(table["hash"].to_numpy(), return_inverse=True)
+    return hashes, np.bincount(entries, table["uses"].to_numpy())
+
+
+def _ranks(words: Words, vocabulary: pa.Array) -> np.ndarray:
+    return pc.index_in(words.values(), vocabulary).fill_null(-1).to_numpy()
+
+
+def _shared_tokens(hashes: np.ndarray) -> np.ndarray:
+    return _FIRST_SHARED_TOKEN + hashes % (network.TOKENS - _FIRST_SHARED_TOKEN)
+
+
+def _tokens(
+    words: Words, vocabulary: pa.Array, lexicon: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The token of each word, and for those with a shared token their places in the lexicon."""
+    ranks = _ranks(words, vocabulary)
+    tokens, others = (ranks + _FIRST_WORD_TOKEN).astype(_TOKEN), np.flatnonzero(ranks < 0)
+    rest = words._replace(starts=words.starts[others], ends=words.ends[others])
+    tokens[others] = words.data[rest.starts].astype(_TOKEN) + _FIRST_BYTE_TOKEN
+
+    hashes = rest.hashes().view(np.int64)
+    # Searching in order keeps to the part of a large lexicon that is in the processor's cache.
+    order, entries = np.argsort(hashes), np.empty(len(hashes), np.intp)
+    entries[order] = lexicon.searchsorted(hashes[order])
+    listed = np.flatnonzero(entries < len(lexicon))
+    listed = listed[lexicon[entries[listed]] == hashes[listed]]
+    tokens[others[listed]] = _shared_tokens(hashes[listed])
+    return tokens, entries[listed]
 
 
 def _spelled_pairs(words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of a word outside the vocabulary: that word's number, and the pair it starts.
+    """For each byte of a word that is spelled: that word's number, and the pair it starts.
 
     A pair is 256 times the byte plus the next one, which after the word's last is a space.
     """
@@ -134,13 +189,13 @@ def _spelled_pairs(words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(spelled, lengths), current.astype(np.intp) * 256 + following
 
 
-def _byte_pair_counts(word_counts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """How often each byte follows another in the words outside the vocabulary, spaces included."""
+def _byte_pair_counts(word_counts: DataFrame, known: Broadcast) -> np.ndarray:
+    """How often each byte follows another in the words that are spelled, spaces included."""
 
     def count(batches: Batches) -> Iterator[dict]:
         table = np.zeros((256, 256), np.int64)
         for words, uses in map(unpack_counts, blocks(batches, by="words")):
-            tokens = _tokens(words, vocabulary)
+            tokens, _ = _tokens(words, *known.value)
             owners, pairs = _spelled_pairs(words, tokens)
             np.add.at(table.ravel(), pairs, uses[owners])
             np.add.at(table[SPACE], words.data[words.starts], uses * (tokens < _FIRST_WORD_TOKEN))

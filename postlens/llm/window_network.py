@@ -15,7 +15,7 @@ import numpy as np
 from postlens.llm.batches import bounds_of, run_bounds
 
 RADIUS = 2
-CLASSES = MEMBERS = 48
+CLASSES = MEMBERS = 52
 TOKENS = CLASSES * MEMBERS
 
 # Stands in the window for what lies beyond either end of a text.

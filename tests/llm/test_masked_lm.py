@@ -74,6 +74,21 @@ def test_a_score_is_the_sum_over_all_words(spark, model):
     assert found == [pytest.approx((1, 3, expected, math.exp(-expected / 3)), rel=1e-5)]
 
 
+def test_words_beyond_the_commonest_are_known_whole_and_by_their_neighbours(spark):
+    # Made-up words with the same first byte and the same byte pairs; the last is never used.
+    first, second, unused = "xabacada", "xacabada", "xadabaca"
+    commoner = " ".join(f"word{n}" for n in range(3_000))
+    texts = 41 * [f"one two {commoner}"] + 40 * [f"one {first}", f"two {second}"]
+    model = fit_masked_model(documents(spark, enumerate(texts)), rounds=2, batch_size=100)
+
+    probes = [f"one {first}", f"two {second}", f"two {first}", f"one {second}", f"one {unused}"]
+    scored = rows_of(score_documents(documents(spark, enumerate(probes)), model))
+    scores = [row[2] for row in scored]
+    assert scores[0] + scores[1] > scores[2] + scores[3] + 0.1
+    assert scores[0] > scores[4] + 1
+    assert len(model.vocabulary) + len(model.lexicon) == 3_004
+
+
 def test_odd_rows(spark, model):
     long = sentences(5, 40_000)
     rows = [(1, None), (2, " \n"), (None, "x" * 600_000), (3, long), (3, long)]
