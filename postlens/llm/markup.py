@@ -78,11 +78,19 @@ class Block(NamedTuple):
     link_share: float
 
 
+class Subtree(NamedTuple):
+    """An element with text: its hash, that of its tag and those above, and its blocks' numbers."""
+
+    digest: int
+    path: int
+    places: range
+
+
 class Outline(NamedTuple):
-    """A page's blocks in order, and for each subtree with text its hash and its blocks' numbers."""
+    """A page's blocks in order, and its subtrees."""
 
     blocks: list[Block]
-    subtrees: list[tuple[int, range]]
+    subtrees: list[Subtree]
 
 
 def outline(page: str) -> Outline:
@@ -143,7 +151,7 @@ class _Builder:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.subtrees: list[tuple[int, range]] = []
+        self.subtrees: list[Subtree] = []
         self._open = [_Element(_ROOT)]
         self._open_blocks = self._open.copy()
         self._open_tags = Counter([_ROOT])
@@ -213,4 +221,5 @@ class _Builder:
             digest = xxhash.xxh3_64_digest(b"".join(element.child_hashes), element.path_hash)
             self._open_blocks[-1].child_hashes.append(digest)
             own_blocks = range(element.first_block, len(self.blocks))
-            self.subtrees.append((int.from_bytes(digest, signed=True), own_blocks))
+            number = int.from_bytes(digest, signed=True)
+            self.subtrees.append(Subtree(number, element.path_hash >> 1, own_blocks))

@@ -1,62 +1,82 @@
 """Main text of web pages, found by removing each site's template.
 
-What most pages of a host have in common is its template (Gibson et al., "The Volume and Evolution
+What many pages of a host have in common is its template (Gibson et al., "The Volume and Evolution
 of Web Page Templates", 2005). Adverts and comments differ from page to page, and a host with few
 pages shows no template, so what a page itself declares to be furniture is removed as well.
 """
 
 from collections.abc import Collection
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.urls import url_domain
 from postlens.llm.batches import map_blocks
-from postlens.llm.markup import Outline, Region, outline
-from postlens.scale.limits import TILE_ROWS
+from postlens.llm.markup import Block, Outline, Region, outline
 from postlens.scale.scratch import materialize
-from postlens.scale.skew import can_broadcast, in_every_shard, keys_over, lookup_join, with_shard
+from postlens.scale.skew import can_broadcast, lookup_join
 
 # Outside an article, a block with this share of its text in links is a menu entry.
 _MENU_LINK_SHARE = 0.8
 
 
-def site_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.6) -> DataFrame:
-    """(host, template) for the hosts of (page_id, url, html) that have one.
+def site_templates(
+    pages: DataFrame, min_pages: int = 4, min_share: float = 0.6, sure_pages: int = 100
+) -> DataFrame:
+    """(host, subtree) with the hash of each template subtree of (page_id, url, html).
 
-    `template` lists the hashes of the subtrees on at least `min_pages` of the host's pages and at
-    least `min_share` of them. So it has at most 1 / `min_share` times the entries of an average
-    page, however large the host. Pages with the same main text count once, which keeps an article
-    that is served under many addresses from becoming a template. Pages without a host are ignored.
+    A template is on at least `min_pages` of the host's pages and at least `min_share` of them.
+    Pages with the same main text count once, which keeps an article that is served under many
+    addresses from becoming a template. Pages without a host are ignored.
+
+    A host may have several layouts or editions. So outside a declared article, `min_share` of the
+    pages that have the subtree's element path is enough, and so are `sure_pages` pages. Near copies
+    of an article would soon reach that, so here pages with the same longest block count once.
     """
 
-    def hash_subtrees(block: pa.RecordBatch) -> dict:
-        outlines = [outline(page) for page in block["html"].to_pylist()]
+    def hash_page(host: str, html: str) -> dict:
+        page = outline(html)
+        texts = [block.text for block in _main_blocks(page)]
         return {
-            "host": block["host"],
-            "content": [xxhash.xxh3_64_intdigest(_main_text(page)) >> 1 for page in outlines],
-            "subtrees": [sorted({digest for digest, _ in page.subtrees}) for page in outlines],
+            "host": host,
+            "content": xxhash.xxh3_64_intdigest("\n\n".join(texts)) >> 1,
+            "longest": xxhash.xxh3_64_intdigest(max(texts, key=len, default="")) >> 1,
+            "subtrees": _digests(page),
+            "outer": _outside_article(page),
         }
 
-    columns = "host STRING, content BIGINT, subtrees ARRAY<BIGINT>"
-    hashed = map_blocks(_with_host(pages).where("host != ''"), hash_subtrees, columns, by="html")
+    def hash_pages(block: pa.RecordBatch) -> list[dict]:
+        return list(map(hash_page, block["host"].to_pylist(), block["html"].to_pylist()))
+
+    def frequent(subtrees: DataFrame, peers: DataFrame, enough: Column) -> DataFrame:
+        recurring = subtrees.groupBy(*subtrees.columns).count().where(F.col("count") >= min_pages)
+        needed = materialize(peers.groupBy(*peers.columns).agg(enough.alias("needed")))
+        judged = lookup_join(materialize(recurring), needed, peers.columns, spread=["subtree"])
+        return judged.where("count >= needed").select("host", "subtree")
+
+    columns = (
+        "host STRING, content BIGINT, longest BIGINT, subtrees ARRAY<BIGINT>, "
+        "outer ARRAY<STRUCT<path: BIGINT, subtree: BIGINT>>"
+    )
+    hosted = _with_host(pages).where("host != ''")
+    hashed = materialize(map_blocks(hosted, hash_pages, columns, by="html"))
     different = hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
-    different = materialize(different)
-    recurring = (
-        different.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
-        .count()
-        .where(F.col("count") >= min_pages)
+    unrelated = hashed.groupBy("host", "longest").agg(F.min("outer").alias("outer"))
+    share = F.count("*") * min_share
+    of_host = frequent(
+        different.select("host", F.explode("subtrees").alias("subtree")),
+        different.select("host"),
+        share,
     )
-    needed = different.groupBy("host").agg((F.count("*") * min_share).alias("needed"))
-    return (
-        lookup_join(materialize(recurring), materialize(needed), ["host"], spread=["subtree"])
-        .where("count >= needed")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("subtree")).alias("template"))
+    of_layout = frequent(
+        unrelated.select("host", F.inline("outer")),
+        unrelated.select("host", F.explode(F.array_distinct("outer.path")).alias("path")),
+        F.least(share, F.lit(sure_pages)),
     )
+    return of_host.union(of_layout).distinct()
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -68,23 +88,54 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     Null or empty html, and a page of nothing but furniture, give an empty text. A page whose url is
     null or has no host gets no template. Null and repeated ids are passed through.
     """
+    pages, templates = _with_host(pages), materialize(templates.select("host", "subtree"))
+    by_host = None
+    if can_broadcast(templates):
+        listed = templates.groupBy("host").agg(F.collect_list("subtree")).collect()
+        sets = {host: set(subtrees) for host, subtrees in listed}
+        by_host = pages.sparkSession.sparkContext.broadcast(sets)
+    else:
+        pages = _with_template(pages, templates)
 
     def extract(block: pa.RecordBatch) -> dict:
-        rows = zip(block["html"].to_pylist(), block["template"].to_pylist())
-        texts = [_main_text(outline(page), set(template or ())) for page, template in rows]
+        if by_host is None:
+            known = (set(template or ()) for template in block["template"].to_pylist())
+        else:
+            known = (by_host.value.get(host, ()) for host in block["host"].to_pylist())
+        kept = map(_main_blocks, map(outline, block["html"].to_pylist()), known)
+        texts = ["\n\n".join(part.text for part in parts) for parts in kept]
         return {"page_id": block["page_id"], "url": block["url"], "text": texts}
 
-    pages, templates = _with_host(pages), materialize(templates)
-    if can_broadcast(templates):
-        pages = pages.join(F.broadcast(templates), "host", "left")
-    else:
-        # Parsing is slow, so a host is split long before its rows would be too many to join.
-        hot = keys_over(pages, ["host"], TILE_ROWS.of(pages))
-        shards = with_shard(pages, ["host"], hot, ["page_id"])
-        pages = shards.join(in_every_shard(templates, ["host"], hot), ["host", "shard"], "left")
     return map_blocks(pages, extract, "page_id BIGINT, url STRING, text STRING", by="html")
 
 
+def _with_template(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add `template`: those of a page's own subtrees that are templates, however large its host."""
+
+    def hash_subtrees(block: pa.RecordBatch) -> dict:
+        subtrees = [_digests(outline(page)) for page in block["html"].to_pylist()]
+        return {"host": block["host"], "page": block["page"], "subtrees": subtrees}
+
+    pages = pages.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    columns = "host STRING, page BIGINT, subtrees ARRAY<BIGINT>"
+    hashed = materialize(map_blocks(pages, hash_subtrees, columns, by="html"))
+    subtrees = hashed.select("host", "page", F.explode("subtrees").alias("subtree"))
+    found = lookup_join(subtrees, templates, ["host", "subtree"], spread=["page"])
+    by_page = found.groupBy("host", "page").agg(F.collect_set("subtree").alias("template"))
+    return pages.join(by_page, ["host", "page"], "left")
+
+
+def _digests(page: Outline) -> list[int]:
+    return sorted({subtree.digest for subtree in page.subtrees})
+
+
+def _outside_article(page: Outline) -> list[tuple[int, int]]:
+    """The paths and hashes of the subtrees that hold no block of a declared article."""
+    before = [0, *accumulate(int(block.region == Region.ARTICLE) for block in page.blocks)]
+    outer = (sub for sub in page.subtrees if before[sub.places.start] == before[sub.places.stop])
+    return sorted({(sub.path, sub.digest) for sub in outer})
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     return pages.select(
@@ -95,16 +146,16 @@ def _with_host(pages: DataFrame) -> DataFrame:
     )
 
 
-def _main_text(page: Outline, template: Collection[int] = ()) -> str:
+def _main_blocks(page: Outline, template: Collection[int] = ()) -> list[Block]:
     """The blocks outside the template and the furniture, from the page's most specific region."""
-    removed = {place for digest, places in page.subtrees if digest in template for place in places}
+    removed = {place for sub in page.subtrees if sub.digest in template for place in sub.places}
     own = [block for place, block in enumerate(page.blocks) if place not in removed]
     own = [block for block in own if not block.is_furniture]
     region = max((block.region for block in own), default=Region.PAGE)
     if region < Region.ARTICLE:
         own = [block for block in own if block.link_share < _MENU_LINK_SHARE]
-    return "\n\n".join(
-        block.text
+    return [
+        block
         for block in own
         if block.region == region or (block.is_title and block.region == Region.MAIN)
-    )
+    ]

@@ -55,6 +55,24 @@ def test_an_article_under_many_addresses_is_no_template(spark):
     assert extract(spark, rows) == list(enumerate(articles))
 
 
+def test_each_layout_and_edition_of_a_host_loses_its_template(spark, plan):
+    layouts = [f"<{tag}><p>Our {tag}</p></{tag}>" for tag in ("section", "center")]
+    editions = [f"<div><p>Edition {name}</p></div>" for name in "ABC"]
+    tops = 5 * layouts + 110 * editions
+    articles = [prose(n, 20) for n in range(len(tops))]
+    rows = [(n, f"http://a.example/{n}", f"{tops[n]}<div><p>{a}") for n, a in enumerate(articles)]
+    assert extract(spark, rows) == list(enumerate(articles))
+
+
+def test_near_copies_and_quotes_in_an_article_are_no_template_of_an_edition(spark):
+    copies = [[prose(0, 20), f"Read {n} times"] for n in range(110)]
+    quoting = [[prose(n, 20), "A popular quote"] for n in range(1, 111)]
+    pages = [f"<div><p>{a}<p>{b}" for a, b in copies]
+    pages += [f"<article><p>{a}<blockquote>{b}" for a, b in quoting]
+    rows = [(n, f"http://a.example/{n}", page) for n, page in enumerate(pages)]
+    assert extract(spark, rows) == list(enumerate(map("\n\n".join, copies + quoting)))
+
+
 def test_odd_rows(spark):
     long = [prose(n, 50) for n in range(3_000)]
     rows = [(1, None, None), (2, "no host", ""), (None, None, "bare text"), (3, "", "<nav>x</nav>")]
