@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.filesystem import Location
-from postlens.scale.limits import is_small
 from postlens.scale.skew import lookup_join, row_identity
 
 # Most datasets are small, so a folder for each would mean millions of tiny files. Neighbouring
@@ -50,9 +49,9 @@ class Commit:
         if shelf is None and "dataset_id" not in rows.columns:
             return self.write_unshuffled(table, rows)
         shelved = rows.withColumn("shelf", _shelf_of(rows.dataset_id) if shelf is None else shelf)
-        if not is_small(rows):
-            # Rebalancing gathers each shelf into few files but splits one that is large.
-            shelved = shelved.hint("rebalance", "shelf")
+        # Rebalancing gathers each shelf into few files but splits one that is large. Small tables
+        # need it too: without it, every task writes a file to every shelf.
+        shelved = shelved.hint("rebalance", "shelf")
         order = [name for name in ("dataset_id", "seq") if name in rows.columns]
         clustered = shelved.sortWithinPartitions("shelf", *order)
         clustered.write.partitionBy("shelf").parquet(self.folder(table))

@@ -1,6 +1,7 @@
 """What all streaming jobs share: how a query is started, and how a batch is stored exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ Trigger = Mapping[str, Any]
 # Work off what has arrived, in as many batches as the source asks for, and then stop.
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,6 +40,7 @@ def start_storing(
 
     After a crash Spark repeats the last batch, which may or may not have been stored.
     """
+    adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -45,13 +48,28 @@ def start_storing(
             # The batch must still be computed, or the query's state would miss it.
             batch.write.format("noop").mode("append").save()
         else:
-            with scratch_scope(batch.sparkSession):
+            with scratch_scope(batch.sparkSession), _adaptive(batch.sparkSession, adaptive):
                 store(batch, label)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     return _start(rows.sparkSession, writer, root, trigger)
 
 
+@contextmanager
+def _adaptive(spark: SparkSession, enabled: str) -> Iterator[None]:
+    """Store a batch with the caller's choice of adaptive execution.
+
+    Spark turns it off in the session of a stateful stream, and then ignores requests to rebalance.
+    The batch itself is already planned, so the partitions of the state are not affected.
+    """
+    in_stream = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, enabled)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, in_stream)
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, root: str, trigger: Trigger
 ) -> StreamingQuery:

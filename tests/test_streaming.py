@@ -20,7 +20,7 @@ from postlens.streaming.ingest import LiveIngest
 from postlens.streaming.media import LiveDownloads
 from postlens.streaming.searches import StandingSearches
 from postlens.streaming.status import LiveJobStatus
-from tests.support.rows import NOON, dataset, frame, read_rows, rows_of, write_rows
+from tests.support.rows import NOON, dataset, frame, post, read_rows, rows_of, write_rows
 from tests.support.web import CountingFetcher
 
 
@@ -141,3 +141,25 @@ def test_a_long_stream_stays_right_when_its_table_is_folded(spark, awkward_dir,
     job.start(stream_table(spark, str(tmp_path / "inbox"), "posts", 1)).awaitTermination()
     assert rows_of(job.read()) == rows_of(author_stats(read_table(spark, awkward_dir, "posts")))
     assert len({file.split("/")[-3] for file in job.read().inputFiles()}) == 2
+
+
+@pytest.fixture
+def shelves_written(spark, tmp_path):
+    """Streams one batch of 128 datasets into a job, and returns the shelf of each stored file."""
+
+    def run(job):
+        posts = [
+            post(n, tags=["x"], photos=[f"{n}.png"]) | {"dataset_id": n, "retweet_count": 1}
+            for n in range(128)
+        ]
+        write_rows(tmp_path / "inbox/0.parquet", "posts", posts)
+        job.start(stream_table(spark, str(tmp_path / "inbox"), "posts")).awaitTermination()
+        return sorted(file.parent.name for file in tmp_path.glob("job/**/shelf=[0-9]/*.parquet"))
+
+    return run
+
+
+def test_a_batch_of_downloads_adds_one_file_to_a_shelf(spark, root, shelves_written):
+    job = LiveDownloads(spark, root, CountingFetcher(frame(spark, "media_responses", [])))
+    assert shelves_written(job) == ["shelf=0", "shelf=1"]
+    assert job.log().count() == 128
