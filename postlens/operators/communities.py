@@ -5,20 +5,29 @@ that a dataset was collected for, which would otherwise pull all camps into one.
 
 Nodes move to their best community, the communities become the nodes of a smaller graph, and so on
 until no merge gains (Blondel et al., "Fast Unfolding of Communities in Large Networks", 2008).
-All moves of a sweep are made at once, by joins. Choices depend only on the graph, so its size and
-its partitioning change nothing.
+All moves of a sweep are made at once: by joins while a dataset's graph is large, and inside a task
+from the level at which it fits a shard. Choices depend only on the graph, so its size and its
+partitioning change nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.modularity import label_shard
 from postlens.functions.posts import account
 from postlens.functions.terms import HASHTAG_PREFIX, MENTION_PREFIX
 from postlens.operators.entities import hashtags, mentions
-from postlens.scale.scratch import materialize, materialize_if_large
-from postlens.scale.skew import lookup_join
+from postlens.scale.limits import SHARD_ROWS, tasks_for
+from postlens.scale.scratch import materialize
+from postlens.scale.shards import map_shards
+from postlens.scale.skew import hot_keys, in_every_shard, keys_over, lookup_join, with_shard
 
 _NODE = ["dataset_id", "node"]
+# `total` is the strength of the whole dataset, and `lot` a hash of the name that settles ties.
+_FACTS = [*_NODE, "strength", "total", "lot"]
+_BOTH_WAYS = "stack(2, a, b, b, a) AS (node, other)"
 
 
 def interaction_graph(posts: DataFrame) -> DataFrame:
@@ -41,13 +50,12 @@ def find_communities(edges: DataFrame, max_levels: int = 100) -> DataFrame:
     A community is named after its strongest member, the one with the most weight on its edges.
     Each level shrinks the graph; a `RuntimeError` is raised if `max_levels` are not enough.
     """
-    both_ways = "stack(2, a, b, b, a) AS (node, other)"
-    arcs = materialize(edges.selectExpr("dataset_id", both_ways, "weight"))
-    strengths = arcs.groupBy(*_NODE).agg(F.sum("weight").alias("strength"))
-    totals = arcs.groupBy("dataset_id").agg(F.sum("weight").alias("total"))
-    nodes = materialize(lookup_join(strengths, totals, ["dataset_id"], spread=["node"]))
-
-    members = _settle(arcs, _label(arcs, nodes, max_levels))
+    edges = materialize(edges)
+    nodes = _numbered_nodes(edges)
+    labels = _label(_numbered_arcs(edges, nodes), nodes.select(*_FACTS), max_levels, refine=True)
+    members = materialize(
+        nodes.join(labels, "node").selectExpr("dataset_id", "name AS node", "strength", "label")
+    )
     communities = members.groupBy("dataset_id", "label").agg(
         F.min(F.struct(-F.col("strength"), "node"))["node"].alias("community_id"),
         F.count("*").alias("community_size"),
@@ -58,83 +66,168 @@ def find_communities(edges: DataFrame, max_levels: int = 100) -> DataFrame:
     )
 
 
-def _look_up(rows: DataFrame, column: str, table: DataFrame, *names: str) -> DataFrame:
-    """Add, as `names`, the values that `table` (dataset_id, node, ...) has for `column`."""
-    values = table.toDF("dataset_id", column, *names)
-    rows = materialize_if_large(rows)
-    return lookup_join(rows, values, ["dataset_id", column], "left", spread=rows.columns)
-
-
-def _label(arcs: DataFrame, nodes: DataFrame, levels: int) -> DataFrame:
-    """`nodes` (dataset_id, node, strength, total) with the `label` of their community."""
-    labelled = _join_stronger_neighbours(arcs, nodes)
-    if labelled.where("node != label").isEmpty():
-        return labelled
-    if levels == 0:
-        raise RuntimeError("the communities were still merging at the last level allowed")
-    labelled = _settle(arcs, labelled)
-    coarse = _label(*_contract(arcs, labelled), levels - 1).select(*_NODE, "label")
-    merged = _look_up(labelled, "label", coarse, "coarse")
-    return materialize(merged.select(*nodes.columns, F.col("coarse").alias("label")))
-
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each `name` with its `_FACTS`, where `node` is a number: far cheaper to shuffle.
 
-def _join_stronger_neighbours(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Label each node with the neighbour that it gains most modularity with, or with itself.
-
-    To rule out swaps and chains, a node only joins a stronger one, and only if that one stays
-    where it is. The pair that gains most always merges, so nothing moves only at the very end.
+    Numbers are unique across datasets and sort like the names. Their lowest bit divides the nodes
+    into two random halves.
     """
-    arcs = _look_up(arcs, "node", nodes, "strength", "total")
-    arcs = _look_up(arcs, "other", nodes.drop("total"), "theirs")
-    gain = F.expr("weight - double(strength) * theirs / total AS gain")
-    stronger = F.expr("(theirs, xxhash64(other)) > (strength, xxhash64(node)) AS stronger")
-    wishes = materialize(
-        arcs.groupBy(*_NODE)
-        .agg(F.max(F.struct(gain, F.xxhash64("other"), "other", stronger)).alias("best"))
-        .where("best.gain > 0 AND best.stronger")
-        .select(*_NODE, "best.other")
-    )
-    granted = _look_up(wishes, "other", wishes, "leaves_for").where("leaves_for IS NULL")
-    label = F.coalesce("other", "node").alias("label")
-    return materialize(nodes.join(granted, _NODE, "left").select(*nodes.columns, label))
-
-
-def _settle(arcs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Let each node move once. Half of them move at a time, so that neighbours rarely swap."""
-    first_half = F.xxhash64(*_NODE) < 0
-    return _sweep(arcs, _sweep(arcs, labelled, first_half), ~first_half)
-
-
-def _sweep(arcs: DataFrame, labelled: DataFrame, is_moving: Column) -> DataFrame:
-    """Move some nodes to the community that they gain most in, which may be their own."""
-    labels = labelled.select(*_NODE, "label")
-    at_home = labels.where(is_moving).selectExpr(*_NODE, "label AS community", "0L AS weight")
-    pulls = (
-        _look_up(arcs.where(is_moving), "other", labels, "community")
-        .select(*at_home.columns)
-        .union(at_home)
-        .groupBy(*_NODE, "community")
-        .agg(F.sum("weight").alias("pull"))
-    )
-    volumes = labelled.groupBy("dataset_id", "label").agg(F.sum("strength"))
-    options = _look_up(pulls, "community", volumes, "volume")
-    options = _look_up(options, "node", labelled, "strength", "total", "label")
-    gain = F.expr("pull - double(strength) * (volume - IF(community = label, strength, 0)) / total")
-    best = F.max(F.struct(gain, F.expr("community = label"), "community"))["community"]
-    moved = labelled.join(options.groupBy(*_NODE).agg(best.alias("best")), _NODE, "left")
-    return materialize(moved.withColumn("label", F.coalesce("best", "label")).drop("best"))
-
-
-def _contract(arcs: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The arcs and nodes of the graph in which each community is one node."""
-    labels = labelled.select(*_NODE, "label")
-    between = (
-        _look_up(_look_up(arcs, "node", labels, "source"), "other", labels, "target")
-        .where("source != target")
-        .groupBy("dataset_id", F.col("source").alias("node"), F.col("target").alias("other"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    nodes = labelled.groupBy("dataset_id", F.col("label").alias("node")).agg(
-        F.sum("strength").alias("strength"), F.max("total").alias("total")
-    )
-    return materialize(between), materialize(nodes)
+    ends = edges.selectExpr("dataset_id", "explode(array(a, b)) AS name", "weight")
+    strengths = ends.groupBy("dataset_id", "name").agg(F.sum("weight").alias("strength"))
+    strengths = materialize(strengths)
+    totals = strengths.groupBy("dataset_id").agg(F.sum("strength").alias("total"))
+    nodes = lookup_join(strengths, totals, ["dataset_id"], spread=["name"])
+    half = (F.xxhash64("dataset_id", "name") >= 0).cast("int")
+    number = 2 * F.monotonically_increasing_id() + half
+    in_order = nodes.orderBy("dataset_id", "name")
+    return materialize(in_order.withColumns({"node": number, "lot": F.xxhash64("name")}))
+
+
+def _numbered_arcs(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(dataset_id, node, other, weight) for both directions of each edge."""
+    numbered = edges
+    for end, opposite in ("ab", "ba"):
+        key = ["dataset_id", end]
+        hubs = hot_keys(edges, key)
+        numbers = nodes.select("dataset_id", "name", "node").toDF(*key, "number")
+        numbers = in_every_shard(numbers, key, hubs).hint("merge")
+        joined = with_shard(numbered, key, hubs, [opposite]).join(numbers, [*key, "shard"])
+        numbered = joined.withColumn(end, F.col("number")).select(*edges.columns)
+    return materialize(numbered.selectExpr("dataset_id", _BOTH_WAYS, "weight"))
+
+
+def _label(arcs: DataFrame, nodes: DataFrame, levels: int, refine: bool = False) -> DataFrame:
+    """(node, label) for the nodes that have arcs. To `refine` is to settle once more at the end."""
+    large = keys_over(arcs, ["dataset_id"], SHARD_ROWS.of(arcs))
+    if large is None:
+        return _label_in_tasks(arcs, nodes, levels, refine)
+
+    def part(how: str) -> list[DataFrame]:
+        return [rows.join(large, "dataset_id", how) for rows in (arcs, nodes)]
+
+    small_labels = _label_in_tasks(*part("left_anti"), levels, refine)
+    return small_labels.unionByName(_label_by_joins(*part("left_semi"), levels, refine))
+
+
+def _still_merging() -> RuntimeError:
+    return RuntimeError("the communities were still merging at the last level allowed")
+
+
+def _label_in_tasks(arcs: DataFrame, nodes: DataFrame, levels: int, refine: bool) -> DataFrame:
+    graphs = arcs.unionByName(nodes, allowMissingColumns=True)
+    graphs = graphs.repartition(tasks_for(graphs), "dataset_id").withColumn("shard", F.lit(0))
+    label = partial(label_shard, levels=levels, refine=refine)
+    labels = materialize(map_shards(graphs, ["dataset_id"], label, "node BIGINT, label BIGINT"))
+    if labels.where("label IS NULL").count():
+        raise _still_merging()
+    return labels.drop("dataset_id")
+
+
+def _label_by_joins(arcs: DataFrame, nodes: DataFrame, levels: int, refine: bool) -> DataFrame:
+    graph = _Graph(arcs, nodes)
+    labelled = graph.join_stronger_neighbours()
+    if not labelled.where("node != label").isEmpty():
+        if levels == 0:
+            raise _still_merging()
+        labelled = graph.settle(labelled)
+        coarse = _label(*graph.contract(labelled), levels - 1)
+        labelled = _make_moves(_of_community(labelled, coarse, "moved"))
+        if refine:
+            labelled = graph.settle(labelled)
+    return labelled.select("node", "label")
+
+
+def _relabel(labelled: DataFrame, moves: DataFrame) -> DataFrame:
+    """Give the nodes in `moves` (node, label) their new label."""
+    return _make_moves(labelled.join(moves.toDF("node", "moved").hint("merge"), "node", "left"))
+
+
+def _make_moves(labelled: DataFrame) -> DataFrame:
+    return materialize(labelled.withColumn("label", F.coalesce("moved", "label")).drop("moved"))
+
+
+def _of_community(labelled: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    """Add, as `name`, any value that `table` (label, value) has for each node's community."""
+    crowded = hot_keys(labelled, ["label"])
+    values = in_every_shard(table.toDF("label", name), ["label"], crowded).hint("merge")
+    sharded = with_shard(labelled, ["label"], crowded, ["node"])
+    return sharded.join(values, ["label", "shard"], "left").select(*labelled.columns, name)
+
+
+class _Graph:
+    """One level of the large graphs. Its `labelled` nodes are (node, strength, total, label)."""
+
+    def __init__(self, arcs: DataFrame, nodes: DataFrame):
+        self._arcs, self._nodes = arcs, nodes
+        # Arcs run both ways, so these are the hot keys of either end.
+        self._hubs = hot_keys(arcs, ["node"])
+
+    def _look_up(self, arcs: DataFrame, end: str, table: DataFrame, *names: str) -> DataFrame:
+        """Add, as `names`, the values that `table` (node, ...) has for one `end` of the arcs."""
+        hubs = None if self._hubs is None else self._hubs.withColumnRenamed("node", end)
+        values = in_every_shard(table.toDF(end, *names), [end], hubs).hint("merge")
+        sharded = with_shard(arcs, [end], hubs, ["node", "other"])
+        return sharded.join(values, [end, "shard"]).drop("shard")
+
+    def join_stronger_neighbours(self) -> DataFrame:
+        """Label each node with the neighbour that it gains most modularity with, or with itself.
+
+        To rule out swaps and chains, a node only joins a stronger one, and only if that one stays
+        where it is. The pair that gains most always merges, so nothing moves only at the very end.
+        """
+        facts = self._nodes.select("node", "strength", "total", "lot")
+        arcs = self._look_up(self._arcs, "other", facts.drop("total"), "theirs", "their_lot")
+        arcs = self._look_up(arcs, "node", facts, "strength", "total", "lot")
+        gain = F.expr("weight - double(strength) * theirs / total AS gain")
+        stronger = F.expr("theirs > strength OR theirs = strength AND their_lot > lot AS stronger")
+        wishes = materialize(
+            arcs.groupBy("node")
+            .agg(F.max(F.struct(gain, "their_lot", "other", stronger)).alias("best"))
+            .where("best.gain > 0 AND best.stronger")
+            .select("node", "best.other")
+        )
+        staying = facts.select("node").join(wishes.hint("merge"), "node", "left_anti")
+        granted = self._look_up(wishes, "other", staying).select("node", "other")
+        return _relabel(facts.drop("lot").withColumn("label", F.col("node")), granted)
+
+    def settle(self, labelled: DataFrame) -> DataFrame:
+        """Let each node move once. Half of them move at a time, so that neighbours rarely swap."""
+        return self._sweep(self._sweep(labelled, half=0), half=1)
+
+    def _sweep(self, labelled: DataFrame, half: int) -> DataFrame:
+        """Move half the nodes to the community that they gain most in, which may be their own."""
+        is_moving = F.col("node") % 2 == half
+        volumes = labelled.groupBy("label").agg(F.sum("strength"))
+        homes = _of_community(labelled, volumes, "volume").select("node", "label", "volume")
+        pulls = (
+            self._look_up(self._arcs.where(is_moving), "other", homes, "label", "volume")
+            .select("node", F.col("label").alias("other"), "volume", "weight")
+            .union(homes.where(is_moving).withColumn("weight", F.lit(0)))
+            .groupBy("node", "other", "volume")
+            .agg(F.sum("weight").alias("pull"))
+        )
+        movers = labelled.where(is_moving)
+        options = self._look_up(pulls, "node", movers, "strength", "total", "label")
+        gain = F.expr("pull - double(strength) * (volume - IF(other = label, strength, 0)) / total")
+        best = F.max(F.struct(gain, F.expr("other = label"), "other"))["other"]
+        return _relabel(labelled, options.groupBy("node").agg(best))
+
+    def contract(self, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The arcs and nodes of the graph in which each community is one node.
+
+        A community without arcs to any other is final, and is left out.
+        """
+        labels = labelled.select("node", "label")
+        arcs = self._look_up(self._arcs.where("node < other"), "node", labels, "source")
+        between = materialize(
+            self._look_up(arcs, "other", labels, "target")
+            .where("source != target")
+            .withColumns({"a": F.least("source", "target"), "b": F.greatest("source", "target")})
+            .groupBy("dataset_id", "a", "b")
+            .agg(F.sum("weight").alias("weight"))
+            .selectExpr("dataset_id", _BOTH_WAYS, "weight")
+        )
+        strengths = labelled.groupBy("label").agg(F.sum("strength")).toDF("node", "strength")
+        linked = strengths.join(between.select("node").distinct().hint("merge"), "node")
+        nodes = self._nodes.drop("strength").join(linked.hint("merge"), "node")
+        return between, materialize(nodes.select(*_FACTS))

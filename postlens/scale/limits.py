@@ -48,6 +48,16 @@ def is_small(rows: DataFrame) -> bool:
 
     Looking for hot keys takes extra passes, which would dominate a small job or micro-batch.
     """
+    return _input_bytes(rows) < SMALL_BYTES.of(rows)
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The tasks that the files behind `rows` are worth: from one per core up to `task_count`."""
+    spark = rows.sparkSession
+    by_size = _input_bytes(rows) // max(SMALL_BYTES.of(rows), 1)
+    return min(task_count(spark), max(spark.sparkContext.defaultParallelism, by_size))
+
+
+def _input_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
-    return sum(sizes) < SMALL_BYTES.of(rows)
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
