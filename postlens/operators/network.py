@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.posts import account
 from postlens.operators.components import connected_components
 from postlens.operators.entities import mentions
-from postlens.scale.limits import task_count
+from postlens.scale.limits import tasks_for
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import map_shards, number_nodes
 from postlens.scale.skew import hot_keys, in_every_shard, lookup_join, with_shard
@@ -100,12 +100,12 @@ def _pagerank_by_joins(links: DataFrame, iterations: int) -> DataFrame:
     nothing_received = materialize(ends.distinct().withColumn("received", F.lit(0.0)))
 
     # Kept partitioned and sorted for the join, so that an iteration shuffles only the scores.
-    tasks = task_count(links.sparkSession)
-    shares = shares.repartition(tasks, *sender).sortWithinPartitions(*sender).persist()
+    shares = shares.repartition(tasks_for(shares), *sender).sortWithinPartitions(*sender).persist()
     scores = _share_the_rest(nothing_received)
     try:
         for _ in range(iterations):
-            weighted = shares.join(in_every_shard(scores, _ACCOUNT, prolific), sender)
+            # Left to itself, Spark may broadcast one side through the driver in every iteration.
+            weighted = shares.join(in_every_shard(scores, _ACCOUNT, prolific).hint("merge"), sender)
             sent_on = weighted.selectExpr("dataset_id", "target", "score * share")
             received = nothing_received.union(sent_on).groupBy(*_ACCOUNT).sum("received")
             scores = _share_the_rest(materialize(received.toDF(*_ACCOUNT, "received")))
