@@ -1,4 +1,4 @@
-"""Image bytes to grids of grey levels, decoded by the JVM's own image readers."""
+"""Image bytes to perceptual hashes, decoded by the JVM's own image readers."""
 
 from importlib.resources import files
 
@@ -10,14 +10,14 @@ from postlens.scale.limits import STRIP_PIXELS
 
 _IMAGE_CELLS = JavaFunction(
     files(__package__) / "ImageCells.java",
-    "format STRING, width INT, height INT, cells BINARY, error STRING",
+    "format STRING, width INT, height INT, error STRING, ahash BIGINT, dhash BIGINT, phash BIGINT",
 )
 
 
 def decode_image(images: DataFrame) -> Column:
-    """The struct (format, width, height, cells, error) for the bytes in `content`.
+    """The struct (format, width, height, error, ahash, dhash, phash) for the bytes in `content`.
 
-    JPEG, PNG, GIF and BMP of any size are recognised by their bytes alone. `cells` is the input of
-    `perceptual_hashes`. If there is no complete image, `error` says why and the rest is null.
+    JPEG, PNG, GIF and BMP of any size are recognised by their bytes alone. If there is no complete
+    image, `error` says why and the rest is null.
     """
     return _IMAGE_CELLS(images.sparkSession, "content", F.lit(STRIP_PIXELS.of(images)))

@@ -1,43 +1,15 @@
 """Three 64-bit perceptual hashes of an image, which barely change when the image is edited.
 
+`decoding.decode_image` computes them: the average, difference and cosine-transform hashes.
 See Zauner, "Implementation and Benchmarking of Perceptual Image Hash Functions" (2010).
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HASHES = ["ahash", "dhash", "phash"]
 HASH_BITS = 64
 
-# A bit is set only beyond this margin, so rounding noise in a flat image sets none.
-_MARGIN = 1e-6
-# The eight lowest frequencies of a cosine transform over 32 cells.
-_COSINES = np.cos(np.pi * np.outer(np.arange(8), 2 * np.arange(32) + 1) / 64)
-
-_SQUARE, _WIDE = 32 * 32, 8 * 9
-
-
-def perceptual_hashes(cells: pa.Array) -> list[pa.Array]:
-    """The average, difference and cosine-transform hashes of images, as signed integers.
-
-    An image's `cells` are its mean grey levels in 32 rows of 32, and then in 8 rows of 9, as
-    big-endian doubles. A null has null hashes.
-    """
-    data = b"".join(cells.fill_null(bytes(8 * (_SQUARE + _WIDE))).to_pylist())
-    square, wide = np.split(np.frombuffer(data, ">f8").reshape(-1, _SQUARE + _WIDE), [_SQUARE], 1)
-    coarse = square.reshape(-1, 8, 4, 8, 4).mean(axis=(2, 4))
-    spectrum = _COSINES @ square.reshape(-1, 32, 32) @ _COSINES.T
-    excesses = [
-        coarse - coarse.mean(axis=(1, 2), keepdims=True),
-        np.diff(wide.reshape(-1, 8, 9)),
-        spectrum - np.median(spectrum, axis=(1, 2), keepdims=True),
-    ]
-    missing = cells.is_null().to_numpy(zero_copy_only=False)
-    hashes = (np.packbits(excess > _MARGIN).view(">i8").astype(np.int64) for excess in excesses)
-    return [pa.array(values, mask=missing) for values in hashes]
-
 
 def differing_bits(name: str) -> Column:
     """The Hamming distance between the hash columns `<name>_a` and `<name>_b`."""

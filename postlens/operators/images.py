@@ -1,14 +1,11 @@
 """Decoding images and computing their perceptual hashes, in the tasks that read their bytes."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from postlens.functions.decoding import decode_image
-from postlens.functions.perceptual import HASHES, perceptual_hashes
 from postlens.operators.media import FILE_KEY, Fetcher, one_per_file, succeeded, urls_to_fetch
 from postlens.scale.limits import is_small
 from postlens.scale.scratch import materialize
@@ -17,18 +14,10 @@ from postlens.scale.skew import lookup_join, share_out
 
 def hash_contents(images: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`keys`, decoded, format, width, height, error and the hashes of the bytes in `content`."""
-
-    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            facts, hashes = batch.drop_columns("cells"), perceptual_hashes(batch["cells"])
-            yield pa.record_batch([*facts.columns, *hashes], [*facts.column_names, *HASHES])
-
     shared_out = share_out(images, keys) if is_small(images) else images
-    decoded = shared_out.select(*keys, decode_image(images).alias("image")).select(
-        *keys, F.isnull("image.error").alias("decoded"), "image.*"
-    )
-    fields = [*decoded.drop("cells").schema, *(StructField(name, LongType()) for name in HASHES)]
-    return decoded.mapInArrow(hash_batches, StructType(fields).toNullable())
+    # A filter on a plain column would be pushed down, and would decode each image once more.
+    decoded = shared_out.select(*keys, F.inline(F.array(decode_image(images))))
+    return decoded.select(*keys, F.isnull("error").alias("decoded"), *decoded.drop(*keys).columns)
 
 
 def hash_responses(responses: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from postlens.functions.perceptual import HASHES
 from postlens.jobs.images import image_hashes, match_image_files
-from postlens.operators.images import hash_contents
+from postlens.operators.images import hash_contents, hash_responses, hash_stored_files
 from postlens.scale.scratch import clear_scratch
 from tests.support import naive
 from tests.support.pictures import SIGNATURE, chunk, converted, grey_png, luma, picture, png
@@ -128,3 +128,15 @@ def test_loose_files_of_any_format_match_the_png_they_were_made_from(spark, tmp_
         (tmp_path / "dataset_id=3" / name).write_bytes(body)
     found = rows_of(match_image_files(spark, str(tmp_path)))
     assert found == [(3, name, "a b+c.gif", 3) for name in bodies]
+
+
+@pytest.mark.parametrize("operator", [hash_responses, hash_stored_files])
+def test_an_image_is_decoded_once_and_never_passed_to_python(spark, capsys, operator):
+    columns = "dataset_id BIGINT, file STRING, url STRING, status INT, content BINARY"
+    images = frame(spark, columns, [(1, "p", "p", 200, png(picture(1)))])
+    hashed = operator(images).where("decoded AND ahash IS NOT NULL")
+    hashed.explain()
+    plan = capsys.readouterr().out
+    assert "InArrow" not in plan and "Python" not in plan
+    assert plan.count("ImageCells(") == 1
+    assert rows_of(hashed, *HASHES) == [naive.hashes(picture(1))]
