@@ -163,3 +163,45 @@ def test_the_overview_joins_summaries_to_indented_cluster_lists(spark, awkward_d
     assert rows_of(overview) == [
         row + ((2, 5, 3) if row[0] == 1 else (0, 0, 0)) for row in expected
     ]
+
+
+@pytest.mark.parametrize(
+    ("write", "columns"),
+    [
+        (files.write_csv, ["text", "seq", "ratio", "time", "last"]),
+        (files.write_csv, ["text", "last"]),
+        (files.write_csv, ["text"]),
+        (files.write_json_lines, ["text", "seq", "ratio", "time"]),
+        (files.write_lines, "text"),
+    ],
+)
+def test_a_small_dataset_costs_one_file_with_the_bytes_that_spark_would_write(
+    spark, tmp_path, monkeypatch, write, columns
+):
+    texts = [None, "", " a ", "#b", 'c,"d"', "e\nf\r", "\\", "😀\t", "null", "g" * 5000]
+    lines = [(d, seq, text) for d in (-1, 5, None) for seq, text in enumerate(texts)]
+    rows = frame(spark, "dataset_id BIGINT, seq BIGINT, text STRING", lines).selectExpr(
+        "*", "seq / 7e5 AS ratio", "timestamp_seconds(seq) AS time", "text AS last"
+    )
+
+    def written(name, pattern):
+        write(rows, str(tmp_path / name), columns, "seq")
+        found = (tmp_path / name).glob(pattern)
+        return sorted((file.parent.name, file.suffix, file.read_bytes()) for file in found)
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        direct = written("a b%20#c", "*/*")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(direct) == 3
+    monkeypatch.setattr(files, "_is_new_and_mounted", lambda spark, path: False)
+    assert direct == written("by spark", "*/part-*")
+
+
+def test_a_write_that_fails_leaves_nothing(spark, tmp_path):
+    line = "IF(id = 99, raise_error('made-up crash'), 'x') AS line"
+    rows = spark.range(100).selectExpr("id AS dataset_id", "id", line)
+    with pytest.raises(Exception, match="made-up crash"):
+        files.write_lines(rows, str(tmp_path / "lines"), "line", "id")
+    assert not (tmp_path / "lines").exists()
