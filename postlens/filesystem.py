@@ -9,7 +9,9 @@ from urllib.parse import quote
 from py4j.java_gateway import JavaObject
 from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Location:
@@ -103,6 +105,16 @@ def new_folder(spark: SparkSession, path: str) -> Iterator[Location]:
         draft.remove()
 
 
+def folder_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for many folders, which Spark by default would list in a task each.
+
+    A session that has not chosen a number of `LISTING_TASKS` is given one per core.
+    """
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark.read
+
+
 def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from postlens.filesystem import LISTING_TASKS
 from postlens.scale.limits import SHUFFLE_PARTITIONS, task_count
 
 RECOMMENDED_SETTINGS = {
@@ -15,14 +16,12 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing come from `spark-submit` or `settings`."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    for key in (SHUFFLE_PARTITIONS, _LISTING_TASKS):
+    for key in (SHUFFLE_PARTITIONS, LISTING_TASKS):
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, task_count(spark))
     return spark

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.filesystem import Location, create_in_task, new_folder
+from postlens.filesystem import Location, create_in_task, folder_reader, new_folder
 from postlens.scale.limits import is_small, tasks_for
 from postlens.scale.ordering import number_runs
 from postlens.scale.skew import share_out
@@ -145,13 +145,13 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     The format writes null and '' alike; both come back as null.
     """
-    reader = spark.read.schema(f"{schema}, dataset_id BIGINT").options(**CSV_DIALECT)
+    reader = folder_reader(spark).schema(f"{schema}, dataset_id BIGINT").options(**CSV_DIALECT)
     return reader.csv(path, header=True, enforceSchema=False, multiLine=True, mode="FAILFAST")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read saved JSON objects. A line that does not fit `schema` fails the read."""
-    reader = spark.read.schema(f"{schema}, dataset_id BIGINT")
+    reader = folder_reader(spark).schema(f"{schema}, dataset_id BIGINT")
     return reader.json(path, mode="FAILFAST")
 
 
@@ -170,7 +170,7 @@ def file_name() -> Column:
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """(dataset_id, piece, text) for each file, `piece` being its name."""
-    text = spark.read.text(path, wholetext=True)
+    text = folder_reader(spark).text(path, wholetext=True)
     return text.select(_dataset_of(text), file_name().alias("piece"), F.col("value").alias("text"))
 
 
@@ -181,7 +181,7 @@ def read_lines(spark: SparkSession, path: str, decode: Decoder = lambda lines: l
     are still read in parallel, split by split. Numbering stores the rows, so a `decode` that
     works row by row is best applied here, to store only its result.
     """
-    text = spark.read.text(path)
+    text = folder_reader(spark).text(path)
     return _number_lines(text, _dataset_of(text), decode)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlens.filesystem import Location
+from postlens.filesystem import Location, folder_reader
 from postlens.scale.skew import lookup_join, row_identity
 
 # Most datasets are small, so a folder for each would mean millions of tiny files. Neighbouring
@@ -115,7 +115,7 @@ class Store:
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
         schema = commits[-1].schema(table).add("commit", "string").add("shelf", "long")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        reader = folder_reader(self.spark).schema(schema).option("basePath", f"{self.root}/{table}")
         return reader.parquet(*(commit.folder(table) for commit in commits))
 
 

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.filesystem import LISTING_TASKS
 from postlens.jobs import counts, exports, rankings
 from postlens.operators.flatten import FLAT_COLUMNS
 from postlens.operators.parsing import BadLineError
@@ -205,3 +206,19 @@ def test_a_write_that_fails_leaves_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="made-up crash"):
         files.write_lines(rows, str(tmp_path / "lines"), "line", "id")
     assert not (tmp_path / "lines").exists()
+
+
+def test_many_folders_are_not_listed_in_a_task_each(spark, tmp_path):
+    rows = spark.range(300).selectExpr("id AS dataset_id", "string(id) AS line")
+    files.write_lines(rows, str(tmp_path / "lines"), "line", "line")
+    tracker, chosen = spark.sparkContext.statusTracker(), spark.conf.get(LISTING_TASKS)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "listing")
+    spark.conf.unset(LISTING_TASKS)
+    try:
+        found = files.read_whole_files(spark, str(tmp_path / "lines"))
+    finally:
+        spark.conf.set(LISTING_TASKS, chosen)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.count() == 300
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert tracker.getStageInfo(job.stageIds[0]).numTasks <= spark.sparkContext.defaultParallelism
