@@ -163,3 +163,10 @@ def test_a_batch_of_downloads_adds_one_file_to_a_shelf(spark, root, shelves_writ
     job = LiveDownloads(spark, root, CountingFetcher(frame(spark, "media_responses", [])))
     assert shelves_written(job) == ["shelf=0", "shelf=1"]
     assert job.log().count() == 128
+
+
+@pytest.mark.parametrize(
+    "live", [tables.LiveEntityCounts, tables.LiveAuthorStats, tables.LiveRetweets]
+)
+def test_a_batch_of_changed_rows_adds_one_file_to_a_shelf(spark, root, shelves_written, live):
+    assert shelves_written(live(spark, root)) == ["shelf=0", "shelf=1"]
