@@ -22,6 +22,9 @@ from postlens.scale.skew import lookup_join, row_identity
 # Most datasets are small, so a folder for each would mean millions of tiny files. Neighbouring
 # ids share a folder instead, sorted, and reading one dataset skips the rest by their statistics.
 DATASETS_PER_SHELF = 64
+# After this many shelves the ids start again at the first. A table's files therefore follow its
+# size, and not the number of its datasets or the gaps between their ids.
+SHELVES = 32
 # The shelf that may hold rows of any dataset.
 _MIXED_SHELF = -1
 
@@ -74,10 +77,14 @@ class Commit:
         self._marker.write_text(json.dumps(self._schemas))
 
 
-def _shelf_of(dataset_id: Column) -> Column:
+def _block_of(dataset_id: Column) -> Column:
     return F.call_function("div", dataset_id, F.lit(DATASETS_PER_SHELF))
 
 
+def _shelf_of(dataset_id: Column) -> Column:
+    return F.pmod(_block_of(dataset_id), F.lit(SHELVES))
+
+
 class Store:
     """A folder of commits. A commit's label lets a repeated delivery or batch be recognised."""
 
@@ -158,7 +165,9 @@ class DatasetStore:
         commits = self._store.commits()
         rows = scanned = self._store.scan(table, commits)
         if dataset_id is not None:
-            shelves = F.col("shelf").isin(_shelf_of(F.lit(dataset_id)), _MIXED_SHELF)
+            wanted = F.lit(dataset_id)
+            # Older stores have a shelf for every block of ids.
+            shelves = F.col("shelf").isin(_shelf_of(wanted), _block_of(wanted), _MIXED_SHELF)
             rows = rows.where(shelves & (rows.dataset_id == dataset_id))
         if len(commits) > 1:
             version = ["dataset_id", "commit"]

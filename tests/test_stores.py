@@ -1,12 +1,13 @@
 """Commits, and results that are updated one delivery at a time."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.jobs import deliveries
 from postlens.operators.authors import follower_counts
 from postlens.operators.entities import entity_counts
 from postlens.plans.incremental import EntityCounters, FollowerCounts, ImageClusters
-from postlens.sources.store import MergedTable, Store, keep_last
+from postlens.sources.store import SHELVES, DatasetStore, MergedTable, Store, keep_last
 from postlens.sources.tables import read_table
 from tests.support import naive
 from tests.support.pictures import fade, picture, png
@@ -38,6 +39,16 @@ def test_folding_keeps_the_table_and_bounds_what_is_read(spark, tmp_path):
     assert len(table.read().inputFiles()) == 2
 
 
+@pytest.mark.parametrize("shelf", [None, "dataset_id DIV 64"], ids=["shared", "per block"])
+def test_a_dataset_is_found_on_shared_shelves_and_on_one_per_block(spark, tmp_path, shelf):
+    ids = [-(2**63), -64, -1, 5, 5 + 64 * SHELVES, 2**63 - 1]
+    datasets = frame(spark, "dataset_id BIGINT", [(n,) for n in ids])
+    store = DatasetStore(spark, str(tmp_path))
+    with store.replace(datasets) as commit:
+        commit.write("rows", datasets, shelf and F.expr(shelf))
+    assert [rows_of(store.read("rows", n)) for n in ids] == [[(n,)] for n in ids]
+
+
 def deliver_all(stored, posts):
     """Apply three interleaved deliveries out of order, one of them twice."""
     for part in (2, 0, 2, 1):

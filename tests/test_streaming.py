@@ -170,3 +170,22 @@ def test_a_batch_of_downloads_adds_one_file_to_a_shelf(spark, root, shelves_writ
 )
 def test_a_batch_of_changed_rows_adds_one_file_to_a_shelf(spark, root, shelves_written, live):
     assert shelves_written(live(spark, root)) == ["shelf=0", "shelf=1"]
+
+
+@pytest.fixture
+def scattered_posts(spark, tmp_path):
+    """Streams 100 datasets with ids far apart into a job, and returns their posts."""
+
+    def run(job):
+        posts = [post(n, 1000 * n, tags=["x"], retweet_count=1) for n in range(100)]
+        write_rows(tmp_path / "inbox/0.parquet", "posts", posts)
+        job.start(stream_table(spark, str(tmp_path / "inbox"), "posts")).awaitTermination()
+        return frame(spark, "posts", posts)
+
+    return run
+
+
+def test_counters_of_many_datasets_take_few_files(spark, root, scattered_posts):
+    posts = scattered_posts(job := tables.LiveEntityCounts(spark, root))
+    assert rows_of(job.read()) == rows_of(entity_counts(posts))
+    assert len(job.read().inputFiles()) <= 32
