@@ -52,3 +52,10 @@ def test_resuming_a_flow_after_its_downloads(spark, data_dir, tmp_path, sent):
         flow.run(inputs)
     assert flow.read("photo_matches").count() == len(NAMES) ** 2
     assert 0 < sent.value <= ALLOWANCE
+
+
+def test_extending_stored_clusters(spark, data_dir, tmp_path, sent):
+    for delivery in ("first", "second"):
+        found = deliveries.add_to_image_clusters(spark, data_dir, str(tmp_path / "out"), delivery)
+    assert found.count() == len(NAMES)
+    assert sent.value <= ALLOWANCE
