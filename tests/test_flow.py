@@ -13,13 +13,13 @@ from postlens.jobs import DEFAULT_RUN_TIME, open_catalog, photo_source
 from postlens.jobs.flows import SUMMARY_OUTPUTS, export_bundle, run_summary_flow
 from postlens.jobs.sql import load_sql
 from postlens.operators.entities import hashtag_counts
-from postlens.operators.flatten import FLAT_COLUMNS
+from postlens.operators.flatten import FLAT_COLUMNS, flatten_posts
 from postlens.plans.flow import Flow
 from postlens.plans.summary import ENTITY_COUNTS, steps_for, summary_steps
 from postlens.sources.bundles import safe_name, write_bundles
 from postlens.sources.tables import read_table
 from tests.support import naive
-from tests.support.rows import csv_records, files_in, read_rows, rows_of, snapshot
+from tests.support.rows import csv_records, files_in, frame, post, read_rows, rows_of, snapshot
 from tests.support.sql import run_sql
 from tests.support.web import CountingFetcher
 
@@ -155,6 +155,19 @@ def test_a_large_datasets_bundle_is_no_different(spark, awkward_dir, tmp_path, s
     check_bundle_contents(bundle_of(tmp_path, 1), awkward_dir)
 
 
+def test_flat_posts_are_stored_where_they_are_read_and_exported_in_order(spark, tmp_path):
+    rows = [post(seq, dataset_id) for seq in (2, 0, 1) for dataset_id in (1, 100, 200)]
+    posts = frame(spark, "posts", rows).coalesce(1)
+    steps = steps_for(summary_steps(None, DEFAULT_RUN_TIME), ["flat_posts_csv"])
+    flow = Flow(spark, str(tmp_path), steps)
+    flow.run({"datasets": posts.select("dataset_id").distinct(), "posts": posts})
+    assert len(flow.read("flat_posts_csv").inputFiles()) == 1
+    expected = flatten_posts(posts.where("dataset_id = 100"))
+    assert rows_of(flow.read("flat_posts_csv", 100)) == rows_of(expected)
+    header, lines = csv_records(*tmp_path.glob("flat_posts_csv/files/*/dataset_id=100"))
+    assert [line[header.index("id")] for line in lines] == ["1000", "1001", "1002"]
+
+
 def test_no_bundle_is_visible_if_writing_fails(spark, tmp_path):
     datasets = spark.range(20).selectExpr("id AS dataset_id", "'f' AS folder")
     members = datasets.limit(0).selectExpr("*", "'' AS member", "'' AS source", "'' AS blank")
