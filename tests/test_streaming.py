@@ -189,3 +189,9 @@ def test_counters_of_many_datasets_take_few_files(spark, root, scattered_posts):
     posts = scattered_posts(job := tables.LiveEntityCounts(spark, root))
     assert rows_of(job.read()) == rows_of(entity_counts(posts))
     assert len(job.read().inputFiles()) <= 32
+
+
+def test_authors_of_many_datasets_take_few_files(spark, root, scattered_posts):
+    posts = scattered_posts(job := tables.LiveAuthorStats(spark, root))
+    assert rows_of(job.read()) == rows_of(author_stats(posts))
+    assert len(job.read().inputFiles()) <= 32
