@@ -59,3 +59,8 @@ def test_extending_stored_clusters(spark, data_dir, tmp_path, sent):
         found = deliveries.add_to_image_clusters(spark, data_dir, str(tmp_path / "out"), delivery)
     assert found.count() == len(NAMES)
     assert sent.value <= ALLOWANCE
+
+
+def test_summarising_clusters(spark, data_dir, sent):
+    assert [row.files for row in images.cluster_summary(spark, data_dir).collect()] == [len(NAMES)]
+    assert sent.value <= ALLOWANCE
