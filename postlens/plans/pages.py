@@ -94,7 +94,9 @@ def _all_panels(read: Callable[[str], DataFrame], k: int) -> DataFrame:
     summary = read("dataset_summaries").withColumn("rank", F.lit(1))
     pictures = cluster_summary(cluster_members(read("match_media"), read("photo_counts")))
     matches = top_k(pictures, ["dataset_id"], [F.desc("total"), "top_file"], 0)
-    preview = top_k(read("sample_posts"), ["dataset_id"], ["seq"], PREVIEWED_POSTS).selectExpr(
+    # Ranking this many rows stores them, so Spark cannot drop the unused columns by itself.
+    sampled = read("sample_posts").select("dataset_id", "seq", "id")
+    preview = top_k(sampled, ["dataset_id"], ["seq"], PREVIEWED_POSTS).selectExpr(
         "dataset_id", "'sample' AS panel", "rank", "seq AS sample_seq", "id AS sample_id"
     )
     return (

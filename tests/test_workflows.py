@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from postlens.jobs import comparisons, flows, open_catalog, pages
 from postlens.plans.holdings import hold
 from postlens.plans.pages import PageNotFound
+from postlens.scale.scratch import scratch_path, scratch_scope
 from postlens.sources.store import DatasetStore
 from tests.support.pictures import converted, picture, png
 from tests.support.rows import NOON, dataset, files_in, frame, post, rows_of, snapshot, write_tables
@@ -88,6 +90,15 @@ def served(spark, photos, tmp_path_factory):
     return everything, partial(pages.summary_page, spark, catalog_only, str(folder))
 
 
+def test_previewing_a_large_sample_does_not_copy_its_posts(spark, served, split_plans):
+    with scratch_scope(spark):
+        preview = rows_of(served[1](dataset_id=2).where("panel = 'sample'"), "rank", "sample_seq")
+        scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+        stored = {name for file in scratch.glob("*/part-*") for name in pq.read_schema(file).names}
+    assert preview == list(zip(range(1, 1_003), sorted(seq for _, seq in preview), strict=True))
+    assert "seq" in stored and "text" not in stored
+
+
 def test_an_owner_sees_the_whole_page_from_saved_results(served):
     page = served[1](date_path="folder-1", viewer="ann")
     assert rows_of(page, "panel", "rank", "label", "value", "sample_id") == [
