@@ -195,3 +195,9 @@ def test_authors_of_many_datasets_take_few_files(spark, root, scattered_posts):
     posts = scattered_posts(job := tables.LiveAuthorStats(spark, root))
     assert rows_of(job.read()) == rows_of(author_stats(posts))
     assert len(job.read().inputFiles()) <= 32
+
+
+def test_retweets_of_many_datasets_take_few_files(spark, root, scattered_posts):
+    posts = scattered_posts(job := tables.LiveRetweets(spark, root))
+    assert rows_of(job.top()) == rows_of(top_retweets(posts))
+    assert len(job.top().inputFiles()) <= 32
