@@ -64,3 +64,8 @@ def test_extending_stored_clusters(spark, data_dir, tmp_path, sent):
 def test_summarising_clusters(spark, data_dir, sent):
     assert [row.files for row in images.cluster_summary(spark, data_dir).collect()] == [len(NAMES)]
     assert sent.value <= ALLOWANCE
+
+
+def test_matching_stored_photos(spark, data_dir, sent):
+    assert images.match_media(spark, data_dir).count() == len(NAMES)
+    assert 0 < sent.value <= ALLOWANCE
