@@ -58,6 +58,17 @@ def test_a_late_report_undoes_neither_a_later_one_nor_a_status_set_since(spark,
     assert status_after(4, "STARTED: FetchTweets") == "STARTED: FetchTweets"
 
 
+def test_a_status_for_many_datasets_adds_a_single_file(spark, tmp_path):
+    ids = range(0, 100_000, 1_000)
+    data_dir = write_tables(tmp_path / "in", datasets=[dataset(n, status=None) for n in ids])
+    catalog = Catalog(read_table(spark, data_dir, "datasets"), str(tmp_path / "catalog"))
+    for status in ("STARTED: match_media", "FINISHED: match_media"):
+        catalog.set_status(catalog.read().select("dataset_id").where("dataset_id > 0"), status)
+        expected = [(n, status if n else None) for n in ids]
+        assert rows_of(catalog.read(), "dataset_id", "status") == expected
+        assert len(catalog.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("viewer", [None, "", "Ann"])
 def test_nobody_but_its_owner_is_shown_a_private_dataset(spark, tmp_path, viewer):
     rows = [dataset(1), dataset(2, published=NOON), dataset(3, user="")]
