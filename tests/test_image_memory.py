@@ -69,3 +69,14 @@ def test_summarising_clusters(spark, data_dir, sent):
 def test_matching_stored_photos(spark, data_dir, sent):
     assert images.match_media(spark, data_dir).count() == len(NAMES)
     assert 0 < sent.value <= ALLOWANCE
+
+
+def test_matching_a_store_of_mixed_formats(spark, tmp_path, sent):
+    bodies = [converted(spark, png(picture(1, 96, 128)), kind) for kind in ("jpeg", "gif", "png")]
+    rows = [(1, name, bodies[n % 3]) for n, name in enumerate(NAMES)]
+    files = frame(spark, "dataset_id BIGINT, file STRING, content BINARY", rows)
+    with DatasetStore(spark, str(tmp_path)).replace(files.limit(1)) as commit:
+        commit.write_unshuffled("media_files", files)
+    matched = images.match_media_store(spark, str(tmp_path))
+    assert matched.where("cluster_id IS NOT NULL").count() == len(NAMES)
+    assert 0 < sent.value <= ALLOWANCE
