@@ -80,3 +80,8 @@ def test_matching_a_store_of_mixed_formats(spark, tmp_path, sent):
     matched = images.match_media_store(spark, str(tmp_path))
     assert matched.where("cluster_id IS NOT NULL").count() == len(NAMES)
     assert 0 < sent.value <= ALLOWANCE
+
+
+def test_listing_pairs(spark, data_dir, sent):
+    assert images.image_pairs(spark, data_dir).count() == len(NAMES) * (len(NAMES) - 1) // 2
+    assert sent.value <= ALLOWANCE
