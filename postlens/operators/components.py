@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.scale.limits import SHARD_ROWS
 from postlens.scale.scratch import materialize
 from postlens.scale.shards import component_roots, map_shards, number_nodes
-from postlens.scale.skew import hot_keys, lookup_join, with_shard
+from postlens.scale.skew import keys_over, lookup_join, with_shard
 
 
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,7 +25,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     edges = materialize(edges.select(*keys, "a", "b"))
     node_type = edges.schema["a"].dataType.simpleString()
-    split = hot_keys(edges, keys)
+    # Always counted: a dense graph repeats its names, so a small file may hold millions of edges.
+    split = keys_over(edges, keys, SHARD_ROWS.of(edges))
     forest = map_shards(
         with_shard(edges, keys, split, ["a", "b"]),
         keys,

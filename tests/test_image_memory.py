@@ -1,15 +1,19 @@
 """Jobs that match photos hand Python their names at most, never their bytes or pixels."""
 
+from itertools import combinations
+
 import pytest
 
 from postlens import jobs
 from postlens.jobs import deliveries, images
+from postlens.operators import components
 from postlens.plans.flow import Flow
 from postlens.plans.summary import steps_for, summary_steps
+from postlens.scale.limits import SHARD_ROWS
 from postlens.sources.store import DatasetStore
 from postlens.sources.tables import read_table
 from tests.support.pictures import converted, picture, png
-from tests.support.rows import dataset, frame, post, write_tables
+from tests.support.rows import dataset, frame, post, rows_of, write_tables
 
 NAMES = [f"{n:02}.png" for n in range(12)]
 # Enough for a file's lines in a count, a manifest and a cluster list, but not for its picture.
@@ -85,3 +89,25 @@ def test_matching_a_store_of_mixed_formats(spark, tmp_path, sent):
 def test_listing_pairs(spark, data_dir, sent):
     assert images.image_pairs(spark, data_dir).count() == len(NAMES) * (len(NAMES) - 1) // 2
     assert sent.value <= ALLOWANCE
+
+
+def test_links_that_pack_into_a_small_file_are_still_cut_into_shards(spark, monkeypatch):
+    names, shard_rows = [f"{n:03}.png" for n in range(100)], 500
+    links = frame(spark, "scope INT, a STRING, b STRING", [(1, *p) for p in combinations(names, 2)])
+    oversized, merge = spark.sparkContext.accumulator(0), components._merge_shard
+
+    def counting(shard):
+        oversized.add(int(shard.num_rows > 1.5 * shard_rows))
+        return merge(shard)
+
+    map_shards = components.map_shards
+    monkeypatch.setattr(
+        components, "map_shards", lambda rows, keys, _, ddl: map_shards(rows, keys, counting, ddl)
+    )
+    spark.conf.set(SHARD_ROWS.key, shard_rows)
+    try:
+        found = rows_of(components.connected_components(links, ["scope"]))
+    finally:
+        spark.conf.unset(SHARD_ROWS.key)
+    assert found == [(1, name, names[0], len(names)) for name in names]
+    assert oversized.value == 0
