@@ -85,6 +85,11 @@ def _shelf_of(dataset_id: Column) -> Column:
     return F.pmod(_block_of(dataset_id), F.lit(SHELVES))
 
 
+def _commit_number() -> Column:
+    """The place of a row's `commit` among the complete ones, which its name starts with."""
+    return F.substring_index("commit", "-", 1).cast("long")
+
+
 class Store:
     """A folder of commits. A commit's label lets a repeated delivery or batch be recognised."""
 
@@ -243,6 +248,8 @@ def keep_last(keys: Sequence[str], by: str = "commit") -> Callable[[DataFrame],
 
     def merge(rows: DataFrame) -> DataFrame:
         values = rows.drop(*keys, "commit").columns
-        return rows.groupBy(*keys).agg(*(F.max_by(name, by).alias(name) for name in values))
+        # To keep a name beside each value, Spark would have to sort all rows by their keys.
+        order = _commit_number() if by == "commit" else by
+        return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in values))
 
     return merge

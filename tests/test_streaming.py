@@ -11,7 +11,7 @@ from postlens.operators.authors import author_stats
 from postlens.operators.calls import accepted, apply_job_updates, judge_requests
 from postlens.operators.entities import ENTITY_KINDS, entity_counts, entity_index
 from postlens.operators.parsing import accepted_posts, check_lines, rejected_lines
-from postlens.operators.retweets import top_retweets
+from postlens.operators.retweets import retweet_counts, top_retweets
 from postlens.operators.search import collect_posts
 from postlens.operators.timeline import hourly_hashtags
 from postlens.sources.tables import read_table, stream_table
@@ -201,3 +201,10 @@ def test_retweets_of_many_datasets_take_few_files(spark, root, scattered_posts):
     posts = scattered_posts(job := tables.LiveRetweets(spark, root))
     assert rows_of(job.top()) == rows_of(top_retweets(posts))
     assert len(job.top().inputFiles()) <= 32
+
+
+def test_the_batches_of_retweet_counts_are_merged_without_sorting(spark, root, feed, capsys):
+    posts = feed(job := tables.LiveRetweets(spark, root), "posts")
+    assert rows_of(job.read()) == rows_of(retweet_counts(posts))
+    job.read().explain()
+    assert "Sort" not in capsys.readouterr().out
