@@ -10,7 +10,7 @@ from postlens.functions.perceptual import HASHES
 from postlens.operators.authors import AUTHOR_KEY, author_stats
 from postlens.operators.catalog import only_datasets
 from postlens.operators.clusters import CLUSTER_KEY, match_files
-from postlens.operators.entities import ENTITY_KEY, entity_counts
+from postlens.operators.entities import ENTITY_KEY, entity_counts, merge_entity_counts
 from postlens.operators.images import file_hashes, hash_responses
 from postlens.operators.media import FILE_KEY, Fetcher, one_per_file, photo_requests, urls_to_fetch
 from postlens.scale.scratch import materialize, materialize_if_large, scratch_scope
@@ -27,10 +27,7 @@ class EntityCounters:
     """The hashtag, mention and photo counters of all datasets."""
 
     def __init__(self, spark: SparkSession, root: str):
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*ENTITY_KEY).agg(F.sum("count").alias("count"))
-
-        self.table = MergedTable(spark, root, add_up)
+        self.table = MergedTable(spark, root, merge_entity_counts)
 
     def add(self, posts: DataFrame, delivery: str) -> None:
         self.table.add(entity_counts(posts), delivery)

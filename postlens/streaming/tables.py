@@ -5,29 +5,38 @@ result, whatever the batch boundaries and the order of arrival.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlens.operators.authors import AUTHOR_KEY, author_stats
-from postlens.operators.entities import ENTITY_KEY, ENTITY_KINDS, entity_counts, entity_index
-from postlens.operators.retweets import TOP_RETWEETS, rank_retweets, retweet_counts
+from postlens.operators.authors import AUTHOR_KEY, author_stats, merge_author_stats
+from postlens.operators.entities import (
+    ENTITY_KEY,
+    ENTITY_KINDS,
+    entity_counts,
+    entity_index,
+    merge_entity_counts,
+)
+from postlens.operators.retweets import (
+    TOP_RETWEETS,
+    merge_retweet_counts,
+    rank_retweets,
+    retweet_counts,
+)
 from postlens.operators.timeline import hourly_hashtags
 from postlens.schemas import TABLES
 from postlens.sources.store import MergedTable, keep_last
 from postlens.streaming.queries import UNTIL_DRAINED, Trigger, start_appending, start_storing
 
+Operator = Callable[[DataFrame], DataFrame]
+
 
 class LiveAggregate:
     """A streaming aggregation whose changed rows replace the stored ones after each batch."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        aggregate: Callable[[DataFrame], DataFrame],
-        keys: Sequence[str],
-    ):
+    def __init__(self, spark: SparkSession, root: str, aggregate: Operator, keys: Sequence[str]):
         self._spark = spark
         self._root = root
         self._aggregate = aggregate
@@ -44,18 +53,73 @@ class LiveAggregate:
         return self._table.read()
 
 
-class LiveEntityCounts(LiveAggregate):
+class LiveMergedAggregate(LiveAggregate):
+    """An aggregation that equals the `merge` of each batch's own figures, `of_batch`.
+
+    The stored table is all that such a stream has to remember. A state store would hold every row
+    a second time, and save files for every shuffle partition after each batch, however small.
+
+    `fields` are those that `of_batch` uses. Spark cannot narrow the scan from inside a batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        aggregate: Operator,
+        keys: Sequence[str],
+        fields: Sequence[Column | str],
+        merge: Operator,
+        of_batch: Operator | None = None,
+    ):
+        super().__init__(spark, root, aggregate, keys)
+        self._fields = fields
+        self._of_batch = of_batch or aggregate
+        self._merged = MergedTable(spark, f"{root}/merged", merge)
+
+    def start(self, posts: DataFrame, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+        # A stream that was begun with a state store can only be resumed with it.
+        if self._table.deliveries():
+            return super().start(posts, trigger)
+        used = posts.select(*self._fields)
+        return start_storing(used, self._root, trigger, self._add, self._merged.has)
+
+    def _add(self, batch: DataFrame, label: str) -> None:
+        self._merged.add(self._of_batch(batch), label)
+
+    def read(self) -> DataFrame:
+        return self._merged.read() if self._merged.deliveries() else super().read()
+
+
+def _narrowed(struct: str, *fields: str) -> Column:
+    return F.struct(*(f"{struct}.{field}" for field in fields)).alias(struct)
+
+
+class LiveEntityCounts(LiveMergedAggregate):
     """`entity_counts` of the posts so far."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, entity_counts, ENTITY_KEY)
+        fields = ["dataset_id", "id", _narrowed("entities", "hashtags", "user_mentions", "media")]
+        super().__init__(spark, root, entity_counts, ENTITY_KEY, fields, merge_entity_counts)
 
 
-class LiveAuthorStats(LiveAggregate):
+class LiveAuthorStats(LiveMergedAggregate):
     """`author_stats` of the posts so far. A late line never overwrites a later one."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, author_stats, AUTHOR_KEY)
+        profile = _narrowed("user", "screen_name", "followers_count", "friends_count")
+        super().__init__(
+            spark,
+            root,
+            author_stats,
+            AUTHOR_KEY,
+            fields=["dataset_id", "seq", profile],
+            merge=merge_author_stats,
+            of_batch=partial(author_stats, mergeable=True),
+        )
+
+    def read(self) -> DataFrame:
+        return super().read().drop("ratio_seq")
 
 
 class LiveHourlyHashtags(LiveAggregate):
@@ -65,7 +129,7 @@ class LiveHourlyHashtags(LiveAggregate):
         super().__init__(spark, root, hourly_hashtags, ["hour", "hashtag"])
 
 
-class LiveRetweets(LiveAggregate):
+class LiveRetweets(LiveMergedAggregate):
     """`retweet_counts` of the posts so far.
 
     All originals are kept, not just the leaders: a late line can lower a leader's count and let
@@ -73,7 +137,10 @@ class LiveRetweets(LiveAggregate):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, retweet_counts, ["dataset_id", "tweet_id"])
+        original = _narrowed("retweeted_status", "id_str")
+        fields = ["dataset_id", "seq", "id_str", "retweet_count", original]
+        keys = ["dataset_id", "tweet_id"]
+        super().__init__(spark, root, retweet_counts, keys, fields, merge_retweet_counts)
 
     def top(self, k: int = TOP_RETWEETS) -> DataFrame:
         """Each dataset's current list of its most retweeted originals."""

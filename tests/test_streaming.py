@@ -7,9 +7,9 @@ import pytest
 
 from postlens.jobs import streams
 from postlens.operators import media
-from postlens.operators.authors import author_stats
+from postlens.operators.authors import AUTHOR_KEY, author_stats
 from postlens.operators.calls import accepted, apply_job_updates, judge_requests
-from postlens.operators.entities import ENTITY_KINDS, entity_counts, entity_index
+from postlens.operators.entities import ENTITY_KEY, ENTITY_KINDS, entity_counts, entity_index
 from postlens.operators.parsing import accepted_posts, check_lines, rejected_lines
 from postlens.operators.retweets import retweet_counts, top_retweets
 from postlens.operators.search import collect_posts
@@ -208,3 +208,63 @@ def test_the_batches_of_retweet_counts_are_merged_without_sorting(spark, root, f
     assert rows_of(job.read()) == rows_of(retweet_counts(posts))
     job.read().explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def deliver_posts(spark, tmp_path):
+    """Starts a job on one more file of posts, and returns its finished query."""
+    inbox = tmp_path / "inbox"
+
+    def run(job, *posts):
+        write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", "posts", posts)
+        query = job.start(stream_table(spark, str(inbox), "posts"))
+        query.awaitTermination()
+        return query
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "live", [tables.LiveEntityCounts, tables.LiveAuthorStats, tables.LiveRetweets]
+)
+def test_mergeable_figures_are_kept_only_in_their_table(
+    spark, tmp_path, root, deliver_posts, capsys, live
+):
+    query = deliver_posts(job := live(spark, root), post(1, tags=["x"], retweet_count=1))
+    assert job.read().count() == 1
+    assert not list(tmp_path.glob("job/checkpoint/state/*"))
+    query.explain()
+    (scan,) = (line for line in capsys.readouterr().out.splitlines() if "FileScan" in line)
+    assert "text#" not in scan
+
+
+def test_authors_are_current_after_each_batch_of_late_lines(spark, root, deliver_posts):
+    def after(*lines):
+        posts = (
+            post(seq, profile={"followers_count": followers, "friends_count": friends})
+            for seq, followers, friends in lines
+        )
+        deliver_posts(job := tables.LiveAuthorStats(spark, root), *posts)
+        return rows_of(job.read(), "lines", "followers", "follow_ratio")
+
+    assert after((8, 80, 0)) == [(1, 80, None)]
+    assert after((2, 20, 10), (9, None, 10)) == [(3, None, 2.0)]
+    assert after((5, 50, 10)) == [(4, None, 5.0)]
+    assert after((3, 30, 10), (7, 70, 0)) == [(6, None, 5.0)]
+
+
+@pytest.mark.parametrize(
+    ("live", "batch", "keys"),
+    [
+        (tables.LiveEntityCounts, entity_counts, ENTITY_KEY),
+        (tables.LiveAuthorStats, author_stats, AUTHOR_KEY),
+        (tables.LiveRetweets, retweet_counts, ["dataset_id", "tweet_id"]),
+    ],
+)
+def test_a_stream_begun_with_a_state_store_is_resumed(
+    spark, root, deliver_posts, live, batch, keys
+):
+    posts = [post(seq, id=1, tags=["x"], retweet_count=seq) for seq in (2, 1)]
+    deliver_posts(tables.LiveAggregate(spark, root, batch, keys), posts[0])
+    deliver_posts(job := live(spark, root), posts[1])
+    assert rows_of(job.read()) == rows_of(batch(frame(spark, "posts", posts)))
